@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Hashable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,10 @@ class RandomForest(MllibLearner):
     max_depth: int = DEPTH_LIMIT
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self) -> None:
+        if self.n_estimators < 1 or self.max_depth < 1:
+            raise ValueError(f"The number of trees and their depth must be at least 1: {self}")
+
     def estimator(self) -> RandomForestClassifier:
         return RandomForestClassifier(
             numTrees=self.n_estimators,
@@ -59,12 +64,8 @@ class RandomForest(MllibLearner):
     def fit(self, trials: Trials) -> Model:
         if not trials.is_compact:
             return super().fit(trials)
-
-        def nodes(sample: Sample, part: int, n_parts: int) -> pa.Table:
-            blocks = self._grow_blocks(sample, part, n_parts)
-            return pa.concat_tables(trees.to_arrow(sample, _votes(trees), first) for first, trees in blocks)
-
-        grown = trials.in_tasks(nodes, NODE_SCHEMA, self._n_blocks)
+        shape = _Shape(self.n_estimators, self.max_depth)
+        grown = trials.in_tasks(partial(_nodes, shape, self.seed), NODE_SCHEMA, shape.n_blocks)
         return TreeModel(checkpoint(grown.drop("trial")), self.n_estimators)
 
     @classmethod
@@ -72,43 +73,52 @@ class RandomForest(MllibLearner):
         """A smaller forest is the first trees of a larger one, cut at its depth, so only that is grown."""
         if not trials.is_compact:
             return super().score(candidates, trials)
-        largest = replace(
-            candidates[0],
-            n_estimators=max(forest.n_estimators for forest in candidates),
-            max_depth=max(forest.max_depth for forest in candidates),
-        )
-
-        def leads(sample: Sample, part: int, n_parts: int) -> pa.Table:
-            """By how much this task's trees favour label 1, per candidate and held pattern."""
-            held = sample.where(sample.held_rows > 0)
-            lead = np.zeros((len(candidates), len(held.matrix)))
-            for first, trees in largest._grow_blocks(sample, part, n_parts):
-                places, leanings = list(walk(trees.column, held.matrix)), _votes(trees) - 0.5
-                for number, forest in enumerate(candidates):
-                    place = places[min(forest.max_depth, len(places) - 1)]
-                    lead[number] += leanings[place[: max(forest.n_estimators - first, 0)]].sum(axis=0)
-            candidate, pattern = np.indices(lead.shape).reshape(2, -1)
-            counts = {"held_rows": held.held_rows[pattern], "held_positive": held.held_positive[pattern]}
-            return pa.table({"candidate": candidate, "pattern": pattern, **counts, "lead": lead.ravel()})
-
-        votes = trials.in_tasks(leads, _VOTE_SCHEMA, largest._n_blocks)
+        shapes = [_Shape(forest.n_estimators, forest.max_depth) for forest in candidates]
+        largest = _Shape(*map(max, zip(*shapes, strict=True)))
+        votes = trials.in_tasks(partial(_leads, largest, candidates[0].seed, shapes), _VOTE_SCHEMA, largest.n_blocks)
         by_pattern = votes.groupBy("trial", "candidate", "pattern", "held_rows", "held_positive")
         return tally(by_pattern.agg((F.sum("lead") > 0).alias("prediction")))
 
+
+class _Shape(NamedTuple):
+    n_trees: int
+    depth: int
+
     @property
-    def _n_blocks(self) -> int:
-        return math.ceil(self.n_estimators / TREES_PER_BLOCK)
-
-    def _grow_blocks(self, sample: Sample, part: int, n_parts: int) -> Iterator[tuple[int, Trees]]:
-        """One task's blocks of trees, each with the number of its first tree."""
-        fit = sample.where(sample.fit_rows > 0)
-        counts = np.concatenate([fit.fit_rows - fit.fit_positive, fit.fit_positive])
-        for block in range(part, self._n_blocks, n_parts):
-            random, first = np.random.default_rng([self.seed, block]), block * TREES_PER_BLOCK
-            negative, positive = np.split(_bootstrap(random, counts), 2, axis=1)
-            pick = partial(_pick_splits, random, fit.matrix.shape[1])
-            trees = grow(fit, negative + positive, positive, min(self.max_depth, DEPTH_LIMIT), pick=pick)
-            yield first, Trees(*(values[trees.tree < self.n_estimators - first] for values in trees))
+    def n_blocks(self) -> int:
+        return math.ceil(self.n_trees / TREES_PER_BLOCK)
+
+
+def _nodes(shape: _Shape, seed: int, sample: Sample, part: int, n_parts: int) -> pa.Table:
+    """The nodes of one task's trees."""
+    blocks = _grow_blocks(shape, seed, sample, part, n_parts)
+    return pa.concat_tables(trees.to_arrow(sample, _votes(trees), first) for first, trees in blocks)
+
+
+def _leads(grown: _Shape, seed: int, shapes: list[_Shape], sample: Sample, part: int, n_parts: int) -> pa.Table:
+    """By how much one task's trees favour label 1, per candidate shape and held pattern."""
+    held = sample.where(sample.held_rows > 0)
+    lead = np.zeros((len(shapes), len(held.matrix)))
+    for first, trees in _grow_blocks(grown, seed, sample, part, n_parts):
+        places, leanings = list(walk(trees.column, held.matrix)), _votes(trees) - 0.5
+        for number, shape in enumerate(shapes):
+            place = places[min(shape.depth, len(places) - 1)]
+            lead[number] += leanings[place[: max(shape.n_trees - first, 0)]].sum(axis=0)
+    candidate, pattern = np.indices(lead.shape).reshape(2, -1)
+    counts = {"held_rows": held.held_rows[pattern], "held_positive": held.held_positive[pattern]}
+    return pa.table({"candidate": candidate, "pattern": pattern, **counts, "lead": lead.ravel()})
+
+
+def _grow_blocks(shape: _Shape, seed: int, sample: Sample, part: int, n_parts: int) -> Iterator[tuple[int, Trees]]:
+    """One task's blocks of trees, each with the number of its first tree."""
+    fit = sample.where(sample.fit_rows > 0)
+    counts = np.concatenate([fit.fit_rows - fit.fit_positive, fit.fit_positive])
+    for block in range(part, shape.n_blocks, n_parts):
+        random, first = np.random.default_rng([seed, block]), block * TREES_PER_BLOCK
+        negative, positive = np.split(_bootstrap(random, counts), 2, axis=1)
+        pick = partial(_pick_splits, random, fit.matrix.shape[1])
+        trees = grow(fit, negative + positive, positive, min(shape.depth, DEPTH_LIMIT), pick=pick)
+        yield first, Trees(*(values[trees.tree < shape.n_trees - first] for values in trees))
 
 
 def _bootstrap(random: np.random.Generator, counts: np.ndarray) -> np.ndarray:

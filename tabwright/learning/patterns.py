@@ -90,8 +90,8 @@ class Trials:
         """
         if not self.is_compact:
             raise ValueError("These samples are too large for single tasks")
-        slots = 2 * parallelism(self.spark)
-        n_parts = min(max_parts, math.ceil(slots / len(self.members)))
+        slots = parallelism(self.spark)
+        n_parts = min(max_parts, math.ceil(3 * slots / len(self.members)))
         indicators = [member.indicators for member in self.members]
 
         def run(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
@@ -103,7 +103,7 @@ class Trials:
         task = F.explode(F.sequence(first_task, first_task + (n_parts - 1)))
         return (
             self.samples.select(task.alias("task"), "pattern", *COUNTS)
-            .repartitionById(min(len(self.members) * n_parts, 2 * slots), "task")
+            .repartitionById(min(len(self.members) * n_parts, slots), "task")
             .groupBy("task")
             .applyInArrow(run, f"trial int, {schema}")
         )

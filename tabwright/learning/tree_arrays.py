@@ -95,9 +95,11 @@ def grow(
 
         tree, node = np.repeat(tree[splits], 2), (2 * node[splits, None] + (0, 1)).ravel()
         whole = np.column_stack([whole[splits] - on[best], on[best]]).ravel()
-        moving = np.flatnonzero((column >= 0)[slot])
-        slot, pattern, own = slot[moving], pattern[moving], own[moving]
-        slot = (2 * np.cumsum(column >= 0) - 2)[slot] + sample.matrix.ravel()[pattern * width + column[slot]]
+        if len(levels) < max_depth:
+            moving = np.flatnonzero((column >= 0)[slot])
+            slot, pattern, own = slot[moving], pattern[moving], own[moving]
+            is_on = sample.matrix.ravel()[pattern * width + column[slot]]
+            slot = (2 * np.cumsum(column >= 0) - 2)[slot] + is_on
     return Trees(*map(np.concatenate, zip(*levels, strict=True)))
 
 
@@ -109,15 +111,15 @@ def walk(column: np.ndarray, matrix: np.ndarray) -> Iterator[np.ndarray]:
     splits = column >= 0
     n_trees = len(column) - 2 * splits.sum()
     first_child = np.where(splits, n_trees + 2 * (np.cumsum(splits) - 1), np.arange(len(column)))
-    flags = np.pad(matrix, ((0, 0), (1, 0))).ravel()
-    row_start = np.arange(len(matrix)) * (matrix.shape[1] + 1) + 1
+    row_start = np.arange(len(matrix)) * matrix.shape[1]
     place = np.repeat(np.arange(n_trees)[:, None], len(matrix), axis=1)
     while True:
         yield place
         tested = column[place]
-        if tested.max(initial=-1) < 0:
+        is_moving = tested >= 0
+        if not is_moving.any():
             return
-        place = first_child[place] + flags[row_start + tested]
+        place = first_child[place] + (is_moving & matrix.ravel()[row_start + tested])
 
 
 def leaves(column: np.ndarray, matrix: np.ndarray) -> np.ndarray:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +37,7 @@ class TreeModel(Model, SaveableWithData):
     def __init__(self, nodes: DataFrame | None = None, treeCount: int = 1, boosted: bool = False):
         super().__init__()
         self.nodes = nodes
+        self._broadcast: Broadcast | None = None
         self._set(treeCount=treeCount, boosted=boosted)
 
     def save_data(self, path: str) -> None:
@@ -61,7 +61,7 @@ class TreeModel(Model, SaveableWithData):
 
     def with_staged_probabilities(self, dataset: DataFrame) -> DataFrame:
         """Add ``probabilities``: those of a boosted model's first tree, first two trees, and so on."""
-        if self._broadcast:
+        if self._try_broadcast():
             sums = self._from_leaves(lambda values: point_array(values.cumsum(axis=0).T), "array<double>")
         else:
             dataset = dataset.join(self._leaves_by_joins(dataset).hint("merge"), "pattern")
@@ -69,7 +69,7 @@ class TreeModel(Model, SaveableWithData):
         return dataset.withColumn("probabilities", F.transform(sums, logistic)).drop("_leaves")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        if self._broadcast:
+        if self._try_broadcast():
             total = self._from_leaves(lambda values: pa.array(values.cumsum(axis=0)[-1]), "double")
             summed = dataset.withColumn("_total", total)
         else:
@@ -80,14 +80,14 @@ class TreeModel(Model, SaveableWithData):
         scores = {"probability": probability, "prediction": (probability > 0.5).cast("int")}
         return summed.withColumns(scores).drop("_total")
 
-    @cached_property
-    def _broadcast(self) -> Broadcast | None:
-        if self.nodes.count() > MAX_BROADCAST_NODES:
-            return None
-        nodes = self.nodes.select("tree", "node", F.coalesce("indicator", F.lit(-1)), "value").toArrow()
-        tree, node, indicator, value = (values.to_numpy() for values in nodes.columns)
-        order = np.lexsort([node, tree, np.frexp(node)[1]])
-        return self.nodes.sparkSession.sparkContext.broadcast((indicator[order], value[order]))
+    def _try_broadcast(self) -> bool:
+        """Broadcast the nodes, in order of depth, tree and number, unless there are too many."""
+        if self._broadcast is None and self.nodes.count() <= MAX_BROADCAST_NODES:
+            nodes = self.nodes.select("tree", "node", F.coalesce("indicator", F.lit(-1)), "value").toArrow()
+            tree, node, indicator, value = (values.to_numpy() for values in nodes.columns)
+            order = np.lexsort([node, tree, np.frexp(node)[1]])
+            self._broadcast = self.nodes.sparkSession.sparkContext.broadcast((indicator[order], value[order]))
+        return self._broadcast is not None
 
     def _from_leaves(self, combine: Callable[[np.ndarray], pa.Array], result_type: str) -> Column:
         """Walk each batch's distinct patterns and ``combine`` their leaf values, one row per tree."""

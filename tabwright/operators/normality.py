@@ -87,16 +87,12 @@ def _for_every_column(results: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _w_statistic(runs: DataFrame, keys: list[str], stride: Column) -> DataFrame:
     """``n_rows`` and ``w_stat`` per group of runs, with one normal score per ``stride`` positions."""
-    sums = _score_sums(runs, keys, stride)
-    n = F.col("n")
-    for place, name in ((1, "score_1"), (2, "score_2")):
-        sums = with_normal_quantile(sums, _plotting_position(F.least(F.lit(place), n), n), name)
-
+    sums, n = _score_sums(runs, keys, stride), F.col("n")
     # The outermost weights follow Royston's corrections: one pair up to five rows, and then two.
     # The inner weights are the normal scores, scaled so that all squared weights add up to 1.
     squares, shrink = F.col("score_squares"), 1 / F.sqrt(n)
     has_second = (n > 5).cast("double")
-    score_1, score_2 = -F.col("score_1"), -F.col("score_2") * has_second
+    score_1, score_2 = F.col("score_1"), F.col("score_2") * has_second
     corrected_1 = F.try_divide(score_1, F.sqrt(squares)) + polynomial(shrink, _OUTERMOST)
     corrected_2 = F.try_divide(score_2, F.sqrt(squares)) + polynomial(shrink, _SECOND_OUTERMOST)
     weighted = sums.withColumns(
@@ -114,7 +110,7 @@ def _w_statistic(runs: DataFrame, keys: list[str], stride: Column) -> DataFrame:
 
 def _score_sums(runs: DataFrame, keys: list[str], stride: Column) -> DataFrame:
     """Per group: its size ``n``, the sums of squares and products of centred values and normal
-    scores, and ``span_k``, the distance from its k-th smallest to its k-th largest value."""
+    scores, its k-th largest ``score_k``, and ``span_k`` from its k-th smallest to k-th largest value."""
     value, size, n = F.col("value"), F.col("n_rows"), F.col("n")
     totals = runs.groupBy(keys).agg(F.sum(size).alias("n"), (F.sum(size * value) / F.sum(size)).alias("mean"))
     placed = with_rows_before(runs, keys, "value").join(totals, keys)
@@ -130,26 +126,22 @@ def _score_sums(runs: DataFrame, keys: list[str], stride: Column) -> DataFrame:
     first, last, score = F.col("first"), F.col("last"), F.col("score")
     length = last - first + 1
 
-    def value_at(position: Column) -> Column:
-        return F.max(F.when(position.between(first, last), value))
+    def at(position: Column | int, figure: Column) -> Column:
+        return F.max(F.when((first <= position) & (last >= position), figure))
 
     return (
-        with_normal_quantile(pieces, _plotting_position((first + last) / 2, n), "score")
+        with_normal_quantile(pieces, ((first + last) / 2 - 0.375) / (n + 0.25), "score")
         .groupBy(*keys, n)
         .agg(
             F.sum(length * score * score).alias("score_squares"),
             (F.sum(length * value * value) - F.sum(length * value) ** 2 / n).alias("value_squares"),
             F.sum(length * score * value).alias("products"),
-            (value_at(n) - value_at(F.lit(1))).alias("span_1"),
-            (value_at(n - 1) - value_at(F.lit(2))).alias("span_2"),
+            *[(at(n + 1 - k, value) - at(k, value)).alias(f"span_{k}") for k in (1, 2)],
+            *[at(k, -score).alias(f"score_{k}") for k in (1, 2)],
         )
     )
 
 
-def _plotting_position(position: Column, n: Column) -> Column:
-    return (position - 0.375) / (n + 0.25)
-
-
 def _p_value(w_stat: Column, n: Column) -> Column:
     """Exact for three values; otherwise from Royston's normalising transformations of W."""
     gap, log_n = F.log(1 - w_stat), F.log(n)

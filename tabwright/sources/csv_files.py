@@ -19,6 +19,8 @@ _DIALECT = {
     "header": True,
     "quote": '"',
     "escape": '"',
+    # This defaults to the NUL character, which would then vanish from values that hold a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
