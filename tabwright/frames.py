@@ -18,6 +18,9 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 16
 
+# A cluster that has scaled down reports few cores, but adds more when tasks wait.
+MIN_TASK_SLOTS = 8
+
 
 def column(name: str) -> Column:
     """The column with exactly this name, even if it holds dots, spaces or backticks."""
@@ -57,9 +60,14 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks should share work whose size does not grow with the tables."""
+    return max(spark.sparkContext.defaultParallelism, MIN_TASK_SLOTS)
+
+
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks a wide stage should have in this session."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks should share work that grows with the tables."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), task_slots(spark))
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

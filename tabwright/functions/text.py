@@ -46,5 +46,6 @@ def ticket_prefix(ticket: Column) -> Column:
 
 def level_text(value: Column, data_type: DataType) -> Column:
     """A categorical value as it appears in reports and indicator names, such as ``3`` or ``True``."""
-    text = value.cast("string")
-    return F.initcap(text) if isinstance(data_type, BooleanType) else text
+    if isinstance(data_type, BooleanType):
+        return F.when(value, "True").when(~value, "False")
+    return value.cast("string")

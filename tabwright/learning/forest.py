@@ -2,8 +2,8 @@
 
 Drawing rows with replacement is the same as drawing the counts of the patterns from a multinomial
 distribution, so a forest on counted patterns is a forest on all rows. The trees are dealt out to
-tasks in blocks, and Spark adds up their votes. With more patterns than a task may hold, MLlib grows
-the forest on the distributed rows instead.
+tasks in blocks, and Spark adds up their votes. With more patterns than a task may hold, the trees
+grow level by level on the distributed counts instead.
 """
 
 from __future__ import annotations
@@ -16,16 +16,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Model
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.learning.learner import DEFAULT_SEED, tally
-from tabwright.learning.mllib import DEPTH_LIMIT, MllibLearner
-from tabwright.learning.pattern_arrays import Sample
+from tabwright.frames import parallelism
+from tabwright.learning.learner import DEFAULT_SEED, Learner, tally
+from tabwright.learning.pattern_arrays import Sample, point_array, point_matrix
 from tabwright.learning.patterns import Trials
-from tabwright.learning.tree_arrays import NODE_SCHEMA, Trees, grow, walk
+from tabwright.learning.tree_arrays import DEPTH_LIMIT, NODE_SCHEMA, Trees, grow, walk
+from tabwright.learning.tree_levels import Growth, as_model_nodes
 from tabwright.learning.tree_model import TreeModel
 from tabwright.storage import checkpoint
 
@@ -38,7 +37,7 @@ _VOTE_SCHEMA = "candidate bigint, pattern bigint, held_rows bigint, held_positiv
 
 
 @dataclass(frozen=True)
-class RandomForest(MllibLearner):
+class RandomForest(Learner):
     """Each split tries the square root of the number of indicators, and more if none can be used."""
 
     n_estimators: int = 100
@@ -49,24 +48,17 @@ class RandomForest(MllibLearner):
         if self.n_estimators < 1 or self.max_depth < 1:
             raise ValueError(f"The number of trees and their depth must be at least 1: {self}")
 
-    def estimator(self) -> RandomForestClassifier:
-        return RandomForestClassifier(
-            numTrees=self.n_estimators,
-            maxDepth=min(self.max_depth, DEPTH_LIMIT),
-            featureSubsetStrategy="sqrt",
-            seed=self.seed,
-        )
-
     @property
     def batch_key(self) -> Hashable:
         return self.seed
 
-    def fit(self, trials: Trials) -> Model:
-        if not trials.is_compact:
-            return super().fit(trials)
+    def fit(self, trials: Trials) -> TreeModel:
         shape = _Shape(self.n_estimators, self.max_depth)
-        grown = trials.in_tasks(partial(_nodes, shape, self.seed), NODE_SCHEMA, shape.n_blocks)
-        return TreeModel(checkpoint(grown.drop("trial")), self.n_estimators)
+        if trials.is_compact:
+            nodes = trials.in_tasks(partial(_nodes, shape, self.seed), NODE_SCHEMA, shape.n_blocks).drop("trial")
+        else:
+            nodes = _nodes_by_levels(shape, self.seed, trials)
+        return TreeModel(checkpoint(nodes), self.n_estimators)
 
     @classmethod
     def score(cls, candidates: Sequence[RandomForest], trials: Trials) -> DataFrame:
@@ -89,6 +81,27 @@ class _Shape(NamedTuple):
         return math.ceil(self.n_trees / TREES_PER_BLOCK)
 
 
+def _nodes_by_levels(shape: _Shape, seed: int, trials: Trials) -> DataFrame:
+    """No task sees all counts here, so each row is drawn a Poisson number of times, as in MLlib."""
+
+    def draw(trees: pa.Array, digests: pa.Array, counts: pa.Array) -> pa.Array:
+        random = np.random.default_rng([seed, trees[0].as_py(), abs(digests[0].as_py())])
+        return point_array(random.poisson(point_matrix(counts)))
+
+    (trial,), positive = trials.members, F.col("fit_positive")
+    by_label = F.array(F.col("fit_rows") - positive, positive)
+    rows = (
+        trials.samples.repartition(parallelism(trials.spark), "pattern")
+        .sortWithinPartitions("pattern")
+        .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(shape.n_trees - 1))))
+        .withColumn("drawn", F.arrow_udf(draw, "array<bigint>")("tree", F.xxhash64("pattern"), by_label))
+        .withColumns({"fit_rows": F.expr("drawn[0] + drawn[1]"), "fit_positive": F.expr("drawn[1]")})
+        .withColumn("min_leaf", F.lit(1))
+    )
+    growth = Growth(trial.indicators, trial.sources, min(shape.depth, DEPTH_LIMIT), seed=seed)
+    return as_model_nodes(growth.grow(rows, shape.n_trees, is_compact=False))
+
+
 def _nodes(shape: _Shape, seed: int, sample: Sample, part: int, n_parts: int) -> pa.Table:
     """The nodes of one task's trees."""
     blocks = _grow_blocks(shape, seed, sample, part, n_parts)
@@ -116,8 +129,7 @@ def _grow_blocks(shape: _Shape, seed: int, sample: Sample, part: int, n_parts: i
     for block in range(part, shape.n_blocks, n_parts):
         random, first = np.random.default_rng([seed, block]), block * TREES_PER_BLOCK
         negative, positive = np.split(_bootstrap(random, counts), 2, axis=1)
-        pick = partial(_pick_splits, random, fit.matrix.shape[1])
-        trees = grow(fit, negative + positive, positive, min(shape.depth, DEPTH_LIMIT), pick=pick)
+        trees = grow(fit, negative + positive, positive, min(shape.depth, DEPTH_LIMIT), random=random)
         yield first, Trees(*(values[trees.tree < shape.n_trees - first] for values in trees))
 
 
@@ -129,15 +141,5 @@ def _bootstrap(random: np.random.Generator, counts: np.ndarray) -> np.ndarray:
     return drawn
 
 
-def _pick_splits(random: np.random.Generator, width: int, nodes: np.ndarray) -> np.ndarray:
-    """Draw the square root of ``width`` columns per node and keep the possible splits among them,
-    or one random possible split if there is none."""
-    n_possible = np.bincount(nodes)
-    n_kept = np.maximum(random.hypergeometric(n_possible, width - n_possible, math.isqrt(width)), 1)
-    shuffled = np.argsort(2 * nodes + random.random(len(nodes)))
-    end_of_kept = np.cumsum(n_possible) - n_possible + n_kept
-    return np.sort(shuffled[np.arange(len(nodes)) < end_of_kept[nodes]])
-
-
 def _votes(trees: Trees) -> np.ndarray:
     return np.round(trees.means() / _VOTE_UNIT) * _VOTE_UNIT

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabwright.frames import run_together, union_all
 from tabwright.learning.patterns import Trials
+from tabwright.learning.points import Points
 from tabwright.storage import checkpoint
 
 DEFAULT_SEED = 123
@@ -37,7 +38,7 @@ class Learner(ABC):
         The result has ``n_rows`` and ``n_correct`` per ``candidate`` and ``trial``, both from 0.
         Learners whose fits can share a job override this.
         """
-        stored = trials.stored
+        stored = trials.stored()
 
         def score_one(candidate: int, trial: int) -> DataFrame:
             single = stored.only(trial)
@@ -47,9 +48,9 @@ class Learner(ABC):
         fits = product(range(len(candidates)), range(len(trials.members)))
         return union_all(run_together(trials.spark, [partial(score_one, *fit) for fit in fits]))
 
-    def predict_points(self, known: DataFrame, queries: DataFrame, point: Column, label_col: str) -> DataFrame:
-        """Fit on rows whose features are ``point``, an array of any numbers, and predict the queries."""
-        raise NotImplementedError(f"{type(self).__name__} works on indicator patterns only")
+    def score_points(self, points: Points) -> DataFrame:
+        """Fit on the known points and give ``n_rows`` and ``n_correct`` of the held ones."""
+        return self.score([self], points.trial)
 
 
 def correct_rows(prediction: Column) -> Column:

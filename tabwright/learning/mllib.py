@@ -1,4 +1,4 @@
-"""Learners backed by MLlib, which fits on distributed rows of any number and kind."""
+"""Learners backed by MLlib, which fits on any number of distributed rows."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import ProbabilisticClassificationModel, ProbabilisticClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.frames import column, local_frame
@@ -19,9 +19,6 @@ from tabwright.operators.ranking import repeat_rows
 from tabwright.operators.stages import SaveableWithData, setting
 from tabwright.storage import checkpoint
 
-# MLlib's limit on the depth of a tree. All trees stop here, even if their settings allow more.
-DEPTH_LIMIT = 30
-
 
 class MllibLearner(Learner):
     """Naming an MLlib estimator is enough to use it in cross-validation, selection and tuning."""
@@ -47,10 +44,6 @@ class MllibLearner(Learner):
         estimator = self.estimator().setParams(featuresCol="_features", weightCol="weight")
         return MllibModel(estimator.fit(checkpoint(rows)), trial.indicators)
 
-    def predict_points(self, known: DataFrame, queries: DataFrame, point: Column, label_col: str) -> DataFrame:
-        rows = known.select(array_to_vector(point).alias("_features"), column(label_col).alias("label"))
-        return _with_scores(self.estimator().setFeaturesCol("_features").fit(rows), queries, point)
-
 
 class MllibModel(Model, SaveableWithData):
     """A fitted MLlib classifier that adds ``probability`` and ``prediction`` to rows with a ``pattern``."""
@@ -76,8 +69,7 @@ class MllibModel(Model, SaveableWithData):
 
     def with_staged_probabilities(self, dataset: DataFrame) -> DataFrame:
         """Add ``probabilities``: those of a boosted model's first tree, first two trees, and so on."""
-        scored = dataset.withColumn("_features", array_to_vector(dense_flags(self.getOrDefault("indicators"))))
-        steps = []
+        scored, steps = self._with_features(dataset), []
         for number, (tree, weight) in enumerate(zip(self.fitted.trees, self.fitted.treeWeights, strict=True)):
             scored = tree.setFeaturesCol("_features").setPredictionCol(f"_tree{number}").transform(scored)
             # MLlib's boosting works on half the log odds.
@@ -86,12 +78,10 @@ class MllibModel(Model, SaveableWithData):
         return scored.withColumn("_steps", F.array(*steps)).select(*map(column, dataset.columns), probabilities)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return _with_scores(self.fitted, dataset, dense_flags(self.getOrDefault("indicators")))
-
+        # A model that never saw label 1 has no entry for it.
+        probability = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
+        scores = [probability.alias("probability"), (probability > 0.5).cast("int").alias("prediction")]
+        return self.fitted.transform(self._with_features(dataset)).select(*map(column, dataset.columns), *scores)
 
-def _with_scores(model: ProbabilisticClassificationModel, rows: DataFrame, point: Column) -> DataFrame:
-    scored = model.transform(rows.withColumn("_features", array_to_vector(point)))
-    # A model that never saw label 1 has no entry for it.
-    probability = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
-    prediction = (probability > 0.5).cast("int")
-    return scored.select(*map(column, rows.columns), probability.alias("probability"), prediction.alias("prediction"))
+    def _with_features(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("_features", array_to_vector(dense_flags(self.getOrDefault("indicators"))))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -35,17 +35,18 @@ def point_array(matrix: np.ndarray) -> pa.Array:
 
 
 def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows of a boolean matrix, and each original row's place among them."""
-    packed = np.packbits(matrix, axis=1)
-    _, first, place = np.unique(packed.view(f"V{packed.shape[1]}").ravel(), True, True)
+    """The distinct rows of a matrix, and each original row's place among them."""
+    as_bytes = np.ascontiguousarray(matrix).view(f"V{matrix.itemsize * matrix.shape[1]}").ravel()
+    _, first, place = np.unique(as_bytes, return_index=True, return_inverse=True)
     return matrix[first], place
 
 
 @dataclass(frozen=True)
 class Sample:
-    """Counted patterns. Column ``c`` of ``matrix`` is the indicator ``indicators[c]``."""
+    """Counted patterns. Column ``c`` of ``matrix`` is ``indicators[c]``, from ``sources[c]``; see ``Trial``."""
 
     indicators: np.ndarray
+    sources: np.ndarray
     matrix: np.ndarray
     fit_rows: np.ndarray
     fit_positive: np.ndarray
@@ -53,20 +54,30 @@ class Sample:
     held_positive: np.ndarray
 
     @classmethod
-    def from_arrow(cls, table: pa.Table, indicators: Sequence[int]) -> Sample:
+    def from_arrow(cls, table: pa.Table, indicators: Sequence[int], sources: Sequence[int]) -> Sample:
         """Sort the patterns, so that random draws do not depend on the order in which they arrive."""
         matrix = indicator_matrix(table["pattern"].combine_chunks(), indicators)
         counts = [table[name].to_numpy() for name in COUNTS]
         order = np.lexsort([*counts, *np.packbits(matrix, axis=1).T])
-        return cls(np.array(indicators, dtype=np.int32), matrix[order], *[values[order] for values in counts])
+        numbers = (np.array(values, dtype=np.int32) for values in (indicators, sources))
+        return cls(*numbers, matrix[order], *[values[order] for values in counts])
 
     def where(self, keep: np.ndarray) -> Sample:
         """Some of the patterns."""
-        return Sample(self.indicators, self.matrix[keep], *[getattr(self, name)[keep] for name in COUNTS])
+        return replace(self, **{name: getattr(self, name)[keep] for name in ("matrix", *COUNTS)})
 
     @cached_property
-    def set_columns(self) -> np.ndarray:
-        """``[k, p]`` is the k-th column that pattern ``p`` sets, or the matrix width if it sets fewer."""
-        most = self.matrix.sum(axis=1).max(initial=0)
-        columns = np.where(self.matrix, np.arange(self.matrix.shape[1]), self.matrix.shape[1])
-        return np.ascontiguousarray(np.sort(columns, axis=1)[:, :most].T)
+    def implied_columns(self) -> np.ndarray:
+        """The columns that are set whenever the next one is: all but the last of each source."""
+        return np.flatnonzero(np.diff(self.sources) == 0)
+
+    @cached_property
+    def last_columns(self) -> np.ndarray:
+        """``[:, p]`` lists the last column of each source that pattern ``p`` sets, padded with the width."""
+        is_last = self.matrix.copy()
+        is_last[:, self.implied_columns] &= ~self.matrix[:, self.implied_columns + 1]
+        pattern, column = np.nonzero(is_last)
+        place = np.arange(len(pattern)) - np.searchsorted(pattern, pattern)
+        listed = np.full((place.max(initial=0) + 1, len(is_last)), is_last.shape[1])
+        listed[place, pattern] = column
+        return listed

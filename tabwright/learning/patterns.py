@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.frames import column, int_array, local_frame, parallelism, run_together
+from tabwright.frames import column, int_array, local_frame, run_together, task_slots
 from tabwright.learning.pattern_arrays import COUNTS, Sample
 from tabwright.operators.columns import declared_levels, is_class, is_labelled
 from tabwright.operators.encode import Indicator, IndicatorEncoder, IndicatorModel
@@ -45,11 +45,20 @@ def dense_flags(indicators: Sequence[int]) -> Column:
 
 
 class Trial(NamedTuple):
-    """One fit: its features, the fold that it is scored on, and the indicators that it may use."""
+    """One fit: the fold that it is scored on, and the ascending indicators that it may use.
+
+    ``sources`` numbers, from 0, the model input behind each indicator. One-hot indicators are each
+    their own source. Rising thresholds of a number share one, and each implies those before it.
+    """
 
-    features: tuple[str, ...]
     held_fold: int
-    indicators: tuple[int, ...]
+    indicators: Sequence[int]
+    sources: Sequence[int]
+
+    @classmethod
+    def one_hot(cls, held_fold: int, indicators: Sequence[int]) -> Trial:
+        """A trial on one-hot indicators."""
+        return cls(held_fold, indicators, range(len(indicators)))
 
 
 @dataclass(frozen=True)
@@ -70,12 +79,9 @@ class Trials:
         """The session that the samples belong to."""
         return self.samples.sparkSession
 
-    @cached_property
     def stored(self) -> Trials:
         """The same trials with their samples computed once, for work that reads them repeatedly."""
-        stored = replace(self, samples=checkpoint(self.samples))
-        stored.__dict__["stored"] = stored
-        return stored
+        return replace(self, samples=checkpoint(self.samples))
 
     def only(self, number: int) -> Trials:
         """One of the trials on its own."""
@@ -90,13 +96,13 @@ class Trials:
         """
         if not self.is_compact:
             raise ValueError("These samples are too large for single tasks")
-        slots = parallelism(self.spark)
+        slots = task_slots(self.spark)
         n_parts = min(max_parts, math.ceil(3 * slots / len(self.members)))
-        indicators = [member.indicators for member in self.members]
+        layouts = [(member.indicators, member.sources) for member in self.members]
 
         def run(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
             trial, part = divmod(key[0].as_py(), n_parts)
-            result = work(Sample.from_arrow(group, indicators[trial]), part, n_parts)
+            result = work(Sample.from_arrow(group, *layouts[trial]), part, n_parts)
             return result.add_column(0, "trial", pa.repeat(pa.scalar(trial, pa.int32()), result.num_rows))
 
         first_task = F.col("trial") * n_parts
@@ -181,13 +187,13 @@ class PatternTable:
 
     def whole(self) -> Trials:
         """The single trial that is fitted on all folds with all indicators and scored on the holdout."""
-        trial = Trial(tuple(self.encoder.features), HOLDOUT, tuple(range(len(self.encoder.indicators))))
-        return Trials([trial], self._samples(self.counts, [trial.features], [HOLDOUT]), self.is_compact)
+        trial = Trial.one_hot(HOLDOUT, range(len(self.encoder.indicators)))
+        return Trials([trial], self._samples(self.counts, [self.encoder.features], [HOLDOUT]), self.is_compact)
 
     def fold_trials(self, feature_sets: Sequence[Sequence[str]]) -> Trials:
         """A trial per feature set and fold, fitted on the other folds. The holdout takes no part."""
         members = [
-            Trial(tuple(features), fold, self._refit_encoder(features, set(self.folds) - {fold}))
+            Trial.one_hot(fold, self._refit_encoder(features, set(self.folds) - {fold}))
             for features in feature_sets
             for fold in self.folds
         ]

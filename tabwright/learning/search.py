@@ -91,7 +91,7 @@ def grid_search(table: PatternTable, grid: Grid, scores_dir: str | None = None)
     for candidate in dict.fromkeys(candidates):
         batches[candidate.batch_key].append(candidate)
     if len(batches) > 1:
-        trials = trials.stored
+        trials = trials.stored()
 
     def score_batch(batch: list[Learner]) -> list[tuple[Learner, Accuracy]]:
         compute = partial(grid.learner.score, batch, trials)
@@ -143,8 +143,6 @@ def tuning_summary(spark: SparkSession, results: Mapping[str, SearchResult]) ->
 
 def tuned_learner(summary: DataFrame, grids: Mapping[str, Grid], model: str | None = None) -> Learner:
     """The best candidate of a model in a ``tuning_summary``, or without a name that of the best model."""
-    if model is not None and model not in grids:
-        raise ValueError(f"Unknown model {model!r}; the tuned ones are {list(grids)}")
     chosen = next(row for row in summary.collect() if (row.model == model if model else row.is_best))
     settings = dict(pair.split("=") for pair in chosen.best_params.split(",") if pair)
     return replace(grids[chosen.model].learner, **{name: json.loads(text) for name, text in settings.items()})

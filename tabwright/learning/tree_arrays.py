@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,9 @@ from tabwright.learning.pattern_arrays import Sample
 # A split has to gain more than this, and gains that differ by no more than this are tied.
 GAIN_TOLERANCE = 1e-12
 
+# Trees stop at this depth even if their settings allow more, as they do in MLlib.
+DEPTH_LIMIT = 30
+
 NODE_SCHEMA = "tree int, node bigint, indicator int, gain double, n_rows bigint, value double"
 
 
@@ -63,12 +67,12 @@ def grow(
     min_leaf: int = 1,
     min_split: int = 2,
     root: int = 1,
-    pick: Callable[[np.ndarray], np.ndarray] | None = None,
+    random: np.random.Generator | None = None,
 ) -> Trees:
     """Grow one tree per row of ``weights`` and ``totals``: the rows and target sum of each pattern.
 
-    A node takes the possible split with the highest gain, the earliest column on ties. ``pick`` gets
-    the node of every possible split of a level, ascending, and returns the indices of those to try.
+    A node takes the possible split with the highest gain, the earliest column on ties. With
+    ``random``, it tries only the splits of a random choice of the sources.
     """
     tree, node, levels = np.arange(len(weights)), np.full(len(weights), root), []
     # Rows and target sums travel as the two parts of complex numbers, which halves the passes.
@@ -84,8 +88,9 @@ def grow(
         at, tried, on = _sums_by_column(sample, slot, pattern, own)
         size = whole.real[at]
         possible = np.flatnonzero((size >= min_split) & (np.minimum(on.real, size - on.real) >= min_leaf))
-        chosen = possible[pick(at[possible])] if pick else possible
-        at, tried, on = at[chosen], tried[chosen], on[chosen]
+        if random is not None:
+            possible = possible[_is_drawn(random, sample.sources, at[possible], tried[possible])]
+        at, tried, on = at[possible], tried[possible], on[possible]
         gains = split_gain(on.real, on.imag, whole.real[at], whole.imag[at])
         np.maximum.at(gain, at, gains)
         tied = np.flatnonzero((gains >= gain[at] - GAIN_TOLERANCE) & (gain[at] > GAIN_TOLERANCE))
@@ -135,9 +140,26 @@ def _sums_by_column(
     # Nodes with a single pattern share the first row of sums, and padding goes to the last column.
     row_start = (np.cumsum(has_several) * has_several * stride)[slot]
     sums = np.zeros((has_several.sum() + 1, stride), dtype=complex)
-    for columns in sample.set_columns:
+    for columns in sample.last_columns:
         np.add.at(sums.ravel(), row_start + columns[pattern], own)
+    for column in sample.implied_columns[::-1]:
+        sums[:, column] += sums[:, column + 1]
     sums[0] = sums[:, -1] = 0
     cells = np.flatnonzero(sums.real > 0)
     row, column = np.divmod(cells, stride)
     return np.flatnonzero(has_several)[row - 1], column, sums.ravel()[cells]
+
+
+def _is_drawn(random: np.random.Generator, sources: np.ndarray, nodes: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Which possible splits are tried when each node draws the square root of the number of sources.
+
+    A node whose draw holds no source that can split it gets one such source at random.
+    """
+    n_sources = int(sources.max(initial=0)) + 1
+    starts_source = np.diff(nodes * n_sources + sources[columns], prepend=-1) > 0
+    owners = nodes[starts_source]
+    n_usable = np.bincount(owners)
+    n_drawn = np.maximum(random.hypergeometric(n_usable, n_sources - n_usable, math.isqrt(n_sources)), 1)
+    shuffled = np.argsort(2 * owners + random.random(len(owners)))
+    is_drawn = shuffled < (np.cumsum(n_usable) - n_usable + n_drawn)[owners]
+    return is_drawn[np.cumsum(starts_source) - 1]

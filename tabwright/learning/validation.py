@@ -85,7 +85,8 @@ def fold_scores(table: PatternTable, learner: Learner) -> DataFrame:
 
     Gives each fold's ``n_rows``, ``n_correct`` and ``accuracy``, and their ``mean_accuracy``.
     """
-    scores = learner.score([learner], table.fold_trials([table.encoder.features]))
+    trials = table.fold_trials([table.encoder.features]) if table.folds else table.whole()
+    scores = learner.score([learner], trials).where(F.col("trial") < len(table.folds))
     accuracy = F.col("n_correct") / F.col("n_rows")
     return scores.select(
         F.get(int_array(table.folds), "trial").alias("fold"),

@@ -16,27 +16,32 @@ from tabwright.frames import column, int_array, local_frame, require_columns, un
 from tabwright.functions.tails import chi_square_tail
 from tabwright.functions.text import level_text
 from tabwright.operators.columns import present_value
+from tabwright.operators.lookup import join_lookup
 from tabwright.operators.ranking import comparable, listed_position
 from tabwright.storage import checkpoint
 
 Pair = tuple[str, str]
 
 PAIR = ["column_a", "column_b"]
+MAX_WINDOW_CELLS = 20_000
 MAX_TABLE_CELLS = 100_000_000
 
 
-def cell_counts(df: DataFrame, pairs: Sequence[Pair], missing_is_level: bool = False) -> DataFrame:
+def cell_counts(
+    df: DataFrame, pairs: Sequence[Pair], missing_is_level: bool = False, merge_rows: bool = True
+) -> DataFrame:
     """``n_rows`` per pair of columns and observed ``level_a`` and ``level_b``, in one scan.
 
     A row counts for a pair if it has both values. With ``missing_is_level`` all rows count: a gap
-    becomes the level ``missing``, and a value gets a leading ``=`` to keep the two apart. When there
-    are more pairs than columns, equal rows are merged before they are expanded into pairs; otherwise
-    this is a single aggregation, which may run on a stream.
+    becomes the level ``missing``, and a value gets a leading ``=`` to keep the two apart.
+
+    Equal rows are merged before they are expanded into pairs. Turn ``merge_rows`` off for columns
+    with so many levels that few rows are equal, and for streams, which allow only one aggregation.
     """
     names = list(dict.fromkeys(chain.from_iterable(pairs)))
     require_columns(df, names)
     rows = df.select([present_value(df.schema[name]).alias(name) for name in names])
-    if len(pairs) > len(names):
+    if merge_rows:
         rows = rows.groupBy(*map(column, names)).agg(F.count("*").alias("_weight"))
     else:
         rows = rows.withColumn("_weight", F.lit(1))
@@ -95,55 +100,42 @@ def association_of_cells(cells: DataFrame, pairs: Sequence[Pair], correction: bo
     Two-by-two tables get Yates' continuity correction unless ``correction`` is off. A pair in which
     a column has fewer than two levels has no degrees of freedom and null statistics.
     """
-    margin_a = cells.groupBy(*PAIR, "level_a").agg(F.sum("n_rows").alias("total_a"))
-    margin_b = cells.groupBy(*PAIR, "level_b").agg(F.sum("n_rows").alias("total_b"))
+    observed, total_a, total_b, total = map(F.col, ("n_rows", "total_a", "total_b", "total"))
+    expected = total_a / total * total_b
+    # The shares of a level's cells add up to 1, so their sum counts the levels without a shuffle.
+    levels_a, levels_b = (F.round(F.sum(observed / side)) for side in (total_a, total_b))
+    in_occupied_cells = F.sum(F.pow(_excess(observed, total_a, total_b, total), 2) / expected)
+    # An empty cell adds its expected count, and together they expect what the others leave over.
+    in_empty_cells = F.when(F.count(observed) < levels_a * levels_b, F.sum(observed - expected)).otherwise(0.0)
     asked = local_frame(cells.sparkSession, pairs, "column_a string, column_b string")
-    shapes = (
-        union_all([asked, margin_a, margin_b])
+    sums = (
+        union_all([asked, _with_margins(cells)])
         .groupBy(PAIR)
         .agg(
-            F.coalesce(F.sum("total_a"), F.sum("total_b"), F.lit(0)).alias("total"),
-            F.count("level_a").alias("levels_a"),
-            F.count("level_b").alias("levels_b"),
+            F.coalesce(F.max(total), F.lit(0)).alias("n_rows"),
+            F.coalesce((levels_a - 1) * (levels_b - 1), F.lit(0)).cast("bigint").alias("dof"),
+            F.least(levels_a, levels_b).alias("fewest_levels"),
+            (in_occupied_cells + in_empty_cells).alias("plain"),
+            F.max(yates_chi_square(observed, total_a, total_b, total)).alias("corrected"),
         )
     )
-
-    observed, total_a, total_b, total = map(F.col, ("n_rows", "total_a", "total_b", "total"))
-    n = total.cast("double")
-    expected = F.try_divide(total_a, n) * total_b
-    in_occupied_cells = F.sum(F.pow(_excess(observed, total_a, total_b, total), 2) / expected)
-    # An empty cell adds its expected count, and together they expect what the others leave over.
-    left_over = _exact_product(total, total) - F.sum(_exact_product(total_a, total_b))
-    plain = in_occupied_cells + F.try_divide(left_over.cast("double"), n)
-    corrected = yates_chi_square(observed, total_a, total_b, total)
-
-    levels_a, levels_b = F.col("levels_a"), F.col("levels_b")
-    fewest = F.least(levels_a, levels_b)
-    dof = F.when(fewest < 2, 0).otherwise((levels_a - 1) * (levels_b - 1))
-    chi2 = F.when((dof == 1) & F.lit(correction), F.max(corrected)).when(dof > 0, plain)
-    v_squared = F.try_divide("chi2", n * (fewest - 1))
-    placed = cells.join(margin_a, [*PAIR, "level_a"]).join(margin_b.join(shapes, PAIR), [*PAIR, "level_b"])
-    return (
-        union_all([placed, shapes])
-        .groupBy(shapes.columns)
-        .agg(chi2.alias("chi2"), dof.alias("dof"))
-        .select(
-            *PAIR,
-            F.col("total").alias("n_rows"),
-            "chi2",
-            "dof",
-            chi_square_tail(F.col("chi2"), F.col("dof")).alias("p_value"),
-            v_squared.alias("v_squared"),
-            F.sqrt(v_squared).alias("cramers_v"),
-        )
+    dof, chi2 = F.col("dof"), F.col("chi2")
+    statistic = F.when((dof == 1) & F.lit(correction), F.col("corrected")).when(dof > 0, F.col("plain"))
+    v_squared = F.try_divide(chi2, F.col("n_rows") * (F.col("fewest_levels") - 1))
+    return sums.withColumn("chi2", statistic).select(
+        *PAIR,
+        "n_rows",
+        chi2,
+        dof,
+        chi_square_tail(chi2, dof).alias("p_value"),
+        v_squared.alias("v_squared"),
+        F.sqrt(v_squared).alias("cramers_v"),
     )
 
 
-def association(
-    df: DataFrame, pairs: Sequence[Pair], missing_is_level: bool = False, correction: bool = True
-) -> DataFrame:
-    """Test pairs of columns for independence; see ``cell_counts`` and ``association_of_cells``."""
-    return association_of_cells(checkpoint(cell_counts(df, pairs, missing_is_level)), pairs, correction)
+def association(df: DataFrame, pairs: Sequence[Pair], correction: bool = True, **options: bool) -> DataFrame:
+    """Test pairs of columns for independence. The ``options`` are those of ``cell_counts``."""
+    return association_of_cells(cell_counts(df, pairs, **options), pairs, correction)
 
 
 def association_with(df: DataFrame, names: Sequence[str], target: str, **options: bool) -> DataFrame:
@@ -164,6 +156,11 @@ def mirrored(triangle: DataFrame) -> DataFrame:
     return triangle.select(F.inline(F.array_distinct(F.array(F.struct(*PAIR), swapped))), *figures)
 
 
+def as_wide(matrix: DataFrame, row_col: str, across_col: str, names: Sequence[str], figure: str) -> DataFrame:
+    """Lay one figure of a long report out as a grid, with a column for each of ``names``."""
+    return matrix.groupBy(row_col).pivot(across_col, list(names)).max(figure)
+
+
 def collinear_partners(matrix: DataFrame, features: Sequence[str], label_col: str) -> DataFrame:
     """From ``association_matrix``, each feature's most associated other feature, the earliest on ties.
 
@@ -189,12 +186,21 @@ def collinear_partners(matrix: DataFrame, features: Sequence[str], label_col: st
     )
 
 
-def _excess(observed: Column, total_a: Column, total_b: Column, total: Column) -> Column:
-    """How far a cell's count is from the one that its margins lead to expect."""
-    difference = _exact_product(observed, total) - _exact_product(total_a, total_b)
-    return F.try_divide(F.abs(difference).cast("double"), total)
+def _with_margins(cells: DataFrame) -> DataFrame:
+    """Add the totals of each cell's two levels and of its whole table.
+
+    Windows do that in one shuffle, but give a task a whole table; many cells need joins instead.
+    """
+    margins = {"total_a": [*PAIR, "level_a"], "total_b": [*PAIR, "level_b"], "total": PAIR}
+    placed = cells = checkpoint(cells)
+    if cells.count() <= MAX_WINDOW_CELLS:
+        totals = {name: F.sum("n_rows").over(Window.partitionBy(keys)) for name, keys in margins.items()}
+        return cells.repartition(*PAIR).withColumns(totals)
+    for name, keys in margins.items():
+        placed = join_lookup(placed, cells.groupBy(keys).agg(F.sum("n_rows").alias(name)), keys)
+    return placed
 
 
-def _exact_product(a: Column, b: Column) -> Column:
-    """Products of large counts overflow integers, and their differences vanish in doubles."""
-    return a.cast("decimal(18,0)") * b.cast("decimal(18,0)")
+def _excess(observed: Column, total_a: Column, total_b: Column, total: Column) -> Column:
+    """How far a cell's count is from the one that its margins lead to expect."""
+    return F.try_divide(F.abs(observed.cast("double") * total - total_a.cast("double") * total_b), total)

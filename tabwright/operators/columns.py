@@ -33,12 +33,7 @@ def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
 def replace_columns(df: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """Give columns new values, keeping their place and metadata."""
     require_columns(df, values)
-    return df.select(
-        [
-            values[f.name].alias(f.name, metadata=f.metadata) if f.name in values else column(f.name)
-            for f in df.schema
-        ]
-    )
+    return _swap_in(df, {name: value.alias(name, metadata=df.schema[name].metadata) for name, value in values.items()})
 
 
 def present_value(field: StructField) -> Column:
@@ -87,9 +82,8 @@ def declare_categorical(
     marks = {name: {"role": CATEGORICAL} for name in names}
     marks |= {name: {"role": CATEGORICAL, "levels": list(fixed)} for name, fixed in (levels or {}).items()}
     require_columns(df, marks)
-    return df.select(
-        [column(f.name).alias(f.name, metadata=f.metadata | marks.get(f.name, {})) for f in df.schema]
-    )
+    marked = {name: column(name).alias(name, metadata=df.schema[name].metadata | mark) for name, mark in marks.items()}
+    return _swap_in(df, marked)
 
 
 def declared_levels(field: StructField) -> list | None:
@@ -114,5 +108,9 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [f.name for f in df.schema if role_of(f) == NUMERIC and f.name not in exclude]
 
 
+def _swap_in(df: DataFrame, named: Mapping[str, Column]) -> DataFrame:
+    return df.select([named[name] if name in named else column(name) for name in df.columns])
+
+
 def _may_be_nan(field: StructField) -> bool:
     return isinstance(field.dataType, DoubleType | FloatType)

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from tabwright.storage import checkpoint
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a lookup table of narrow rows, which is computed and counted first.
+    """Join a lookup table, which is computed and measured first.
 
     A small one is broadcast, so ``rows`` is not shuffled at all. A large one is joined by sorting,
     where adaptive execution splits the partitions of frequent keys.
     """
     lookup = checkpoint(lookup)
-    is_small = lookup.count() <= MAX_BROADCAST_ROWS
+    (n_bytes,) = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    is_small = (n_bytes or 0) <= MAX_BROADCAST_BYTES
     return rows.join(F.broadcast(lookup) if is_small else lookup.hint("merge"), list(keys), how)

@@ -75,11 +75,11 @@ class Splits:
         offsets = local_frame(
             self.rows.sparkSession,
             [(*bucket, start) for bucket, start in zip(buckets, starts, strict=False)],
-            "_label int, _bucket string, _offset bigint",
+            "_label int, _bucket int, _offset bigint",
         )
-        keys = ["_label", "_bucket"]
+        keys = ["_bucket", "_label"]
         # There are at most two labels times 16 ** MAX_BUCKET_DIGITS offsets.
-        placed = self._with_place(self._bucketed, keys).join(F.broadcast(offsets), keys)
+        placed = self._with_place(self._bucketed, keys).join(F.broadcast(offsets), keys, "left")
         position = F.col("_offset") + F.col("_place")
         return placed.select(
             *map(column, self.rows.columns),
@@ -102,10 +102,10 @@ class Splits:
         if self.tiebreak_col:
             rows = with_value_range(rows, self.tiebreak_col, "_range")
         rows = rows.withColumns({"_label": column(self.label_col).cast("int"), "_hash": self._hash})
-        return rows.withColumn("_bucket", F.substring("_hash", 1, digits))
+        return rows.withColumn("_bucket", F.conv(F.substring("_hash", 1, digits), 16, 10).cast("int"))
 
     @cached_property
-    def _bucket_sizes(self) -> dict[tuple[int, str], int]:
+    def _bucket_sizes(self) -> dict[tuple[int, int], int]:
         counts = self._bucketed.groupBy("_label", "_bucket").count().collect()
         return {(label, bucket): size for label, bucket, size in counts}
 

@@ -38,63 +38,87 @@ class RunSettings:
     grids: Mapping[str, Grid] = field(default_factory=GRIDS.copy)
     final_model: str | None = FINAL_MODEL
 
+    def __post_init__(self) -> None:
+        if self.final_model is not None and self.final_model not in self.grids:
+            raise ValueError(f"Unknown final model {self.final_model!r}; the grids are {list(self.grids)}")
 
-def predict_from_lines(lines: DataFrame, folder: str, settings: RunSettings | None = None) -> DataFrame:
+
+def predict_from_lines(
+    lines: DataFrame, output_dir: str | None = None, settings: RunSettings | None = None
+) -> DataFrame:
     """Run every stage on a table of CSV lines and return one prediction per accepted test line.
 
     The stages are ``import``, ``review``, ``preparation``, ``selection``, ``tuning`` and
     ``prediction``. Fill values and features are chosen before the holdout is set aside, so the
     holdout accuracies of the tuning stage are slightly optimistic.
     """
-    spark, settings = lines.sparkSession, settings or RunSettings()
-    _claim_folder(lines, folder, settings)
+    spark = lines.sparkSession
+    run = _Run(spark, lines, output_folder(spark, output_dir, "end-to-end"), settings or RunSettings())
+    run.check_identity()
+    stages = {
+        "import": run.load,
+        "review": run.review,
+        "preparation": run.prepare,
+        "selection": run.select,
+        "tuning": run.tune,
+        "prediction": run.predict,
+    }
+    for name, stage in stages.items():
+        stage_once(spark, f"{run.folder}/{name}", stage)
+    return run.saved("prediction/predictions").withColumn("features", F.lit(",".join(run.features())))
 
-    imported = stage_once(spark, f"{folder}/import", lambda target: import_lines(lines, target))
-    tables = {dataset: spark.read.parquet(f"{imported}/{dataset}") for dataset in ("train", "test")}
 
-    def review(target: str) -> None:
-        histograms = survival_histograms(tables["train"])
-        write_tables({**review_tables(tables["train"], TIEBREAK), "histograms": histograms}, target)
+def survival_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Import, review, prepare, select, tune and predict the delivered files; see ``predict_from_lines``.
 
-    stage_once(spark, f"{folder}/review", review)
+    The sheet to hand in is ``prediction/submission``.
+    """
+    return predict_from_lines(read_table(spark, data_dir, LINES_TABLE), output_dir)
 
-    preparation = stage_once(spark, f"{folder}/preparation", lambda target: write_tables(prepared_both(tables), target))
-    prepared = spark.read.parquet(f"{preparation}/train")
 
-    def select(target: str) -> None:
-        select_features(prepared, target, settings.selection_model, TIEBREAK)
+@dataclass(frozen=True)
+class _Run:
+    """The stages of a run. Each takes ``target``, the folder to write into."""
 
-    features = selected_features(spark, stage_once(spark, f"{folder}/selection", select))
+    spark: SparkSession
+    lines: DataFrame
+    folder: str
+    settings: RunSettings
 
-    tuning = stage_once(spark, f"{folder}/tuning", lambda target: tune(prepared, target, features, settings.grids, TIEBREAK))
+    def check_identity(self) -> None:
+        """Refuse a folder whose finished stages come from other lines or other settings."""
+        digest = F.bit_xor(F.xxhash64("line_id", "file_name", "line_no", "raw_line"))
+        identity = (*self.lines.agg(F.count("*"), digest).first(), repr(self.settings))
+        current = local_frame(self.spark, [identity], "n_lines bigint, digest bigint, settings string")
+        if table_once(self.spark, self.folder, "run", lambda: current).first() != identity:
+            raise ValueError(f"{self.folder} holds a run with other input or settings; choose another output folder")
 
-    def predict(target: str) -> None:
-        learner = tuned_learner(spark.read.parquet(f"{tuning}/summary"), settings.grids, settings.final_model)
-        model = fit_survival_model(tables["train"], learner, features)
-        save_model(model, target, "model")
-        write_importances(model, target)
-        predicted = predict_survival(model, tables["test"]).select(TIEBREAK, ID, LABEL)
-        SHEET.write(write_table(predicted, target, "predictions"), target)
+    def saved(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/{name}")
 
-    prediction = stage_once(spark, f"{folder}/prediction", predict)
-    return spark.read.parquet(f"{prediction}/predictions").withColumn("features", F.lit(",".join(features)))
+    def features(self) -> list[str]:
+        return selected_features(self.spark, f"{self.folder}/selection")
 
+    def load(self, target: str) -> None:
+        import_lines(self.lines, target)
 
-def survival_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Import, review, prepare, select, tune and predict the delivered files; see ``predict_from_lines``.
+    def review(self, target: str) -> None:
+        train = self.saved("import/train")
+        write_tables({**review_tables(train, TIEBREAK), "histograms": survival_histograms(train)}, target)
 
-    The sheet to hand in is ``prediction/submission``.
-    """
-    lines = read_table(spark, data_dir, LINES_TABLE)
-    return predict_from_lines(lines, output_folder(spark, output_dir, "end-to-end"))
+    def prepare(self, target: str) -> None:
+        write_tables(prepared_both({name: self.saved(f"import/{name}") for name in ("train", "test")}), target)
 
+    def select(self, target: str) -> None:
+        select_features(self.saved("preparation/train"), target, self.settings.selection_model, TIEBREAK)
 
-def _claim_folder(lines: DataFrame, folder: str, settings: RunSettings) -> None:
-    """Refuse a folder whose finished stages come from other lines or other settings."""
-    spark = lines.sparkSession
-    n_lines, digest = lines.agg(F.count("*"), F.bit_xor(F.xxhash64(*sorted(lines.columns)))).first()
-    identity = (n_lines, digest, repr(settings))
-    schema = "n_lines bigint, digest bigint, settings string"
-    recorded = table_once(spark, folder, "run", lambda: local_frame(spark, [identity], schema)).first()
-    if tuple(recorded) != identity:
-        raise ValueError(f"{folder} holds a run with other input or settings; choose another output folder")
+    def tune(self, target: str) -> None:
+        tune(self.saved("preparation/train"), target, self.features(), self.settings.grids, TIEBREAK)
+
+    def predict(self, target: str) -> None:
+        learner = tuned_learner(self.saved("tuning/summary"), self.settings.grids, self.settings.final_model)
+        model = fit_survival_model(self.saved("import/train"), learner, self.features())
+        save_model(model, target, "model")
+        write_importances(model, target)
+        predicted = predict_survival(model, self.saved("import/test")).select(TIEBREAK, ID, LABEL)
+        SHEET.write(write_table(predicted, target, "predictions"), target)

@@ -33,7 +33,7 @@ from tabwright.plans.passengers import (
     read_train,
     shuffled,
 )
-from tabwright.storage import output_folder, save_model
+from tabwright.storage import checkpoint, output_folder, save_model
 
 DEFAULT_CLASSIFIERS = Contest(
     {
@@ -170,6 +170,13 @@ def compare_classifiers_typed_columns(spark: SparkSession, data_dir: str) -> Dat
     return holdout_report(spark, scores)
 
 
+def compare_classifiers_typed_columns_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``compare_classifiers_typed_columns``, but over ten stratified folds."""
+    dealt = checkpoint(shuffled(read_train(spark, data_dir).drop(*FREE_TEXT)).with_folds(fold=SELECTION_FOLDS))
+    held = [F.col("fold") == fold for fold in range(SELECTION_FOLDS.count)]
+    return folds_report(spark, DEFAULT_CLASSIFIERS.on_typed_columns(dealt, held, exclude=["fold"]))
+
+
 def _with_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return shuffled(prepared_train(spark, data_dir)).with_holdout(HOLDOUT_SHARE)
 

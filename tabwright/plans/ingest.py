@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.numeric import percentage
-from tabwright.operators.columns import is_class, normalize_missing, select_columns
+from tabwright.operators.columns import normalize_missing, select_columns
 from tabwright.operators.upsert import upsert
 from tabwright.plans.passengers import (
     DELIVERY,

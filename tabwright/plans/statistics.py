@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tabwright.operators.anova import anova
 from tabwright.operators.association import (
+    as_wide,
     association,
     association_matrix,
     association_with,
@@ -104,7 +105,7 @@ def contingency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def chi_square_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test raw columns, tickets and cabins among them, for independence from survival."""
     names = ["pclass", "sex", "sibsp", "parch", "ticket", "cabin", "embarked"]
-    tested = association_with(read_train(spark, data_dir), names, LABEL)
+    tested = association_with(read_train(spark, data_dir), names, LABEL, merge_rows=False)
     return tested.select("column_name", "n_rows", "chi2", "dof", "p_value")
 
 
@@ -122,6 +123,14 @@ def cramers_v_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return association_matrix(prepared, categorical_columns(prepared)).select("column_a", "column_b", *STRENGTH)
 
 
+def cramers_v_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``v_squared`` of ``cramers_v_matrix`` as a square table for reading, one row per column."""
+    prepared = prepared_train(spark, data_dir)
+    names = categorical_columns(prepared)
+    grid = as_wide(association_matrix(prepared, names), "column_a", "column_b", names, "v_squared")
+    return grid.withColumnRenamed("column_a", "column_name")
+
+
 def collinear_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each categorical feature's closest partner, and whether it is the weaker of the two."""
     prepared = prepared_train(spark, data_dir)

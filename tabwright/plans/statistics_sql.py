@@ -111,6 +111,12 @@ FROM strengths"""
 
 ASSOCIATION_MATRIX_SQL = f"WITH {_MATRIX} SELECT column_a, column_b, {STRENGTH} FROM strengths"
 
+ASSOCIATION_GRID_SQL = f"""
+WITH {_MATRIX}
+SELECT column_a AS column_name,
+    {", ".join(f"max(v_squared) FILTER (column_b = '{name}') AS {name}" for name in CATEGORIES)}
+FROM strengths GROUP BY column_a"""
+
 COLLINEAR_PARTNERS_SQL = f"""
 WITH {_MATRIX},
 to_label AS (SELECT column_a, v_squared FROM strengths WHERE column_b = 'survived' AND column_a <> 'survived'),

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, StringType
+from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType
 
 from tabwright.functions.numeric import finite
 
@@ -22,18 +22,16 @@ def unless_missing(text: Column, missing: Sequence[str] = MISSING_TOKENS) -> Col
     return F.when(~text.isin(*missing), text)
 
 
-def typed_value(text: Column, data_type: DataType) -> Column:
-    """The field as a value of a type, or null if it is malformed or out of the type's range.
+def number_value(text: Column, data_type: DataType) -> Column:
+    """The field as a number of a type, or null if it is malformed or out of the type's range.
 
     This is stricter than a cast, which would accept padding, ``Infinity`` or a trailing ``d``.
     """
-    if isinstance(data_type, StringType):
-        return text
     if isinstance(data_type, IntegralType):
         return F.when(text.rlike(_INTEGER), text.try_cast(data_type.simpleString()))
     if isinstance(data_type, DoubleType):
         return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
-    raise TypeError(f"CSV fields are text, integers or doubles, not {data_type.simpleString()}")
+    raise TypeError(f"Numbers in CSV fields are integers or doubles, not {data_type.simpleString()}")
 
 
 def inferred_type(text: Column) -> Column:
@@ -41,8 +39,8 @@ def inferred_type(text: Column) -> Column:
 
     Integers with gaps, and columns with no value at all, are doubles.
     """
-    not_integer = typed_value(text, LongType()).isNull()
-    not_number = text.isNotNull() & typed_value(text, DoubleType()).isNull()
+    not_integer = number_value(text, LongType()).isNull()
+    not_number = text.isNotNull() & number_value(text, DoubleType()).isNull()
     return (
         F.when(F.count_if(not_integer) == 0, "bigint")
         .when(F.count_if(not_number) == 0, "double")

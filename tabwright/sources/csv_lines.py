@@ -7,17 +7,15 @@ size of a file, and works alike on batches and streams.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
-from tabwright.frames import column
-from tabwright.sources.csv_fields import MISSING_TOKENS, inferred_type, typed_value, unless_missing
+from tabwright.frames import column, int_array
+from tabwright.sources.csv_fields import MISSING_TOKENS, inferred_type, number_value, unless_missing
 from tabwright.storage import checkpoint
 
 SKIPPED, ACCEPTED, REJECTED = "skipped", "accepted", "rejected"
@@ -86,28 +84,29 @@ def judge_lines(lines: DataFrame, delivery: DeliveryFormat) -> DataFrame:
     Headers and empty lines are skipped. The reason is the first that applies of ``quoting``,
     ``field_count``, ``number`` and ``no_id``. Only the values of accepted lines mean anything.
     """
-    fields, columns = F.col("_fields"), F.col("_columns")
-    texts = {
-        name: F.get(fields, F.array_position(columns, name).cast("int") - 1) for name in delivery.schema.names
-    }
-    split = _split_lines(lines, delivery).withColumns(texts)
-    split = split.withColumns({name: unless_missing(column(name), delivery.missing) for name in texts})
-
-    values, bad_numbers = {}, [F.lit(False)]
-    for field in delivery.schema:
-        text = column(field.name)
-        if isinstance(field.dataType, StringType):
-            values[field.name] = F.replace(text, F.lit('""'), F.lit('"'))
-        else:
-            values[field.name] = typed_value(text, field.dataType)
-            bad_numbers.append(text.isNotNull() & values[field.name].isNull())
-    bad_value = F.when(reduce(or_, bad_numbers), "number").when(column(delivery.id_col).isNull(), "no_id")
-    is_data = F.col("_is_data")
-    status = F.when(~is_data, SKIPPED).when(F.isnull("reason"), ACCEPTED).otherwise(REJECTED)
+    schema = delivery.schema
+    numbers = [field.name for field in schema if not isinstance(field.dataType, StringType)]
+
+    def places(kind: FileKind) -> Column:
+        return int_array(kind.columns.index(name) if name in kind.columns else -1 for name in schema.names)
+
+    def convert(texts: Column) -> Column:
+        text = {name: F.get(texts, place) for place, name in enumerate(schema.names)}
+        values = [_field_value(text[field.name], field.dataType).alias(field.name) for field in schema]
+        return F.struct(*values, _count_present(text[name] for name in numbers).alias("_numbers_given"))
+
+    texts = F.transform(_per_kind(delivery, places), lambda at: unless_missing(F.get("_fields", at), delivery.missing))
+    # Converting inside a lambda keeps a wide record out of the stage's generated method, which would
+    # otherwise grow beyond the size that the JVM compiles.
+    record = F.inline(F.transform(F.array(texts), convert))
+    is_data, has_bad_number = F.col("_is_data"), _count_present(map(column, numbers)) < F.col("_numbers_given")
+    bad_value = F.when(has_bad_number, "number").when(column(delivery.id_col).isNull(), "no_id")
     return (
-        split.withColumns({**values, "reason": F.when(is_data, F.coalesce("_bad_shape", bad_value))})
-        .withColumn("status", status)
-        .drop("_fields", "_columns", "_is_data", "_bad_shape")
+        _split_lines(lines, delivery)
+        .select("*", record)
+        .withColumn("reason", F.when(is_data, F.coalesce("_bad_shape", bad_value)))
+        .withColumn("status", F.when(~is_data, SKIPPED).when(F.isnull("reason"), ACCEPTED).otherwise(REJECTED))
+        .drop("_fields", "_columns", "_is_data", "_bad_shape", "_numbers_given")
     )
 
 
@@ -141,23 +140,36 @@ def infer_types(lines: DataFrame, delivery: DeliveryFormat) -> DataFrame:
 def _split_lines(lines: DataFrame, delivery: DeliveryFormat) -> DataFrame:
     """Add ``dataset``, the expected ``_columns``, the ``_fields`` without their outer quotes,
     ``_is_data``, and ``_bad_shape`` as the reason why the fields cannot be used."""
-
-    def per_kind(value_of) -> Column:
-        *named, fallback = delivery.kinds
-        cases = [F.when(F.col("file_name").endswith(kind.suffix), value_of(kind)) for kind in named]
-        return F.coalesce(*cases, value_of(fallback))
-
     raw = F.col("raw_line")
     record = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
-    terminated = F.concat(record, F.lit(","))
-    fields = F.when(terminated.rlike(_WELL_QUOTED), F.regexp_extract_all(terminated, F.lit(_FIELD_TEXT), 1))
-    split = lines.select(
-        "*",
-        per_kind(lambda kind: F.lit(kind.dataset)).alias("dataset"),
-        per_kind(lambda kind: F.lit(list(kind.columns))).alias("_columns"),
-        ((F.col("line_no") != 1) & ~raw.isin("", "\r")).alias("_is_data"),
-        # Filters stop at a generator. Pushed further down, they would split the line once per field.
-        F.explode(F.array(fields)).alias("_fields"),
+    fields = F.when(F.rlike("_record", F.lit(_WELL_QUOTED)), F.regexp_extract_all("_record", F.lit(_FIELD_TEXT), 1))
+    wrong_count = F.size("_fields") != F.size("_columns")
+    about_line = {
+        "dataset": _per_kind(delivery, lambda kind: F.lit(kind.dataset)),
+        "_columns": _per_kind(delivery, lambda kind: F.lit(list(kind.columns))),
+        "_is_data": (F.col("line_no") != 1) & ~raw.isin("", "\r"),
+        "_record": F.concat(record, F.lit(",")),
+    }
+    return (
+        lines.withColumns(about_line)
+        # Filters stop at a generator. Pushed further down, each would split the line again.
+        .withColumn("_fields", F.explode(F.array(fields)))
+        .withColumn("_bad_shape", F.when(F.isnull("_fields"), "quoting").when(wrong_count, "field_count"))
+        .drop("_record")
     )
-    bad_shape = F.when(F.isnull("_fields"), "quoting").when(F.size("_fields") != F.size("_columns"), "field_count")
-    return split.withColumn("_bad_shape", bad_shape)
+
+
+def _per_kind(delivery: DeliveryFormat, value_of: Callable[[FileKind], Column]) -> Column:
+    *named, fallback = delivery.kinds
+    cases = [F.when(F.col("file_name").endswith(kind.suffix), value_of(kind)) for kind in named]
+    return F.coalesce(*cases, value_of(fallback))
+
+
+def _field_value(text: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StringType):
+        return F.replace(text, F.lit('""'), F.lit('"'))
+    return number_value(text, data_type)
+
+
+def _count_present(values: Iterable[Column]) -> Column:
+    return sum((F.isnotnull(value).cast("int") for value in values), F.lit(0))

@@ -21,6 +21,7 @@ log = logging.getLogger(__name__)
 
 TABLE_MARKER = "_SUCCESS"
 STAGE_MARKER = "_FINISHED"
+OUTPUT_MARKER = "_TABWRIGHT"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,11 +41,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
-    """The folder the caller chose, or else a new one for this run inside the shared folder."""
-    if output_dir:
-        return str(output_dir).rstrip("/")
-    folder = f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
-    log.info("Writing the output of %s to %s", job, folder)
+    """The folder the caller chose, or else a new one for this run inside the shared folder.
+
+    Saving a result replaces the earlier result of that name. So that this can never hit anything
+    else, a chosen folder has to be new, empty, or marked as an output folder by an earlier run.
+    """
+    if not output_dir:
+        folder = f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+        log.info("Writing the output of %s to %s", job, folder)
+        return folder
+    folder = str(output_dir).rstrip("/")
+    if not exists(spark, f"{folder}/{OUTPUT_MARKER}"):
+        file_system, target = _locate(spark, folder)
+        if file_system.exists(target) and len(file_system.listStatus(target)):
+            raise FileExistsError(f"{folder} holds other files; choose a new or empty output folder")
+        _mark(spark, folder, OUTPUT_MARKER)
     return folder
 
 
@@ -99,8 +110,7 @@ def stage_once(spark: SparkSession, folder: str, stage: Callable[[str], object])
         return folder
     log.info("Running the stage in %s", folder)
     stage(folder)
-    file_system, marker = _locate(spark, f"{folder}/{STAGE_MARKER}")
-    file_system.create(marker).close()
+    _mark(spark, folder, STAGE_MARKER)
     return folder
 
 
@@ -122,6 +132,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(target) or ()]
 
 
+def _mark(spark: SparkSession, folder: str, marker: str) -> None:
+    file_system, target = _locate(spark, f"{folder}/{marker}")
+    file_system.create(target).close()
+
+
 def _locate(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

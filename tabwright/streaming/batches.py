@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tabwright.storage import TABLE_MARKER, cached, matching_paths, write_table
+from tabwright.storage import TABLE_MARKER, matching_paths, write_table
 
 # The batch number of what a table holds before its stream starts.
 INITIAL_BATCH = -1
@@ -71,13 +71,7 @@ def append_to_table(stream: DataFrame, folder: str, name: str) -> DataFrame:
 def keep_report(totals: DataFrame, folder: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """After each batch, save ``report`` of a streaming aggregation's totals; return the last one."""
     reports = BatchTable(totals.sparkSession, f"{folder}/report")
-
-    def restate(batch: DataFrame, batch_id: int) -> None:
-        # Every further read of an uncached batch would load and commit the stream's state again.
-        with cached(batch) as current:
-            reports.write(report(current), batch_id)
-
-    process_batches(totals, folder, restate, "complete")
+    process_batches(totals, folder, lambda batch, batch_id: reports.write(report(batch), batch_id), "complete")
     return reports.latest()
 
 

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.frames import run_together
 from tabwright.operators.upsert import latest_versions
 from tabwright.plans.ingest import imported_records, sort_lines, usable_updates, with_blank_version
 from tabwright.plans.passengers import (
@@ -34,14 +32,16 @@ def stream_import_files(spark: SparkSession, data_dir: str, output_dir: str | No
     """Append arriving CSV lines to ``train``, ``test`` and ``quarantine``; return all accepted so far."""
     folder = output_folder(spark, output_dir, "stream-import")
 
+    def table(name: str) -> BatchTable:
+        return BatchTable(spark, f"{folder}/{name}")
+
     def append(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as judged:
-            tables = sort_lines(judged).items()
-            run_together(spark, [partial(BatchTable(spark, f"{folder}/{name}").write, rows, batch_id) for name, rows in tables])
+            for name, rows in sort_lines(judged).items():
+                table(name).write(rows, batch_id)
 
     process_batches(judge_lines(stream_table(spark, data_dir, LINES_TABLE), DELIVERY), folder, append)
-    datasets = [kind.dataset for kind in DELIVERY.kinds]
-    return imported_records({name: BatchTable(spark, f"{folder}/{name}").everything() for name in datasets})
+    return imported_records({kind.dataset: table(kind.dataset).everything() for kind in DELIVERY.kinds})
 
 
 def stream_prepare_passengers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

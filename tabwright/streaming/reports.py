@@ -38,7 +38,7 @@ def stream_label_association(spark: SparkSession, data_dir: str, output_dir: str
     def report(cells: DataFrame) -> DataFrame:
         return association_of_cells(cells, pairs).select(F.col("column_a").alias("column_name"), *STRENGTH)
 
-    cells = cell_counts(stream_table(spark, data_dir, TRAIN_TABLE), pairs)
+    cells = cell_counts(stream_table(spark, data_dir, TRAIN_TABLE), pairs, merge_rows=False)
     return keep_report(cells, output_folder(spark, output_dir, "stream-association"), report)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import product
 from statistics import NormalDist
 
 import pytest
@@ -77,7 +78,8 @@ def test_chi_square_tail_matches_closed_forms(spark):
 
 
 def test_f_tail_matches_closed_forms(spark):
-    expected = {(f, 2, n): math.exp(-n / 2 * math.log1p(2 * f / n)) for f in (0, 0.01, 1, 21, 300) for n in (1, 6, 10**6)}
+    cases = product([0, 0.01, 1, 21, 300], [1, 6, 10**6])
+    expected = {(f, 2, n): math.exp(-n / 2 * math.log1p(2 * f / n)) for f, n in cases}
     expected |= {(f, 1, 1): 1 - 2 / math.pi * math.atan(math.sqrt(f)) for f in (0.2, 5)}
     expected[1, 10**7, 10**7] = 0.5
     assert evaluate(spark, f_tail, list(expected)) == pytest.approx(list(expected.values()), rel=1e-8, abs=0)

@@ -57,6 +57,7 @@ STATED = {
     statistics.chi_square_test: statistics_sql.CHI_SQUARE_STATISTICS_SQL,
     statistics.cramers_v_to_label: statistics_sql.ASSOCIATION_RANKING_SQL,
     statistics.cramers_v_matrix: statistics_sql.ASSOCIATION_MATRIX_SQL,
+    statistics.cramers_v_grid: statistics_sql.ASSOCIATION_GRID_SQL,
     statistics.collinear_features: statistics_sql.COLLINEAR_PARTNERS_SQL,
     statistics.missingness_vs_label: statistics_sql.MISSINGNESS_STATISTICS_SQL,
     statistics.train_test_shift: statistics_sql.DATASET_SHIFT_SQL,

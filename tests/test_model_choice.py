@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from tabwright.frames import local_frame
 from tabwright.learning import selection
 from tabwright.learning.boosting import GradientBoosting
+from tabwright.learning.compare import Contest
 from tabwright.learning.decision_tree import DecisionTree
+from tabwright.learning.mllib import MllibLearner
 from tabwright.learning.patterns import PatternTable
 from tabwright.learning.search import Grid, grid_search, tuned_learner
+from tabwright.learning.svm import KernelSvm
 from tabwright.learning.validation import Accuracy
 from tabwright.operators.encode import IndicatorEncoder
 from tabwright.plans import evaluation, tuning
@@ -95,7 +100,8 @@ def test_feature_selection_with_a_forest(spark, awkward_dir, tmp_path):
     trace = tuning.feature_selection(spark, awkward_dir, str(tmp_path)).collect()
     chosen = assert_greedy(trace).features.split(",")
     assert "title" in chosen and tuning.selected_features(spark, str(tmp_path)) == chosen
-    assert min(trace).cv_accuracy == pytest.approx(evaluation.forest_cv_accuracy(spark, awkward_dir).first().mean_accuracy)
+    with_all_features = evaluation.forest_cv_accuracy(spark, awkward_dir).first().mean_accuracy
+    assert min(trace).cv_accuracy == pytest.approx(with_all_features)
     sizes = {"normality": 2, "anova": 30, "cramers_v": 100, "correlation": 9}
     assert {name: spark.read.parquet(str(tmp_path / name)).count() for name in sizes} == sizes
 
@@ -153,6 +159,18 @@ def test_an_empty_grid_has_one_candidate(spark):
     assert result.leaderboard(spark).collect() == [(1, 1.0, 0.0, 1, True, 1.0)]
 
 
+def test_any_mllib_classifier_can_be_tuned(spark):
+    @dataclass(frozen=True)
+    class Lasso(MllibLearner):
+        penalty: float = 0.0
+
+        def estimator(self):
+            return LogisticRegression(regParam=self.penalty, elasticNetParam=1.0, maxIter=3)
+
+    result = grid_search(small_table(spark), Grid(Lasso(), {"penalty": [9.0, 0.01]}))
+    assert (result.best, result.holdout.mean) == (Lasso(0.01), 1.0)
+
+
 def test_a_stopped_search_keeps_finished_scores_for_the_same_data_only(spark, monkeypatch, tmp_path):
     grid, score, fitted = Grid(GradientBoosting(3), {"subsample": [0.5, 1]}), GradientBoosting.score, []
 
@@ -207,3 +225,18 @@ def test_comparison_on_typed_columns(spark, sample_dir):
         rule = rules["female" if model in ("Random Forest", "GBT", "SVC") else "majority"]
         assert row.holdout_rows == rule["holdout_rows"]
         assert row.accuracy >= rule["accuracy"] - 0.02 - row.holdout_rows**-0.5, model
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        pytest.param([(n, n % 3, 1) for n in range(20)], id="one class"),
+        pytest.param([(n, None, int(n != 7)) for n in range(20)], id="no indicators"),
+        pytest.param([(0, 1, 0)], id="no fit rows"),
+    ],
+)
+def test_every_classifier_copes_with_degenerate_training_data(spark, rows):
+    contest = Contest({**evaluation.DEFAULT_CLASSIFIERS.contenders, "kernel": KernelSvm()}, "id", "label")
+    table = local_frame(spark, rows, "id int, feature int, label int")
+    scores, _ = contest.on_holdout(table, IndicatorEncoder(["feature"]), F.col("id") < 3)
+    assert {name: score.mean for name, score in scores.items()} == dict.fromkeys(contest.contenders, 1.0)

@@ -43,7 +43,7 @@ def random_patterns(spark):
 @pytest.mark.parametrize("fold_col", [None, "fold"])
 def test_pattern_neighbours_are_exact(monkeypatch, random_patterns, fold_col):
     flags, folds, table = random_patterns
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 10)
     found = with_nearest_rows(table, table, "id", "label", fold_col=fold_col)
     assert "Broadcast" not in physical_plan(found)
     for number, row in by_key(found, "id").items():
@@ -61,7 +61,7 @@ def test_a_saved_model_with_fewer_rows_than_neighbours(spark, tmp_path):
 
 @pytest.mark.parametrize(("n_known", "slack"), [(3000, 1.0), (3000, 1.1), (3, 1.1)])
 def test_nearby_rows_keep_their_guarantee_under_skew(spark, monkeypatch, n_known, slack):
-    monkeypatch.setattr(nearby, "QUERIES_PER_TASK", 50)
+    monkeypatch.setattr(nearby, "QUERIES_PER_SEARCH", 50)
     random = np.random.default_rng(6)
 
     def draw(size):

@@ -98,7 +98,8 @@ def test_prepared_and_encoded_tables_are_saved(spark, awkward_dir, awkward_rows,
 
     encoded = saved(preparation.encode_model_input, "train")
     assert [field.metadata.get("indicator") for field in encoded.schema] == [None, None, *awkward_rows.names]
-    assert [list(row[2:]) for row in sorted(encoded.where("survived IN (0, 1)").collect())] == awkward_rows.flags.tolist()
+    flags = [list(row[2:]) for row in sorted(encoded.where("survived IN (0, 1)").collect())]
+    assert flags == awkward_rows.flags.tolist()
     one_hot = saved(preparation.one_hot_encode, "test").columns
     assert one_hot[:8] == ["passenger_id", "full_name", "age", "sibsp", "ticket", "fare", "cabin", "pclass_0"]
 

@@ -47,7 +47,8 @@ def test_shapiro_wilk_on_small_samples(spark):
         None: [1, 2, 3],
     }
     rows = [(name, value) for name, values in samples.items() for value in values]
-    tested = by_key(shapiro_wilk(local_frame(spark, rows, "sample string, x double"), ["x"], 0.03, ["sample"]), "sample")
+    table = local_frame(spark, rows, "sample string, x double")
+    tested = by_key(shapiro_wilk(table, ["x"], 0.03, ["sample"]), "sample")
     figures = {name: (row.n_rows, row.w_stat, row.p_value, row.is_normal) for name, row in tested.items()}
     assert figures == {
         "classic": pytest.approx((11, 0.788815, 0.006704, False), abs=1e-6),
@@ -127,8 +128,9 @@ def test_anova_by_hand_and_in_degenerate_cases(spark):
     assert figures["x", "one"] == (9, 1, None, None)
 
 
-@pytest.mark.parametrize("correction", [True, False])
-def test_chi_square_by_hand(spark, correction):
+@pytest.mark.parametrize(("correction", "window_cells"), [(True, 1000), (False, 1000), (True, 0)])
+def test_chi_square_by_hand(spark, monkeypatch, correction, window_cells):
+    monkeypatch.setattr("tabwright.operators.association.MAX_WINDOW_CELLS", window_cells)
     tables = {
         "mild": ([[10, 20], [30, 40]], 0.446429 if correction else 0.793651),
         "diagonal": ([[5, 0], [0, 5]], 6.4 if correction else 10.0),

@@ -36,7 +36,15 @@ def test_a_single_machine_gets_a_temporary_folder(monkeypatch, tmp_path):
 
 def test_each_run_without_an_output_folder_gets_its_own(spark):
     assert output_folder(spark, None, "job") != output_folder(spark, None, "job")
-    assert output_folder(spark, "/chosen/", "job") == "/chosen"
+
+
+def test_a_folder_with_foreign_files_is_not_written_to(spark, tmp_path):
+    (tmp_path / "train.csv").write_text("somebody's data")
+    with pytest.raises(FileExistsError):
+        output_folder(spark, str(tmp_path), "job")
+    assert output_folder(spark, f"{tmp_path}/new/", "job") == f"{tmp_path}/new"
+    (tmp_path / "new" / "result").mkdir()
+    assert output_folder(spark, f"{tmp_path}/new", "job") == f"{tmp_path}/new"
 
 
 def test_checkpoints_are_files_in_the_shared_folder(spark):

@@ -61,7 +61,8 @@ def test_restarts_lose_and_repeat_nothing(spark, awkward_dir, tmp_path, job, str
 
 def test_streamed_predictions_equal_batch_predictions(spark, awkward_dir, model, tmp_path):
     streamed = run_in_pieces(spark, records.stream_score_passengers, "passengers_test", tmp_path)
-    assert_same_rows(streamed, prediction.predict_survival(model, read_test(spark, awkward_dir)).select(streamed.columns))
+    at_once = prediction.predict_survival(model, read_test(spark, awkward_dir))
+    assert_same_rows(streamed, at_once.select(streamed.columns))
 
 
 def test_rescoring_predicts_each_passengers_newest_record(spark, awkward_dir, model, tmp_path):

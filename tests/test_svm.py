@@ -28,7 +28,8 @@ def test_the_linear_model_is_within_a_percent_of_the_optimum(spark, data_dir, la
     weights, is_fit = np.array(model.getOrDefault("weights")), ~labelled.is_holdout
     margins = labelled.flags @ weights + model.getOrDefault("intercept")
     flags, labels = labelled.flags[is_fit], labelled.labels[is_fit]
-    assert weights @ weights / 2 + hinge_loss(margins[is_fit], labels) <= 1.01 * hinge_lower_bound(flags @ flags.T, labels)
+    objective = weights @ weights / 2 + hinge_loss(margins[is_fit], labels)
+    assert objective <= 1.01 * hinge_lower_bound(flags @ flags.T, labels)
 
     predicted = sorted(evaluation.linear_svm_holdout(spark, data_dir).collect())
     assert [row.margin for row in predicted] == pytest.approx(margins[~is_fit], abs=1e-6)

@@ -67,8 +67,9 @@ def test_a_column_without_values_is_an_error_unless_allowed(spark):
 
 
 def test_baseline_unseen_and_missing_levels_set_no_indicator(spark):
-    train = local_frame(spark, [(1, "S", 10), (2, "C", 9), (3, "Q", 9)], "id int, port string, deck int")
-    test = local_frame(spark, [(4, "S", 9), (5, "Q", 10), (6, "X", 1), (7, None, None)], "id int, port string, deck int")
+    schema = "id int, port string, deck int"
+    train = local_frame(spark, [(1, "S", 10), (2, "C", 9), (3, "Q", 9)], schema)
+    test = local_frame(spark, [(4, "S", 9), (5, "Q", 10), (6, "X", 1), (7, None, None)], schema)
     encoder = IndicatorEncoder(["port", "deck"], baselines={"port": "Q", "deck": 77}).fit(train)
     encoded = encoder.transform(test)
     assert encoded.columns == ["id", "port_C", "port_S", "deck_9", "deck_10"]

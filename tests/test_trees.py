@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import astuple
+from dataclasses import astuple, replace
 
 import numpy as np
 import pytest
@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml import PipelineModel
 
+from tabwright.frames import local_frame
 from tabwright.learning import patterns, tree_model
 from tabwright.learning.boosting import GradientBoosting
 from tabwright.learning.decision_tree import DecisionTree
@@ -17,12 +18,13 @@ from tabwright.learning.forest import RandomForest
 from tabwright.learning.importance import indicator_importances
 from tabwright.learning.mllib import MllibModel
 from tabwright.learning.pattern_arrays import Sample
+from tabwright.learning.points import Points
 from tabwright.learning.tree_arrays import grow, leaves
 from tabwright.learning.validation import counted_accuracy, fit_classifier
 from tabwright.plans import evaluation
 from tabwright.plans.passengers import TUNING_FOLDS, count_patterns, prepared_train
 from tests.brute_force import boosted_probabilities, gini_tree, tree_fold_accuracies, tree_shares
-from tests.helpers import assert_same_rows, by_key, with_settings
+from tests.helpers import assert_same_rows, by_key
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +52,7 @@ def as_nodes(rules, names):
 def test_a_tree_on_counts_equals_a_tree_on_rows(rows, limits):
     flags, labels = np.array(rows)[:, :-1], np.array(rows)[:, -1]
     matrix, place, counts = np.unique(flags == 1, axis=0, return_inverse=True, return_counts=True)
-    sample = Sample(np.arange(4), matrix, counts, np.bincount(place, labels), counts, counts)
+    sample = Sample(np.arange(4), np.arange(4), matrix, counts, np.bincount(place, labels), counts, counts)
     grown = grow(sample, sample.fit_rows[None], sample.fit_positive[None], *limits)
     expected = gini_tree(flags, labels, *limits)
     figures = zip(grown.node, grown.column, grown.weight, grown.total, strict=True)
@@ -117,20 +119,22 @@ def test_the_forest_keeps_up_with_a_lookup_of_equal_rows(spark, data_dir, labell
     assert folds[0].mean_accuracy >= lookup - 0.02
 
 
-def test_each_tree_of_a_forest_has_its_own_bootstrap_and_candidates(table, awkward_rows):
-    roots = RandomForest(n_estimators=42, max_depth=1).fit(table.whole()).nodes.where("node = 1").collect()
+@pytest.mark.parametrize("is_compact", [True, False])
+def test_each_tree_of_a_forest_has_its_own_bootstrap_and_candidates(table, awkward_rows, is_compact):
+    trials = replace(table.whole(), is_compact=is_compact)
+    roots = RandomForest(n_estimators=42, max_depth=1).fit(trials).nodes.where("node = 1").collect()
     fit_labels = awkward_rows.labels[~awkward_rows.is_holdout]
     assert sorted(root.tree for root in roots) == list(range(42))
-    assert {root.n_rows for root in roots} == {len(fit_labels)}
+    assert all(root.n_rows == pytest.approx(len(fit_labels), rel=0 if is_compact else 0.2) for root in roots)
     assert np.std([root.value for root in roots]) == pytest.approx(fit_labels.std() / len(fit_labels) ** 0.5, rel=0.3)
     assert len({root.indicator for root in roots}) > 10
 
 
-def test_a_forest_does_not_depend_on_the_number_of_tasks(spark, table):
+def test_a_forest_does_not_depend_on_the_number_of_tasks(monkeypatch, table):
     forest = RandomForest(n_estimators=140, max_depth=4)
     nodes = forest.fit(table.whole()).nodes
-    with with_settings(spark, {"spark.sql.shuffle.partitions": "13"}):
-        assert_same_rows(forest.fit(table.whole()).nodes, nodes)
+    monkeypatch.setattr(patterns, "task_slots", lambda spark: 1)
+    assert_same_rows(forest.fit(table.whole()).nodes, nodes)
 
 
 @pytest.mark.parametrize(
@@ -160,13 +164,15 @@ def test_a_model_too_large_to_broadcast_gives_the_same_probabilities(monkeypatch
     assert sorted(distributed.with_staged_probabilities(rows).collect()) == stages
 
 
-@pytest.mark.parametrize("learner", [RandomForest(20, 6), GradientBoosting(5)])
-def test_mllib_takes_over_when_the_patterns_outgrow_a_task(monkeypatch, prepared, tmp_path, learner):
-    monkeypatch.setattr(patterns, "MAX_TASK_PATTERNS", 10)
+@pytest.mark.parametrize(
+    ("learner", "model_type"), [(RandomForest(20, 6), tree_model.TreeModel), (GradientBoosting(5), MllibModel)]
+)
+def test_ensembles_of_more_patterns_than_a_task_may_hold(monkeypatch, prepared, tmp_path, learner, model_type):
+    monkeypatch.setattr(patterns, "MAX_TASK_PATTERNS", 200)
     table = count_patterns(prepared, TUNING_FOLDS)
     fit_classifier(table, learner).save(str(tmp_path / "model"))
     model = PipelineModel.load(str(tmp_path / "model"))
-    assert isinstance(model.stages[-1], MllibModel)
+    assert not table.is_compact and isinstance(model.stages[-1], model_type)
 
     (score,) = learner.score([learner], table.whole()).collect()
     assert score.n_rows == table.fold_sizes[patterns.HOLDOUT] and score.n_correct / score.n_rows > 0.7
@@ -174,6 +180,21 @@ def test_mllib_takes_over_when_the_patterns_outgrow_a_task(monkeypatch, prepared
     assert {row.feature for row in indicator_importances(model).where("feature_rank = 1").collect()} == {"title"}
 
 
+@pytest.mark.parametrize("task_patterns", [10**6, 40])
+def test_a_tree_on_numbers_splits_at_thresholds(spark, monkeypatch, task_patterns):
+    monkeypatch.setattr(patterns, "MAX_TASK_PATTERNS", task_patterns)
+    random = np.random.default_rng(7)
+    points = np.column_stack([random.integers(9, size=(900, 2)) * 1.5, np.ones(900), random.integers(2, size=900)])
+    labels = (points[:, 0] - points[:, 1] + 3 * points[:, 3] > random.normal(scale=3, size=900)).astype(int)
+    held = random.random(900) < 0.3
+    rows = zip(range(900), labels.tolist(), held.tolist(), points.tolist(), strict=True)
+    located = Points.of(local_frame(spark, rows, "id int, label int, is_held boolean, point array<double>"), 3, 1)
+
+    flags = np.column_stack([values > threshold for values in points.T for threshold in np.unique(values)]).astype(int)
+    shares = tree_shares(gini_tree(flags[~held], labels[~held], 30, 1, 2), flags[held])
+    assert DecisionTree().score_points(located).first().n_correct == ((shares > 0.5) == labels[held]).sum()
+
+
 def test_the_stages_of_an_mllib_model_end_in_its_probabilities(monkeypatch, prepared):
     monkeypatch.setattr(patterns, "MAX_TASK_PATTERNS", 10)
     table = count_patterns(prepared)
