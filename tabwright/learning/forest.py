@@ -28,8 +28,12 @@ from tabwright.learning.tree_levels import Growth, as_model_nodes
 from tabwright.learning.tree_model import TreeModel
 from tabwright.storage import checkpoint
 
-# Each block has its own random stream, so a forest does not depend on how many tasks grow it.
-TREES_PER_BLOCK = 5
+MIN_TREES_PER_TASK = 10
+
+# The trees of a block grow together. It has the first of these sizes that keeps trees times
+# patterns within the limit.
+_BLOCK_SIZES = (25, 10, 5, 2)
+_BLOCK_LIMIT = 150_000
 
 # Votes are rounded to multiples of this, which makes their sum exact in any order.
 _VOTE_UNIT = 2.0**-32
@@ -53,11 +57,11 @@ class RandomForest(Learner):
         return self.seed
 
     def fit(self, trials: Trials) -> TreeModel:
-        shape = _Shape(self.n_estimators, self.max_depth)
+        forest = _Forest.covering([self])
         if trials.is_compact:
-            nodes = trials.in_tasks(partial(_nodes, shape, self.seed), NODE_SCHEMA, shape.n_blocks).drop("trial")
+            nodes = trials.in_tasks(partial(_nodes, forest), NODE_SCHEMA, forest.max_tasks).drop("trial")
         else:
-            nodes = _nodes_by_levels(shape, self.seed, trials)
+            nodes = _nodes_by_levels(forest, trials)
         return TreeModel(checkpoint(nodes), self.n_estimators)
 
     @classmethod
@@ -65,27 +69,68 @@ class RandomForest(Learner):
         """A smaller forest is the first trees of a larger one, cut at its depth, so only that is grown."""
         if not trials.is_compact:
             return super().score(candidates, trials)
-        shapes = [_Shape(forest.n_estimators, forest.max_depth) for forest in candidates]
-        largest = _Shape(*map(max, zip(*shapes, strict=True)))
-        votes = trials.in_tasks(partial(_leads, largest, candidates[0].seed, shapes), _VOTE_SCHEMA, largest.n_blocks)
+        grown, parts = _Forest.covering(candidates), [_Forest.covering([each]) for each in candidates]
+        votes = trials.in_tasks(partial(_leads, grown, parts), _VOTE_SCHEMA, grown.max_tasks)
         by_pattern = votes.groupBy("trial", "candidate", "pattern", "held_rows", "held_positive")
         return tally(by_pattern.agg((F.sum("lead") > 0).alias("prediction")))
 
 
-class _Shape(NamedTuple):
+class _Forest(NamedTuple):
+    """What a task needs to know of a forest."""
+
     n_trees: int
     depth: int
+    seed: int
+
+    @classmethod
+    def covering(cls, forests: Sequence[RandomForest]) -> _Forest:
+        depth = min(max(forest.max_depth for forest in forests), DEPTH_LIMIT)
+        return cls(max(forest.n_estimators for forest in forests), depth, forests[0].seed)
 
     @property
-    def n_blocks(self) -> int:
-        return math.ceil(self.n_trees / TREES_PER_BLOCK)
+    def max_tasks(self) -> int:
+        return math.ceil(self.n_trees / MIN_TREES_PER_TASK)
+
+    def blocks(self, sample: Sample, share: slice) -> Iterator[tuple[int, Trees]]:
+        """A task's share of the blocks of trees, each with the number of its first tree.
+
+        Every block has its own random stream, so a forest does not depend on how many tasks grow it.
+        """
+        fit = sample.where(sample.fit_rows > 0)
+        counts = np.concatenate([fit.fit_rows - fit.fit_positive, fit.fit_positive])
+        size = next((size for size in _BLOCK_SIZES if size * len(fit.matrix) <= _BLOCK_LIMIT), 1)
+        for first in range(0, self.n_trees, size)[share]:
+            random = np.random.default_rng([self.seed, first])
+            negative, positive = np.split(_bootstrap(random, counts, size), 2, axis=1)
+            trees = grow(fit, negative + positive, positive, self.depth, random=random)
+            yield first, Trees(*(values[trees.tree < self.n_trees - first] for values in trees))
+
+
+def _nodes(forest: _Forest, sample: Sample, share: slice) -> Iterator[pa.Table]:
+    """The nodes of one task's trees."""
+    for first, trees in forest.blocks(sample, share):
+        yield trees.to_arrow(sample, _votes(trees), first)
+
+
+def _leads(grown: _Forest, candidates: list[_Forest], sample: Sample, share: slice) -> Iterator[pa.Table]:
+    """By how much one task's trees favour label 1, per candidate and held pattern."""
+    held = sample.where(sample.held_rows > 0)
+    lead = np.zeros((len(candidates), len(held.matrix)))
+    for first, trees in grown.blocks(sample, share):
+        places, leanings = list(walk(trees.column, held.matrix)), _votes(trees) - 0.5
+        for number, forest in enumerate(candidates):
+            place = places[min(forest.depth, len(places) - 1)]
+            lead[number] += leanings[place[: max(forest.n_trees - first, 0)]].sum(axis=0)
+    candidate, pattern = np.indices(lead.shape).reshape(2, -1)
+    counts = {"held_rows": held.held_rows[pattern], "held_positive": held.held_positive[pattern]}
+    yield pa.table({"candidate": candidate, "pattern": pattern, **counts, "lead": lead.ravel()})
 
 
-def _nodes_by_levels(shape: _Shape, seed: int, trials: Trials) -> DataFrame:
+def _nodes_by_levels(forest: _Forest, trials: Trials) -> DataFrame:
     """No task sees all counts here, so each row is drawn a Poisson number of times, as in MLlib."""
 
     def draw(trees: pa.Array, digests: pa.Array, counts: pa.Array) -> pa.Array:
-        random = np.random.default_rng([seed, trees[0].as_py(), abs(digests[0].as_py())])
+        random = np.random.default_rng([forest.seed, trees[0].as_py(), abs(digests[0].as_py())])
         return point_array(random.poisson(point_matrix(counts)))
 
     (trial,), positive = trials.members, F.col("fit_positive")
@@ -93,51 +138,20 @@ def _nodes_by_levels(shape: _Shape, seed: int, trials: Trials) -> DataFrame:
     rows = (
         trials.samples.repartition(parallelism(trials.spark), "pattern")
         .sortWithinPartitions("pattern")
-        .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(shape.n_trees - 1))))
+        .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(forest.n_trees - 1))))
         .withColumn("drawn", F.arrow_udf(draw, "array<bigint>")("tree", F.xxhash64("pattern"), by_label))
         .withColumns({"fit_rows": F.expr("drawn[0] + drawn[1]"), "fit_positive": F.expr("drawn[1]")})
         .withColumn("min_leaf", F.lit(1))
     )
-    growth = Growth(trial.indicators, trial.sources, min(shape.depth, DEPTH_LIMIT), seed=seed)
-    return as_model_nodes(growth.grow(rows, shape.n_trees, is_compact=False))
-
-
-def _nodes(shape: _Shape, seed: int, sample: Sample, part: int, n_parts: int) -> pa.Table:
-    """The nodes of one task's trees."""
-    blocks = _grow_blocks(shape, seed, sample, part, n_parts)
-    return pa.concat_tables(trees.to_arrow(sample, _votes(trees), first) for first, trees in blocks)
-
-
-def _leads(grown: _Shape, seed: int, shapes: list[_Shape], sample: Sample, part: int, n_parts: int) -> pa.Table:
-    """By how much one task's trees favour label 1, per candidate shape and held pattern."""
-    held = sample.where(sample.held_rows > 0)
-    lead = np.zeros((len(shapes), len(held.matrix)))
-    for first, trees in _grow_blocks(grown, seed, sample, part, n_parts):
-        places, leanings = list(walk(trees.column, held.matrix)), _votes(trees) - 0.5
-        for number, shape in enumerate(shapes):
-            place = places[min(shape.depth, len(places) - 1)]
-            lead[number] += leanings[place[: max(shape.n_trees - first, 0)]].sum(axis=0)
-    candidate, pattern = np.indices(lead.shape).reshape(2, -1)
-    counts = {"held_rows": held.held_rows[pattern], "held_positive": held.held_positive[pattern]}
-    return pa.table({"candidate": candidate, "pattern": pattern, **counts, "lead": lead.ravel()})
-
-
-def _grow_blocks(shape: _Shape, seed: int, sample: Sample, part: int, n_parts: int) -> Iterator[tuple[int, Trees]]:
-    """One task's blocks of trees, each with the number of its first tree."""
-    fit = sample.where(sample.fit_rows > 0)
-    counts = np.concatenate([fit.fit_rows - fit.fit_positive, fit.fit_positive])
-    for block in range(part, shape.n_blocks, n_parts):
-        random, first = np.random.default_rng([seed, block]), block * TREES_PER_BLOCK
-        negative, positive = np.split(_bootstrap(random, counts), 2, axis=1)
-        trees = grow(fit, negative + positive, positive, min(shape.depth, DEPTH_LIMIT), random=random)
-        yield first, Trees(*(values[trees.tree < shape.n_trees - first] for values in trees))
+    growth = Growth(trial.indicators, trial.sources, forest.depth, seed=forest.seed)
+    return as_model_nodes(growth.grow(rows, forest.n_trees, is_compact=False))
 
 
-def _bootstrap(random: np.random.Generator, counts: np.ndarray) -> np.ndarray:
-    """For each tree of a block, the counts after drawing as many rows with replacement."""
-    drawn = np.zeros((TREES_PER_BLOCK, len(counts)), dtype=np.int64)
+def _bootstrap(random: np.random.Generator, counts: np.ndarray, n_trees: int) -> np.ndarray:
+    """For each tree, the counts after drawing as many rows with replacement."""
+    drawn = np.zeros((n_trees, len(counts)), dtype=np.int64)
     if counts.any():
-        drawn[:, counts > 0] = random.multinomial(counts.sum(), counts[counts > 0] / counts.sum(), TREES_PER_BLOCK)
+        drawn[:, counts > 0] = random.multinomial(counts.sum(), counts[counts > 0] / counts.sum(), n_trees)
     return drawn
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
@@ -33,6 +33,9 @@ HOLDOUT = -1
 MAX_TASK_PATTERNS = 500_000
 MAX_TASK_CELLS = 20_000_000
 
+# Several parts per core even out their different lengths.
+PARTS_PER_SLOT = 4
+
 
 def fits_in_task(n_patterns: int, n_indicators: int) -> bool:
     """Whether the counts of so many patterns may be handed to a single task."""
@@ -88,22 +91,26 @@ class Trials:
         samples = self.samples.where(F.col("trial") == number).withColumn("trial", F.lit(0))
         return Trials([self.members[number]], samples, self.is_compact)
 
-    def in_tasks(self, work: Callable[[Sample, int, int], pa.Table], schema: str, max_parts: int = 1) -> DataFrame:
-        """Shuffle each trial's sample to tasks of its own and run ``work(sample, part, n_parts)``.
+    def in_tasks(
+        self, work: Callable[[Sample, slice], Iterable[pa.Table]], schema: str, max_parts: int = 1
+    ) -> DataFrame:
+        """Shuffle each trial's sample to tasks of its own and run ``work(sample, share)`` there.
 
-        A trial is shared among up to ``max_parts`` tasks while there are cores to spare. The result
-        has the column ``trial`` and those of ``schema``.
+        While there are cores to spare, up to ``max_parts`` tasks get the same trial, and ``share``
+        picks each one's pieces of the work. The result has ``trial`` and the columns of ``schema``.
         """
         if not self.is_compact:
             raise ValueError("These samples are too large for single tasks")
         slots = task_slots(self.spark)
-        n_parts = min(max_parts, math.ceil(3 * slots / len(self.members)))
+        n_parts = min(max_parts, math.ceil(PARTS_PER_SLOT * slots / len(self.members)))
         layouts = [(member.indicators, member.sources) for member in self.members]
 
         def run(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
             trial, part = divmod(key[0].as_py(), n_parts)
-            result = work(Sample.from_arrow(group, *layouts[trial]), part, n_parts)
-            return result.add_column(0, "trial", pa.repeat(pa.scalar(trial, pa.int32()), result.num_rows))
+            results = work(Sample.from_arrow(group, *layouts[trial]), slice(part, None, n_parts))
+            number = pa.scalar(trial, pa.int32())
+            numbered = [result.add_column(0, "trial", pa.repeat(number, len(result))) for result in results]
+            return pa.concat_tables(numbered) if numbered else pa.table({})
 
         first_task = F.col("trial") * n_parts
         task = F.explode(F.sequence(first_task, first_task + (n_parts - 1)))

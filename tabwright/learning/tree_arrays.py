@@ -74,37 +74,29 @@ def grow(
     A node takes the possible split with the highest gain, the earliest column on ties. With
     ``random``, it tries only the splits of a random choice of the sources.
     """
-    tree, node, levels = np.arange(len(weights)), np.full(len(weights), root), []
-    # Rows and target sums travel as the two parts of complex numbers, which halves the passes.
+    # Rows and target sums travel as the real and imaginary parts of one number, which halves the passes.
     amounts = weights + 1j * totals
-    slot, pattern = np.nonzero(weights)
-    own, whole, width = amounts[slot, pattern], amounts.sum(axis=1), sample.matrix.shape[1]
+    occupied = np.nonzero(weights)
+    members = _Members(*occupied, amounts[occupied])
+    tree, node, whole, levels = np.arange(len(weights)), np.full(len(weights), root), amounts.sum(axis=1), []
     while len(tree):
         column, gain = np.full(len(tree), -1), np.zeros(len(tree))
         levels.append((tree, node, column, gain, whole.real, whole.imag))
         if len(levels) > max_depth:
             break
 
-        at, tried, on = _sums_by_column(sample, slot, pattern, own)
-        size = whole.real[at]
-        possible = np.flatnonzero((size >= min_split) & (np.minimum(on.real, size - on.real) >= min_leaf))
+        splits = _candidate_splits(sample, members)
+        size, on_size = whole.real[splits.node], splits.on.real
+        splits = splits.where((size >= min_split) & (np.minimum(on_size, size - on_size) >= min_leaf))
         if random is not None:
-            possible = possible[_is_drawn(random, sample.sources, at[possible], tried[possible])]
-        at, tried, on = at[possible], tried[possible], on[possible]
-        gains = split_gain(on.real, on.imag, whole.real[at], whole.imag[at])
-        np.maximum.at(gain, at, gains)
-        tied = np.flatnonzero((gains >= gain[at] - GAIN_TOLERANCE) & (gain[at] > GAIN_TOLERANCE))
-        best = tied[np.diff(at[tied], prepend=-1) > 0]
-        splits = at[best]
-        column[splits] = tried[best]
-
-        tree, node = np.repeat(tree[splits], 2), (2 * node[splits, None] + (0, 1)).ravel()
-        whole = np.column_stack([whole[splits] - on[best], on[best]]).ravel()
+            splits = splits.where(_is_drawn(random, sample.sources, splits))
+        best, best_gain = _best_per_node(splits, whole)
+        column[best.node], gain[best.node] = best.column, best_gain
+
+        tree, node = np.repeat(tree[best.node], 2), (2 * node[best.node, None] + (0, 1)).ravel()
+        whole = np.column_stack([whole[best.node] - best.on, best.on]).ravel()
         if len(levels) < max_depth:
-            moving = np.flatnonzero((column >= 0)[slot])
-            slot, pattern, own = slot[moving], pattern[moving], own[moving]
-            is_on = sample.matrix.ravel()[pattern * width + column[slot]]
-            slot = (2 * np.cumsum(column >= 0) - 2)[slot] + is_on
+            members = _move_to_children(sample, members, column)
     return Trees(*map(np.concatenate, zip(*levels, strict=True)))
 
 
@@ -132,34 +124,78 @@ def leaves(column: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     return deque(walk(column, matrix), maxlen=1)[0]
 
 
-def _sums_by_column(
-    sample: Sample, slot: np.ndarray, pattern: np.ndarray, own: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Node, column and sum of ``own`` for each column that is set in a node with several patterns."""
-    has_several, stride = np.bincount(slot) > 1, sample.matrix.shape[1] + 1
+class _Members(NamedTuple):
+    """Each ``pattern`` in each ``node`` of a level, with its ``amount`` there. Nodes count from 0."""
+
+    node: np.ndarray
+    pattern: np.ndarray
+    amount: np.ndarray
+
+
+class _Splits(NamedTuple):
+    """Ways to split the nodes of a level, by ``node`` and ``column``, with the amount ``on`` the column."""
+
+    node: np.ndarray
+    column: np.ndarray
+    on: np.ndarray
+
+    def where(self, keep: np.ndarray) -> _Splits:
+        kept = np.flatnonzero(keep)
+        return _Splits(*(values[kept] for values in self))
+
+
+def _candidate_splits(sample: Sample, members: _Members) -> _Splits:
+    """A split for each column that is set in a node with several patterns."""
+    has_several, stride = np.bincount(members.node) > 1, sample.matrix.shape[1] + 1
     # Nodes with a single pattern share the first row of sums, and padding goes to the last column.
-    row_start = (np.cumsum(has_several) * has_several * stride)[slot]
+    row_start = (np.cumsum(has_several) * has_several * stride)[members.node]
     sums = np.zeros((has_several.sum() + 1, stride), dtype=complex)
     for columns in sample.last_columns:
-        np.add.at(sums.ravel(), row_start + columns[pattern], own)
+        np.add.at(sums.ravel(), row_start + columns[members.pattern], members.amount)
     for column in sample.implied_columns[::-1]:
         sums[:, column] += sums[:, column + 1]
     sums[0] = sums[:, -1] = 0
     cells = np.flatnonzero(sums.real > 0)
     row, column = np.divmod(cells, stride)
-    return np.flatnonzero(has_several)[row - 1], column, sums.ravel()[cells]
+    return _Splits(np.flatnonzero(has_several)[row - 1], column, sums.ravel()[cells])
 
 
-def _is_drawn(random: np.random.Generator, sources: np.ndarray, nodes: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """Which possible splits are tried when each node draws the square root of the number of sources.
+def _is_drawn(random: np.random.Generator, sources: np.ndarray, splits: _Splits) -> np.ndarray:
+    """Which splits are tried when each node draws the square root of the number of sources.
 
     A node whose draw holds no source that can split it gets one such source at random.
     """
     n_sources = int(sources.max(initial=0)) + 1
-    starts_source = np.diff(nodes * n_sources + sources[columns], prepend=-1) > 0
-    owners = nodes[starts_source]
+    starts_source = _starts_run(splits.node * n_sources + sources[splits.column])
+    owners = splits.node[starts_source]
     n_usable = np.bincount(owners)
     n_drawn = np.maximum(random.hypergeometric(n_usable, n_sources - n_usable, math.isqrt(n_sources)), 1)
     shuffled = np.argsort(2 * owners + random.random(len(owners)))
     is_drawn = shuffled < (np.cumsum(n_usable) - n_usable + n_drawn)[owners]
     return is_drawn[np.cumsum(starts_source) - 1]
+
+
+def _best_per_node(splits: _Splits, whole: np.ndarray) -> tuple[_Splits, np.ndarray]:
+    """The winning split of each node that gains from one, and its gain."""
+    amount = whole[splits.node]
+    gains, highest = split_gain(splits.on.real, splits.on.imag, amount.real, amount.imag), np.zeros(len(whole))
+    np.maximum.at(highest, splits.node, gains)
+    to_match = highest[splits.node]
+    tied = splits.where((to_match > GAIN_TOLERANCE) & (gains >= to_match - GAIN_TOLERANCE))
+    best = tied.where(_starts_run(tied.node))
+    return best, highest[best.node]
+
+
+def _move_to_children(sample: Sample, members: _Members, column: np.ndarray) -> _Members:
+    """The members of the next level, given each node's split column. Those of leaves drop out."""
+    moving = np.flatnonzero((column >= 0)[members.node])
+    node, pattern, amount = (values[moving] for values in members)
+    first_child = 2 * np.cumsum(column >= 0) - 2
+    is_on = sample.matrix.ravel()[pattern * sample.matrix.shape[1] + column[node]]
+    return _Members(first_child[node] + is_on, pattern, amount)
+
+
+def _starts_run(ascending: np.ndarray) -> np.ndarray:
+    starts = np.ones(len(ascending), dtype=bool)
+    starts[1:] = ascending[1:] != ascending[:-1]
+    return starts

@@ -12,7 +12,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.frames import column, int_array
+from tabwright.frames import column, int_array, local_frame
 from tabwright.learning.learner import Learner
 from tabwright.learning.patterns import PatternTable
 
@@ -85,8 +85,10 @@ def fold_scores(table: PatternTable, learner: Learner) -> DataFrame:
 
     Gives each fold's ``n_rows``, ``n_correct`` and ``accuracy``, and their ``mean_accuracy``.
     """
-    trials = table.fold_trials([table.encoder.features]) if table.folds else table.whole()
-    scores = learner.score([learner], trials).where(F.col("trial") < len(table.folds))
+    if table.folds:
+        scores = learner.score([learner], table.fold_trials([table.encoder.features]))
+    else:
+        scores = local_frame(table.spark, [], "trial int, n_rows bigint, n_correct bigint")
     accuracy = F.col("n_correct") / F.col("n_rows")
     return scores.select(
         F.get(int_array(table.folds), "trial").alias("fold"),

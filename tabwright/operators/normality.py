@@ -112,14 +112,13 @@ def _score_sums(runs: DataFrame, keys: list[str], stride: Column) -> DataFrame:
     """Per group: its size ``n``, the sums of squares and products of centred values and normal
     scores, its k-th largest ``score_k``, and ``span_k`` from its k-th smallest to k-th largest value."""
     value, size, n = F.col("value"), F.col("n_rows"), F.col("n")
-    totals = runs.groupBy(keys).agg(F.sum(size).alias("n"), (F.sum(size * value) / F.sum(size)).alias("mean"))
-    placed = with_rows_before(runs, keys, "value").join(totals, keys)
+    placed = with_rows_before(runs, keys, "value", n=size, total=size * value)
 
     start = F.col("n_before") + F.col("piece") * stride
     pieces = repeat_rows(placed, F.ceil(size / stride), "piece").select(
         *keys,
         n,
-        (value - F.col("mean")).alias("value"),
+        (value - F.col("total") / n).alias("value"),
         (start + 1).alias("first"),
         F.least(start + stride, F.col("n_before") + size).alias("last"),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.frames import parallelism
+from tabwright.operators.lookup import join_lookup
 
 MAX_RANGES = 16_384
 MIN_PIECE_LENGTH = 4_096
@@ -42,27 +43,27 @@ def with_value_range(df: DataFrame, value_col: str, output_col: str) -> DataFram
     return ranges.transform(df)
 
 
-def with_rows_before(counts: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+def with_rows_before(counts: DataFrame, group_cols: Sequence[str], value_col: str, **totals: Column) -> DataFrame:
     """Add ``n_before`` to distinct values with ``n_rows``: their group's rows with a smaller value.
 
-    No task sorts a whole group. Each range of values is summed on its own, and the totals of the
-    ranges, at most ``MAX_RANGES`` per group, give the offsets.
+    Each keyword adds a column with the sum of its expression over the group. No task sorts a whole
+    group: each range of values is summed on its own, and the sums of the ranges, at most
+    ``MAX_RANGES`` per group, give the offsets.
     """
     size, keys = F.col("n_rows"), [*group_cols, "_range"]
-    ranged = with_value_range(counts, value_col, "_range")
-    across = Window.partitionBy(*group_cols).orderBy("_range")
-    within = Window.partitionBy(*keys).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
+    ranged, group = with_value_range(counts, value_col, "_range"), Window.partitionBy(*group_cols)
     offsets = (
         ranged.groupBy(*keys)
-        .agg(F.sum(size).alias("n_rows"))
-        .select(*keys, (F.sum(size).over(across) - size).alias("_offset"))
-    )
-    return (
-        ranged.withColumn("n_before", F.sum(size).over(within) - size)
-        .join(offsets, keys)
-        .withColumn("n_before", F.col("n_before") + F.col("_offset"))
-        .drop("_range", "_offset")
+        .agg(*[F.sum(amount).alias(name) for name, amount in {"n_rows": size, **totals}.items()])
+        .select(
+            *keys,
+            (F.sum(size).over(group.orderBy("_range")) - size).alias("n_before"),
+            *[F.sum(name).over(group).alias(name) for name in totals],
+        )
     )
+    within = Window.partitionBy(*keys).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
+    n_before = F.col("n_before") + F.sum(size).over(within) - size
+    return join_lookup(ranged, offsets, keys).withColumn("n_before", n_before).drop("_range")
 
 
 def repeat_rows(df: DataFrame, times: Column, index_col: str) -> DataFrame:

@@ -101,8 +101,8 @@ class Splits:
         rows = self.rows.where(is_labelled(self.label_col))
         if self.tiebreak_col:
             rows = with_value_range(rows, self.tiebreak_col, "_range")
-        rows = rows.withColumns({"_label": column(self.label_col).cast("int"), "_hash": self._hash})
-        return rows.withColumn("_bucket", F.conv(F.substring("_hash", 1, digits), 16, 10).cast("int"))
+        bucket = F.conv(F.substring(self._hash, 1, digits), 16, 10).cast("int")
+        return rows.withColumns({"_label": column(self.label_col).cast("int"), "_bucket": bucket})
 
     @cached_property
     def _bucket_sizes(self) -> dict[tuple[int, int], int]:
@@ -110,17 +110,19 @@ class Splits:
         return {(label, bucket): size for label, bucket, size in counts}
 
     def _with_place(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """Add ``_place``: each row's position, from 0, among the rows with the same keys."""
-        order = ["_hash", self.id_col]
+        """Add ``_hash`` and ``_place``, each row's position from 0 among the rows with the same keys."""
         if not self.tiebreak_col:
-            return rows.withColumn("_place", F.row_number().over(Window.partitionBy(keys).orderBy(order)) - 1)
+            # Hashes do not compress, so they are computed again instead of being shuffled.
+            hashed = rows.repartition(*keys).withColumn("_hash", self._hash)
+            order = Window.partitionBy(keys).orderBy("_hash", self.id_col)
+            return hashed.withColumn("_place", F.row_number().over(order) - 1)
         # Copies of an id share a bucket and may be very many. They are counted in runs, one per range
         # of the tie-break column, and only the runs are put in order within the bucket.
-        run, size = [*keys, *order, "_range"], F.col("count")
-        before = F.sum(size).over(Window.partitionBy(keys).orderBy(*order, "_range")) - size
+        run, size = [*keys, self.id_col, "_range"], F.col("count")
+        before = F.sum(size).over(Window.partitionBy(keys).orderBy(self._hash, self.id_col, "_range")) - size
         runs = rows.groupBy(run).count().select(*run, before.alias("_before"))
         within = F.row_number().over(Window.partitionBy(run).orderBy(self.tiebreak_col)) - 1
-        return rows.join(runs, run).withColumn("_place", F.col("_before") + within)
+        return rows.join(runs, run, "left").withColumns({"_hash": self._hash, "_place": F.col("_before") + within})
 
     def _holdout(self, share: float) -> _Holdout:
         """Find the last row held out, which needs only the one bucket it lies in to be ordered."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tabwright.frames import local_frame
 from tabwright.learning.learner import Learner
 from tabwright.learning.search import Grid, tuned_learner
-from tabwright.plans.ingest import import_lines
+from tabwright.plans.ingest import import_lines, typed_tables
 from tabwright.plans.passengers import FINAL_MODEL, GRIDS, ID, LABEL, LINES_TABLE, SHEET, prepared_both
 from tabwright.plans.prediction import fit_survival_model, predict_survival, write_importances
 from tabwright.plans.review import review_tables, survival_histograms
@@ -96,18 +96,22 @@ class _Run:
     def saved(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
+    def tables(self) -> dict[str, DataFrame]:
+        return typed_tables(self.saved("import/records"))
+
     def features(self) -> list[str]:
         return selected_features(self.spark, f"{self.folder}/selection")
 
     def load(self, target: str) -> None:
-        import_lines(self.lines, target)
+        if typed_tables(import_lines(self.lines, target))["train"].isEmpty():
+            raise ValueError(f"No training line could be loaded; any rejected lines are in {target}")
 
     def review(self, target: str) -> None:
-        train = self.saved("import/train")
+        train = self.tables()["train"]
         write_tables({**review_tables(train, TIEBREAK), "histograms": survival_histograms(train)}, target)
 
     def prepare(self, target: str) -> None:
-        write_tables(prepared_both({name: self.saved(f"import/{name}") for name in ("train", "test")}), target)
+        write_tables(prepared_both(self.tables()), target)
 
     def select(self, target: str) -> None:
         select_features(self.saved("preparation/train"), target, self.settings.selection_model, TIEBREAK)
@@ -117,8 +121,8 @@ class _Run:
 
     def predict(self, target: str) -> None:
         learner = tuned_learner(self.saved("tuning/summary"), self.settings.grids, self.settings.final_model)
-        model = fit_survival_model(self.saved("import/train"), learner, self.features())
+        model = fit_survival_model(self.tables()["train"], learner, self.features())
         save_model(model, target, "model")
         write_importances(model, target)
-        predicted = predict_survival(model, self.saved("import/test")).select(TIEBREAK, ID, LABEL)
+        predicted = predict_survival(model, self.tables()["test"]).select(TIEBREAK, ID, LABEL)
         SHEET.write(write_table(predicted, target, "predictions"), target)

@@ -30,44 +30,67 @@ from tabwright.sources.csv_lines import (
     ACCEPTED,
     REJECTED,
     SKIPPED,
-    accepted_records,
     infer_types,
     judge_lines,
     rejected_records,
 )
 from tabwright.sources.tables import read_table
-from tabwright.storage import cached, output_folder, write_table, write_tables
+from tabwright.storage import output_folder, write_table, write_tables
 
 log = logging.getLogger(__name__)
 
+DESTINATION = "destination"
 QUARANTINE = "quarantine"
 
 
-def sort_lines(judged: DataFrame) -> dict[str, DataFrame]:
-    """Judged lines as the typed ``train`` and ``test`` tables and the ``quarantine`` of rejected ones."""
-    typed = {kind.dataset: accepted_records(judged, kind) for kind in DELIVERY.kinds}
-    return {**typed, QUARANTINE: rejected_records(judged)}
+def sort_lines(lines: DataFrame) -> DataFrame:
+    """Judge delivered lines and name the ``destination`` of each: ``train``, ``test`` or ``quarantine``.
+
+    Saved with a folder per destination, this makes all three tables in one pass over the lines.
+    Accepted lines keep only their typed values, and rejected ones only their text and reason.
+    """
+    accepted = F.col("status") == ACCEPTED
+    return (
+        judge_lines(lines, DELIVERY)
+        .where(F.col("status") != SKIPPED)
+        .select(
+            "line_id",
+            *[F.when(accepted, F.col(name)).alias(name) for name in SCHEMA.names],
+            "file_name",
+            "line_no",
+            "reason",
+            F.when(~accepted, F.col("raw_line")).alias("raw_line"),
+            F.when(accepted, F.col("dataset")).otherwise(QUARANTINE).alias(DESTINATION),
+        )
+    )
 
 
-def import_lines(lines: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Judge delivered lines once and save the three tables of ``sort_lines``."""
-    with cached(judge_lines(lines, DELIVERY)) as judged:
-        return write_tables(sort_lines(judged), folder)
+def import_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Save the result of ``sort_lines`` as ``records``, and return it."""
+    return write_table(sort_lines(lines), folder, "records", [DESTINATION])
+
+
+def typed_tables(records: DataFrame) -> dict[str, DataFrame]:
+    """The ``train`` and ``test`` tables among sorted lines: ``line_id`` and the columns of their files."""
+    return {
+        kind.dataset: records.where(F.col(DESTINATION) == kind.dataset).select("line_id", *kind.columns)
+        for kind in DELIVERY.kinds
+    }
 
 
-def imported_records(tables: dict[str, DataFrame]) -> DataFrame:
-    """The typed tables of ``sort_lines`` as one, with each row's ``line_id`` and ``dataset``."""
-    typed = {kind.dataset: tables[kind.dataset] for kind in DELIVERY.kinds}
-    return stack_datasets(typed).select("line_id", "dataset", *SCHEMA.names)
+def accepted_lines(records: DataFrame) -> DataFrame:
+    """Both ``typed_tables`` as one, with each row's ``dataset``."""
+    return stack_datasets(typed_tables(records)).select("line_id", "dataset", *SCHEMA.names)
 
 
 def import_passenger_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load delivered CSV lines into typed tables and return one row per accepted line.
 
-    Saves ``train``, ``test`` and ``quarantine``. Repeated lines and ids are all kept.
+    Saves ``records``, which has a folder each for the train table, the test table and the quarantine.
+    Repeated lines and ids are all kept.
     """
     lines = read_table(spark, data_dir, LINES_TABLE)
-    return imported_records(import_lines(lines, output_folder(spark, output_dir, "import")))
+    return accepted_lines(import_lines(lines, output_folder(spark, output_dir, "import")))
 
 
 def rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
@@ -183,8 +183,7 @@ class PassengerFeatures(Transformer, Saveable):
 
 def fit_preparation(train: DataFrame) -> PipelineModel:
     """Learn the fill values. The result prepares any passenger table or stream without a shuffle."""
-    features = PassengerFeatures()
-    return PipelineModel([features, GapFiller(FILLED, "mode", allowEmpty=True).fit(features.transform(train))])
+    return Pipeline(stages=[PassengerFeatures(), GapFiller(FILLED, "mode", allowEmpty=True)]).fit(train)
 
 
 def prepared_train(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.frames import column
 from tabwright.operators.columns import drop_columns, is_labelled
 from tabwright.operators.encode import IndicatorEncoder
 from tabwright.operators.impute import GapFiller
@@ -33,7 +34,7 @@ from tabwright.plans.passengers import (
 from tabwright.plans.review import survival_histograms
 from tabwright.sources.csv_lines import ACCEPTED, judge_lines
 from tabwright.sources.tables import read_table
-from tabwright.storage import output_folder, save_model, write_tables
+from tabwright.storage import checkpoint, output_folder, save_model, write_tables
 
 
 def prepare_passengers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -84,15 +85,16 @@ def encode_model_input(spark: SparkSession, data_dir: str, output_dir: str | Non
         "test": encoder.transform(prepared["test"].select(ID, *FEATURES)),
         "indicators": encoder.catalog(spark),
     }
-    write_tables(outputs, output_folder(spark, output_dir, "model-input"))
-    return stack_datasets(prepared).select("dataset", ID, LABEL, encoder.flags().alias("indicators"))
+    saved = write_tables(outputs, output_folder(spark, output_dir, "model-input"))
+    flags = F.array(*[column(name) for name in saved["test"].columns if name != ID]).alias("indicators")
+    return stack_datasets({dataset: saved[dataset] for dataset in prepared}).select("dataset", ID, LABEL, flags)
 
 
 def indicator_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's indicators in order, each with its feature, level and number of training rows."""
-    prepared = prepared_train(spark, data_dir)
-    frequencies = level_counts(prepared, FEATURES).withColumnRenamed("column_name", "feature")
-    catalog = model_encoder().fit(prepared).catalog(spark)
+    counted = checkpoint(prepared_train(spark, data_dir).groupBy(FEATURES).count())
+    frequencies = level_counts(counted, FEATURES, n_rows=F.sum("count")).withColumnRenamed("column_name", "feature")
+    catalog = model_encoder().fit(counted).catalog(spark)
     return catalog.join(frequencies, ["feature", "level_name"], "left").select(
         (F.col("indicator") + 1).alias("indicator_no"),
         "indicator_name",

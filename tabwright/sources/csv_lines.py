@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
 from tabwright.frames import column, int_array
+from tabwright.operators.lookup import join_lookup
 from tabwright.sources.csv_fields import MISSING_TOKENS, inferred_type, number_value, unless_missing
 from tabwright.storage import checkpoint
 
@@ -70,7 +71,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("in_folder", F.sum(size).over(Window.orderBy("file_name", "block")) - size)
     )
     in_block = F.col("serial") - F.col("first_serial") + 1
-    return lines.join(blocks, ["file_name", "block"]).select(
+    return join_lookup(lines, blocks, ["file_name", "block"]).select(
         (F.col("in_folder") + in_block).alias("line_id"),
         "file_name",
         (F.col("in_file") + in_block).alias("line_no"),

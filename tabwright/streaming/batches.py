@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from tabwright.storage import TABLE_MARKER, matching_paths, write_table
 # The batch number of what a table holds before its stream starts.
 INITIAL_BATCH = -1
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -61,10 +65,10 @@ def process_batches(
     _drain(stream.writeStream.outputMode(output_mode).foreachBatch(process), folder)
 
 
-def append_to_table(stream: DataFrame, folder: str, name: str) -> DataFrame:
+def append_to_table(stream: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append new rows exactly once to the Parquet table ``name``, and return the whole table."""
     path = f"{folder}/{name}"
-    _drain(stream.writeStream.format("parquet").option("path", path), folder)
+    _drain(stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", path), folder)
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
 
 
@@ -75,6 +79,19 @@ def keep_report(totals: DataFrame, folder: str, report: Callable[[DataFrame], Da
     return reports.latest()
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in RocksDB, unless the session names a store."""
+    if spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
+
+
 def _drain(writer: DataStreamWriter, folder: str) -> None:
     query = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
     try:

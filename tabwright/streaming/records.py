@@ -8,9 +8,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.operators.upsert import latest_versions
-from tabwright.plans.ingest import imported_records, sort_lines, usable_updates, with_blank_version
+from tabwright.plans.ingest import DESTINATION, accepted_lines, sort_lines, usable_updates, with_blank_version
 from tabwright.plans.passengers import (
-    DELIVERY,
     ID,
     LABEL,
     LINES_TABLE,
@@ -22,26 +21,16 @@ from tabwright.plans.passengers import (
     read_train,
 )
 from tabwright.plans.prediction import fit_survival_model, predict_survival
-from tabwright.sources.csv_lines import judge_lines
 from tabwright.sources.tables import stream_table
-from tabwright.storage import cached, output_folder, save_model, stage_once
+from tabwright.storage import output_folder, save_model, stage_once
 from tabwright.streaming.batches import BatchTable, append_to_table, process_batches
 
 
 def stream_import_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append arriving CSV lines to ``train``, ``test`` and ``quarantine``; return all accepted so far."""
+    """Append arriving CSV lines to ``records``, laid out as by the batch import; return all accepted so far."""
     folder = output_folder(spark, output_dir, "stream-import")
-
-    def table(name: str) -> BatchTable:
-        return BatchTable(spark, f"{folder}/{name}")
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as judged:
-            for name, rows in sort_lines(judged).items():
-                table(name).write(rows, batch_id)
-
-    process_batches(judge_lines(stream_table(spark, data_dir, LINES_TABLE), DELIVERY), folder, append)
-    return imported_records({kind.dataset: table(kind.dataset).everything() for kind in DELIVERY.kinds})
+    records = sort_lines(stream_table(spark, data_dir, LINES_TABLE))
+    return accepted_lines(append_to_table(records, folder, "records", [DESTINATION]))
 
 
 def stream_prepare_passengers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

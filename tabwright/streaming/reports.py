@@ -17,7 +17,7 @@ from tabwright.plans.passengers import ID, LABEL, TRAIN_TABLE, UPDATES_TABLE, VE
 from tabwright.plans.statistics import STRENGTH
 from tabwright.sources.tables import stream_table
 from tabwright.storage import checkpoint, output_folder
-from tabwright.streaming.batches import BatchTable, keep_report, process_batches
+from tabwright.streaming.batches import BatchTable, keep_report, process_batches, state_on_disk
 
 
 def stream_data_review(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,7 +46,7 @@ def stream_daily_review(spark: SparkSession, data_dir: str, output_dir: str | No
     """Keep the updates, gaps and class balance of each day of change current as ``report``.
 
     Every update counts once however late it comes, so there is no watermark: the ids that were seen
-    stay in the state. For long histories, choose Spark's RocksDB state store in the session.
+    stay in the state, which is therefore kept on the executors' disks and not in their memory.
     """
     days = (
         stream_table(spark, data_dir, UPDATES_TABLE)
@@ -61,7 +61,8 @@ def stream_daily_review(spark: SparkSession, data_dir: str, output_dir: str | No
             percentage(F.count_if(is_class(LABEL, 1)), F.count(LABEL)).alias("survived_pct"),
         )
     )
-    return keep_report(days, output_folder(spark, output_dir, "stream-days"), lambda totals: totals)
+    with state_on_disk(spark):
+        return keep_report(days, output_folder(spark, output_dir, "stream-days"), lambda totals: totals)
 
 
 def stream_corrected_class_balance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -117,10 +117,12 @@ def test_the_whole_run_from_csv_files(spark, tmp_path, capsys):
     assert csv_headers(output / "prediction/submission") == {"PassengerId,Survived"}
     sizes = {"review/preview": 10, "review/histograms": 20, "selection/anova": 30, "tuning/summary": 3}
     assert {name: spark.read.parquet(str(output / name)).count() for name in sizes} == sizes
-    for name in ("import/quarantine", "review/report", "selection/trace", "prediction/feature_ranking"):
+    for name in ("import/records/destination=quarantine", "review/report", "prediction/feature_ranking"):
         assert not spark.read.parquet(str(output / name)).isEmpty()
-    test, predicted = (spark.read.parquet(str(output / name)) for name in ("import/test", "prediction/predictions"))
-    assert np.mean([row.survived == (row.sex == "female") for row in test.join(predicted, "line_id").collect()]) > 0.8
+    assert spark.read.parquet(str(output / "selection/trace")).count() >= 9
+    sexes = spark.read.parquet(str(output / "import/records")).select("line_id", "sex")
+    predicted = spark.read.parquet(str(output / "prediction/predictions")).join(sexes, "line_id").collect()
+    assert np.mean([row.survived == (row.sex == "female") for row in predicted]) > 0.8
 
 
 def test_a_stopped_run_reuses_its_finished_stages(spark, awkward_dir, monkeypatch, tmp_path):

@@ -104,11 +104,12 @@ def test_types_are_inferred_from_all_values(spark, tmp_path):
 
 def test_import_accounts_for_every_line(spark, awkward_dir, tmp_path):
     ingest.import_passenger_files(spark, awkward_dir, str(tmp_path))
-    train, test, quarantine = (spark.read.parquet(str(tmp_path / name)) for name in ("train", "test", "quarantine"))
+    tables = [spark.read.parquet(f"{tmp_path}/records/destination={name}") for name in ("train", "test", "quarantine")]
     lines = spark.read.parquet(f"{awkward_dir}/manifest_lines.parquet").collect()
     data_lines = [row.line_id for row in lines if row.line_no > 1 and row.raw_line not in ("", "\r")]
-    assert sorted(row.line_id for table in (train, test, quarantine) for row in table.collect()) == data_lines
-    assert "survived" in train.columns and "survived" not in test.columns
+    assert sorted(row.line_id for table in tables for row in table.collect()) == data_lines
+    rejected = ingest.rejected_lines(spark, awkward_dir)
+    assert_same_rows(tables[-1].select(rejected.columns), rejected)
 
 
 def test_exports_have_the_agreed_headers(spark, awkward_dir, tmp_path):
@@ -132,3 +133,13 @@ def test_verdict_on_a_sheet(spark, rows, verdict):
     sheet = local_frame(spark, rows, "passenger_id bigint, survived int")
     expected = local_frame(spark, [(1,), (2,)], "passenger_id bigint")
     assert SHEET.verdict(sheet, SHEET.problems(sheet, expected)).collect() == [verdict]
+
+
+def test_merging_the_same_updates_again_changes_nothing(spark, awkward_dir, tmp_path):
+    ingest.merge_passenger_updates(spark, awkward_dir, str(tmp_path))
+    merged = {dataset: spark.read.parquet(str(tmp_path / dataset)) for dataset in ("train", "test")}
+    updates = spark.read.parquet(f"{awkward_dir}/passenger_updates.parquet")
+    for dataset, again in ingest.merge_updates(merged, updates).items():
+        assert_same_rows(again, merged[dataset])
+    set_aside = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert set_aside.count() + sum(ingest.usable_updates(updates, name).count() for name in merged) == updates.count()
