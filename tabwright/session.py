@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Searches run the same few hundred stages again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every Column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

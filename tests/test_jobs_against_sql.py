@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
+from tabwright.frames import run_together
 from tabwright.plans import (
     evaluation,
     evaluation_sql,
@@ -76,14 +79,18 @@ STATED = {
 NEED_TRAINING_VALUES = [preparation.impute_mean, preparation.impute_mode, preparation.typed_column_transform]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("job", STATED)
-def test_job_gives_the_stated_result(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    if tables == "empty_dir" and job in NEED_TRAINING_VALUES:
-        with pytest.raises(ValueError, match="No training value"):
-            job(spark, data_dir)
-        return
-    result = job(spark, data_dir)
-    assert "CartesianProduct" not in physical_plan(result) and "NestedLoop" not in physical_plan(result)
-    assert_same_rows(result.drop("p_value"), run_sql(STATED[job], data_dir))
+def test_job_gives_the_stated_result(spark, job, sample_dir, awkward_dir, empty_dir):
+    def check(data_dir: str) -> None:
+        result = job(spark, data_dir)
+        assert "CartesianProduct" not in physical_plan(result) and "NestedLoop" not in physical_plan(result)
+        assert_same_rows(result.drop("p_value"), run_sql(STATED[job], data_dir))
+
+    folders = [sample_dir, awkward_dir] if job in NEED_TRAINING_VALUES else [sample_dir, awkward_dir, empty_dir]
+    run_together(spark, [partial(check, data_dir) for data_dir in folders])
+
+
+@pytest.mark.parametrize("job", NEED_TRAINING_VALUES)
+def test_nothing_is_filled_without_training_values(spark, job, empty_dir):
+    with pytest.raises(ValueError, match="No training value"):
+        job(spark, empty_dir)

@@ -227,6 +227,13 @@ def test_comparison_on_typed_columns(spark, sample_dir):
         assert row.accuracy >= rule["accuracy"] - 0.02 - row.holdout_rows**-0.5, model
 
 
+def test_comparison_on_typed_columns_across_folds(spark, awkward_dir, awkward_rows):
+    report = evaluation.compare_classifiers_typed_columns_cv(spark, awkward_dir).collect()
+    labels = awkward_rows.labels
+    assert [row[1:3] for row in report] == [(10, len(labels))] * 5
+    assert min(row.mean_accuracy for row in report) > max(labels.mean(), 1 - labels.mean())
+
+
 @pytest.mark.parametrize(
     "rows",
     [
