@@ -12,6 +12,7 @@ from tabwright.session import build_session
 from tabwright.sources.csv_lines import read_lines
 
 BEST = "best"
+INPUT_FILES = "*{train,test}.csv"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -31,8 +32,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tabwright").setLevel(logging.INFO)
     settings = RunSettings(final_model=None if options.final_model == BEST else options.final_model)
-    predictions = predict_from_lines(read_lines(build_session(options.master), options.input), options.output, settings)
-    print(f"Wrote {predictions.count()} predictions to {options.output}/prediction/submission")
+    spark, output = build_session(options.master), options.output.rstrip("/")
+    predictions = predict_from_lines(read_lines(spark, options.input, INPUT_FILES), output, settings)
+    print(f"Wrote {predictions.count()} predictions to {output}/prediction/submission")
 
 
 if __name__ == "__main__":

@@ -1 +1,13 @@
-"""Binary classifiers, and the cross-validation, feature selection and tuning built on them."""
+"""Binary classifiers, and the cross-validation, feature selection and tuning built on them.
+
+The modules build on each other in this order:
+
+* ``patterns`` counts labelled rows by fold and *pattern*, the set of indicators that a row has, and
+  cuts *trials* from the counts: one fit each, with the counts to fit on and those to score on.
+  ``points`` does the same for features that are plain numbers.
+* ``learner`` says what a classifier has to offer. ``decision_tree``, ``forest``, ``boosting``, ``svm``
+  and ``mllib`` implement it; ``neighbours`` and ``nearby`` vote among rows instead of counts.
+* ``validation``, ``selection``, ``search``, ``compare`` and ``importance`` run and explain the fits.
+
+``pattern_arrays``, ``tree_arrays`` and ``regions`` hold the NumPy steps that run inside tasks.
+"""

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tabwright.frames import column, int_array, local_frame
@@ -27,7 +27,7 @@ class Accuracy:
     folds: tuple[tuple[int, int], ...]
 
     @classmethod
-    def of(cls, scores: Iterable) -> Accuracy:
+    def of(cls, scores: Iterable[Row]) -> Accuracy:
         """From collected rows with ``n_rows`` and ``n_correct``. Empty folds are left out."""
         return cls(tuple((score.n_rows, score.n_correct) for score in scores if score.n_rows))
 
@@ -67,10 +67,10 @@ def fit_classifier(table: PatternTable, learner: Learner) -> PipelineModel:
     return PipelineModel([table.encoder, learner.fit(table.whole())])
 
 
-def prediction_counts(predicted: DataFrame, label_col: str, *by: Column | str) -> DataFrame:
-    """``n_rows`` and ``n_correct`` of rows that have a label and a ``prediction``, per group."""
+def prediction_counts(predicted: DataFrame, label_col: str) -> DataFrame:
+    """``n_rows`` and ``n_correct`` of rows that have a label and a ``prediction``."""
     is_correct = F.col("prediction") == column(label_col)
-    return predicted.groupBy(*by).agg(F.count("*").alias("n_rows"), F.count_if(is_correct).alias("n_correct"))
+    return predicted.agg(F.count("*").alias("n_rows"), F.count_if(is_correct).alias("n_correct"))
 
 
 def counted_accuracy(predicted: DataFrame) -> Accuracy:

@@ -23,6 +23,8 @@ from tabwright.storage import checkpoint
 Pair = tuple[str, str]
 
 PAIR = ["column_a", "column_b"]
+
+# The most cells that windows may handle, and the most that a table with its zeros may have.
 MAX_WINDOW_CELLS = 20_000
 MAX_TABLE_CELLS = 100_000_000
 
@@ -180,10 +182,10 @@ def collinear_partners(matrix: DataFrame, features: Sequence[str], label_col: st
         )
     )
     # There is one row per feature, so all of them fit into one lookup map.
-    to_label = F.map_from_entries(F.collect_list(F.struct("feature", "label_v_squared")).over(Window.partitionBy()))
-    return per_feature.withColumn("partner_label_v_squared", F.try_element_at(to_label, "partner")).withColumn(
-        "is_weaker", comparable(F.col("label_v_squared")) < comparable(F.col("partner_label_v_squared"))
-    )
+    everyone = F.collect_list(F.struct("feature", "label_v_squared")).over(Window.partitionBy())
+    partners = F.try_element_at(F.map_from_entries(everyone), "partner")
+    is_weaker = comparable(F.col("label_v_squared")) < comparable(F.col("partner_label_v_squared"))
+    return per_feature.withColumn("partner_label_v_squared", partners).withColumn("is_weaker", is_weaker)
 
 
 def _with_margins(cells: DataFrame) -> DataFrame:

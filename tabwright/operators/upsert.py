@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,7 +28,7 @@ def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str], version:
     winners = latest_versions(updates.select(stored.columns), keys, version)
     own, other = F.struct(*version), F.col("_version")
 
-    def without_beaten(records: DataFrame, rivals: DataFrame, is_beaten) -> DataFrame:
+    def without_beaten(records: DataFrame, rivals: DataFrame, is_beaten: Column) -> DataFrame:
         narrow = rivals.select(*[F.col(key).alias(f"_{key}") for key in keys], own.alias("_version"))
         return records.join(narrow, [*[F.col(key) == F.col(f"_{key}") for key in keys], is_beaten], "anti")
 

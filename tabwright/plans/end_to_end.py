@@ -6,6 +6,7 @@ wrote. A run that is started again with the same output folder skips the stages
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -15,14 +16,16 @@ from pyspark.sql import functions as F
 from tabwright.frames import local_frame
 from tabwright.learning.learner import Learner
 from tabwright.learning.search import Grid, tuned_learner
-from tabwright.plans.ingest import import_lines, typed_tables
-from tabwright.plans.passengers import FINAL_MODEL, GRIDS, ID, LABEL, LINES_TABLE, SHEET, prepared_both
+from tabwright.plans.ingest import DESTINATION, QUARANTINE, import_lines, typed_tables
+from tabwright.plans.passengers import FINAL_MODEL, GRIDS, ID, LABEL, LINES_TABLE, SELECTION_MODEL, SHEET, prepared_both
 from tabwright.plans.prediction import fit_survival_model, predict_survival, write_importances
 from tabwright.plans.review import review_tables, survival_histograms
-from tabwright.plans.tuning import SELECTION_MODEL, select_features, selected_features, tune
+from tabwright.plans.tuning import select_features, selected_features, tune
 from tabwright.sources.tables import read_table
 from tabwright.storage import output_folder, save_model, stage_once, table_once, write_table, write_tables
 
+log = logging.getLogger(__name__)
+
 # Deliveries may repeat a passenger id; the id of the line then tells the rows apart.
 TIEBREAK = "line_id"
 
@@ -103,8 +106,11 @@ class _Run:
         return selected_features(self.spark, f"{self.folder}/selection")
 
     def load(self, target: str) -> None:
-        if typed_tables(import_lines(self.lines, target))["train"].isEmpty():
-            raise ValueError(f"No training line could be loaded; any rejected lines are in {target}")
+        sizes = dict(import_lines(self.lines, target).groupBy(DESTINATION).count().collect())
+        if QUARANTINE in sizes:
+            log.warning("%d lines could not be loaded; the quarantine in %s says why", sizes[QUARANTINE], target)
+        if "train" not in sizes:
+            raise ValueError("No training line could be loaded")
 
     def review(self, target: str) -> None:
         train = self.tables()["train"]

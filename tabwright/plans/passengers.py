@@ -92,12 +92,17 @@ FEATURES = list(BASELINES)
 # Columns with too many values to be encoded.
 FREE_TEXT = ["full_name", "ticket", "cabin"]
 
+# A column counts as normal if its p-value reaches this.
 NORMALITY_ALPHA = 0.03
 
+# Features are selected on all labelled rows; tuning keeps a holdout for comparing its winners.
 HOLDOUT_SHARE = 0.1
 SELECTION_FOLDS = Folds(10)
 TUNING_FOLDS = Folds(5, HOLDOUT_SHARE)
 
+# The model whose cross-validated accuracy decides which features stay.
+SELECTION_MODEL = RandomForest()
+
 # The models that are tuned, with the settings to try.
 TREE_GRID = Grid(
     DecisionTree(),

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.frames import local_frame, run_together
-from tabwright.learning.forest import RandomForest
 from tabwright.learning.learner import Learner
 from tabwright.learning.search import Grid, grid_search, tune_models, tuning_summary
 from tabwright.learning.selection import eliminate_backward
@@ -23,6 +22,7 @@ from tabwright.plans.passengers import (
     LABEL,
     READABLE_TREE,
     SELECTION_FOLDS,
+    SELECTION_MODEL,
     TREE_GRID,
     TUNING_FOLDS,
     count_patterns,
@@ -31,8 +31,6 @@ from tabwright.plans.passengers import (
 from tabwright.plans.statistics import statistical_reports
 from tabwright.storage import output_folder, write_table, write_tables
 
-SELECTION_MODEL = RandomForest()
-
 
 def select_features(
     prepared: DataFrame, folder: str, learner: Learner = SELECTION_MODEL, tiebreak_col: str | None = None
@@ -41,7 +39,8 @@ def select_features(
 
     The reports inform the reader; which columns are irrelevant or collinear is a fixed choice.
     """
-    spark, passengers = prepared.sparkSession, prepared.drop(tiebreak_col) if tiebreak_col else prepared
+    spark = prepared.sparkSession
+    passengers = prepared.drop(tiebreak_col) if tiebreak_col else prepared
 
     def eliminate() -> DataFrame:
         candidates = drop_columns(passengers, [*IRRELEVANT, *COLLINEAR, LABEL]).columns
@@ -49,7 +48,7 @@ def select_features(
         selected = local_frame(spark, enumerate(selection.features, start=1), "position int, feature string")
         return write_tables({"trace": selection.trace, "selected": selected}, folder)["trace"]
 
-    def report(name: str, compute) -> DataFrame:
+    def report(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         return write_table(compute(), folder, name)
 
     reports = [partial(report, *named) for named in statistical_reports(passengers).items()]

@@ -49,12 +49,12 @@ class DeliveryFormat:
     missing: Sequence[str] = MISSING_TOKENS
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The table of lines of all ``.csv`` files below a folder, numbered by file name and place.
+def read_lines(spark: SparkSession, folder: str, file_pattern: str = "*.csv") -> DataFrame:
+    """The table of lines of all matching files below a folder, numbered by file name and place.
 
     Large files are read in parallel blocks; only the line count of each block is brought together.
     """
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=file_pattern)
     lines = checkpoint(
         text.select(
             F.col("_metadata.file_path").alias("file_name"),

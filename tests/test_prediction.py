@@ -104,9 +104,9 @@ def test_prepared_and_encoded_tables_are_saved(spark, awkward_dir, awkward_rows,
     assert one_hot[:8] == ["passenger_id", "full_name", "age", "sibsp", "ticket", "fare", "cabin", "pclass_0"]
 
 
-def test_the_whole_run_from_csv_files(spark, tmp_path, capsys):
+def test_the_whole_run_from_csv_files(spark, tmp_path, capsys, caplog):
     files = delivery_files(random.Random(3))
-    n_loadable = sum("inf," not in line for line in files["a/test.csv"][1:]) + 1
+    n_loadable = sum("inf," not in line for line in files["a/test.csv"][1:])
     for name, lines in files.items():
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / name).write_bytes("\n".join(lines).encode())
@@ -114,6 +114,7 @@ def test_the_whole_run_from_csv_files(spark, tmp_path, capsys):
     main([str(tmp_path / "in"), str(output)])
 
     assert f"Wrote {n_loadable} predictions" in capsys.readouterr().out
+    assert "lines could not be loaded" in caplog.text
     assert csv_headers(output / "prediction/submission") == {"PassengerId,Survived"}
     sizes = {"review/preview": 10, "review/histograms": 20, "selection/anova": 30, "tuning/summary": 3}
     assert {name: spark.read.parquet(str(output / name)).count() for name in sizes} == sizes
