@@ -191,15 +191,22 @@ def collinear_partners(matrix: DataFrame, features: Sequence[str], label_col: st
 def _with_margins(cells: DataFrame) -> DataFrame:
     """Add the totals of each cell's two levels and of its whole table.
 
-    Windows do that in one shuffle, but give a task a whole table; many cells need joins instead.
+    A window is cheapest, but gives all cells of a total to one task; long totals are joined instead.
     """
-    margins = {"total_a": [*PAIR, "level_a"], "total_b": [*PAIR, "level_b"], "total": PAIR}
-    placed = cells = checkpoint(cells)
-    if cells.count() <= MAX_WINDOW_CELLS:
-        totals = {name: F.sum("n_rows").over(Window.partitionBy(keys)) for name, keys in margins.items()}
-        return cells.repartition(*PAIR).withColumns(totals)
-    for name, keys in margins.items():
-        placed = join_lookup(placed, cells.groupBy(keys).agg(F.sum("n_rows").alias(name)), keys)
+    cells = checkpoint(cells)
+    n_cells, n_levels_b = cells.agg(F.count("*"), F.approx_count_distinct("level_b")).first()
+    # Each total has its keys and the most cells that it can span.
+    margins = {
+        "total": (PAIR, n_cells),
+        "total_b": ([*PAIR, "level_b"], n_cells),
+        "total_a": ([*PAIR, "level_a"], n_levels_b),
+    }
+    placed = cells.repartition(*PAIR) if n_cells <= MAX_WINDOW_CELLS else cells
+    for name, (keys, span) in margins.items():
+        if span <= MAX_WINDOW_CELLS:
+            placed = placed.withColumn(name, F.sum("n_rows").over(Window.partitionBy(keys)))
+        else:
+            placed = join_lookup(placed, cells.groupBy(keys).agg(F.sum("n_rows").alias(name)), keys)
     return placed
 
 

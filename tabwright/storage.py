@@ -45,11 +45,8 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     Saving a result replaces the earlier result of that name. So that this can never hit anything
     else, a chosen folder has to be new, empty, or marked as an output folder by an earlier run.
     """
-    if not output_dir:
-        folder = f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
-        log.info("Writing the output of %s to %s", job, folder)
-        return folder
-    folder = str(output_dir).rstrip("/")
+    folder = str(output_dir).rstrip("/") if output_dir else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+    log.info("Writing the output of %s to %s", job, folder)
     if not exists(spark, f"{folder}/{OUTPUT_MARKER}"):
         file_system, target = _locate(spark, folder)
         if file_system.exists(target) and len(file_system.listStatus(target)):

@@ -41,6 +41,10 @@ class Labelled:
     def is_holdout(self) -> np.ndarray:
         return self.tuning_fold < 0
 
+    @property
+    def examples(self) -> list[tuple[np.ndarray, int]]:
+        return list(zip(self.flags, self.labels, strict=True))
+
     def lookup_hits(self, is_held: np.ndarray) -> np.ndarray:
         """Which held rows have the commoner label among the other rows with equal indicators."""
         lead = defaultdict(int)
@@ -49,6 +53,24 @@ class Labelled:
         return np.array([lead[flags.tobytes()] > 0 for flags in self.flags[is_held]]) == self.labels[is_held]
 
 
+def typed_points(data_dir: str, is_fit: np.ndarray) -> np.ndarray:
+    """The numbers and encoded text of the labelled rows, with means, modes and levels of the fit rows."""
+    rows = run_sql("SELECT * FROM passengers_train WHERE survived IN (0, 1) ORDER BY 1", data_dir).to_pandas()
+    numbers = rows[["pclass", "age", "sibsp", "parch", "fare"]].astype(float).where(np.isfinite)
+    columns = [numbers.fillna(numbers[is_fit].mean())]
+    for name in ("sex", "embarked"):
+        filled = rows[name].fillna(rows[name][is_fit].mode()[0])
+        columns += [filled == level for level in set(filled[is_fit])]
+    return np.column_stack(columns).astype(float)
+
+
+def neighbour_hits(points: np.ndarray, labels: np.ndarray, is_held: np.ndarray) -> np.ndarray:
+    """Which held rows have the label that their five nearest other rows vote for."""
+    distances = np.linalg.norm(points[is_held, None] - points[~is_held], axis=2)
+    votes = labels[~is_held][np.argsort(distances, axis=1, kind="stable")[:, :5]].sum(axis=1)
+    return (votes > 2) == labels[is_held]
+
+
 def gini_tree(flags, labels, max_depth, min_leaf, min_split, path="r") -> dict[str, tuple[int | None, int, int]]:
     """Each node's split column, rows and positive rows, by its path."""
 

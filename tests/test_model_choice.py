@@ -25,7 +25,7 @@ from tabwright.operators.encode import IndicatorEncoder
 from tabwright.plans import evaluation, tuning
 from tabwright.plans.evaluation_sql import RULE_ACCURACY_SQL
 from tabwright.plans.passengers import FEATURES, GRIDS, read_train
-from tests.brute_force import gini_tree, tree_fold_accuracies, tree_shares
+from tests.brute_force import gini_tree, neighbour_hits, tree_fold_accuracies, tree_shares, typed_points
 from tests.helpers import assert_same_rows, by_key, run_sql
 
 
@@ -35,12 +35,6 @@ def small_table(spark, flip: int = 0) -> PatternTable:
     return PatternTable.count(table, IndicatorEncoder(["a", "b", "c"]), "label", F.col("fold"))
 
 
-def neighbour_hits(labelled, is_held) -> np.ndarray:
-    distances = (labelled.flags[is_held, None] != labelled.flags[~is_held]).sum(axis=2)
-    votes = labelled.labels[~is_held][np.argsort(distances, axis=1, kind="stable")[:, :5]].sum(axis=1)
-    return (votes > 2) == labelled.labels[is_held]
-
-
 def assert_greedy(trace):
     """The trace follows the rules of backward elimination, given its own scores."""
     (current,) = [row for row in trace if row.round_no == 0]
@@ -195,7 +189,7 @@ def test_comparison_on_the_holdout_hands_back_the_winner(spark, awkward_dir, awk
     report = by_key(evaluation.compare_classifiers_holdout(spark, awkward_dir, str(tmp_path)), "model")
     held = awkward_rows.is_holdout
     assert list(report) == ["Decision Tree", "Random Forest", "GBT", "KNN", "SVC"]
-    assert report["KNN"].n_correct == neighbour_hits(awkward_rows, held).sum()
+    assert report["KNN"].n_correct == neighbour_hits(awkward_rows.flags, awkward_rows.labels, held).sum()
     assert all(row.holdout_rows == held.sum() and row.accuracy == row.n_correct / held.sum() for row in report.values())
     winner = max(report.values(), key=lambda row: row.accuracy)
     assert [row for row in report.values() if row.is_best] == [winner]
@@ -209,7 +203,7 @@ def test_comparison_across_folds(spark, awkward_dir, awkward_rows):
     report = by_key(evaluation.compare_classifiers_cv(spark, awkward_dir), "model")
     folds = awkward_rows.selection_fold
     exact = {
-        "KNN": [neighbour_hits(awkward_rows, folds == fold).mean() for fold in range(10)],
+        "KNN": [neighbour_hits(awkward_rows.flags, awkward_rows.labels, folds == fold).mean() for fold in range(10)],
         "Decision Tree": tree_fold_accuracies(awkward_rows.flags, awkward_rows.labels, folds, 30, 1, 2),
     }
     for model, accuracies in exact.items():
@@ -228,10 +222,16 @@ def test_comparison_on_typed_columns(spark, sample_dir):
 
 
 def test_comparison_on_typed_columns_across_folds(spark, awkward_dir, awkward_rows):
-    report = evaluation.compare_classifiers_typed_columns_cv(spark, awkward_dir).collect()
+    report = by_key(evaluation.compare_classifiers_typed_columns_cv(spark, awkward_dir), "model")
     labels = awkward_rows.labels
-    assert [row[1:3] for row in report] == [(10, len(labels))] * 5
-    assert min(row.mean_accuracy for row in report) > max(labels.mean(), 1 - labels.mean())
+    assert [row[1:3] for row in report.values()] == [(10, len(labels))] * 5
+
+    # Unscaled age and fare decide who is near but say nothing about these labels, so even the exact
+    # vote does not beat the majority. The search may differ from it in a few rows.
+    held = [awkward_rows.selection_fold == fold for fold in range(10)]
+    exact = [neighbour_hits(typed_points(awkward_dir, ~is_held), labels, is_held).mean() for is_held in held]
+    assert report.pop("KNN").mean_accuracy == pytest.approx(np.mean(exact), abs=0.01)
+    assert min(row.mean_accuracy for row in report.values()) > max(labels.mean(), 1 - labels.mean()) + 0.1
 
 
 @pytest.mark.parametrize(

@@ -29,10 +29,10 @@ QUICK = end_to_end.RunSettings(
 )
 
 
-def assert_follows_clear_majorities(predicted: dict, indicators: dict, labelled):
+def assert_follows_clear_majorities(predicted: dict, indicators: dict, examples):
     """Equal indicators get equal scores, and mostly the label that their training rows clearly favour."""
     seen, scores, hits = defaultdict(list), defaultdict(set), []
-    for flags, label in zip(labelled.flags, labelled.labels, strict=True):
+    for flags, label in examples:
         seen[tuple(flags)].append(label)
     assert predicted.keys() == indicators.keys()
     for key, row in predicted.items():
@@ -52,7 +52,7 @@ def indicators_by(key: str, sql: str, data_dir: str) -> dict:
 def test_train_and_predict(spark, data_dir, labelled, tmp_path):
     predicted = by_key(prediction.train_and_predict(spark, data_dir, str(tmp_path)), "passenger_id")
     test_rows = f"SELECT * FROM ({MODEL_INPUT_SQL}) WHERE dataset = 'test'"
-    assert_follows_clear_majorities(predicted, indicators_by("passenger_id", test_rows, data_dir), labelled)
+    assert_follows_clear_majorities(predicted, indicators_by("passenger_id", test_rows, data_dir), labelled.examples)
     assert csv_headers(tmp_path / "submission") == {"PassengerId,Survived"}
     assert spark.read.parquet(str(tmp_path / "importances")).count() == len(labelled.names)
     ranking = sorted(spark.read.parquet(str(tmp_path / "feature_ranking")).collect())
@@ -83,7 +83,7 @@ def test_scoring_deliveries_with_a_saved_model(spark, awkward_dir, awkward_rows)
     test_lines = f"""
         SELECT * FROM ({ENCODED_DELIVERY_SQL})
         WHERE line_id IN (SELECT line_id FROM manifest_lines WHERE NOT ends_with(file_name, 'train.csv'))"""
-    assert_follows_clear_majorities(predicted, indicators_by("line_id", test_lines, awkward_dir), awkward_rows)
+    assert_follows_clear_majorities(predicted, indicators_by("line_id", test_lines, awkward_dir), awkward_rows.examples)
 
 
 def test_prepared_and_encoded_tables_are_saved(spark, awkward_dir, awkward_rows, tmp_path):
@@ -126,6 +126,15 @@ def test_the_whole_run_from_csv_files(spark, tmp_path, capsys, caplog):
     assert np.mean([row.survived == (row.sex == "female") for row in predicted]) > 0.8
 
 
+def test_the_whole_run_follows_clear_majorities_of_the_selected_features(spark, awkward_dir, tmp_path):
+    predicted = by_key(end_to_end.survival_end_to_end(spark, awkward_dir, str(tmp_path)), "line_id")
+    (selected,) = {row.features for row in predicted.values()}
+    train, test = (spark.read.parquet(f"{tmp_path}/preparation/{name}").collect() for name in ("train", "test"))
+    values = {row.line_id: [row[feature] for feature in selected.split(",")] for row in train + test}
+    examples = [(values[row.line_id], row.survived) for row in train if row.survived in (0, 1)]
+    assert_follows_clear_majorities(predicted, {row.line_id: values[row.line_id] for row in test}, examples)
+
+
 def test_a_stopped_run_reuses_its_finished_stages(spark, awkward_dir, monkeypatch, tmp_path):
     def stop(*_):
         raise KeyboardInterrupt

@@ -128,7 +128,7 @@ def test_anova_by_hand_and_in_degenerate_cases(spark):
     assert figures["x", "one"] == (9, 1, None, None)
 
 
-@pytest.mark.parametrize(("correction", "window_cells"), [(True, 1000), (False, 1000), (True, 0)])
+@pytest.mark.parametrize(("correction", "window_cells"), [(True, 1000), (False, 1000), (True, 5), (True, 0)])
 def test_chi_square_by_hand(spark, monkeypatch, correction, window_cells):
     monkeypatch.setattr("tabwright.operators.association.MAX_WINDOW_CELLS", window_cells)
     tables = {

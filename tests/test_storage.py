@@ -19,7 +19,7 @@ def fake_session(master: str, folder: str | None) -> Mock:
 
 def test_the_configured_folder_is_used():
     session = fake_session("yarn", "hdfs://scratch/shared/")
-    assert output_folder(session, None, "job").startswith("hdfs://scratch/shared/job-")
+    assert shared_folder(session) == "hdfs://scratch/shared"
     session.sparkContext.setCheckpointDir.assert_called_with("hdfs://scratch/shared/")
 
 
@@ -34,8 +34,11 @@ def test_a_single_machine_gets_a_temporary_folder(monkeypatch, tmp_path):
     assert shared_folder(fake_session("local[2]", None)).startswith(str(tmp_path))
 
 
-def test_each_run_without_an_output_folder_gets_its_own(spark):
-    assert output_folder(spark, None, "job") != output_folder(spark, None, "job")
+def test_each_run_without_an_output_folder_gets_one_that_it_can_resume_in(spark):
+    folder = output_folder(spark, None, "job")
+    assert folder.startswith(f"{shared_folder(spark)}/job-")
+    assert folder != output_folder(spark, None, "job")
+    assert folder == output_folder(spark, folder, "job")
 
 
 def test_a_folder_with_foreign_files_is_not_written_to(spark, tmp_path):

@@ -94,3 +94,9 @@ def test_readers_do_not_see_a_half_written_batch(spark, tmp_path):
     assert sorted(table.everything().collect()) == [(2,), (10,)]
     assert table.latest().collect() == [(10,)]
     assert table.latest(before=10).collect() == [(2,)]
+
+
+def test_seen_update_ids_are_kept_on_disk_without_changing_the_session(spark, awkward_dir, tmp_path):
+    reports.stream_daily_review(spark, awkward_dir, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
