@@ -48,7 +48,7 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     folder = str(output_dir).rstrip("/") if output_dir else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
     log.info("Writing the output of %s to %s", job, folder)
     if not exists(spark, f"{folder}/{OUTPUT_MARKER}"):
-        file_system, target = _locate(spark, folder)
+        file_system, target = locate(spark, folder)
         if file_system.exists(target) and len(file_system.listStatus(target)):
             raise FileExistsError(f"{folder} holds other files; choose a new or empty output folder")
         _mark(spark, folder, OUTPUT_MARKER)
@@ -103,27 +103,28 @@ def stage_once(spark: SparkSession, folder: str, stage: Callable[[str], object])
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, target = _locate(spark, path)
+    file_system, target = locate(spark, path)
     return file_system.exists(target)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file."""
-    file_system, target = _locate(spark, path)
+    file_system, target = locate(spark, path)
     return file_system.isFile(target)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    file_system, target = _locate(spark, pattern)
+    file_system, target = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(target) or ()]
 
 
-def _mark(spark: SparkSession, folder: str, marker: str) -> None:
-    file_system, target = _locate(spark, f"{folder}/{marker}")
-    file_system.create(target).close()
-
-
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as that file system takes it."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def _mark(spark: SparkSession, folder: str, marker: str) -> None:
+    file_system, target = locate(spark, f"{folder}/{marker}")
+    file_system.create(target).close()
