@@ -140,11 +140,12 @@ def _split(members: DataFrame, min_percent: int, level: int, scratch: Scratch) -
     reach, distance = 1 - min_percent / 100 + _SLACK, F.col("distance")
     extent = [F.min(distance).alias("inner"), F.max(distance).alias("outer"), F.count_if(distance > 2 * reach).alias("n_far")]
     regions = union_all([hosts, pivots]).groupBy("region", "pivot")
-    regions = regions.agg(*extent, F.first("centre", ignorenulls=True).alias("centre"))
+    regions = regions.agg(F.count("key").alias("n_hosts"), *extent, F.first("centre", ignorenulls=True).alias("centre"))
     regions = scratch.store(regions.where(F.col("outer").isNotNull()))
 
     # A text linked with a host is as far from the pivot as that host, give or take the distance of a link.
-    visits = _nearby_regions(members, hosts, min_percent, scratch)
+    homes = hosts.join(regions, ["region", "pivot"]).select("region", "key", F.struct("n_hosts", "pivot").alias("home"))
+    visits = _nearby_regions(members, homes, min_percent, scratch)
     measured = visits.join(members, ["region", "key"]).join(regions, ["region", "pivot"])
     middle, half_width = (F.col("outer") + F.col("inner")) / 2, (F.col("outer") - F.col("inner")) / 2
     guests = measured.where(F.abs(_distance() - middle) <= half_width + reach)
@@ -154,20 +155,19 @@ def _split(members: DataFrame, min_percent: int, level: int, scratch: Scratch) -
     return placed, regions
 
 
-def _nearby_regions(members: DataFrame, hosts: DataFrame, min_percent: int, scratch: Scratch) -> DataFrame:
+def _nearby_regions(members: DataFrame, homes: DataFrame, min_percent: int, scratch: Scratch) -> DataFrame:
     """The pivots whose hosts share one of their rarest shingles with a member, as linked texts must.
 
-    Hosts visit only regions with a smaller pivot than their own, so that two of them meet once.
+    Hosts visit only regions larger than their ``home``, so two of them meet once and a crowd stays put.
     """
     n_needed = F.expr(f"(size * {min_percent} + 99) div 100")
     rarest = F.slice("shingles", 1, (F.size("shingles") - n_needed + 1).cast("int")).alias("rarest")
-    homes = hosts.select("region", "key", F.col("pivot").alias("home"))
-    entries = members.select("region", "key", rarest).join(homes, ["region", "key"], "left")
-    entries = entries.select("region", "key", "home", F.explode_outer("rarest").alias("shingle"))
+    prefixes = scratch.store(members.select("region", "key", rarest).join(homes, ["region", "key"], "left"))
+    entries = prefixes.select("region", "key", "home", F.explode("rarest").alias("shingle"))
     entries = entries.withColumn("shingle", F.xxhash64("region", "shingle"))
-    index = entries.select("shingle", F.col("home").alias("pivot")).dropna().distinct()
-    hits = entries.join(scratch.store(index), "shingle").where(F.isnull("home") | (F.col("pivot") < F.col("home")))
-    return hits.select("region", "key", "pivot").distinct()
+    index = entries.select("shingle", F.col("home").alias("away")).dropna().distinct()
+    hits = entries.join(scratch.store(index), "shingle").where(F.isnull("home") | (F.col("away") > F.col("home")))
+    return hits.select("region", "key", "away.pivot").distinct()
 
 
 def _min_hashes(level: int) -> Column:
