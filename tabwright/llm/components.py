@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """
     edges = scratch.store(edges.select("node", "root").distinct())
     while not _are_stars(edges):
-        halfway = scratch.store(_large_star(edges))
+        halfway = _large_star(edges, scratch)
         scratch.release(edges)
         edges = scratch.store(_small_star(halfway))
         scratch.release(halfway)
@@ -33,10 +33,13 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("side") == 0) & (F.col("degree") > 1)).count() == 0
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Move each edge from its root to that root's smallest neighbour."""
-    lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    # Spark splits the edges of a hub over tasks only if neither side of the join is an aggregation.
+    lowest = scratch.store(edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest")))
+    moved = scratch.store(edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root")))
+    scratch.release(lowest)
+    return moved
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
