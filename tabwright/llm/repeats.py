@@ -35,7 +35,7 @@ from tabwright.llm.texts import (
     text_udf,
 )
 
-# The fragments of an anchor that has more are cut again, with an anchor for every single window.
+# The fragments of an anchor that has more are cut again by longer anchors, in the end one for each window.
 MAX_ANCHOR_BYTES = 2**18
 
 _GROUP_BYTES = 2**21
@@ -66,7 +66,8 @@ def remove_repeats(
         raise ValueError(f"Cannot sort windows of {min_bytes} bytes in buckets of {max_anchor_bytes}")
     scratch, key = Scratch(docs.sparkSession, "repeats"), key_of(id_col, text_col)
     sources = docs.select(*key, F.lit(1).cast("bigint").alias("copies"), text_of(text_col).alias("data"))
-    spans = _repeated_spans(sources, min_bytes, [(min_bytes + 1) // 2, min_bytes], max_anchor_bytes, scratch)
+    anchor_sizes = sorted({min_bytes - min_bytes // 2, min_bytes - min_bytes // 16, min_bytes})
+    spans = _repeated_spans(sources, min_bytes, anchor_sizes, max_anchor_bytes, scratch)
     by_doc = scratch.store_last(spans.groupBy(KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans")))
 
     removal = text_udf(_remove, _REMOVAL)(F.col("row")[text_col].cast("string"), "spans").alias("removal")
