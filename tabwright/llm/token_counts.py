@@ -8,14 +8,14 @@ they are encoded again, and only the sums above them change.
 from __future__ import annotations
 
 from functools import partial
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.frames import column, require_columns
+from tabwright.frames import column
 from tabwright.llm.rows import text_of, unwrap, wrap
 from tabwright.llm.texts import Texts, run_offsets, struct_array, text_udf
 from tabwright.llm.tokenizer import PieceEncoder
@@ -24,6 +24,7 @@ LEAF_BYTES = 128
 
 EDITS_TYPE = "array<struct<start: bigint, length: bigint, replacement: string>>"
 TREE_TYPE = "struct<chars: array<int>, tokens: array<int>>"
+_EDITED_TYPE = f"struct<text: string, tree: {TREE_TYPE}, n_before: bigint, n_reencoded: bigint>"
 
 Leaves = tuple[list[int], list[int]]
 
@@ -44,19 +45,22 @@ def apply_edits(docs: DataFrame, tokenizer_path: str, edits_col: str = "edits",
     """Edit documents counted with the same tokenizer, and update their text, ``token_tree`` and ``n_tokens``.
 
     ``edits_col`` is of ``EDITS_TYPE``. Each edit replaces ``length`` code points from ``start``, counted
-    from 0 in the text that the edits before it left. ``n_reencoded`` counts the characters encoded again.
+    from 0 in the text that the edits before it left. ``n_tokens_before`` is the count without the edits,
+    and ``n_reencoded`` counts the characters encoded again.
 
     A range is cut to the text. A null length is 0, a null replacement or text is empty, and an edit that
-    is null or has no start is skipped. A row without a tree is first counted in full.
+    is null or has no start is skipped. Rows or tables without a ``token_tree`` are first counted in full.
     """
-    require_columns(docs, [text_col, edits_col, "token_tree"])
     encoder = PieceEncoder(docs.sparkSession, tokenizer_path)
-    edit = text_udf(partial(_edit, encoder), f"struct<text: string, tree: {TREE_TYPE}, n_reencoded: bigint>")
-    result = edit(text_of(text_col), F.col("token_tree").cast(TREE_TYPE), column(edits_col).cast(EDITS_TYPE))
+    has_trees = ("token_tree", TREE_TYPE.replace(" ", "")) in docs.dtypes
+    tree = F.col("token_tree") if has_trees else F.lit(None).cast(TREE_TYPE)
+    edit = text_udf(partial(_edit, encoder), _EDITED_TYPE)
+    result = edit(text_of(text_col), tree, column(edits_col).cast(EDITS_TYPE))
     results = {
         text_col: F.col("edited.text"),
         "n_tokens": F.col("edited.tree.tokens")[1].cast("bigint"),
         "token_tree": F.col("edited.tree"),
+        "n_tokens_before": F.col("edited.n_before"),
         "n_reencoded": F.col("edited.n_reencoded"),
     }
     return unwrap(wrap(docs, result.alias("edited")), results)
@@ -124,11 +128,10 @@ def _edit(encoder: PieceEncoder, originals: Texts, stored: pa.Array, edit_lists:
         return _leaves(encoder, Texts.of(pa.array(regions, pa.large_string())))
 
     texts = [originals.data[start:end].decode(errors="replace") for start, end in pairwise(originals.offsets.tolist())]
-    sums = zip(texts, *(field.to_numpy(zero_copy_only=False) for field in stored.flatten()), strict=True)
-    trees = [
-        _Tree.of(*encode([text])[0]) if chars is None else _Tree(chars.tolist(), tokens.tolist())
-        for text, chars, tokens in sums
-    ]
+    fresh = iter(encode(list(compress(texts, stored.is_null().to_pylist()))))
+    sums = zip(*(field.to_numpy(zero_copy_only=False) for field in stored.flatten()), strict=True)
+    trees = [_Tree.of(*next(fresh)) if chars is None else _Tree(chars.tolist(), ids.tolist()) for chars, ids in sums]
+    n_before = np.array([tree.tokens[1] for tree in trees])
     edits = [[edit for edit in listed or () if edit and edit["start"] is not None] for listed in edit_lists.to_pylist()]
     n_reencoded, rows = np.zeros(len(texts), np.int64), range(len(texts))
     for turn in range(max(map(len, edits))):
@@ -141,7 +144,8 @@ def _edit(encoder: PieceEncoder, originals: Texts, stored: pa.Array, edit_lists:
         for row, bounds, leaves in zip(rows, touched, encode(regions), strict=True):
             trees[row].replace(*bounds, *leaves)
         n_reencoded[rows] += list(map(len, regions))
-    return struct_array(text=pa.array(texts, pa.string()), tree=_tree_array(trees), n_reencoded=n_reencoded)
+    edited = pa.array(texts, pa.string())
+    return struct_array(text=edited, tree=_tree_array(trees), n_before=n_before, n_reencoded=n_reencoded)
 
 
 def _splice(text: str, tree: _Tree, start: int, length: int | None, replacement: str | None) -> tuple[str, int, int, str]:

@@ -73,6 +73,8 @@ def test_counts_and_subtree_sums_follow_any_edits(spark):
     assert "Exchange" not in physical_plan(result)
     found = result.collect()
     assert clashes_survive(found)
+    at_once = apply_edits(with_clashes(local_frame(spark, rows, SCHEMA), "token_tree"), PATH).collect()
+    assert [(row.n_tokens_before, row.token_tree) for row in at_once] == [(row.before, row.token_tree) for row in found]
     for (doc_id, original, changes), row in zip(rows, found, strict=True):
         assert (row.doc_id, row.text) == (doc_id, edited(original, changes))
         assert [row.before, row.n_tokens] == [len(tokenizer.encode(text or "").ids) for text in (original, row.text)]
