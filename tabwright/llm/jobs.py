@@ -17,6 +17,7 @@ from tabwright.llm.quality import fit_quality_model
 from tabwright.llm.repeats import remove_repeats
 from tabwright.llm.tokenizer import tokenizer_file
 from tabwright.llm.toxicity import fit_toxicity_model
+from tabwright.operators.lookup import join_lookup
 from tabwright.sources.tables import read_table
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -69,7 +70,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, is_held = _texts(spark, sf_dir), TOXICITY_HOLDOUT.contains()
     labels = read_table(spark, sf_dir, "labels").where(~is_held & F.col("toxic").isin(0, 1))
     (prior,) = labels.agg(F.avg("toxic")).first()
-    confirmed = docs.join(labels.where("toxic = 1").select("doc_id"), "doc_id", "semi")
+    confirmed = join_lookup(docs, labels.where("toxic = 1").select("doc_id"), ["doc_id"], "semi")
     scored = fit_toxicity_model(confirmed, docs.where(~is_held), prior or 0.0).transform(docs)
     return scored.select("doc_id", is_held.alias("held_out"), "score", "predicted")
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.rows import id_of, text_of, unwrap, wrap
+from tabwright.llm.scratch import Scratch
 from tabwright.llm.texts import ALPHANUMERIC, Texts, chunks, find, hashes, owners, run_offsets, text_udf
 from tabwright.llm.training import collect_sample, descend, sigmoid
 
@@ -92,7 +93,16 @@ def fit_toxicity_model(
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"The prior is a share from 0 to 1, not {prior}")
-    tables = [df.select(id_of(id_col).alias("id"), text_of(text_col).alias("text")) for df in (confirmed, unlabelled)]
+    scratch = Scratch(confirmed.sparkSession, "toxicity")
+    columns = [id_of(id_col).alias("id"), text_of(text_col).alias("text")]
+    # Confirmed examples are usually a small part of the corpus, picked out by a join, and are read three times.
+    toxic = scratch.store(confirmed.select(columns))
+    model = _fit([toxic, unlabelled.select(columns)], prior, max_examples, seed)
+    scratch.release(toxic)
+    return model
+
+
+def _fit(tables: list[DataFrame], prior: float, max_examples: int, seed: int) -> ToxicityModel:
     sizes = [table.count() for table in tables]
     if not prior or not all(sizes):
         return ToxicityModel(np.empty(0, np.int64), np.array([-np.inf]))
