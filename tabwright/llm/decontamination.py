@@ -86,7 +86,9 @@ def _parts(items: DataFrame, max_bytes: int, seed: int = 0) -> Iterator[pa.Table
 def _normalise(texts: Texts) -> tuple[Words, list[str]]:
     """The words, and each text as its words with one space between them, a character for each byte."""
     words = texts.lower().words(ALPHANUMERIC)
-    joined = pc.binary_join(pa.LargeListArray.from_arrays(words.offsets, words.values), pa.scalar(b" ", words.values.type))
+    joined = pc.binary_join(
+        pa.LargeListArray.from_arrays(words.offsets, words.values), pa.scalar(b" ", words.values.type)
+    )
     return words, [text.decode("latin-1") for text in joined.to_numpy(zero_copy_only=False)]
 
 

@@ -113,7 +113,9 @@ def _rerank(min_cosine: float, left: pa.Table, right: pa.Table) -> np.ndarray:
     size, table = left["size"][0].as_py(), left["table"][0].as_py()
     one, other = (_unit_rows(side["vector"].combine_chunks(), size) for side in (left, right))
     is_linked = one @ other.T >= min_cosine
-    one, other = (side["substrings"].combine_chunks().flatten().to_numpy().reshape(len(side), -1) for side in (left, right))
+    one, other = (
+        side["substrings"].combine_chunks().flatten().to_numpy().reshape(len(side), -1) for side in (left, right)
+    )
     for earlier in range(table):
         is_linked &= one[:, earlier, None] != other[:, earlier]
     return is_linked

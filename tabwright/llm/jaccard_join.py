@@ -138,7 +138,9 @@ def _split(members: DataFrame, min_percent: int, level: int, scratch: Scratch) -
     hosts = ballots.join(pivots, ["region", "cell"]).groupBy("region", "key").agg(nearest)
     hosts = scratch.store(hosts.select("region", "key", "nearest.*"))
     reach, distance = 1 - min_percent / 100 + _SLACK, F.col("distance")
-    extent = [F.min(distance).alias("inner"), F.max(distance).alias("outer"), F.count_if(distance > 2 * reach).alias("n_far")]
+    extent = [
+        F.min(distance).alias("inner"), F.max(distance).alias("outer"), F.count_if(distance > 2 * reach).alias("n_far")
+    ]
     regions = union_all([hosts, pivots]).groupBy("region", "pivot")
     regions = regions.agg(F.count("key").alias("n_hosts"), *extent, F.first("centre", ignorenulls=True).alias("centre"))
     regions = scratch.store(regions.where(F.col("outer").isNotNull()))
@@ -189,7 +191,9 @@ def _subregion() -> Column:
 
 def _are_similar(min_percent: int, left: pa.Table, right: pa.Table) -> np.ndarray:
     """Count all intersections by multiplying matrices of texts by shingles, some columns at a time."""
-    lists = pa.concat_arrays([side["shingles"].combine_chunks() for side in ([left] if left is right else [left, right])])
+    lists = pa.concat_arrays(
+        [side["shingles"].combine_chunks() for side in ([left] if left is right else [left, right])]
+    )
     shingles = lists.flatten().to_numpy()
     order = np.argsort(shingles)
     counts = np.diff(run_offsets(shingles[order]))

@@ -1,4 +1,4 @@
-"""Ready-made jobs on a folder with the tables ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``."""
+"""Ready-made jobs on the tables ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages``."""
 
 from __future__ import annotations
 
@@ -47,7 +47,9 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, how many words lie in ten-word passages of the benchmark, and a digest of the items found."""
     found = find_benchmark_passages(_texts(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
     n_items, digest = F.size("item_ids").cast("bigint"), F.sha2(F.array_join("item_ids", ","), 256)
-    return found.select("doc_id", "n_words", "n_hit", n_items.alias("n_items"), digest.alias("items_sha256"), "contaminated")
+    return found.select(
+        "doc_id", "n_words", "n_hit", n_items.alias("n_items"), digest.alias("items_sha256"), "contaminated"
+    )
 
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

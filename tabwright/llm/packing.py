@@ -97,7 +97,9 @@ def hilbert_keys(cells: np.ndarray, n_bits: int) -> np.ndarray:
     return keys
 
 
-def _encode(encoder: PieceEncoder, separator_id: int, n_ids: int, id_type: np.dtype, seed: int, texts: Texts) -> pa.Array:
+def _encode(
+    encoder: PieceEncoder, separator_id: int, n_ids: int, id_type: np.dtype, seed: int, texts: Texts
+) -> pa.Array:
     ids, borders, ids_before = encoder.encode(texts)
     offsets = ids_before[np.searchsorted(borders, texts.offsets)]
     ended, doc_tokens = np.insert(ids.astype(id_type), offsets[1:], separator_id), np.diff(offsets) + 1

@@ -143,7 +143,9 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts, lengths, anchors, contents, copies = wanted.flatten().flatten()
             starts = starts.to_numpy() + np.repeat(texts.offsets[:-1], wanted.value_lengths())
             data = pa.array(_stretches(texts, starts, lengths.to_numpy()), pa.binary())
-            yield pa.record_batch({"id": anchors, "digest": contents, "copies": copies, "length": lengths, "data": data})
+            yield pa.record_batch(
+                {"id": anchors, "digest": contents, "copies": copies, "length": lengths, "data": data}
+            )
 
 
 def _stretches(texts: Texts, starts: np.ndarray, lengths: np.ndarray) -> Iterator[bytes]:
@@ -180,7 +182,9 @@ def _spans_by_text(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
 
 def _remove(texts: Texts, spans: pa.Array) -> pa.Array:
     origins = np.repeat(texts.offsets[:-1], spans.value_lengths().fill_null(0))
-    text, starts, ends = _spans_by_text(texts.offsets, *(origins + side.to_numpy() for side in spans.flatten().flatten()))
+    text, starts, ends = _spans_by_text(
+        texts.offsets, *(origins + side.to_numpy() for side in spans.flatten().flatten())
+    )
     n_bytes, n_removed = np.diff(texts.offsets), np.bincount(text, ends - starts, texts.n_texts).astype(np.int64)
     gap_starts = np.append(0, texts.offsets[text] + ends)
     gap_ends = np.append(texts.offsets[text] + starts, len(texts.data))

@@ -44,7 +44,9 @@ def shared_shingles(texts: DataFrame, n_words: int, min_percent: int, scratch: S
 
     schema = f"{blocks.drop('block', 'text').schema.toDDL()}, size bigint, shingles array<bigint>"
     by_block, replies = (df.repartition(n_tasks, "block").groupBy("block") for df in (blocks, shared))
-    reduced = by_block.cogroup(replies).applyInArrow(lambda one, other: _reduce(n_words, min_percent, one, other), schema)
+    reduced = by_block.cogroup(replies).applyInArrow(
+        lambda one, other: _reduce(n_words, min_percent, one, other), schema
+    )
     sets = scratch.store(reduced)
     scratch.release(shared)
     return sets
@@ -88,7 +90,8 @@ def _count(bucket: pa.Table) -> pa.Table:
     totals = np.bincount(numbers, counts)[numbers]
     shared = np.flatnonzero(totals > 1)
     cuts = np.searchsorted(shared, offsets)
-    return pa.table({"block": bucket["block"]} | _pack(shingles[shared], totals[shared], cuts)).filter(np.diff(cuts) > 0)
+    replies = pa.table({"block": bucket["block"]} | _pack(shingles[shared], totals[shared], cuts))
+    return replies.filter(np.diff(cuts) > 0)
 
 
 def _reduce(n_words: int, min_percent: int, block: pa.Table, replies: pa.Table) -> pa.Table:

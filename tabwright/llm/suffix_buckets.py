@@ -34,7 +34,9 @@ def bucket_pointers(codes: np.ndarray, depth: int) -> np.ndarray:
     return pointers[:n_suffixes]
 
 
-def _refine(pointers: np.ndarray, suffixes: np.ndarray, places: np.ndarray, keys: np.ndarray, known: int, depth: int) -> None:
+def _refine(
+    pointers: np.ndarray, suffixes: np.ndarray, places: np.ndarray, keys: np.ndarray, known: int, depth: int
+) -> None:
     """Sort suffixes into their places by keys that stand for ``known`` bytes, and update their pointers.
 
     Buckets that still hold several suffixes are then sorted by the updated pointer of a later offset,
@@ -48,4 +50,6 @@ def _refine(pointers: np.ndarray, suffixes: np.ndarray, places: np.ndarray, keys
     tied = np.flatnonzero(np.repeat(sizes > 1, sizes))
     if known < depth and len(tied):
         offset, suffixes = min(known, depth - known), suffixes[tied]
-        _refine(pointers, suffixes, places[tied], own[tied] << _BITS | pointers[suffixes + offset], known + offset, depth)
+        _refine(
+            pointers, suffixes, places[tied], own[tied] << _BITS | pointers[suffixes + offset], known + offset, depth
+        )

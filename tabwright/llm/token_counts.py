@@ -148,7 +148,9 @@ def _edit(encoder: PieceEncoder, originals: Texts, stored: pa.Array, edit_lists:
     return struct_array(text=edited, tree=_tree_array(trees), n_before=n_before, n_reencoded=n_reencoded)
 
 
-def _splice(text: str, tree: _Tree, start: int, length: int | None, replacement: str | None) -> tuple[str, int, int, str]:
+def _splice(
+    text: str, tree: _Tree, start: int, length: int | None, replacement: str | None
+) -> tuple[str, int, int, str]:
     """The edited text, the first and last leaf that the edit touches, and the new text of those leaves.
 
     A border depends on the character on each side, so the region reaches one character beyond the edit.

@@ -25,7 +25,7 @@ MAX_CACHED_LENGTH = 48
 _PIECES_PER_CALL = 512
 _SPACE, _STOP, _ALPHANUMERIC, _CONTROL = 1, 2, 3, 4
 _CLASSES = byte_classes(b" \n", b",.", string.ascii_letters.encode() + DIGITS, bytes(range(32)))
-_PROBE = "It's 12, 3.5  Été.\n\nA  b\t c, (d) \ne 漢字 f..."
+_PROBE = "It's 12, 3.5  Été.\n\nA\u00a0 b\t c, (d) \ne 漢字 f..."
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -139,7 +139,9 @@ def _choose_cues(toxic: DataFrame, mixed: DataFrame, n_toxic: int, n_mixed: int,
     in_mixed = np.ones(len(candidates))
     in_mixed[find(candidates, terms)] += counts
     expected = in_mixed * n_toxic / (n_mixed + 1)
-    surprise = np.where(observed >= min_lift * expected, observed * np.log(observed / expected) - observed + expected, 0)
+    surprise = np.where(
+        observed >= min_lift * expected, observed * np.log(observed / expected) - observed + expected, 0
+    )
     best = np.argsort(-surprise, kind="stable")[:MAX_CUES]
     return np.sort(candidates[best[surprise[best] > math.log(len(candidates) + 1)]])
 

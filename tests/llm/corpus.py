@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabwright.frames import local_frame
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "ONE", "Été 漢字 🙂 x  y  z\u0085 é ΟΔΟΣ it's", "a\x00b \x1c c"]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "ONE", "Été 漢字 🙂 x\u00a0 y\u2003 z\u0085 e\u0301 ΟΔΟΣ it's", "a\x00b \x1c c"]
 
 # Names that the operators use themselves, in another case, and names that need quoting.
 CLASHING_NAMES = ["ID", "Digest", "Row", "Key", "Size", "Copies", "Lines", "Removed", "Found", "Path", "a.b", "c `d`"]

@@ -34,11 +34,14 @@ def assert_scores_are_defined(found: list) -> None:
 
 def test_junk_is_told_from_prose(spark):
     rng = random.Random(4)
-    kinds = [" ".join, " ".join, " ".join, " | ".join, lambda text: "!! ".join(text).upper(), lambda text: f"{text[0]} " * 50]
+    kinds = [
+        " ".join, " ".join, " ".join, " | ".join, lambda text: "!! ".join(text).upper(), lambda text: f"{text[0]} " * 50
+    ]
     rows = [(number, kinds[number % 6](prose(rng, rng.randint(20, 200)))) for number in range(900)]
     # Only its first words are prose.
     rows.append((903, " ".join(prose(rng, 300)) + " | ".join(prose(rng, 20_000))))
-    labels = [(number, int(number % 6 < 3)) for number in range(600)] + [(None, 1), (1, None), (2, 7), (10**6, 0), (0, 1)]
+    labels = [(number, int(number % 6 < 3)) for number in range(600)]
+    labels += [(None, 1), (1, None), (2, 7), (10**6, 0), (0, 1)]
     docs = with_clashes(documents(spark, rows + ODD_ROWS), "Score")
     found = fit_quality_model(docs, local_frame(spark, labels, LABELS), max_examples=500).transform(docs).collect()
     assert len(found) == len(rows + ODD_ROWS)
@@ -92,7 +95,8 @@ def test_the_estimated_risk_on_clean_text_does_not_turn_negative():
 
 def test_without_examples_or_documents(spark):
     docs, nothing = documents(spark, [(1, "a b"), (2, None)]), documents(spark, [])
-    quality, toxicity = fit_quality_model(nothing, local_frame(spark, [], LABELS)), fit_toxicity_model(nothing, docs, 0.1)
+    quality = fit_quality_model(nothing, local_frame(spark, [], LABELS))
+    toxicity = fit_toxicity_model(nothing, docs, 0.1)
     assert [row.score for model in (quality, toxicity) for row in model.transform(docs).collect()] == [0.5, 0.5, 0, 0]
     assert quality.transform(nothing).collect() == toxicity.transform(nothing).collect() == []
     without_cues = fit_toxicity_model(docs.where("doc_id = 2"), docs, 0.1)

@@ -40,7 +40,9 @@ def test_words_items_and_original_offsets(spark, automaton_bytes):
     rng = random.Random(3)
     questions = [words(rng, size) for size in (9, 10, 11, 25, 40, 40)]
     items = [(5 * number, " ".join(question), " ".join(words(rng, 3))) for number, question in enumerate(questions)]
-    items += [(100, "Été 漢字", None), (101, "", "?!"), (None, "one", None), (102, items[3][1], None), items[0], (5, "z", "")]
+    items += [
+        (100, "Été 漢字", None), (101, "", "?!"), (None, "one", None), (102, items[3][1], None), items[0], (5, "z", "")
+    ]
 
     def passage() -> list[str]:
         source = rng.choice([*questions, items[2][2].split(), ["Été", "漢字"], ["été", "漢字"]])

@@ -54,7 +54,18 @@ def test_regions_that_are_split_again_lose_no_link_and_count_none_twice(spark, m
 
 
 def test_one_row_of_each_class_stays(spark):
-    rows = [(3, "a b"), (3, "a b"), (3, "A B"), (4, "a  b"), (3, "c"), (None, "d"), (None, "d"), (5, None), (6, " "), (7, " ")]
+    rows = [
+        (3, "a b"),
+        (3, "a b"),
+        (3, "A B"),
+        (4, "a  b"),
+        (3, "c"),
+        (None, "d"),
+        (None, "d"),
+        (5, None),
+        (6, " "),
+        (7, " "),
+    ]
     kept = one_per_class(with_clashes(documents(spark, rows))).collect()
     expected = [(3, "a b"), (3, "c"), (None, "d"), (5, None), (6, " "), (7, " ")]
     assert Counter((row.doc_id, row.text and row.text.lower()) for row in kept) == Counter(expected)

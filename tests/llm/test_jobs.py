@@ -35,23 +35,35 @@ def texts(sample_dir) -> list[tuple]:
 
 
 def test_deduplicated_lines(spark, sample_dir, texts):
-    assert Counter(map(tuple, jobs.deduplicated_lines(spark, sample_dir).collect())) == test_line_dedup.by_all_pairs(texts, 80)
+    found = jobs.deduplicated_lines(spark, sample_dir).collect()
+    assert Counter(map(tuple, found)) == test_line_dedup.by_all_pairs(texts, 80)
 
 
 def test_benchmark_overlap(spark, sample_dir, texts):
-    found, items = by_key(jobs.benchmark_overlap(spark, sample_dir), "doc_id"), read(sample_dir, "benchmark.parquet", "item_id", "text")
+    found = by_key(jobs.benchmark_overlap(spark, sample_dir), "doc_id")
+    items = read(sample_dir, "benchmark.parquet", "item_id", "text")
     for doc_id, text in texts:
         n_words, n_hit, item_ids, _, is_hit = test_decontamination.by_lookup(text, items)
-        assert found[doc_id][1:] == (n_words, n_hit, len(item_ids), sha256(",".join(item_ids).encode()).hexdigest(), is_hit)
+        assert found[doc_id][1:] == (
+            n_words, n_hit, len(item_ids), sha256(",".join(item_ids).encode()).hexdigest(), is_hit
+        )
 
 
-@pytest.mark.parametrize(("job", "label", "n_folds", "fold"), [(jobs.quality_scores, "quality", 3, 1), (jobs.toxicity_scores, "toxic", 5, 0)])
+@pytest.mark.parametrize(
+    ("job", "label", "n_folds", "fold"), [(jobs.quality_scores, "quality", 3, 1), (jobs.toxicity_scores, "toxic", 5, 0)]
+)
 def test_held_out_labels_of_both_classes_are_predicted(spark, sample_dir, job, label, n_folds, fold):
     folder = sample_dir.removesuffix("sf0.001") + "sf0.01"
     found = by_key(job(spark, folder), "doc_id")
     assert all(row.held_out == (zlib.crc32(str(doc_id).encode()) % n_folds == fold) for doc_id, row in found.items())
-    held = [(value, found[doc_id]) for doc_id, value in read(folder, "labels.parquet", "doc_id", label) if found[doc_id].held_out]
-    assert np.mean([np.mean([row.predicted == value for value, row in held if value == wanted]) for wanted in (0, 1)]) > 0.8
+    held = [
+        (value, found[doc_id])
+        for doc_id, value in read(folder, "labels.parquet", "doc_id", label)
+        if found[doc_id].held_out
+    ]
+    assert np.mean(
+        [np.mean([row.predicted == value for value, row in held if value == wanted]) for wanted in (0, 1)]
+    ) > 0.8
 
 
 def test_embedding_duplicates(spark, sample_dir):
@@ -72,7 +84,9 @@ def test_page_texts(spark, sample_dir):
 
 def test_packed_pieces(spark, sample_dir, texts):
     tokenizer = Tokenizer.from_file(tokenizer_file(jobs.PACKING_TOKENIZER))
-    ids = {doc_id: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4") for doc_id, text in texts}
+    ids = {
+        doc_id: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4") for doc_id, text in texts
+    }
     filled = Counter()
     for piece in jobs.packed_pieces(spark, sample_dir).collect():
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start : piece.start + piece.length])
@@ -87,7 +101,9 @@ def test_near_duplicate_documents(spark, sample_dir, texts):
 
 
 def test_repeated_passages(spark, sample_dir, texts):
-    expected = [(*counts, len(spans), sha256(kept).hexdigest()) for *counts, spans, kept in test_repeats.by_counting(texts)]
+    expected = [
+        (*counts, len(spans), sha256(kept).hexdigest()) for *counts, spans, kept in test_repeats.by_counting(texts)
+    ]
     assert sorted(jobs.repeated_passages(spark, sample_dir).collect()) == sorted(expected)
 
 
@@ -107,7 +123,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     planted = [(200, prose[0]), (201, f"{prose[1]}\nA line of its own"), (202, prose[2].replace(" ", "\n", 60))]
     planted += [(203, f"{' '.join(words(rng, 90))} {question}"), (300, None), (301, ""), (3, prose[3])]
     labels = [(doc_id, int(not 100 <= doc_id < 200)) for doc_id in [*range(40), 60, *range(100, 120), 300, 301]]
-    folder = write_corpus(spark, tmp_path, [*enumerate(prose), *junk, *planted], [*labels, (None, None)], [(1, question)])
+    folder = write_corpus(
+        spark, tmp_path, [*enumerate(prose), *junk, *planted], [*labels, (None, None)], [(1, question)]
+    )
     pieces = corpus_pipeline.run(spark, folder, f"{folder}/out").collect()
 
     kept = Counter([*range(61), *dict(junk), *dict(planted)])

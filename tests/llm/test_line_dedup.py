@@ -36,15 +36,20 @@ def test_the_same_lines_go_as_by_all_pairs(spark, min_percent, monkeypatch):
     crowd, long = words(rng, 20), words(rng, 6000, 10**6)
     lines += [mutated(rng, crowd, rng.randrange(7)) for _ in range(300)] + [long, mutated(rng, long, 900)]
     rng.shuffle(lines)
-    texts = ["\n".join(rng.choice([" ", "  ", "\t"]).join(line) for line in lines[at : at + 5]) for at in range(0, 902, 5)]
+    texts = [
+        "\n".join(rng.choice([" ", "  ", "\t"]).join(line) for line in lines[at : at + 5]) for at in range(0, 902, 5)
+    ]
     rows = list(enumerate([*ODD_TEXTS, "p q r s\r\n\n \np q r s t\nq p\np q p\n", *texts], start=-5))
     rows += [(None, "one\nnothing else"), rows[30]]
 
     plans, store = [], Scratch.store
-    monkeypatch.setattr(line_dedup.Scratch, "store", lambda self, df: plans.append(physical_plan(df)) or store(self, df))
+    monkeypatch.setattr(
+        line_dedup.Scratch, "store", lambda self, df: plans.append(physical_plan(df)) or store(self, df)
+    )
     result = remove_similar_lines(with_clashes(documents(spark, rows), "N_Removed"), min_percent, n_count_slots=3000)
     found = result.collect()
-    assert Counter((row.doc_id, row.text, row.n_lines, row.n_removed) for row in found) == by_all_pairs(rows, min_percent)
+    results = Counter((row.doc_id, row.text, row.n_lines, row.n_removed) for row in found)
+    assert results == by_all_pairs(rows, min_percent)
     assert clashes_survive(found)
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join([*plans, physical_plan(result)]))
 

@@ -39,7 +39,10 @@ def test_the_same_bytes_go_as_by_counting_windows(spark, size, max_anchor_bytes)
         return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=length))
 
     original, passages = words(rng, 300), [noise(size - 1), noise(size), noise(size + 1), "é漢" + noise(3 * size) + "é"]
-    texts = [noise(rng.randrange(300)) + rng.choice("éè©") + rng.choice(passages) + noise(rng.randrange(99)) for _ in range(60)]
+    texts = [
+        noise(rng.randrange(300)) + rng.choice("éè©") + rng.choice(passages) + noise(rng.randrange(99))
+        for _ in range(60)
+    ]
     texts += [" ".join(mutated(rng, original, 6)) for _ in range(8)] + [noise(90_000) + passages[1] + noise(9)]
     twice = noise(size)
     texts += [*ODD_TEXTS, "0" * size, "1" * (size + 1), "234" * 20_000, f"5{twice}6{twice}7", noise(5 * size)]

@@ -21,7 +21,7 @@ from tests.helpers import by_key, physical_plan
 from tests.llm.corpus import ODD_TEXTS, clashes_survive, with_clashes, words
 
 PATH = tokenizer_file("byte_bpe_50k.json")
-PARTS = [*" \n\t,.'s7Aé漢🙂Σ \u0085 　 ́\x1c", " ", "  ", "the", "'re", "<|endoftext|>"]
+PARTS = [*" \n\t,.'s7Aé漢🙂Σ\u00a0\u0085\u2003\u3000 \u0301\x1c", " ", "  ", "the", "'re", "<|endoftext|>"]
 SCHEMA = f"doc_id bigint, text string, edits {EDITS_TYPE}"
 
 
@@ -67,7 +67,9 @@ def test_counts_and_subtree_sums_follow_any_edits(spark):
 
     texts = [*ODD_TEXTS, "x" * 5000, " " * 5000, *(text(5, 100, 900) for _ in range(300))]
     rows = [(number, text, edits(len(text or ""))) for number, text in enumerate(texts)]
-    rows += [(None, "a b", None), *[(-1, "a b c", [None, (None, 1, "x"), (1, None, None), (2, -4, "y"), (0, 99, "")])] * 2]
+    rows += [
+        (None, "a b", None), *[(-1, "a b c", [None, (None, 1, "x"), (1, None, None), (2, -4, "y"), (0, 99, "")])] * 2
+    ]
     counted = count_tokens(with_clashes(local_frame(spark, rows, SCHEMA), "N_TOKENS", "token_tree"), PATH)
     result = apply_edits(counted.withColumn("before", F.col("n_tokens")), PATH)
     assert "Exchange" not in physical_plan(result)
@@ -88,7 +90,9 @@ def test_a_small_edit_of_a_stored_long_text_encodes_little(spark, tmp_path):
     rows = [(number, text, [(300_000, 3, "new words")]) for number in range(2)]
     count_tokens(local_frame(spark, rows, SCHEMA), PATH).write.parquet(str(tmp_path / "counted"))
     stored = spark.read.parquet(str(tmp_path / "counted"))
-    result = by_key(apply_edits(stored.withColumn("token_tree", F.expr("IF(doc_id = 0, token_tree, NULL)")), PATH), "doc_id")
+    result = by_key(
+        apply_edits(stored.withColumn("token_tree", F.expr("IF(doc_id = 0, token_tree, NULL)")), PATH), "doc_id"
+    )
     expected = len(Tokenizer.from_file(PATH).encode(edited(text, rows[0][2])).ids)
     assert result[0].n_tokens == result[1].n_tokens == expected
     assert result[0].n_reencoded < 3 * LEAF_BYTES
