@@ -6,10 +6,12 @@ Paths go through Hadoop's file system layer, so they may name any store the clus
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +63,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def release(stored: DataFrame) -> None:
+    """Delete the files of a table that ``checkpoint`` returned and that nothing will read again."""
+    path = stored._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if path.isDefined():
+        file_system, target = locate(stored.sparkSession, path.get())
+        file_system.delete(target, True)
+
+
 def write_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Save a result as the Parquet table ``name`` of an output folder and return the saved table."""
     path = f"{folder}/{name}"
@@ -119,6 +129,16 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(target) or ()]
 
 
+def files_below(spark: SparkSession, folder: str) -> list[str]:
+    """The files of a folder at any depth, without hidden ones and markers."""
+    return sorted(map(unquote, spark.read.text(literal_path(folder), recursiveFileLookup=True).inputFiles()))
+
+
+def literal_path(path: str) -> str:
+    """A path that Spark's readers will not take for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds a path, and the path as that file system takes it."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
