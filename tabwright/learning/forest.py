@@ -1,9 +1,9 @@
 """Random forests of bootstrapped Gini trees.
 
-Drawing rows with replacement is the same as drawing the counts of the patterns from a multinomial
-distribution, so a forest on counted patterns is a forest on all rows. The trees are dealt out to
-tasks in blocks, and Spark adds up their votes. With more patterns than a task may hold, the trees
-grow level by level on the distributed counts instead.
+Drawing rows again is the same as drawing the counts of their patterns, so a forest on counted patterns
+is a forest on all rows. While the patterns fit in a task, the trees are dealt out to tasks in blocks;
+otherwise the trees of all trials grow together, level by level, on the distributed counts. Every random
+choice comes from ``draws``, so both ways give the same nodes.
 """
 
 from __future__ import annotations
@@ -19,25 +19,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.frames import parallelism
+from tabwright.frames import local_frame, parallelism
+from tabwright.learning.draws import Resampler
 from tabwright.learning.learner import DEFAULT_SEED, Learner, tally
-from tabwright.learning.pattern_arrays import Sample, point_array, point_matrix
-from tabwright.learning.patterns import Trials
+from tabwright.learning.pattern_arrays import Sample, point_array
+from tabwright.learning.patterns import Trials, pattern_key
 from tabwright.learning.tree_arrays import DEPTH_LIMIT, NODE_SCHEMA, Trees, grow, walk
-from tabwright.learning.tree_levels import Growth, as_model_nodes
-from tabwright.learning.tree_model import TreeModel
+from tabwright.learning.tree_levels import Growth, RandomSplits, as_model_nodes
+from tabwright.learning.tree_model import TreeModel, descend
 from tabwright.storage import checkpoint
 
 MIN_TREES_PER_TASK = 10
 
-# The trees of a block grow together. It has the first of these sizes that keeps trees times
-# patterns within the limit.
-_BLOCK_SIZES = (25, 10, 5, 2)
-_BLOCK_LIMIT = 150_000
+# The trees of a block grow together; this bounds its trees times patterns.
+_BLOCK_CELLS = 150_000
 
 # Votes are rounded to multiples of this, which makes their sum exact in any order.
 _VOTE_UNIT = 2.0**-32
-_VOTE_SCHEMA = "candidate bigint, pattern bigint, held_rows bigint, held_positive bigint, lead double"
+_VOTE_SCHEMA = "candidate bigint, key bigint, held_rows bigint, held_positive bigint, lead double"
 
 
 @dataclass(frozen=True)
@@ -66,13 +65,21 @@ class RandomForest(Learner):
 
     @classmethod
     def score(cls, candidates: Sequence[RandomForest], trials: Trials) -> DataFrame:
-        """A smaller forest is the first trees of a larger one, cut at its depth, so only that is grown."""
-        if not trials.is_compact:
-            return super().score(candidates, trials)
+        return tally(cls.predict_held(candidates, trials))
+
+    @classmethod
+    def predict_held(cls, candidates: Sequence[RandomForest], trials: Trials) -> DataFrame:
+        """The held counts and the ``prediction`` per ``trial``, ``candidate`` and ``key`` of a held pattern.
+
+        A smaller forest is the first trees of a larger one, cut at its depth, so only that is grown.
+        """
         grown, parts = _Forest.covering(candidates), [_Forest.covering([each]) for each in candidates]
-        votes = trials.in_tasks(partial(_leads, grown, parts), _VOTE_SCHEMA, grown.max_tasks)
-        by_pattern = votes.groupBy("trial", "candidate", "pattern", "held_rows", "held_positive")
-        return tally(by_pattern.agg((F.sum("lead") > 0).alias("prediction")))
+        if trials.is_compact:
+            votes = trials.in_tasks(partial(_leads, grown, parts), _VOTE_SCHEMA, grown.max_tasks)
+        else:
+            votes = _leads_by_levels(grown, parts, trials.stored())
+        by_pattern = votes.groupBy("trial", "candidate", "key", "held_rows", "held_positive")
+        return by_pattern.agg((F.sum("lead") > 0).alias("prediction"))
 
 
 class _Forest(NamedTuple):
@@ -92,24 +99,20 @@ class _Forest(NamedTuple):
         return math.ceil(self.n_trees / MIN_TREES_PER_TASK)
 
     def blocks(self, sample: Sample, share: slice) -> Iterator[tuple[int, Trees]]:
-        """A task's share of the blocks of trees, each with the number of its first tree.
-
-        Every block has its own random stream, so a forest does not depend on how many tasks grow it.
-        """
-        fit = sample.where(sample.fit_rows > 0)
-        counts = np.concatenate([fit.fit_rows - fit.fit_positive, fit.fit_positive])
-        size = next((size for size in _BLOCK_SIZES if size * len(fit.matrix) <= _BLOCK_LIMIT), 1)
-        for first in range(0, self.n_trees, size)[share]:
-            random = np.random.default_rng([self.seed, first])
-            negative, positive = np.split(_bootstrap(random, counts, size), 2, axis=1)
-            trees = grow(fit, negative + positive, positive, self.depth, random=random)
-            yield first, Trees(*(values[trees.tree < self.n_trees - first] for values in trees))
+        """A task's share of the trees, in blocks, each with the number of its first tree."""
+        fit, resampler = sample.where(sample.fit_rows > 0), Resampler(self.seed)
+        start, end = (self.n_trees * part // share.step for part in (share.start, share.start + 1))
+        size = max(_BLOCK_CELLS // max(len(fit.matrix), 1), 1)
+        for first in range(start, end, size):
+            numbers = np.arange(first, min(first + size, end))[:, None]
+            drawn = _bootstrap(resampler, numbers, fit.keys, fit.fit_rows, fit.fit_positive)
+            yield first, grow(fit, *drawn, self.depth, seed=self.seed, first_tree=first)
 
 
 def _nodes(forest: _Forest, sample: Sample, share: slice) -> Iterator[pa.Table]:
     """The nodes of one task's trees."""
     for first, trees in forest.blocks(sample, share):
-        yield trees.to_arrow(sample, _votes(trees), first)
+        yield trees.to_arrow(sample.indicators, _votes(trees), first)
 
 
 def _leads(grown: _Forest, candidates: list[_Forest], sample: Sample, share: slice) -> Iterator[pa.Table]:
@@ -123,36 +126,51 @@ def _leads(grown: _Forest, candidates: list[_Forest], sample: Sample, share: sli
             lead[number] += leanings[place[: max(forest.n_trees - first, 0)]].sum(axis=0)
     candidate, pattern = np.indices(lead.shape).reshape(2, -1)
     counts = {"held_rows": held.held_rows[pattern], "held_positive": held.held_positive[pattern]}
-    yield pa.table({"candidate": candidate, "pattern": pattern, **counts, "lead": lead.ravel()})
+    yield pa.table({"candidate": candidate, "key": held.keys[pattern], **counts, "lead": lead.ravel()})
 
 
 def _nodes_by_levels(forest: _Forest, trials: Trials) -> DataFrame:
-    """No task sees all counts here, so each row is drawn a Poisson number of times, as in MLlib."""
+    """The nodes of every trial's forest, with the trees numbered on from one trial to the next."""
+    resampler = Resampler(forest.seed)
 
-    def draw(trees: pa.Array, digests: pa.Array, counts: pa.Array) -> pa.Array:
-        random = np.random.default_rng([forest.seed, trees[0].as_py(), abs(digests[0].as_py())])
-        return point_array(random.poisson(point_matrix(counts)))
+    def draw(*columns: pa.Array) -> pa.Array:
+        return point_array(np.column_stack(_bootstrap(resampler, *(values.to_numpy() for values in columns))))
 
-    (trial,), positive = trials.members, F.col("fit_positive")
-    by_label = F.array(F.col("fit_rows") - positive, positive)
+    drawn = F.arrow_udf(draw, "array<bigint>")("number", pattern_key(), "fit_rows", "fit_positive")
     rows = (
-        trials.samples.repartition(parallelism(trials.spark), "pattern")
-        .sortWithinPartitions("pattern")
-        .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(forest.n_trees - 1))))
-        .withColumn("drawn", F.arrow_udf(draw, "array<bigint>")("tree", F.xxhash64("pattern"), by_label))
-        .withColumns({"fit_rows": F.expr("drawn[0] + drawn[1]"), "fit_positive": F.expr("drawn[1]")})
-        .withColumn("min_leaf", F.lit(1))
+        _per_tree(trials.samples, forest)
+        .withColumn("drawn", drawn)
+        .withColumns({"fit_rows": F.expr("drawn[0]"), "fit_positive": F.expr("drawn[1]"), "min_leaf": F.lit(1)})
     )
-    growth = Growth(trial.indicators, trial.sources, forest.depth, seed=forest.seed)
-    return as_model_nodes(growth.grow(rows, forest.n_trees, is_compact=False))
-
-
-def _bootstrap(random: np.random.Generator, counts: np.ndarray, n_trees: int) -> np.ndarray:
-    """For each tree, the counts after drawing as many rows with replacement."""
-    drawn = np.zeros((n_trees, len(counts)), dtype=np.int64)
-    if counts.any():
-        drawn[:, counts > 0] = random.multinomial(counts.sum(), counts[counts > 0] / counts.sum(), n_trees)
-    return drawn
+    indicators = sorted({number for trial in trials.members for number in trial.indicators})
+    growth = Growth(indicators, (), forest.depth, random=RandomSplits(forest.seed, forest.n_trees, trials.members))
+    nodes = as_model_nodes(growth.grow(rows, len(trials.members) * forest.n_trees, is_compact=False))
+    return nodes.withColumn("value", F.rint(F.col("value") / _VOTE_UNIT) * _VOTE_UNIT)
+
+
+def _leads_by_levels(grown: _Forest, candidates: list[_Forest], trials: Trials) -> DataFrame:
+    """What ``_leads`` gives, from one descent of the held patterns through the distributed nodes."""
+    limits = [(number, forest.n_trees, forest.depth) for number, forest in enumerate(candidates)]
+    limits = local_frame(trials.spark, limits, "candidate bigint, n_trees int, max_depth int")
+    limits = limits.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_trees") - 1)))
+    held = _per_tree(trials.samples.where("held_rows > 0"), grown)
+    visits = descend(checkpoint(_nodes_by_levels(grown, trials)), held).join(F.broadcast(limits), "number")
+    last = visits.where("depth = max_depth OR (depth < max_depth AND indicator IS NULL)")
+    return last.withColumns({"key": pattern_key(), "lead": F.col("value") - 0.5})
+
+
+def _per_tree(samples: DataFrame, forest: _Forest) -> DataFrame:
+    spread = samples.repartition(parallelism(samples.sparkSession), "trial", "pattern")
+    numbered = spread.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(forest.n_trees - 1))))
+    return numbered.withColumn("tree", F.col("trial") * forest.n_trees + F.col("number"))
+
+
+def _bootstrap(
+    resampler: Resampler, trees: np.ndarray, keys: np.ndarray, n_rows: np.ndarray, n_positive: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and positive rows that trees draw of patterns."""
+    positive = resampler.draw(trees, keys, 1, n_positive)
+    return resampler.draw(trees, keys, 0, n_rows - n_positive) + positive, positive
 
 
 def _votes(trees: Trees) -> np.ndarray:

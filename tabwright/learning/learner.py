@@ -7,7 +7,7 @@ from collections.abc import Hashable, Sequence
 from functools import partial
 from itertools import product
 
-from pyspark.ml import Model
+from pyspark.ml import Model, PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +48,10 @@ class Learner(ABC):
         fits = product(range(len(candidates)), range(len(trials.members)))
         return union_all(run_together(trials.spark, [partial(score_one, *fit) for fit in fits]))
 
+    def fit_points(self, points: Points) -> PipelineModel:
+        """Fit on the known points. The model adds ``prediction`` to rows with a ``point``."""
+        return PipelineModel([points.thresholds, self.fit(points.trial)])
+
     def score_points(self, points: Points) -> DataFrame:
         """Fit on the known points and give ``n_rows`` and ``n_correct`` of the held ones."""
         return self.score([self], points.trial)

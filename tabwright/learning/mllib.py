@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.frames import column, local_frame
-from tabwright.functions.numeric import logistic, running_sums
 from tabwright.learning.learner import Learner
 from tabwright.learning.patterns import Trials, dense_flags
 from tabwright.operators.ranking import repeat_rows
@@ -67,16 +66,6 @@ class MllibModel(Model, SaveableWithData):
         rows = zip(self.getOrDefault("indicators"), shares, strict=True)
         return local_frame(SparkSession.active(), rows, "indicator int, importance double")
 
-    def with_staged_probabilities(self, dataset: DataFrame) -> DataFrame:
-        """Add ``probabilities``: those of a boosted model's first tree, first two trees, and so on."""
-        scored, steps = self._with_features(dataset), []
-        for number, (tree, weight) in enumerate(zip(self.fitted.trees, self.fitted.treeWeights, strict=True)):
-            scored = tree.setFeaturesCol("_features").setPredictionCol(f"_tree{number}").transform(scored)
-            # MLlib's boosting works on half the log odds.
-            steps.append(F.col(f"_tree{number}") * (2 * weight))
-        probabilities = F.transform(running_sums(F.col("_steps")), logistic).alias("probabilities")
-        return scored.withColumn("_steps", F.array(*steps)).select(*map(column, dataset.columns), probabilities)
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
         # A model that never saw label 1 has no entry for it.
         probability = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))

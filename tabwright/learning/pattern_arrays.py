@@ -52,19 +52,20 @@ class Sample:
     fit_positive: np.ndarray
     held_rows: np.ndarray
     held_positive: np.ndarray
+    keys: np.ndarray | None = None
 
     @classmethod
     def from_arrow(cls, table: pa.Table, indicators: Sequence[int], sources: Sequence[int]) -> Sample:
-        """Sort the patterns, so that random draws do not depend on the order in which they arrive."""
+        """Sort the patterns, so that the rounding of sums does not depend on the order in which they arrive."""
         matrix = indicator_matrix(table["pattern"].combine_chunks(), indicators)
-        counts = [table[name].to_numpy() for name in COUNTS]
+        counts = [table[name].to_numpy() for name in (*COUNTS, "key")]
         order = np.lexsort([*counts, *np.packbits(matrix, axis=1).T])
         numbers = (np.array(values, dtype=np.int32) for values in (indicators, sources))
         return cls(*numbers, matrix[order], *[values[order] for values in counts])
 
     def where(self, keep: np.ndarray) -> Sample:
         """Some of the patterns."""
-        return replace(self, **{name: getattr(self, name)[keep] for name in ("matrix", *COUNTS)})
+        return replace(self, **{name: getattr(self, name)[keep] for name in ("matrix", *COUNTS, "keys")})
 
     @cached_property
     def implied_columns(self) -> np.ndarray:

@@ -37,9 +37,19 @@ MAX_TASK_CELLS = 20_000_000
 PARTS_PER_SLOT = 4
 
 
+def max_task_patterns(n_indicators: int) -> int:
+    """The most patterns whose counts may be handed to a single task."""
+    return min(MAX_TASK_PATTERNS, MAX_TASK_CELLS // max(n_indicators, 1))
+
+
 def fits_in_task(n_patterns: int, n_indicators: int) -> bool:
     """Whether the counts of so many patterns may be handed to a single task."""
-    return n_patterns <= MAX_TASK_PATTERNS and n_patterns * n_indicators <= MAX_TASK_CELLS
+    return n_patterns <= max_task_patterns(n_indicators)
+
+
+def pattern_key() -> Column:
+    """The number by which random draws know a ``pattern``."""
+    return F.xxhash64("pattern")
 
 
 def dense_flags(indicators: Sequence[int]) -> Column:
@@ -115,7 +125,7 @@ class Trials:
         first_task = F.col("trial") * n_parts
         task = F.explode(F.sequence(first_task, first_task + (n_parts - 1)))
         return (
-            self.samples.select(task.alias("task"), "pattern", *COUNTS)
+            self.samples.select(task.alias("task"), "pattern", pattern_key().alias("key"), *COUNTS)
             .repartitionById(min(len(self.members) * n_parts, slots), "task")
             .groupBy("task")
             .applyInArrow(run, f"trial int, {schema}")

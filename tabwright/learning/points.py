@@ -2,67 +2,97 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.learning.pattern_arrays import COUNTS
 from tabwright.learning.patterns import HOLDOUT, Trial, Trials, fits_in_task
+from tabwright.operators.stages import Saveable, setting
 from tabwright.storage import checkpoint
 
-# Trees consider splitting a number at the quantiles that cut it into this many parts, as MLlib does.
-SPLIT_QUANTILES = 32
+DEFAULT_BINS = 32
 
 
 @dataclass(frozen=True)
 class Points:
     """``known`` and ``held`` rows with an ``id``, a ``label`` and a ``point`` of ``n_dimensions`` doubles.
 
-    ``trial`` is the same data for the learners that need indicators. It has one indicator per
-    dimension and candidate threshold, set where the value lies above the threshold.
+    ``trial`` is the same data for the learners that need indicators, which ``thresholds`` provides.
     """
 
     known: DataFrame
     held: DataFrame
     n_dimensions: int
+    thresholds: Thresholds
     trial: Trials
 
     @classmethod
-    def of(cls, rows: DataFrame, n_numbers: int, n_flags: int) -> Points:
-        """From rows that also have ``is_held``. A point is ``n_numbers`` numbers and then 0/1 flags."""
-        is_held, point = F.col("is_held"), F.col("point")
-        thresholds = _quantile_thresholds(rows.where(~is_held), n_numbers) + [[0.0]] * n_flags
-        n_passed = [
-            sum((point[place] > threshold).cast("int") for threshold in own) if own else F.lit(0)
-            for place, own in enumerate(thresholds)
-        ]
-        is_positive = F.col("label") == 1
-        counted = [~is_held, ~is_held & is_positive, is_held, is_held & is_positive]
+    def of(cls, rows: DataFrame, n_numbers: int, n_flags: int = 0, max_bins: int = DEFAULT_BINS) -> Points:
+        """From rows that also have ``is_held``. A point is ``n_numbers`` numbers and then 0/1 flags.
+
+        Trees may split a number between any two values if it has at most ``max_bins`` of them, and
+        otherwise at the quantiles that cut it into so many parts.
+        """
+        if max_bins < 2:
+            raise ValueError(f"A number needs at least 2 bins, not {max_bins}")
+        is_held, is_positive = F.col("is_held"), F.col("label") == 1
+        cuts = _split_values(rows.where(~is_held), n_numbers, max_bins) + [[0.0]] * n_flags
+        thresholds, counted = Thresholds(cuts), [~is_held, ~is_held & is_positive, is_held, is_held & is_positive]
         samples = checkpoint(
-            rows.groupBy(F.array(*n_passed).alias("n_passed"))
+            rows.groupBy(thresholds.n_passed().alias("n_passed"))
             .agg(*[F.count_if(condition).alias(name) for name, condition in zip(COUNTS, counted, strict=True)])
-            .select(F.lit(0).alias("trial"), _passed_indicators(thresholds).alias("pattern"), *COUNTS)
+            .select(F.lit(0).alias("trial"), thresholds.pattern(F.col("n_passed")).alias("pattern"), *COUNTS)
         )
-        sources = [place for place, own in enumerate(thresholds) for _ in own]
+        sources = [place for place, own in enumerate(cuts) for _ in own]
         trial = Trial(HOLDOUT, range(len(sources)), sources)
         trials = Trials([trial], samples, fits_in_task(samples.count(), len(sources)))
-        return cls(rows.where(~is_held), rows.where(is_held), len(thresholds), trials)
+        return cls(rows.where(~is_held), rows.where(is_held), len(cuts), thresholds, trials)
+
+
+class Thresholds(Model, Saveable):
+    """Adds a ``pattern`` to rows with a ``point``: an indicator for each threshold that a value lies above."""
+
+    cuts = setting("cuts", "the rising thresholds of each dimension")
 
+    def __init__(self, cuts: Sequence[list[float]] = ()):
+        super().__init__()
+        self._set(cuts=list(cuts))
+
+    def n_passed(self) -> Column:
+        """How many of its thresholds each value of the point lies above."""
+        passed = [
+            " + ".join(f"int(point[{place}] > {threshold!r}D)" for threshold in own) or "0"
+            for place, own in enumerate(self.getOrDefault("cuts"))
+        ]
+        return F.expr(f"array({', '.join(passed)})")
+
+    def pattern(self, n_passed: Column) -> Column:
+        """A value that passes ``n`` thresholds sets the first ``n`` indicators of its dimension."""
+        cuts = self.getOrDefault("cuts")
+        runs = [
+            F.slice(F.sequence(F.lit(start), F.lit(start + len(own))), 1, n_passed[place])
+            for place, (own, start) in enumerate(zip(cuts, accumulate(map(len, cuts), initial=0), strict=False))
+        ]
+        return F.concat(*runs)
 
-def _quantile_thresholds(rows: DataFrame, n_numbers: int) -> list[list[float]]:
-    shares = [number / SPLIT_QUANTILES for number in range(SPLIT_QUANTILES + 1)]
-    quantiles = [F.percentile_approx(F.col("point")[place], shares) for place in range(n_numbers)]
-    # No value lies above the last quantile, the maximum.
-    return [sorted(set(values or ()))[:-1] for values in rows.agg(*quantiles).first()] if quantiles else []
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn("pattern", self.n_passed()).withColumn("pattern", self.pattern(F.col("pattern")))
 
 
-def _passed_indicators(thresholds: list[list[float]]) -> Column:
-    """A value that passes ``n`` thresholds sets the first ``n`` indicators of its dimension."""
-    starts = accumulate(map(len, thresholds), initial=0)
-    runs = [
-        F.slice(F.sequence(F.lit(start), F.lit(start + len(own))), 1, F.col("n_passed")[place])
-        for place, (own, start) in enumerate(zip(thresholds, starts, strict=False))
-    ]
-    return F.concat(*runs)
+def _split_values(rows: DataFrame, n_numbers: int, max_bins: int) -> list[list[float]]:
+    """The distinct values of a number are collected only after a sketch has shown that they are few."""
+    values, shares = [F.col("point")[place] for place in range(n_numbers)], [n / max_bins for n in range(max_bins + 1)]
+    sketches = [F.struct(F.approx_count_distinct(value), F.percentile_approx(value, shares)) for value in values]
+    sketches = rows.agg(*sketches).first() if values else ()
+    found = [quantiles or [] for _, quantiles in sketches]
+    if few := [place for place, (n_distinct, _) in enumerate(sketches) if n_distinct <= 2 * max_bins]:
+        listed = rows.agg(*[F.collect_set(values[place]) for place in few]).first()
+        for place, distinct in zip(few, listed, strict=True):
+            found[place] = distinct if len(distinct) <= max_bins else found[place]
+    # No value lies above the last one, the maximum.
+    return [sorted(set(own))[:-1] for own in found]

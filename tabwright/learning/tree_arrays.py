@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+from tabwright.learning.draws import SourceDraw
 from tabwright.learning.pattern_arrays import Sample
 
 # A split has to gain more than this, and gains that differ by no more than this are tied.
@@ -36,12 +36,12 @@ class Trees(NamedTuple):
         """The mean target of each node, 0 if it has no rows."""
         return self.total / np.maximum(self.weight, 1)
 
-    def to_arrow(self, sample: Sample, values: np.ndarray, first_tree: int) -> pa.Table:
+    def to_arrow(self, indicators: Sequence[int], values: np.ndarray, first_tree: int) -> pa.Table:
         """Rows of ``NODE_SCHEMA``, with the trees numbered from ``first_tree``."""
         columns = {
             "tree": (self.tree + first_tree).astype(np.int32),
             "node": self.node,
-            "indicator": pa.array(np.append(sample.indicators, np.int32(0))[self.column], mask=self.column < 0),
+            "indicator": pa.array(np.array([*indicators, 0], np.int32)[self.column], mask=self.column < 0),
             "gain": self.gain,
             "n_rows": self.weight.astype(np.int64),
             "value": values,
@@ -67,18 +67,20 @@ def grow(
     min_leaf: int = 1,
     min_split: int = 2,
     root: int = 1,
-    random: np.random.Generator | None = None,
+    seed: int | None = None,
+    first_tree: int = 0,
 ) -> Trees:
     """Grow one tree per row of ``weights`` and ``totals``: the rows and target sum of each pattern.
 
-    A node takes the possible split with the highest gain, the earliest column on ties. With
-    ``random``, it tries only the splits of a random choice of the sources.
+    A node takes the possible split with the highest gain, the earliest column on ties. With a ``seed``,
+    it tries only the sources that a ``SourceDraw`` gives it, for trees numbered from ``first_tree``.
     """
     # Rows and target sums travel as the real and imaginary parts of one number, which halves the passes.
     amounts = weights + 1j * totals
     occupied = np.nonzero(weights)
     members = _Members(*occupied, amounts[occupied])
     tree, node, whole, levels = np.arange(len(weights)), np.full(len(weights), root), amounts.sum(axis=1), []
+    draw = None if seed is None else SourceDraw(seed, sample.sources)
     while len(tree):
         column, gain = np.full(len(tree), -1), np.zeros(len(tree))
         levels.append((tree, node, column, gain, whole.real, whole.imag))
@@ -88,8 +90,8 @@ def grow(
         splits = _candidate_splits(sample, members)
         size, on_size = whole.real[splits.node], splits.on.real
         splits = splits.where((size >= min_split) & (np.minimum(on_size, size - on_size) >= min_leaf))
-        if random is not None:
-            splits = splits.where(_is_drawn(random, sample.sources, splits))
+        if draw:
+            splits = splits.where(draw.is_tried(first_tree + tree, node, splits.node, sample.sources[splits.column]))
         best, best_gain = _best_per_node(splits, whole)
         column[best.node], gain[best.node] = best.column, best_gain
 
@@ -160,21 +162,6 @@ def _candidate_splits(sample: Sample, members: _Members) -> _Splits:
     return _Splits(np.flatnonzero(has_several)[row - 1], column, sums.ravel()[cells])
 
 
-def _is_drawn(random: np.random.Generator, sources: np.ndarray, splits: _Splits) -> np.ndarray:
-    """Which splits are tried when each node draws the square root of the number of sources.
-
-    A node whose draw holds no source that can split it gets one such source at random.
-    """
-    n_sources = int(sources.max(initial=0)) + 1
-    starts_source = _starts_run(splits.node * n_sources + sources[splits.column])
-    owners = splits.node[starts_source]
-    n_usable = np.bincount(owners)
-    n_drawn = np.maximum(random.hypergeometric(n_usable, n_sources - n_usable, math.isqrt(n_sources)), 1)
-    shuffled = np.argsort(2 * owners + random.random(len(owners)))
-    is_drawn = shuffled < (np.cumsum(n_usable) - n_usable + n_drawn)[owners]
-    return is_drawn[np.cumsum(starts_source) - 1]
-
-
 def _best_per_node(splits: _Splits, whole: np.ndarray) -> tuple[_Splits, np.ndarray]:
     """The winning split of each node that gains from one, and its gain."""
     amount = whole[splits.node]

@@ -8,23 +8,28 @@ patterns than a task may hold keeps being split by aggregation until its parts a
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.frames import int_array, local_frame, parallelism, task_slots, union_all
+from tabwright.frames import local_frame, parallelism, task_slots, union_all
+from tabwright.learning.draws import SourceDraw, source_turn
 from tabwright.learning.pattern_arrays import COUNTS, Sample
-from tabwright.learning.patterns import fits_in_task
+from tabwright.learning.patterns import Trial, max_task_patterns, pattern_key
 from tabwright.learning.tree_arrays import GAIN_TOLERANCE, grow, split_gain, walk
-from tabwright.storage import checkpoint
+from tabwright.storage import checkpoint, release
 
 MIN_SUBTREES = 8
 
+# A level with more splits than this is joined by a shuffle; by then no node holds much of the table.
+MAX_BROADCAST_SPLITS = 500_000
+
 # The number of a pseudo-indicator that every pattern sets, so that its sums are the node's own.
 WHOLE_NODE = -1
 
@@ -32,20 +37,28 @@ _NODE_KEY = ["tree", "node", "min_leaf"]
 _GROWN_SCHEMA = "tree int, node bigint, indicator int, gain double, " + ", ".join(f"{n} bigint" for n in COUNTS)
 
 
+class RandomSplits(NamedTuple):
+    """Forests of ``n_trees`` trees each, one per trial, whose nodes draw from that trial's sources."""
+
+    seed: int
+    n_trees: int
+    trials: Sequence[Trial]
+
+
 @dataclass(frozen=True)
 class Growth:
     """Grows trees from rows with a ``tree``, its ``min_leaf``, a ``pattern`` and the ``COUNTS``.
 
     The result has a row per ``tree`` and ``node``, numbered as in ``Trees``, with the node's counts
     and the ``indicator`` and ``gain`` of its split. ``indicators`` and ``sources`` are those of a
-    ``Trial``. With a ``seed``, each node tries only a random choice of the sources.
+    ``Trial``. With ``random``, each node tries only a random choice of its own trial's sources.
     """
 
     indicators: Sequence[int]
     sources: Sequence[int]
     max_depth: int
     min_split: int = 2
-    seed: int | None = None
+    random: RandomSplits | None = None
 
     def grow(self, rows: DataFrame, n_trees: int, is_compact: bool) -> DataFrame:
         """The nodes of all trees. ``is_compact`` promises that each tree's patterns fit in a task."""
@@ -56,53 +69,60 @@ class Growth:
         return self._by_levels(checkpoint(rows), n_tasks)
 
     def _by_levels(self, rows: DataFrame, n_tasks: int) -> DataFrame:
-        """A level collects the roots, fewer than ``MIN_SUBTREES`` nodes, or two per task-load of patterns."""
-        spark, nodes, handed_over, is_wide = rows.sparkSession, [], [], False
-        child = 2 * F.col("node") + F.array_contains("pattern", F.col("indicator")).cast("int")
+        """The nodes of each level stay distributed; only their number is collected."""
+        nodes, handed_over, is_wide, stored = [], [], False, rows
+        node, is_split = F.col("node"), F.isnotnull("indicator")
+        child = 2 * node + F.array_contains("pattern", F.col("indicator")).cast("int")
+        is_small = F.col("most_patterns") <= max_task_patterns(len(self.indicators))
         for depth in range(1, self.max_depth + 1):
-            level = self._best_splits(rows).collect()
-            nodes += [(row.tree, row.node, row.indicator, row.gain, *row.whole) for row in level]
-            splits = [row for row in level if row.indicator is not None]
+            level = checkpoint(self._best_splits(rows))
+            nodes.append(level.select("tree", "node", "indicator", "gain", *_counts("whole")))
+            splits = level.where(is_split)
             if depth == self.max_depth:
-                nodes += [(row.tree, 2 * row.node, None, None, *row.off) for row in splits]
-                nodes += [(row.tree, 2 * row.node + 1, None, None, *row.on) for row in splits]
+                for side, counts in enumerate(["off", "on"]):
+                    nodes.append(splits.select("tree", (2 * node + side).alias("node"), *_counts(counts)))
                 break
 
-            is_wide = is_wide or 2 * len(splits) >= MIN_SUBTREES
-            to_task = [is_wide and fits_in_task(row.most_patterns, len(self.indicators)) for row in splits]
-            routes = [(row.tree, row.node, row.indicator, goes) for row, goes in zip(splits, to_task, strict=True)]
-            routes = local_frame(spark, routes, "tree int, node bigint, indicator int, to_task boolean")
-            moved = rows.join(F.broadcast(routes), ["tree", "node"]).withColumn("node", child).drop("indicator")
-            if is_wide and not all(to_task):
+            n_splits, n_small = splits.agg(F.count("*"), F.count_if(is_small)).first()
+            is_wide = is_wide or 2 * n_splits >= MIN_SUBTREES
+            n_to_tasks = n_small if is_wide else 0
+            routes = splits.select("tree", "node", "indicator", (is_small & F.lit(is_wide)).alias("to_task"))
+            routes = F.broadcast(routes) if n_splits <= MAX_BROADCAST_SPLITS else routes.hint("merge")
+            moved = rows.join(routes, ["tree", "node"]).withColumn("node", child).drop("indicator")
+            if is_wide and n_to_tasks < n_splits:
                 moved = checkpoint(moved)
-            if any(to_task):
+                if stored:
+                    release(stored)
+                stored = None if n_to_tasks else moved
+            if n_to_tasks:
                 handed_over.append(moved.where("to_task"))
-            if all(to_task):
+            if n_to_tasks == n_splits:
                 break
             rows = moved.where("NOT to_task").drop("to_task")
-
-        upper = local_frame(spark, nodes, _GROWN_SCHEMA)
-        return upper.union(self._in_tasks(union_all(handed_over), n_tasks)) if handed_over else upper
+        return union_all([*nodes, self._in_tasks(union_all(handed_over), n_tasks)] if handed_over else nodes)
 
     def _in_tasks(self, rows: DataFrame, n_tasks: int) -> DataFrame:
         """Grow the subtree below each node in the task that receives the node's patterns."""
-        indicators, sources, seed = self.indicators, self.sources, self.seed
-        max_depth, min_split = self.max_depth, self.min_split
+        layout, max_depth, min_split = (self.indicators, self.sources), self.max_depth, self.min_split
+        seed, n_trees, trials = self.random or (None, 1, ())
 
         def subtree(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
             tree, root, min_leaf = (part.as_py() for part in key)
-            sample = Sample.from_arrow(group, indicators, sources)
-            random = None if seed is None else np.random.default_rng([seed, tree, root])
-            weights, totals = sample.fit_rows[None], sample.fit_positive[None]
-            grown = grow(sample, weights, totals, max_depth + 1 - root.bit_length(), min_leaf, min_split, root, random)
-            nodes = grown.to_arrow(sample, grown.means(), tree).select(["tree", "node", "indicator", "gain"])
+            trial, number = divmod(tree, n_trees)
+            sample = Sample.from_arrow(
+                group, *((trials[trial].indicators, trials[trial].sources) if trials else layout)
+            )
+            weights, totals, depth = sample.fit_rows[None], sample.fit_positive[None], max_depth + 1 - root.bit_length()
+            grown = grow(sample, weights, totals, depth, min_leaf, min_split, root, seed, number)
+            nodes = grown.to_arrow(sample.indicators, grown.means(), tree).select(["tree", "node", "indicator", "gain"])
             places = [place[0] for place in walk(grown.column, sample.matrix)]
             for name in COUNTS:
                 per_depth = [np.bincount(place, getattr(sample, name), len(grown.node)) for place in places]
                 nodes = nodes.append_column(name, pa.array(np.max(per_depth, axis=0).astype(np.int64)))
             return nodes
 
-        return rows.repartition(n_tasks, *_NODE_KEY).groupBy(_NODE_KEY).applyInArrow(subtree, _GROWN_SCHEMA)
+        spread = rows.repartition(n_tasks, *_NODE_KEY).withColumn("key", pattern_key())
+        return spread.groupBy(_NODE_KEY).applyInArrow(subtree, _GROWN_SCHEMA)
 
     def _best_splits(self, rows: DataFrame) -> DataFrame:
         """Each node with the ``indicator`` and ``gain`` of its best split, null for a leaf.
@@ -117,8 +137,8 @@ class Growth:
         is_possible = (size >= self.min_split) & (F.least(on, size - on) >= F.col("min_leaf"))
         possible_gain = F.when(is_possible, split_gain(on, on_positive, size, positive))
         sides = side_counts(rows, _NODE_KEY).withColumns({"gain": possible_gain, "on": F.array(*COUNTS)})
-        if self.seed is not None:
-            sides = sides.withColumn("gain", F.when(self._is_drawn(), gain))
+        if self.random:
+            sides = _only_drawn(sides, self.random)
         return (
             sides.withColumn("is_best", (best > GAIN_TOLERANCE) & (gain >= best - GAIN_TOLERANCE))
             .groupBy("tree", "node")
@@ -132,18 +152,31 @@ class Growth:
             .withColumn("most_patterns", F.greatest(n_patterns, F.col("all_patterns") - n_patterns))
         )
 
-    def _is_drawn(self) -> Column:
-        """A node visits the sources in random order, until it has seen enough and one can split it."""
-        n_sources = max(self.sources, default=0) + 1
-
-        def turn(source: Column) -> Column:
-            return F.xxhash64(F.lit(self.seed), "tree", "node", source)
 
-        place = F.array_position(int_array(self.indicators), F.col("indicator")).cast("int")
-        own_turn = turn(F.get(int_array(self.sources), place - 1))
-        enough = F.sort_array(F.transform(int_array(range(n_sources)), turn))[math.isqrt(n_sources) - 1]
-        first_possible = F.min(F.when(F.isnotnull("gain"), own_turn)).over(Window.partitionBy("tree", "node"))
-        return own_turn <= F.greatest(enough, first_possible)
+def _only_drawn(sides: DataFrame, random: RandomSplits) -> DataFrame:
+    """Blank the ``gain`` of the splits that ``SourceDraw.is_tried`` would not try."""
+    draws = []
+    for number, trial in enumerate(random.trials):
+        factors = SourceDraw(random.seed, trial.sources).factors.tolist()
+        draws.append((number, factors, list(trial.indicators), [factors[source] for source in trial.sources]))
+    draws = local_frame(
+        sides.sparkSession, draws, "trial int, factors array<bigint>, known array<int>, own array<bigint>"
+    )
+    turn = partial(source_turn, random.seed, F.col("tree") % random.n_trees, F.col("node"))
+    own_turn = turn(F.get("own", F.array_position("known", F.col("indicator")).cast("int") - 1))
+    n_tried = F.sqrt(F.size("factors")).cast("int")
+    enough = F.sort_array(F.transform("factors", lambda factor: turn(factor)))[n_tried - 1]
+    turns = (
+        sides.withColumn("trial", F.expr(f"int(tree div {random.n_trees})"))
+        .join(F.broadcast(draws), "trial")
+        .select(*sides.columns, own_turn.alias("turn"), enough.alias("enough"))
+    )
+    first_possible = F.min(F.when(F.isnotnull("gain"), F.col("turn"))).over(Window.partitionBy("tree", "node"))
+    return turns.withColumn("gain", F.when(F.col("turn") <= F.greatest("enough", first_possible), F.col("gain")))
+
+
+def _counts(array_col: str) -> list[Column]:
+    return [F.col(array_col)[place].alias(name) for place, name in enumerate(COUNTS)]
 
 
 def side_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -156,4 +189,5 @@ def side_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def as_model_nodes(grown: DataFrame) -> DataFrame:
     """The result of ``Growth.grow`` as the nodes of a ``TreeModel``, valued by their share of label 1."""
     share = F.col("fit_positive") / F.greatest("fit_rows", F.lit(1))
-    return grown.select("tree", "node", "indicator", "gain", F.col("fit_rows").alias("n_rows"), share.alias("value"))
+    nodes = grown.select("tree", "node", "indicator", "gain", F.col("fit_rows").alias("n_rows"), share.alias("value"))
+    return nodes.fillna(0.0, "gain")

@@ -11,6 +11,7 @@ from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabwright.frames import union_all
 from tabwright.functions.numeric import array_sum, logistic, running_sums
 from tabwright.learning.pattern_arrays import distinct_rows, indicator_matrix, point_array
 from tabwright.learning.tree_arrays import NODE_SCHEMA, leaves
@@ -21,14 +22,17 @@ from tabwright.storage import checkpoint
 # A node takes 24 bytes to collect and 12 to broadcast.
 MAX_BROADCAST_NODES = 10_000_000
 
+# A level of a larger model is broadcast up to this many nodes.
+MAX_BROADCAST_LEVEL = 500_000
+
 
 class TreeModel(Model, SaveableWithData):
     """Adds ``probability`` and ``prediction`` to rows with a ``pattern``.
 
     ``nodes`` has the columns of ``NODE_SCHEMA``. The values of the leaves are probabilities that are
     averaged or, if the model is ``boosted``, log odds that are added up. Up to ``MAX_BROADCAST_NODES``
-    nodes are broadcast, and scoring is then a projection that also runs on streams. A larger model
-    stays distributed, and the distinct patterns of a batch descend through it by joins.
+    nodes are broadcast, and scoring is then a projection. A larger model stays distributed, and the
+    distinct patterns descend through it by joins; streams therefore score one micro-batch at a time.
     """
 
     treeCount = setting("treeCount", "the number of trees")
@@ -103,13 +107,23 @@ class TreeModel(Model, SaveableWithData):
     def _leaves_by_joins(self, dataset: DataFrame) -> DataFrame:
         """Each distinct ``pattern`` with ``_leaves``, its leaf value in each tree, by one join per level."""
         trees = F.explode(F.sequence(F.lit(0), F.lit(self.getOrDefault("treeCount") - 1)))
-        moving = dataset.select("pattern").distinct().select("*", trees.alias("tree"), F.lit(1).alias("node"))
-        child = 2 * F.col("node").cast("bigint") + F.array_contains("pattern", F.col("indicator")).cast("int")
-        arrived = None
-        while arrived is None or not moving.isEmpty():
-            level = checkpoint(moving.join(self.nodes.hint("merge"), ["tree", "node"]))
-            at_leaf = level.where(F.isnull("indicator"))
-            arrived = at_leaf if arrived is None else arrived.unionByName(at_leaf)
-            moving = level.where(F.isnotnull("indicator")).select("pattern", "tree", child.alias("node"))
+        visits = descend(self.nodes, dataset.select("pattern").distinct().withColumn("tree", trees))
         values = F.sort_array(F.collect_list(F.struct("tree", "value")))["value"]
-        return arrived.groupBy("pattern").agg(values.alias("_leaves"))
+        return visits.where(F.isnull("indicator")).groupBy("pattern").agg(values.alias("_leaves"))
+
+
+def descend(nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each row with a ``tree`` and a ``pattern`` at every node on its way down, with the node's ``depth``,
+    ``indicator`` and ``value``.
+
+    The few nodes near the roots are broadcast, so rows are shuffled only once they have spread out.
+    """
+    nodes = nodes.select("tree", "node", "indicator", "value", (F.length(F.bin("node")) - 1).alias("depth"))
+    child = 2 * F.col("node") + F.array_contains("pattern", F.col("indicator")).cast("int")
+    moving, visits = rows.withColumn("node", F.lit(1).cast("bigint")), []
+    for depth, n_nodes in sorted(nodes.groupBy("depth").count().collect()):
+        level = nodes.where(F.col("depth") == depth)
+        level = F.broadcast(level) if n_nodes <= MAX_BROADCAST_LEVEL else level.hint("merge")
+        visits.append(checkpoint(moving.join(level, ["tree", "node"])))
+        moving = visits[-1].where(F.isnotnull("indicator")).select(*rows.columns, child.alias("node"))
+    return union_all(visits)

@@ -11,18 +11,18 @@ from hypothesis import strategies as st
 from pyspark.ml import PipelineModel
 
 from tabwright.frames import local_frame
-from tabwright.learning import patterns, tree_model
+from tabwright.learning import boosting_passes, patterns, tree_levels, tree_model
 from tabwright.learning.boosting import GradientBoosting
 from tabwright.learning.decision_tree import DecisionTree
+from tabwright.learning.draws import Resampler
 from tabwright.learning.forest import RandomForest
 from tabwright.learning.importance import indicator_importances
-from tabwright.learning.mllib import MllibModel
 from tabwright.learning.pattern_arrays import Sample
 from tabwright.learning.points import Points
 from tabwright.learning.tree_arrays import grow, leaves
 from tabwright.learning.validation import counted_accuracy, fit_classifier
 from tabwright.plans import evaluation
-from tabwright.plans.passengers import TUNING_FOLDS, count_patterns, prepared_train
+from tabwright.plans.passengers import FEATURES, TUNING_FOLDS, count_patterns, prepared_train
 from tests.brute_force import boosted_probabilities, gini_tree, tree_fold_accuracies, tree_shares
 from tests.helpers import assert_same_rows, by_key
 
@@ -125,7 +125,9 @@ def test_each_tree_of_a_forest_has_its_own_bootstrap_and_candidates(table, awkwa
     roots = RandomForest(n_estimators=42, max_depth=1).fit(trials).nodes.where("node = 1").collect()
     fit_labels = awkward_rows.labels[~awkward_rows.is_holdout]
     assert sorted(root.tree for root in roots) == list(range(42))
-    assert all(root.n_rows == pytest.approx(len(fit_labels), rel=0 if is_compact else 0.2) for root in roots)
+    sizes = [root.n_rows for root in roots]
+    assert np.mean(sizes) == pytest.approx(len(fit_labels), rel=0.02)
+    assert np.std(sizes) == pytest.approx(len(fit_labels) ** 0.5, rel=0.3)
     assert np.std([root.value for root in roots]) == pytest.approx(fit_labels.std() / len(fit_labels) ** 0.5, rel=0.3)
     assert len({root.indicator for root in roots}) > 10
 
@@ -159,20 +161,62 @@ def test_a_model_too_large_to_broadcast_gives_the_same_probabilities(monkeypatch
     expected = model.transform(rows).toArrow()
     stages = sorted(model.with_staged_probabilities(rows).collect())
     monkeypatch.setattr(tree_model, "MAX_BROADCAST_NODES", 0)
+    monkeypatch.setattr(tree_model, "MAX_BROADCAST_LEVEL", 12)
     distributed = tree_model.TreeModel(model.nodes, 6, boosted=True)
     assert_same_rows(distributed.transform(rows), expected)
     assert sorted(distributed.with_staged_probabilities(rows).collect()) == stages
 
 
+@pytest.mark.parametrize(("share", "count"), [(None, 1), (None, 40), (None, 10**9), (0.7, 1), (0.7, 64), (0.9, 900)])
+def test_hashed_draws_have_the_right_mean_and_variance(share, count):
+    drawn = Resampler(1, share).draw(np.arange(200)[:, None], np.arange(200), 1, np.full(200, count))
+    mean, variance = (count, count) if share is None else (count * share, count * share * (1 - share))
+    assert (drawn.mean(), drawn.var()) == (
+        pytest.approx(mean, abs=variance**0.5 / 50), pytest.approx(variance, rel=0.04)
+    )
+
+
+@pytest.mark.parametrize("task_patterns", [0, 60])
+def test_a_forest_has_the_same_nodes_beyond_the_limit_of_a_task(monkeypatch, table, task_patterns):
+    forest, trials = RandomForest(12, 4), table.whole()
+    nodes = forest.fit(trials).nodes
+    monkeypatch.setattr(patterns, "MAX_TASK_PATTERNS", task_patterns)
+    monkeypatch.setattr(tree_levels, "MAX_BROADCAST_SPLITS", 20)
+    assert_same_rows(forest.fit(replace(trials, samples=trials.samples.repartition(3), is_compact=False)).nodes, nodes)
+
+
 @pytest.mark.parametrize(
-    ("learner", "model_type"), [(RandomForest(20, 6), tree_model.TreeModel), (GradientBoosting(5), MllibModel)]
+    "candidates",
+    [
+        [RandomForest(3, 2), RandomForest(6, 5)],
+        [GradientBoosting(2, 0.5), GradientBoosting(4, 0.9)],
+        [GradientBoosting(2, 0.5, 0.7), GradientBoosting(4, 0.9, 0.7)],
+    ],
 )
-def test_ensembles_of_more_patterns_than_a_task_may_hold(monkeypatch, prepared, tmp_path, learner, model_type):
+def test_a_search_gives_the_same_scores_beyond_the_limit_of_a_task(monkeypatch, table, candidates):
+    trials = table.fold_trials([FEATURES, FEATURES[3:]])
+    in_tasks = candidates[0].score(candidates, trials).toArrow()
+    monkeypatch.setattr(patterns, "MAX_TASK_PATTERNS", 100)
+    monkeypatch.setattr(boosting_passes, "ROUNDS_PER_CHECKPOINT", 3)
+    assert_same_rows(candidates[0].score(candidates, replace(trials, is_compact=False)), in_tasks)
+
+
+@pytest.mark.parametrize("subsample", [1, 0.6])
+def test_boosting_gives_the_same_probabilities_beyond_the_limit_of_a_task(monkeypatch, table, subsample):
+    learner, trials = GradientBoosting(4, 0.5, subsample), table.whole()
+    expected = learner.fit(trials).transform(table.counts).toArrow()
+    monkeypatch.setattr(boosting_passes, "MAX_PASS_CELLS", 120)
+    monkeypatch.setattr(boosting_passes, "MAX_REPORTING_TASKS", 3)
+    assert_same_rows(learner.fit(replace(trials, is_compact=False)).transform(table.counts), expected)
+
+
+@pytest.mark.parametrize("learner", [RandomForest(20, 6), GradientBoosting(5)])
+def test_ensembles_of_more_patterns_than_a_task_may_hold(monkeypatch, prepared, tmp_path, learner):
     monkeypatch.setattr(patterns, "MAX_TASK_PATTERNS", 200)
     table = count_patterns(prepared, TUNING_FOLDS)
     fit_classifier(table, learner).save(str(tmp_path / "model"))
     model = PipelineModel.load(str(tmp_path / "model"))
-    assert not table.is_compact and isinstance(model.stages[-1], model_type)
+    assert not table.is_compact and isinstance(model.stages[-1], tree_model.TreeModel)
 
     (score,) = learner.score([learner], table.whole()).collect()
     assert score.n_rows == table.fold_sizes[patterns.HOLDOUT] and score.n_correct / score.n_rows > 0.7
@@ -195,12 +239,13 @@ def test_a_tree_on_numbers_splits_at_thresholds(spark, monkeypatch, task_pattern
     assert DecisionTree().score_points(located).first().n_correct == ((shares > 0.5) == labels[held]).sum()
 
 
-def test_the_stages_of_an_mllib_model_end_in_its_probabilities(monkeypatch, prepared):
-    monkeypatch.setattr(patterns, "MAX_TASK_PATTERNS", 10)
-    table = count_patterns(prepared)
-    model = GradientBoosting(3, subsample=0.8).fit(table.whole())
-    for row in model.with_staged_probabilities(model.transform(table.counts)).collect():
-        assert len(row.probabilities) == 3 and row.probabilities[-1] == pytest.approx(row.probability)
+@pytest.mark.parametrize(("n_values", "max_bins", "is_separated"), [(8, 32, True), (40, 32, False), (40, 40, True)])
+def test_a_tree_separates_two_rare_values_if_there_are_bins_enough(spark, n_values, max_bins, is_separated):
+    values = [0] * 3000 + list(range(n_values)) * 2
+    rows = [(n, int(value == n_values - 2), n >= 3000 + n_values, [float(value)]) for n, value in enumerate(values)]
+    table = local_frame(spark, rows, "id int, label int, is_held boolean, point array<double>")
+    score = DecisionTree().score_points(Points.of(table, 1, max_bins=max_bins)).first()
+    assert (score.n_correct == n_values) == is_separated
 
 
 def test_importances_are_shares_of_the_weighted_gini_decrease(prepared, awkward_rows):
