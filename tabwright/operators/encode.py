@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import count, groupby
 from typing import NamedTuple
@@ -113,6 +114,12 @@ class IndicatorModel(Model, Saveable):
         rows = [(no, each.name, each.feature, str(each.level)) for no, each in enumerate(self.indicators)]
         return local_frame(spark, rows, "indicator int, indicator_name string, feature string, level_name string")
 
+    def column_map(self, encoded: DataFrame) -> DataFrame:
+        """The ``catalog`` with the ``column_name`` that each indicator has in a transformed table."""
+        names = encoded.columns[len(encoded.columns) - len(self.indicators) :]
+        column_name = F.get(F.lit(names).cast("array<string>"), "indicator")
+        return self.catalog(encoded.sparkSession).withColumn("column_name", column_name)
+
     def flags(self) -> Column:
         """All indicators of a row as an array of 0 and 1."""
         return F.array(*self._flags()).cast("array<int>")
@@ -151,10 +158,14 @@ class IndicatorModel(Model, Saveable):
 
 
 def _distinct_column_names(wanted: Sequence[str], existing: Sequence[str]) -> list[str]:
-    """Spark ignores case in column names, so ``port_s`` after ``port_S`` becomes ``port_s__2``."""
-    taken, names = {name.lower() for name in existing}, []
+    """Spark ignores case in column names, so ``port_S`` and ``port_s`` become ``port_S__1`` and ``port_s__2``.
+
+    Neither keeps the bare name, which would then select one level when the other is asked for.
+    """
+    uses, names = Counter(name.lower() for name in (*existing, *wanted)), []
     for name in wanted:
-        spellings = (name if number == 1 else f"{name}__{number}" for number in count(1))
-        names.append(next(spelling for spelling in spellings if spelling.lower() not in taken))
-        taken.add(names[-1].lower())
+        if uses[name.lower()] > 1:
+            name = next(f"{name}__{number}" for number in count(1) if not uses[f"{name.lower()}__{number}"])
+            uses[name.lower()] += 1
+        names.append(name)
     return names

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 
 from tabwright.frames import local_frame
@@ -86,7 +87,9 @@ def test_levels_that_differ_in_case_can_be_saved_and_read(spark, tmp_path):
     table = local_frame(spark, zip(["S", "s", "S ", "a.b`c"]), "port string")
     write_table(IndicatorEncoder(["port"]).fit(table).transform(table), str(tmp_path), "encoded")
     stored = spark.read.parquet(str(tmp_path / "encoded"))
-    assert stored.columns == ["port_S", "port_S ", "port_a.b`c", "port_s__2"]
+    assert stored.columns == ["port_S__1", "port_S ", "port_a.b`c", "port_s__2"]
+    with pytest.raises(AnalysisException):
+        stored.select("port_s")
     assert stored.schema["port_s__2"].metadata == {"indicator": "port_s"}
     assert [sum(row) for row in stored.collect()] == [1, 1, 1, 1]
 
