@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.frames import int_array, local_frame, union_all
 from tabwright.learning.boosting import GradientBoosting
 from tabwright.learning.compare import Contest, folds_report, holdout_report
 from tabwright.learning.decision_tree import DecisionTree, single_splits
 from tabwright.learning.forest import RandomForest
 from tabwright.learning.learner import Learner
 from tabwright.learning.neighbours import NearestNeighbours
+from tabwright.learning.patterns import PatternTable, pattern_key
+from tabwright.learning.points import DEFAULT_BINS
 from tabwright.learning.svm import KernelSvm, LinearSvm
 from tabwright.learning.validation import fit_classifier, fold_scores
-from tabwright.operators.columns import is_labelled
+from tabwright.operators.column_stages import ColumnStages
+from tabwright.operators.columns import categorical_columns, is_labelled
+from tabwright.operators.levels import level_counts
 from tabwright.operators.ranking import report_rank
 from tabwright.plans.passengers import (
     FEATURES,
@@ -33,7 +40,7 @@ from tabwright.plans.passengers import (
     read_train,
     shuffled,
 )
-from tabwright.storage import checkpoint, output_folder, save_model
+from tabwright.storage import checkpoint, output_folder, release, save_model
 
 DEFAULT_CLASSIFIERS = Contest(
     {
@@ -126,9 +133,9 @@ def linear_svm_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_holdout(spark, data_dir, LinearSvm(), "margin")
 
 
-def kernel_svm_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the holdout with a support-vector classifier that has a radial kernel."""
-    return predict_holdout(spark, data_dir, KernelSvm(), "margin")
+def kernel_svm_holdout(spark: SparkSession, data_dir: str, n_landmarks: int = KernelSvm.n_landmarks) -> DataFrame:
+    """Predict the holdout with a radial-kernel classifier built on the ``n_landmarks`` most frequent patterns."""
+    return predict_holdout(spark, data_dir, KernelSvm(n_landmarks=n_landmarks), "margin")
 
 
 def boosting_rounds_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +148,40 @@ def forest_cv_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cross_validated(spark, data_dir, RandomForest())
 
 
+def model_errors_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the cross-validated forest goes wrong: hits, false alarms, precision and recall per level of
+    each categorical column, and in the row ``all`` over every labelled passenger."""
+    prepared = prepared_train(spark, data_dir)
+    names, survived = categorical_columns(prepared, exclude=[LABEL]), F.col("survivors")
+    dealt = checkpoint(shuffled(prepared.select(ID, LABEL, *names)).with_folds(fold=SELECTION_FOLDS))
+    table = PatternTable.count(dealt, model_encoder(), LABEL, F.col("fold"))
+    if table.folds:
+        predicted = RandomForest.predict_held([RandomForest()], table.fold_trials([FEATURES]))
+    else:
+        predicted = local_frame(spark, [], "trial int, key bigint, prediction boolean")
+    predicted = predicted.select(F.get(int_array(table.folds), "trial").alias("fold"), "key", "prediction")
+
+    cells = dealt.groupBy("fold", *names).agg(
+        F.count("*").alias("size"), F.count_if(F.col(LABEL) == 1).alias("survivors")
+    )
+    cells = checkpoint(table.encoder.transform(cells).withColumn("key", pattern_key()).join(predicted, ["fold", "key"]))
+    amounts = {
+        "n_rows": F.col("size"),
+        "n_survived": survived,
+        "true_positives": F.when(F.col("prediction"), survived),
+        "false_positives": F.when(F.col("prediction"), F.col("size") - survived),
+    }
+    sums = {name: F.coalesce(F.sum(amount), F.lit(0)).alias(name) for name, amount in amounts.items()}
+    overall = cells.agg(F.lit("all").alias("column_name"), F.lit("all").alias("level_name"), *sums.values())
+    hits, alarms = F.col("true_positives"), F.col("false_positives")
+    shares = {
+        "accuracy": F.try_divide(F.col("n_rows") - F.col("n_survived") + hits - alarms, "n_rows"),
+        "survived_precision": F.try_divide(hits, hits + alarms),
+        "survived_recall": F.try_divide(hits, "n_survived"),
+    }
+    return union_all([overall, level_counts(cells, names, **sums).select(overall.columns)]).withColumns(shares)
+
+
 def tree_cv_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of the small tree in each of ten stratified folds. No randomness is involved."""
     return _cross_validated(spark, data_dir, READABLE_TREE)
@@ -163,18 +204,44 @@ def compare_classifiers_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return folds_report(spark, DEFAULT_CLASSIFIERS.on_folds(dealt, model_encoder(), "fold"))
 
 
-def compare_classifiers_typed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score five default classifiers on the holdout, with plain numbers instead of bins and titles."""
-    flagged = shuffled(read_train(spark, data_dir)).with_holdout(HOLDOUT_SHARE)
-    scores = DEFAULT_CLASSIFIERS.on_typed_columns(flagged, [F.col("is_holdout")], exclude=[*FREE_TEXT, "is_holdout"])
+def compare_classifiers_with_stages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stages: ColumnStages | None = None,
+    max_bins: int = DEFAULT_BINS,
+) -> DataFrame:
+    """Score five classifiers on the holdout behind the caller's stages, which by default standardise the numbers.
+
+    The support-vector classifier has a radial kernel. Saves the winner, ready for raw rows, as ``best_model``.
+    """
+    contest = replace(DEFAULT_CLASSIFIERS, contenders={**DEFAULT_CLASSIFIERS.contenders, "SVC": KernelSvm()})
+    flagged = shuffled(read_train(spark, data_dir).drop(*FREE_TEXT)).with_holdout(HOLDOUT_SHARE)
+    scores, fitted, best = contest.with_stages(
+        checkpoint(flagged), stages or ColumnStages(), F.col("is_holdout"), ["is_holdout"], max_bins
+    )
+    folder = output_folder(spark, output_dir, "staged-comparison")
+    save_model(PipelineModel([*fitted.stages, *best.stages]), folder, "best_model")
+    return holdout_report(spark, scores)
+
+
+def compare_classifiers_typed_columns(spark: SparkSession, data_dir: str, max_bins: int = DEFAULT_BINS) -> DataFrame:
+    """Score five default classifiers on the holdout, with plain numbers instead of bins and titles.
+
+    Trees split a number between any two of up to ``max_bins`` distinct values, and beyond that at so many quantiles.
+    """
+    flagged = shuffled(read_train(spark, data_dir).drop(*FREE_TEXT)).with_holdout(HOLDOUT_SHARE)
+    scores = DEFAULT_CLASSIFIERS.on_typed_columns(checkpoint(flagged), [F.col("is_holdout")], ["is_holdout"], max_bins)
     return holdout_report(spark, scores)
 
 
-def compare_classifiers_typed_columns_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_classifiers_typed_columns_cv(spark: SparkSession, data_dir: str, max_bins: int = DEFAULT_BINS) -> DataFrame:
     """Like ``compare_classifiers_typed_columns``, but over ten stratified folds."""
     dealt = checkpoint(shuffled(read_train(spark, data_dir).drop(*FREE_TEXT)).with_folds(fold=SELECTION_FOLDS))
     held = [F.col("fold") == fold for fold in range(SELECTION_FOLDS.count)]
-    return folds_report(spark, DEFAULT_CLASSIFIERS.on_typed_columns(dealt, held, exclude=["fold"]))
+    scores = DEFAULT_CLASSIFIERS.on_typed_columns(dealt, held, ["fold"], max_bins)
+    release(dealt)
+    return folds_report(spark, scores)
 
 
 def _with_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

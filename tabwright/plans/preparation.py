@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.frames import column
+from tabwright.operators.column_stages import ColumnStages
 from tabwright.operators.columns import drop_columns, is_labelled
 from tabwright.operators.encode import IndicatorEncoder
 from tabwright.operators.impute import GapFiller
@@ -62,12 +63,14 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode four raw columns with an indicator for every training level, listed and by name.
 
-    Saves ``train`` and ``test`` with a column per indicator in place of those four.
+    Saves ``train`` and ``test`` with a column per indicator in place of those four, and the
+    ``indicators`` that these columns stand for.
     """
     tables = read_both(spark, data_dir)
     encoder = IndicatorEncoder(["pclass", "sex", "parch", "embarked"]).fit(tables["train"])
     encoded = {dataset: encoder.transform(table) for dataset, table in tables.items()}
-    write_tables(encoded, output_folder(spark, output_dir, "one-hot"))
+    outputs = {**encoded, "indicators": encoder.column_map(encoded["train"])}
+    write_tables(outputs, output_folder(spark, output_dir, "one-hot"))
     flags, names = encoder.flags().alias("indicators"), encoder.active_names().alias("active")
     return stack_datasets(tables).select("dataset", ID, flags, names)
 
@@ -83,8 +86,8 @@ def encode_model_input(spark: SparkSession, data_dir: str, output_dir: str | Non
     outputs = {
         "train": encoder.transform(prepared["train"].select(ID, LABEL, *FEATURES)),
         "test": encoder.transform(prepared["test"].select(ID, *FEATURES)),
-        "indicators": encoder.catalog(spark),
     }
+    outputs["indicators"] = encoder.column_map(outputs["train"])
     saved = write_tables(outputs, output_folder(spark, output_dir, "model-input"))
     flags = F.array(*[column(name) for name in saved["test"].columns if name != ID]).alias("indicators")
     return stack_datasets({dataset: saved[dataset] for dataset in prepared}).select("dataset", ID, LABEL, flags)
@@ -111,6 +114,23 @@ def typed_column_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.transform(stack_datasets(tables)).drop(LABEL)
 
 
+def apply_saved_column_stages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stages: ColumnStages | None = None
+) -> DataFrame:
+    """Fit a chain of stages per column type outside the holdout, save them as ``stages``, and apply the loaded ones.
+
+    By default numbers are filled and standardised, and text is filled and encoded. The columns that
+    the stages add are returned as the array ``indicators``.
+    """
+    tables = {dataset: drop_columns(table, FREE_TEXT) for dataset, table in read_both(spark, data_dir).items()}
+    fit_rows = shuffled(tables["train"]).with_holdout(HOLDOUT_SHARE).where("NOT is_holdout").drop("is_holdout")
+    fitted = (stages or ColumnStages()).fit(fit_rows, exclude=[ID, LABEL])
+    loaded = PipelineModel.load(save_model(fitted, output_folder(spark, output_dir, "column-stages"), "stages"))
+    added = [name for name in loaded.stages[-1].features if name not in fit_rows.columns]
+    transformed = loaded.transform(stack_datasets(tables))
+    return transformed.withColumn("indicators", F.array(*map(column, added))).drop(LABEL, "point", *added)
+
+
 def save_preparation(train: DataFrame, folder: str) -> str:
     """Learn the fill values and levels, save them as ``preparation`` and return that path."""
     preparation = fit_preparation(train)

@@ -60,10 +60,17 @@ def typed_points(data_dir: str, is_fit: np.ndarray) -> np.ndarray:
     columns = [numbers.fillna(numbers[is_fit].mean())]
     for name in ("sex", "embarked"):
         filled = rows[name].fillna(rows[name][is_fit].mode()[0])
-        columns += [filled == level for level in set(filled[is_fit])]
+        columns += [filled == level for level in sorted(set(filled[is_fit]))]
     return np.column_stack(columns).astype(float)
 
 
+def scaled_points(data_dir: str, is_fit: np.ndarray) -> np.ndarray:
+    """The ``typed_points`` with their five numbers standardised by the fit rows."""
+    points = typed_points(data_dir, is_fit)
+    points[:, :5] = (points[:, :5] - points[is_fit, :5].mean(axis=0)) / points[is_fit, :5].std(axis=0)
+    return points
+
+
 def neighbour_hits(points: np.ndarray, labels: np.ndarray, is_held: np.ndarray) -> np.ndarray:
     """Which held rows have the label that their five nearest other rows vote for."""
     distances = np.linalg.norm(points[is_held, None] - points[~is_held], axis=2)

@@ -12,20 +12,32 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from tabwright.frames import local_frame
-from tabwright.learning import selection
+from tabwright.learning import hinge, selection
 from tabwright.learning.boosting import GradientBoosting
 from tabwright.learning.compare import Contest
 from tabwright.learning.decision_tree import DecisionTree
 from tabwright.learning.mllib import MllibLearner
+from tabwright.learning.neighbours import NearestNeighbours
 from tabwright.learning.patterns import PatternTable
 from tabwright.learning.search import Grid, grid_search, tuned_learner
-from tabwright.learning.svm import KernelSvm
+from tabwright.learning.svm import KernelSvm, LinearSvm
 from tabwright.learning.validation import Accuracy
+from tabwright.operators.column_stages import ColumnStages
 from tabwright.operators.encode import IndicatorEncoder
-from tabwright.plans import evaluation, tuning
+from tabwright.operators.scale import Standardizer
+from tabwright.plans import evaluation, preparation, tuning
 from tabwright.plans.evaluation_sql import RULE_ACCURACY_SQL
-from tabwright.plans.passengers import FEATURES, GRIDS, read_train
-from tests.brute_force import gini_tree, neighbour_hits, tree_fold_accuracies, tree_shares, typed_points
+from tabwright.plans.passengers import FEATURES, GRIDS, read_test, read_train
+from tabwright.storage import save_model
+from tests.brute_force import (
+    Labelled,
+    gini_tree,
+    neighbour_hits,
+    scaled_points,
+    tree_fold_accuracies,
+    tree_shares,
+    typed_points,
+)
 from tests.helpers import assert_same_rows, by_key, run_sql
 
 
@@ -212,6 +224,70 @@ def test_comparison_across_folds(spark, awkward_dir, awkward_rows):
     assert all(row[1:3] == (10, len(folds)) and row.mean_accuracy >= lookup - 0.02 for row in report.values())
 
 
+def test_comparison_behind_stages_saves_the_winner(spark, sample_dir, tmp_path):
+    report = by_key(evaluation.compare_classifiers_with_stages(spark, sample_dir, str(tmp_path)), "model")
+    rules = {rule["rule_name"]: rule["accuracy"] for rule in run_sql(RULE_ACCURACY_SQL, sample_dir).to_pylist()}
+    rows = Labelled.of(sample_dir)
+    exact = neighbour_hits(scaled_points(sample_dir, ~rows.is_holdout), rows.labels, rows.is_holdout).mean()
+    near = max(exact, rules["female"])
+    bounds = {
+        "Decision Tree": rules["majority"],
+        "Random Forest": rules["female"],
+        "GBT": rules["female"],
+        "KNN": near,
+        "SVC": near,
+    }
+    assert list(report) == list(bounds)
+    for model, row in report.items():
+        assert row.holdout_rows == rows.is_holdout.sum() and row.accuracy >= bounds[
+            model
+        ] - 0.02 - row.holdout_rows**-0.5
+
+    (winner,) = [row for row in report.values() if row.is_best]
+    holdout = read_train(spark, sample_dir).where(F.col("passenger_id").isin(rows.ids[rows.is_holdout].tolist()))
+    predicted = PipelineModel.load(str(tmp_path / "best_model")).transform(holdout)
+    assert predicted.where("prediction = survived").count() == winner.n_correct
+
+
+@pytest.mark.parametrize("contender", [NearestNeighbours(1), KernelSvm(), DecisionTree()])
+def test_held_rows_never_reach_a_stage_and_any_winner_can_be_saved(spark, tmp_path, contender):
+    rows = [(n, 1e6 if n == 0 else 10.0 * (n % 2), "held" if n < 9 else "ab"[n % 3 % 2], n % 2) for n in range(49)]
+    table = local_frame(spark, rows, "n int, size double, kind string, y int")
+    stages = ColumnStages(shared=[Standardizer])
+    scores, fitted, best = Contest({"only": contender}, "n", "y").with_stages(table, stages, F.col("n") < 9, [])
+    assert fitted.stages[1].getOrDefault("moments")["size"] == pytest.approx([5, 5])
+    assert fitted.stages[-1].features == list(fitted.stages[-2].getOrDefault("moments")) == ["size", "kind_a", "kind_b"]
+    loaded = PipelineModel.load(save_model(PipelineModel([*fitted.stages, *best.stages]), str(tmp_path), "model"))
+    assert loaded.transform(table.where("n < 9")).where("prediction = y").count() == scores["only"].n_correct >= 8
+
+
+def test_saved_column_stages_are_fitted_outside_the_holdout(spark, data_dir, labelled):
+    result = by_key(preparation.apply_saved_column_stages(spark, data_dir), "dataset", "passenger_id")
+    points = [[*result["train", number][2:-1], *result["train", number].indicators] for number in labelled.ids]
+    assert np.allclose(points, scaled_points(data_dir, ~labelled.is_holdout))
+    assert len(result) == read_train(spark, data_dir).count() + read_test(spark, data_dir).count()
+
+
+def test_errors_by_level_add_up_to_the_cross_validated_accuracy(spark, awkward_dir, awkward_rows):
+    report = by_key(evaluation.model_errors_by_level(spark, awkward_dir), "column_name", "level_name")
+    overall, folds = report["all", "all"], evaluation.forest_cv_accuracy(spark, awkward_dir).collect()
+    assert overall[2:4] == (len(awkward_rows.labels), awkward_rows.labels.sum())
+    assert overall.accuracy == sum(fold.n_correct for fold in folds) / overall.n_rows
+    assert {name for name, _ in report} == {"all", "sex", *FEATURES}
+    for name in ("cabin", "title", "age_binned"):
+        assert tuple(np.sum([row[2:6] for row in report.values() if row.column_name == name], axis=0)) == overall[2:6]
+    for row in report.values():
+        n_alarms = row.true_positives + row.false_positives
+        assert row.survived_precision == (row.true_positives / n_alarms if n_alarms else None)
+        assert row.survived_recall == (row.true_positives / row.n_survived if row.n_survived else None)
+
+
+def test_a_hyperplane_that_has_not_converged_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(hinge, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not converged"):
+        LinearSvm().fit(small_table(spark).whole())
+
+
 def test_comparison_on_typed_columns(spark, sample_dir):
     report = by_key(evaluation.compare_classifiers_typed_columns(spark, sample_dir), "model")
     rules = {rule["rule_name"]: rule for rule in run_sql(RULE_ACCURACY_SQL, sample_dir).to_pylist()}
