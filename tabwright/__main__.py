@@ -6,19 +6,18 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from tabwright.plans.end_to_end import RunSettings, predict_from_lines
+from tabwright.plans.end_to_end import RunSettings, predict_from_csv, predict_from_lines
+from tabwright.plans.ingest import lines_of_csv_folder
 from tabwright.plans.passengers import FINAL_MODEL, GRIDS
 from tabwright.session import build_session
-from tabwright.sources.csv_lines import read_lines
 
 BEST = "best"
-INPUT_FILES = "*{train,test}.csv"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run all stages, or those that an earlier run into the same output folder left unfinished."""
     parser = argparse.ArgumentParser(prog="tabwright", description=main.__doc__)
-    parser.add_argument("input", help="folder with train.csv and test.csv files, at any depth")
+    parser.add_argument("input", help="folder with train.csv and test.csv, as files or folders of part files")
     parser.add_argument("output", help="folder for the reports, the model and the predictions")
     parser.add_argument(
         "--final-model",
@@ -26,6 +25,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         default=FINAL_MODEL,
         help=f"the tuned model that predicts; '{BEST}' goes by holdout accuracy (default: %(default)s)",
     )
+    parser.add_argument(
+        "--line-by-line",
+        action="store_true",
+        help="for hand-edited files in the standard column order: a stray quote then spoils only its own line",
+    )
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     options = parser.parse_args(arguments)
 
@@ -33,7 +37,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tabwright").setLevel(logging.INFO)
     settings = RunSettings(final_model=None if options.final_model == BEST else options.final_model)
     spark, output = build_session(options.master), options.output.rstrip("/")
-    predictions = predict_from_lines(read_lines(spark, options.input, INPUT_FILES), output, settings)
+    if options.line_by_line:
+        predictions = predict_from_lines(lines_of_csv_folder(spark, options.input), output, settings)
+    else:
+        predictions = predict_from_csv(spark, options.input, output, settings)
     print(f"Wrote {predictions.count()} predictions to {output}/prediction/submission")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tabwright.frames import local_frame
 from tabwright.learning.learner import Learner
 from tabwright.learning.search import Grid, tuned_learner
-from tabwright.plans.ingest import DESTINATION, QUARANTINE, import_lines, typed_tables
+from tabwright.plans.ingest import DESTINATION, QUARANTINE, sort_csv_folder, sort_lines, typed_tables
 from tabwright.plans.passengers import FINAL_MODEL, GRIDS, ID, LABEL, LINES_TABLE, SELECTION_MODEL, SHEET, prepared_both
 from tabwright.plans.prediction import fit_survival_model, predict_survival, write_importances
 from tabwright.plans.review import review_tables, survival_histograms
@@ -55,9 +55,23 @@ def predict_from_lines(
     ``prediction``. Fill values and features are chosen before the holdout is set aside, so the
     holdout accuracies of the tuning stage are slightly optimistic.
     """
-    spark = lines.sparkSession
-    run = _Run(spark, lines, output_folder(spark, output_dir, "end-to-end"), settings or RunSettings())
-    run.check_identity()
+    return _predict(
+        sort_lines(lines), lines.select("line_id", "file_name", "line_no", "raw_line"), output_dir, settings
+    )
+
+
+def predict_from_csv(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, settings: RunSettings | None = None
+) -> DataFrame:
+    """Like ``predict_from_lines``, for a folder of CSV files that are read by their headers."""
+    records = sort_csv_folder(spark, csv_dir)
+    return _predict(records, records.drop(TIEBREAK), output_dir, settings)
+
+
+def _predict(records: DataFrame, source: DataFrame, output_dir: str | None, settings: RunSettings | None) -> DataFrame:
+    spark = records.sparkSession
+    run = _Run(spark, records, output_folder(spark, output_dir, "end-to-end"), settings or RunSettings())
+    run.check_identity(source)
     stages = {
         "import": run.load,
         "review": run.review,
@@ -84,14 +98,14 @@ class _Run:
     """The stages of a run. Each takes ``target``, the folder to write into."""
 
     spark: SparkSession
-    lines: DataFrame
+    records: DataFrame
     folder: str
     settings: RunSettings
 
-    def check_identity(self) -> None:
-        """Refuse a folder whose finished stages come from other lines or other settings."""
-        digest = F.bit_xor(F.xxhash64("line_id", "file_name", "line_no", "raw_line"))
-        identity = (*self.lines.agg(F.count("*"), digest).first(), repr(self.settings))
+    def check_identity(self, source: DataFrame) -> None:
+        """Refuse a folder whose finished stages come from another source or other settings."""
+        digest = F.bit_xor(F.xxhash64(*source.columns))
+        identity = (*source.agg(F.count("*"), digest).first(), repr(self.settings))
         current = local_frame(self.spark, [identity], "n_lines bigint, digest bigint, settings string")
         if table_once(self.spark, self.folder, "run", lambda: current).first() != identity:
             raise ValueError(f"{self.folder} holds a run with other input or settings; choose another output folder")
@@ -106,7 +120,7 @@ class _Run:
         return selected_features(self.spark, f"{self.folder}/selection")
 
     def load(self, target: str) -> None:
-        sizes = dict(import_lines(self.lines, target).groupBy(DESTINATION).count().collect())
+        sizes = dict(write_table(self.records, target, "records", [DESTINATION]).groupBy(DESTINATION).count().collect())
         if QUARANTINE in sizes:
             log.warning("%d lines could not be loaded; the quarantine in %s says why", sizes[QUARANTINE], target)
         if "train" not in sizes:

@@ -26,12 +26,14 @@ from tabwright.plans.passengers import (
     stack_datasets,
 )
 from tabwright.sources.csv_files import read_csv, write_csv
+from tabwright.sources.csv_headers import files_by_header, header_names, read_by_header
 from tabwright.sources.csv_lines import (
     ACCEPTED,
     REJECTED,
     SKIPPED,
     infer_types,
     judge_lines,
+    read_lines,
     rejected_records,
 )
 from tabwright.sources.tables import read_table
@@ -49,19 +51,34 @@ def sort_lines(lines: DataFrame) -> DataFrame:
     Saved with a folder per destination, this makes all three tables in one pass over the lines.
     Accepted lines keep only their typed values, and rejected ones only their text and reason.
     """
+    return _with_destinations(judge_lines(lines, DELIVERY))
+
+
+def sort_csv_folder(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """What ``sort_lines`` gives, for a folder of CSV files that are read by their headers."""
+    return _with_destinations(read_by_header(spark, csv_dir, DELIVERY, HEADERS))
+
+
+def lines_of_csv_folder(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """The lines of single CSV files. Lines are read by position, so any other header than the standard is refused."""
+    for kind in DELIVERY.kinds:
+        for header, paths in files_by_header(spark, csv_dir, kind).items():
+            is_standard = header_names(header) == [HEADERS[name] for name in kind.columns]
+            if others := [path for path in paths if not (is_standard and path.endswith(kind.suffix))]:
+                raise ValueError(f"{others[0]} is not a single file with the standard header; read it by its header")
+    return read_lines(spark, csv_dir, "*{" + ",".join(kind.suffix for kind in DELIVERY.kinds) + "}")
+
+
+def _with_destinations(judged: DataFrame) -> DataFrame:
     accepted = F.col("status") == ACCEPTED
-    return (
-        judge_lines(lines, DELIVERY)
-        .where(F.col("status") != SKIPPED)
-        .select(
-            "line_id",
-            *[F.when(accepted, F.col(name)).alias(name) for name in SCHEMA.names],
-            "file_name",
-            "line_no",
-            "reason",
-            F.when(~accepted, F.col("raw_line")).alias("raw_line"),
-            F.when(accepted, F.col("dataset")).otherwise(QUARANTINE).alias(DESTINATION),
-        )
+    return judged.where(F.col("status") != SKIPPED).select(
+        "line_id",
+        *[F.when(accepted, F.col(name)).alias(name) for name in SCHEMA.names],
+        "file_name",
+        "line_no",
+        "reason",
+        F.when(~accepted, F.col("raw_line")).alias("raw_line"),
+        F.when(accepted, F.col("dataset")).otherwise(QUARANTINE).alias(DESTINATION),
     )
 
 
@@ -93,6 +110,16 @@ def import_passenger_files(spark: SparkSession, data_dir: str, output_dir: str |
     return accepted_lines(import_lines(lines, output_folder(spark, output_dir, "import")))
 
 
+def import_csv_folder(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load ``train.csv`` and ``test.csv``, files or folders of part files, by their headers.
+
+    Returns one row per accepted record, and saves ``records`` as ``import_passenger_files`` does.
+    """
+    folder = output_folder(spark, output_dir, "import")
+    records = write_table(sort_csv_folder(spark, csv_dir), folder, "records", [DESTINATION])
+    return accepted_lines(records).drop("line_id")
+
+
 def rejected_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the delivered lines that cannot be loaded, with reasons for their senders. Saves ``quarantine``."""
     rejected = rejected_records(judge_lines(read_table(spark, data_dir, LINES_TABLE), DELIVERY))
@@ -180,13 +207,19 @@ def merge_updates(stored: dict[str, DataFrame], updates: DataFrame) -> dict[str,
     }
 
 
+def save_merged(spark: SparkSession, data_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Save and return the merged ``train`` and ``test`` tables. Unusable updates go to ``quarantine``."""
+    updates = read_table(spark, data_dir, UPDATES_TABLE)
+    merged = merge_updates(read_both(spark, data_dir), updates)
+    unusable = updates.withColumn("reason", update_problem()).where(F.isnotnull("reason"))
+    saved = write_tables({**merged, QUARANTINE: unusable}, folder)
+    return {dataset: saved[dataset] for dataset in merged}
+
+
 def merge_passenger_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply each passenger's latest update, and return all records with the ``update_id`` that won.
 
     Saves the merged ``train`` and ``test`` tables, and the unusable updates as ``quarantine``.
     """
-    updates = read_table(spark, data_dir, UPDATES_TABLE)
-    merged = merge_updates(read_both(spark, data_dir), updates)
-    unusable = updates.withColumn("reason", update_problem()).where(F.isnotnull("reason"))
-    saved = write_tables({**merged, QUARANTINE: unusable}, output_folder(spark, output_dir, "merge"))
-    return stack_datasets({dataset: saved[dataset] for dataset in merged}).select("dataset", *SCHEMA.names, "update_id")
+    merged = save_merged(spark, data_dir, output_folder(spark, output_dir, "merge"))
+    return stack_datasets(merged).select("dataset", *SCHEMA.names, "update_id")

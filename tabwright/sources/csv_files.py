@@ -14,7 +14,7 @@ from tabwright.sources.csv_fields import MISSING_TOKENS, inferred_type, unless_m
 # A file whose values may hold line feeds is read by one task, so exports are cut into such pieces.
 ROWS_PER_FILE = 2_000_000
 
-_DIALECT = {
+DIALECT = {
     "header": True,
     "quote": '"',
     "escape": '"',
@@ -33,7 +33,7 @@ def write_csv(df: DataFrame, folder: str, name: str, headers: Mapping[str, str]
     """
     path = f"{folder}/{name}"
     named = normalize_missing(df).toDF(*[(headers or {}).get(field, field) for field in df.columns])
-    writer = named.write.options(**_DIALECT, lineSep="\n", emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
+    writer = named.write.options(**DIALECT, lineSep="\n", emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
     writer.csv(path, mode="overwrite")
     return path
 
@@ -51,13 +51,13 @@ def read_csv(
     ``None`` detects each file's line ending, and then turns it into a line feed inside values too.
     """
     headed = StructType([StructField((headers or {}).get(f.name, f.name), f.dataType) for f in schema])
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     return reader.csv(path, schema=headed, lineSep=line_end).toDF(*schema.names)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Read CSV files of unknown layout, typing each column from all its values."""
-    raw = spark.read.options(**_DIALECT, multiLine=True).csv(path)
+    raw = spark.read.options(**DIALECT, multiLine=True).csv(path)
     texts = {name: unless_missing(column(name), missing) for name in raw.columns}
     types = raw.agg(*[inferred_type(text) for text in texts.values()]).first()
     return raw.select([texts[name].cast(kind).alias(name) for name, kind in zip(texts, types, strict=True)])

@@ -8,13 +8,14 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from tabwright.__main__ import main
 from tabwright.learning.decision_tree import DecisionTree
 from tabwright.learning.forest import RandomForest
 from tabwright.learning.search import Grid
 from tabwright.operators.columns import numeric_columns
-from tabwright.plans import end_to_end, evaluation, prediction, preparation
+from tabwright.plans import end_to_end, evaluation, ingest, prediction, preparation, retraining
 from tabwright.plans.ingest_sql import ACCEPTED_LINES_SQL
 from tabwright.plans.passengers import FEATURES, read_test, read_train
 from tabwright.plans.preparation_sql import ENCODED_DELIVERY_SQL, MODEL_INPUT_SQL
@@ -102,6 +103,15 @@ def test_prepared_and_encoded_tables_are_saved(spark, awkward_dir, awkward_rows,
     assert flags == awkward_rows.flags.tolist()
     one_hot = saved(preparation.one_hot_encode, "test").columns
     assert one_hot[:8] == ["passenger_id", "full_name", "age", "sibsp", "ticket", "fare", "cabin", "pclass_0"]
+    for job in (preparation.encode_model_input, preparation.one_hot_encode):
+        named = {
+            field.name: field.metadata["indicator"]
+            for field in saved(job, "test").schema
+            if "indicator" in field.metadata
+        }
+        assert {
+            row.column_name: f"{row.feature}_{row.level_name}" for row in saved(job, "indicators").collect()
+        } == named
 
 
 def test_the_whole_run_from_csv_files(spark, tmp_path, capsys, caplog):
@@ -111,7 +121,7 @@ def test_the_whole_run_from_csv_files(spark, tmp_path, capsys, caplog):
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / name).write_bytes("\n".join(lines).encode())
     output = tmp_path / "out"
-    main([str(tmp_path / "in"), str(output)])
+    main([str(tmp_path / "in"), str(output), "--line-by-line"])
 
     assert f"Wrote {n_loadable} predictions" in capsys.readouterr().out
     assert "lines could not be loaded" in caplog.text
@@ -126,6 +136,42 @@ def test_the_whole_run_from_csv_files(spark, tmp_path, capsys, caplog):
     assert np.mean([row.survived == (row.sex == "female") for row in predicted]) > 0.8
 
 
+def test_the_command_line_reads_an_export_of_part_files(spark, awkward_dir, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr("tabwright.__main__.RunSettings", lambda final_model: QUICK)
+    exported = dict(
+        ingest.csv_round_trip(spark, awkward_dir, str(tmp_path / "in")).groupBy("dataset").count().collect()
+    )
+    main([str(tmp_path / "in"), str(tmp_path / "out")])
+    assert f"Wrote {exported['test']} predictions" in capsys.readouterr().out
+    assert dict(
+        spark.read.parquet(f"{tmp_path}/out/import/records").groupBy("destination").count().collect()
+    ) == exported
+
+
+def test_retraining_keeps_the_model_that_does_better_on_the_corrected_holdout(
+    spark, awkward_dir, awkward_rows, tmp_path
+):
+    result = by_key(retraining.retrain_after_corrections(spark, awkward_dir, str(tmp_path)), "passenger_id")
+    train, test, decision, quarantine = (
+        spark.read.parquet(str(tmp_path / name)) for name in ("train", "test", "decision", "quarantine")
+    )
+    is_held = F.col("passenger_id").isin(awkward_rows.ids[awkward_rows.is_holdout].tolist())
+    holdout, accuracies = train.where("survived IN (0, 1)").where(is_held), []
+    for name, rows in ("old_survived", read_train(spark, awkward_dir)), ("new_survived", train):
+        model = prediction.fit_survival_model(rows.where("survived IN (0, 1)").where(~is_held))
+        expected = dict(model.transform(test).select("passenger_id", "prediction").collect())
+        assert {key: row[name] for key, row in result.items()} == expected
+        accuracies.append(model.transform(holdout).where("prediction = survived").count() / holdout.count())
+    figures = (holdout.count(), *accuracies, accuracies[1] > accuracies[0])
+    assert {row[4:] for row in result.values()} == {figures} == set(decision.collect()) and not quarantine.isEmpty()
+
+    kept = dict(
+        PipelineModel.load(str(tmp_path / "model")).transform(test).select("passenger_id", "prediction").collect()
+    )
+    assert all(row.survived == kept[key] == row[2 if row.replaced else 1] for key, row in result.items())
+    assert csv_headers(tmp_path / "submission") == {"PassengerId,Survived"}
+
+
 def test_the_whole_run_follows_clear_majorities_of_the_selected_features(spark, awkward_dir, tmp_path):
     predicted = by_key(end_to_end.survival_end_to_end(spark, awkward_dir, str(tmp_path)), "line_id")
     (selected,) = {row.features for row in predicted.values()}

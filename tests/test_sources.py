@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tabwright.frames import local_frame
-from tabwright.plans import ingest
+from tabwright.plans import ingest, review
 from tabwright.plans.passengers import DELIVERY, SHEET
 from tabwright.sources.csv_files import read_csv, read_csv_inferred, write_csv
 from tabwright.sources.csv_lines import DeliveryFormat, FileKind, judge_lines, read_lines
@@ -143,3 +143,38 @@ def test_merging_the_same_updates_again_changes_nothing(spark, awkward_dir, tmp_
         assert_same_rows(again, merged[dataset])
     set_aside = spark.read.parquet(str(tmp_path / "quarantine"))
     assert set_aside.count() + sum(ingest.usable_updates(updates, name).count() for name in merged) == updates.count()
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    files = {
+        "a [1]/train.csv/part-0.csv": "PassengerId,Pclass,Survived,Name,Sex,Fare,SibSp,Parch,Ticket,Age,Cabin,"
+        'Embarked\n1,3,0,"Ash,\r\n""Al""\n",male,7.25,0,0,T,22,NA,S\n',
+        "a [1]/train.csv/part-1.csv": '\ufeff"Embarked",Note,Cabin,Fare,Ticket,Parch,SibSp,Age,Sex,Pclass,Survived,'
+        'PassengerId,Name\r\nC,x,,1,T,0,0,2,male,1,1,2,"Elm\nEd"\r\n\r\nC,x,,1,T,0,0,2,male,1,1,3, Oak \r\n'
+        "C,x,,1\r\nC,x,,one,T,0,0,2,male,1,1,4,Fir\r\nC,x,,1,T,0,0,2,male,1,1,5,Fir,Fay\r\n",
+        "test.csv": "PassengerId,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked\r\n9,2,Yew,,,,,,,,\r\n",
+    }
+    for name, content in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(content.encode())
+    assert sorted(ingest.import_csv_folder(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()) == [
+        ("test", 9, None, 2, "Yew", *[None] * 8),
+        ("train", 1, 0, 3, 'Ash,\r\n"Al"\n', "male", 22.0, 0, 0, "T", 7.25, None, "S"),
+        ("train", 2, 1, 1, "Elm\nEd", "male", 2.0, 0, 0, "T", 1.0, None, "C"),
+        ("train", 3, 1, 1, " Oak ", "male", 2.0, 0, 0, "T", 1.0, None, "C"),
+    ]
+    quarantine = spark.read.parquet(str(tmp_path / "out/records/destination=quarantine")).collect()
+    assert sorted(row.reason for row in quarantine) == ["field_count", "field_count", "number"]
+    with pytest.raises(ValueError, match="standard header"):
+        ingest.lines_of_csv_folder(spark, str(tmp_path / "in"))
+    (tmp_path / "in" / "train.csv").write_text(files["test.csv"])
+    with pytest.raises(ValueError, match="must name each of .'Survived'."):
+        ingest.import_csv_folder(spark, str(tmp_path / "in"))
+
+
+def test_the_verdict_on_a_sheet_and_a_folder_per_outcome_are_saved(spark, awkward_dir, tmp_path):
+    problems = ingest.check_submission(spark, awkward_dir, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "verdict")).collect() == [(1, problems.count(), False)]
+    for outcome, size in review.split_by_class(spark, awkward_dir, str(tmp_path)).groupBy("outcome").count().collect():
+        assert spark.read.parquet(f"{tmp_path}/by_outcome/outcome={outcome}").count() == size
+    assert len(list(tmp_path.glob("by_outcome/outcome=*"))) == 2
