@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tabwright.storage import TABLE_MARKER, matching_paths, write_table
+from tabwright.storage import TABLE_MARKER, locate, matching_paths, write_table
 
 # The batch number of what a table holds before its stream starts.
 INITIAL_BATCH = -1
@@ -28,11 +28,21 @@ class BatchTable:
 
     spark: SparkSession
     path: str
+    _restated: list[int] = field(default_factory=list, init=False)
 
     def write(self, df: DataFrame, batch_id: int) -> DataFrame:
         """Save the rows of one batch and return them as saved."""
         return write_table(df, self.path, f"batch={batch_id}")
 
+    def restate(self, df: DataFrame, batch_id: int) -> None:
+        """Save a batch that supersedes the earlier ones. Of those saved this way in this run, a replay needs
+        only the one before it, so the others are deleted."""
+        self.write(df, batch_id)
+        self._restated.append(batch_id)
+        if len(self._restated) > 2:
+            file_system, target = locate(self.spark, f"{self.path}/batch={self._restated.pop(0)}")
+            file_system.delete(target, True)
+
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The complete batches in order, optionally only those before a given one."""
         markers = matching_paths(self.spark, f"{self.path}/batch=*/{TABLE_MARKER}")
@@ -44,9 +54,9 @@ class BatchTable:
         if not self.batch_ids():
             self.write(initial(), INITIAL_BATCH)
 
-    def everything(self, before: int | None = None) -> DataFrame:
+    def everything(self) -> DataFrame:
         """The rows of all batches, for a table that each batch adds to."""
-        return self._read(self.batch_ids(before))
+        return self._read(self.batch_ids())
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last batch, for a table that each batch states anew."""
@@ -75,7 +85,7 @@ def append_to_table(stream: DataFrame, folder: str, name: str, partition_by: Seq
 def keep_report(totals: DataFrame, folder: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """After each batch, save ``report`` of a streaming aggregation's totals; return the last one."""
     reports = BatchTable(totals.sparkSession, f"{folder}/report")
-    process_batches(totals, folder, lambda batch, batch_id: reports.write(report(batch), batch_id), "complete")
+    process_batches(totals, folder, lambda batch, batch_id: reports.restate(report(batch), batch_id), "complete")
     return reports.latest()
 
 

@@ -22,8 +22,9 @@ from tabwright.plans.passengers import (
 )
 from tabwright.plans.prediction import fit_survival_model, predict_survival
 from tabwright.sources.tables import stream_table
-from tabwright.storage import output_folder, save_model, stage_once
+from tabwright.storage import checkpoint, output_folder, release, save_model, stage_once
 from tabwright.streaming.batches import BatchTable, append_to_table, process_batches
+from tabwright.streaming.current import CurrentTable
 
 
 def stream_import_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -44,36 +45,40 @@ def stream_score_passengers(spark: SparkSession, data_dir: str, output_dir: str
     """Append a prediction for each arriving test record to ``predictions``, always with one saved model."""
     folder = output_folder(spark, output_dir, "stream-score")
     model = _fitted_once(spark, data_dir, folder, fit_survival_model)
-    predicted = predict_survival(model, stream_table(spark, data_dir, TEST_TABLE))
-    return append_to_table(predicted.select(ID, "probability", LABEL), folder, "predictions")
+    passengers, predictions = stream_table(spark, data_dir, TEST_TABLE), BatchTable(spark, f"{folder}/predictions")
+
+    def score(records: DataFrame) -> DataFrame:
+        return predict_survival(model, records).select(ID, "probability", LABEL)
+
+    process_batches(passengers, folder, lambda batch, batch_id: predictions.write(score(batch), batch_id))
+    predictions.start_with(lambda: score(read_test(spark, data_dir).limit(0)))
+    return predictions.everything()
 
 
 def stream_rescore_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one current prediction per test passenger while corrections arrive in any order.
 
-    ``predictions`` starts with the stored test records. Each batch upserts its predictions by adding
-    them with their versions, so it writes only what changed; ``current_predictions`` resolves them.
+    ``predictions`` starts with the stored test records and always has one row per passenger. Each batch
+    rewrites only the buckets of the passengers that it touches.
     """
     folder = output_folder(spark, output_dir, "stream-rescore")
     model = _fitted_once(spark, data_dir, folder, fit_survival_model)
     updates = usable_updates(stream_table(spark, data_dir, UPDATES_TABLE), "test")
-    predictions = BatchTable(spark, f"{folder}/predictions")
 
     def score(records: DataFrame) -> DataFrame:
         return predict_survival(model, records).select(ID, *VERSION, LABEL)
 
+    def initial() -> DataFrame:
+        return score(with_blank_version(read_test(spark, data_dir), updates))
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        predictions.write(score(latest_versions(batch, [ID], VERSION)), batch_id)
+        arrived = checkpoint(score(latest_versions(batch, [ID], VERSION)))
+        predictions.upsert(arrived, batch_id)
+        release(arrived)
 
-    predictions.start_with(lambda: score(with_blank_version(read_test(spark, data_dir), updates)))
+    predictions = CurrentTable(spark, folder, "predictions", ID, VERSION, initial)
     process_batches(updates, folder, upsert)
-    return current_predictions(spark, folder)
-
-
-def current_predictions(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The prediction for each passenger's newest record in the output of ``stream_rescore_updates``."""
-    versions = BatchTable(spark, f"{output_dir}/predictions").everything()
-    return latest_versions(versions, [ID], VERSION).select(ID, "update_id", LABEL)
+    return predictions.read().select(ID, "update_id", LABEL)
 
 
 def _fitted_once(

@@ -9,15 +9,15 @@ from tabwright.frames import union_all
 from tabwright.functions.numeric import nan_to_null, percentage
 from tabwright.operators.association import association_of_cells, cell_counts
 from tabwright.operators.columns import is_class
-from tabwright.operators.lookup import join_lookup
 from tabwright.operators.profile import profile_report, profile_tallies
 from tabwright.operators.upsert import latest_versions
 from tabwright.plans.ingest import usable_updates, with_blank_version
 from tabwright.plans.passengers import ID, LABEL, TRAIN_TABLE, UPDATES_TABLE, VERSION, read_train, tokens
 from tabwright.plans.statistics import STRENGTH
 from tabwright.sources.tables import stream_table
-from tabwright.storage import checkpoint, output_folder
+from tabwright.storage import checkpoint, output_folder, release
 from tabwright.streaming.batches import BatchTable, keep_report, process_batches, state_on_disk
+from tabwright.streaming.current import CurrentTable
 
 
 def stream_data_review(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -68,25 +68,29 @@ def stream_daily_review(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_corrected_class_balance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the class balance per travel class right as ``report``, while corrections arrive.
 
-    ``records`` holds every version of each passenger's class and label. A batch looks up the
-    passengers that it touches, takes their current versions out of the last figures and puts their
-    newest versions in. It reads only what earlier batches wrote, so replaying it changes nothing.
+    ``records`` holds each passenger's current class and label. A batch reads only the buckets that it
+    touches, takes their records out of the last figures and puts the corrected ones in. It saves the
+    figures before it changes the records, so a replay never counts a correction twice.
     """
     folder = output_folder(spark, output_dir, "stream-balance")
     updates = usable_updates(stream_table(spark, data_dir, UPDATES_TABLE), "train")
     updates = updates.select(ID, "pclass", LABEL, *VERSION)
-    records, reports = BatchTable(spark, f"{folder}/records"), BatchTable(spark, f"{folder}/report")
+
+    def initial() -> DataFrame:
+        return with_blank_version(read_train(spark, data_dir), updates).select(updates.columns)
 
     def correct(batch: DataFrame, batch_id: int) -> None:
-        arrived = records.write(latest_versions(batch, [ID], VERSION), batch_id)
-        touched = join_lookup(records.everything(before=batch_id), arrived.select(ID), [ID], "semi")
-        before = checkpoint(latest_versions(touched, [ID], VERSION))
-        after = latest_versions(before.unionByName(arrived), [ID], VERSION)
-        changes = [reports.latest(before=batch_id), _counted(before, sign=-1), _counted(after)]
-        reports.write(_class_balance(union_all(changes)), batch_id)
-
-    records.start_with(lambda: with_blank_version(read_train(spark, data_dir), updates).select(updates.columns))
-    reports.start_with(lambda: _class_balance(_counted(records.latest())))
+        arrived = checkpoint(latest_versions(batch, [ID], VERSION))
+        if batch_id not in reports.batch_ids():
+            before = records.around(arrived)
+            changes = [reports.latest(before=batch_id), _counted(before, -1), _counted(records.merged(before, arrived))]
+            reports.restate(_class_balance(union_all(changes)), batch_id)
+        records.upsert(arrived, batch_id)
+        release(arrived)
+
+    records = CurrentTable(spark, folder, "records", ID, VERSION, initial)
+    reports = BatchTable(spark, f"{folder}/report")
+    reports.start_with(lambda: _class_balance(_counted(records.read())))
     process_batches(updates, folder, correct)
     return reports.latest()
 

@@ -9,10 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tabwright.learning import tree_model
 from tabwright.plans import ingest, ingest_sql, prediction, review_sql
 from tabwright.plans.passengers import read_test, read_train
 from tabwright.streaming import records, records_sql, reports, reports_sql
 from tabwright.streaming.batches import BatchTable
+from tabwright.streaming.current import CurrentTable
 from tests.helpers import assert_same_rows, run_sql
 from tests.made_up import awkward_tables, write_tables
 
@@ -65,27 +67,60 @@ def test_streamed_predictions_equal_batch_predictions(spark, awkward_dir, model,
     assert_same_rows(streamed, at_once.select(streamed.columns))
 
 
-def test_rescoring_predicts_each_passengers_newest_record(spark, awkward_dir, model, tmp_path):
+def test_a_model_too_large_to_broadcast_scores_a_stream(spark, awkward_dir, model, monkeypatch):
+    at_once = prediction.predict_survival(model, read_test(spark, awkward_dir))
+    monkeypatch.setattr(tree_model, "MAX_BROADCAST_NODES", 0)
+    streamed = records.stream_score_passengers(spark, awkward_dir)
+    assert_same_rows(streamed, at_once.select(streamed.columns))
+
+
+def test_a_stream_sets_bad_lines_aside(spark, awkward_dir, tmp_path):
+    records.stream_import_files(spark, awkward_dir, str(tmp_path))
+    expected = run_sql(ingest_sql.REJECTED_LINES_SQL, awkward_dir)
+    quarantine = spark.read.parquet(str(tmp_path / "records")).where("destination = 'quarantine'")
+    assert_same_rows(quarantine.select(expected.column_names), expected)
+
+
+def test_rescoring_stores_only_the_prediction_for_each_passengers_newest_record(spark, awkward_dir, model, tmp_path):
     streamed = run_in_pieces(spark, records.stream_rescore_updates, "passenger_updates", tmp_path)
     newest = ingest.merge_passenger_updates(spark, awkward_dir).where("dataset = 'test'")
     assert_same_rows(streamed, prediction.predict_survival(model, newest).select(streamed.columns))
+    assert_same_rows(streamed, pq.read_table(tmp_path / "output" / "predictions", columns=streamed.columns))
 
 
-def test_a_crash_between_the_two_writes_of_a_batch(spark, awkward_dir, monkeypatch, tmp_path):
-    write = BatchTable.write
-
-    def failing(table, df, batch_id):
-        if table.path.endswith("report") and batch_id == 0:
-            raise OSError("disk lost")
-        return write(table, df, batch_id)
+@pytest.mark.parametrize(("table", "write"), [(BatchTable, "restate"), (CurrentTable, "upsert")])
+def test_a_crash_before_either_write_of_a_batch(spark, awkward_dir, monkeypatch, tmp_path, table, write):
+    def failing(*_):
+        raise OSError("disk lost")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk lost"):
-        patch.setattr(BatchTable, "write", failing)
+        patch.setattr(table, write, failing)
         reports.stream_corrected_class_balance(spark, awkward_dir, str(tmp_path))
     result = reports.stream_corrected_class_balance(spark, awkward_dir, str(tmp_path))
     assert_same_rows(result, run_sql(reports_sql.CORRECTED_BALANCE_SQL, awkward_dir))
 
 
+def test_an_upsert_touches_only_its_buckets_and_its_replay_restores_them(spark, tmp_path):
+    table = CurrentTable(spark, str(tmp_path), "t", "id", ["v"], lambda: spark.range(99).selectExpr("id", "1 AS v"))
+    update, files = spark.range(7, 8).selectExpr("id", "2 AS v"), set(tmp_path.glob("t/*/*.parquet"))
+    assert table.around(update).count() < 30
+    table.upsert(update, 0)
+    (rewritten,) = set(tmp_path.glob("t/*/*.parquet")) - files
+    # As after a crash in the middle of the swap.
+    rewritten.unlink()
+    table.upsert(update, 0)
+    table.upsert(spark.range(7, 8).selectExpr("id", "0 AS v"), 1)
+    table.upsert(update.limit(0), 2)
+    assert sorted(table.read().collect()) == [(number, 1 + (number == 7)) for number in range(99)]
+
+
+def test_superseded_reports_are_deleted(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path))
+    for batch_id in range(4):
+        table.restate(spark.range(1), batch_id)
+    assert table.batch_ids() == [2, 3]
+
+
 def test_readers_do_not_see_a_half_written_batch(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path))
     for batch_id in (2, 10, 11):
