@@ -14,6 +14,7 @@ from tabwright.functions.numeric import finite
 from tabwright.functions.tails import f_tail
 from tabwright.functions.text import level_text
 from tabwright.operators.columns import present_value
+from tabwright.operators.impute import column_means
 
 TEST = ["numeric_column", "group_column"]
 
@@ -61,13 +62,11 @@ def _group_moments(df: DataFrame, numeric: Sequence[str], groups: Sequence[str])
         *[finite(column(name)).alias(measure) for name, measure in zip(numeric, measures, strict=True)],
         F.posexplode(F.array(*levels)).alias("grouping", "level"),
     ).where(F.isnotnull("level"))
-    means = {row[0]: row[1:] for row in rows.groupBy("grouping").avg(*measures).fillna(0.0).collect()}
+    centres = column_means(df, numeric)
 
     moments = []
-    for number, (name, measure) in enumerate(zip(numeric, measures, strict=True)):
-        centres = [means[grouping][number] if grouping in means else 0.0 for grouping in range(len(groups))]
-        centre = F.get(F.lit(centres), "grouping")
-        deviation = F.col(measure) - centre
+    for name, measure in zip(numeric, measures, strict=True):
+        deviation = F.col(measure) - centres.get(name, 0.0)
         moments.append(
             F.struct(
                 F.lit(name).alias("numeric_column"),

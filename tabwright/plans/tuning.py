@@ -82,9 +82,10 @@ def feature_selection(spark: SparkSession, data_dir: str, output_dir: str | None
     """Remove features one by one while a forest's cross-validated accuracy improves.
 
     Returns the ``trace``, whose last accepted row holds the selection. Also saves ``selected``,
-    ``normality``, ``anova``, ``cramers_v`` and ``correlation``.
+    ``normality``, ``anova``, ``cramers_v`` and ``correlation``, and the ``prepared`` table that they all read.
     """
-    return select_features(prepared_train(spark, data_dir), output_folder(spark, output_dir, "selection"))
+    folder = output_folder(spark, output_dir, "selection")
+    return select_features(write_table(prepared_train(spark, data_dir), folder, "prepared"), folder)
 
 
 def tree_backward_selection(spark: SparkSession, data_dir: str) -> DataFrame:
