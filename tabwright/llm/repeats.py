@@ -40,8 +40,9 @@ MAX_ANCHOR_BYTES = 2**18
 
 _GROUP_BYTES = 2**21
 _SORT_BYTES = 2**16
-_FRAGMENTS = "id bigint, digest bigint, copies bigint, start int, length int, anchor bigint, content bigint, is_periodic boolean"
-_SOURCES = "id bigint, digest bigint, copies bigint, length int, data binary"
+_COUNTED = "id bigint, digest bigint, copies bigint"
+_FRAGMENTS = f"{_COUNTED}, start int, length int, anchor bigint, content bigint, is_periodic boolean"
+_SOURCES = f"{_COUNTED}, length int, data binary"
 _SPANS = "id bigint, digest bigint, start bigint, end bigint"
 _REMOVAL = "struct<kept: binary, spans: array<struct<start: bigint, end: bigint>>, n_bytes: bigint, n_removed: bigint>"
 
