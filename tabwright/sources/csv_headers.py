@@ -7,9 +7,9 @@ from collections import defaultdict
 from collections.abc import Mapping
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, DoubleType, StringType
 
 from tabwright.frames import union_all
 from tabwright.sources.csv_fields import number_value, unless_missing
@@ -73,7 +73,7 @@ def _read_layout(
     for field in delivery.schema:
         is_given = field.name in kind.columns
         text = unless_missing(fields[names.index(headers[field.name])] if is_given else F.lit(""), delivery.missing)
-        values[field.name] = text if isinstance(field.dataType, StringType) else number_value(text, field.dataType)
+        values[field.name] = _value(text, field.dataType)
         has_bad_number |= text.isNotNull() & values[field.name].isNull()
     reason = F.when(F.isnotnull("malformed"), "field_count").when(has_bad_number, "number")
     records = reader.csv(list(map(literal_path, paths)), schema).select(
@@ -94,3 +94,10 @@ def _read_layout(
     status = F.when(F.isnull("reason"), ACCEPTED).otherwise(REJECTED)
     filled = records.where(F.btrim("raw_line", F.lit("\r\n")) != "")
     return filled.withColumns({"status": status, "line_no": F.lit(None).cast("bigint")})
+
+
+def _value(text: Column, data_type: DataType) -> Column:
+    """Unlike a delivered line, an export may hold infinite numbers, in the spelling of ``write_csv``."""
+    if isinstance(data_type, DoubleType):
+        return F.when(text.isin("Infinity", "-Infinity"), text.cast("double")).otherwise(number_value(text, data_type))
+    return text if isinstance(data_type, StringType) else number_value(text, data_type)
