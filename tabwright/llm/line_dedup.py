@@ -77,9 +77,9 @@ def _split_tokens(text: Column, *separators: str) -> Column:
 def _rarity_pages(texts: DataFrame, n_slots: int) -> DataFrame:
     """For each slot, a level that grows with the count of its tokens."""
     tokens = texts.select(F.explode(_split_tokens(F.col("text"), "\n")).alias("token"))
-    slots = tokens.select(F.pmod(F.xxhash64("token"), F.lit(n_slots)).alias("slot"))
-    counts = slots.union(texts.sparkSession.range(n_slots)).groupBy("slot").count()
-    level = F.least(F.floor(4 * F.log2("count")), F.lit(127)).cast("tinyint").alias("level")
+    used = tokens.groupBy(F.pmod(F.xxhash64("token"), F.lit(n_slots)).alias("slot")).count()
+    counts = texts.sparkSession.range(n_slots).toDF("slot").join(used.hint("shuffle_hash"), "slot", "left").fillna(0)
+    level = F.least(F.floor(4 * F.log2(F.col("count") + 1)), F.lit(127)).cast("tinyint").alias("level")
     pages = counts.groupBy(F.shiftright("slot", _PAGE_BITS).alias("page"))
     return pages.agg(F.sort_array(F.collect_list(F.struct("slot", level)))["level"].alias("levels"))
 
