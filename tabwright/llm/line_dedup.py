@@ -129,8 +129,9 @@ def _may_match(min_percent: int, bitmap: Sequence[str]) -> Column:
     by_prefix = F.col("own.token") == F.col("other.token")
     by_length = (100 * other >= min_percent * own) & (100 * own >= min_percent * other)
     by_position = (100 + min_percent) * F.least("own.rest", "other.rest") >= needed
-    by_bitmap = (100 + min_percent) * (own + other - _differing_bits(bitmap)) >= 2 * needed
-    return by_prefix & by_length & by_position & by_bitmap
+    by_bitmap = (100 + min_percent) * _differing_bits(bitmap) <= (100 - min_percent) * (own + other)
+    # The bitmaps turn away nearly all pairs, so they are asked first.
+    return by_prefix & by_bitmap & by_length & by_position
 
 
 def _differing_bits(bitmap: Sequence[str]) -> Column:
