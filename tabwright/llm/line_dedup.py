@@ -88,7 +88,7 @@ def _signatures(texts: DataFrame, rarity: DataFrame, n_slots: int, min_percent:
     """The place, identity, prefix and narrow bitmap of every line that has tokens."""
     levels = rarity.agg(F.flatten(F.sort_array(F.collect_list(F.struct("page", "levels")))["levels"])).scalar()
     lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.btrim("line", F.lit(" \t\r")) != "").withColumn("levels", levels)
+    lines = lines.where(F.ltrim("line", F.lit(" \t\r")) != "").withColumn("levels", levels)
 
     def ranked(token: Column) -> Column:
         level = F.coalesce(F.col("levels")[F.pmod(token, F.lit(n_slots))].cast("bigint"), F.lit(0))
@@ -101,7 +101,7 @@ def _signatures(texts: DataFrame, rarity: DataFrame, n_slots: int, min_percent:
         return F.aggregate("tokens", F.lit(0).cast("bigint"), flip)
 
     hashed = F.transform(F.array_remove(_split_tokens(F.col("line")), ""), lambda token: F.xxhash64(token))
-    ordered = lines.select(*_PLACE, F.sort_array(F.array_distinct(F.transform(hashed, ranked))).alias("tokens"))
+    ordered = lines.select(*_PLACE, F.sort_array(F.transform(F.array_distinct(hashed), ranked)).alias("tokens"))
     size = F.size("tokens")
     n_needed = F.floor((size.cast("bigint") * min_percent + 99) / 100).cast("int")
     return ordered.select(
