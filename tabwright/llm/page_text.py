@@ -19,6 +19,7 @@ from tabwright.llm.html_lines import ARTICLE, FURNITURE, MAIN, PROSE, page_lines
 from tabwright.llm.ordering import with_total_before
 from tabwright.llm.rows import text_of, unwrap, wrap
 from tabwright.llm.scratch import Scratch
+from tabwright.llm.subsequence import common_subsequence
 from tabwright.llm.texts import Texts, struct_array, text_udf
 
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#]*)([^?#]*)"
@@ -51,28 +52,6 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     return unwrap(extracted, {name: F.col("main")[name] for name in ("text", "partner_path", "n_shared_lines")})
 
 
-def common_subsequence(own: list, other: list) -> set[int]:
-    """The places in ``own`` of a longest common subsequence, by the bit-vector method of Hyyrö (2004)."""
-    matches = dict.fromkeys(set(own) & set(other), 0)
-    places = [place for place, line in enumerate(own) if line in matches]
-    other = [line for line in other if line in matches]
-    for place, line in enumerate(other):
-        matches[line] |= 1 << place
-    # Bit j of a row is 0 if line j of the other page makes the common subsequence longer.
-    rows = [(1 << len(other)) - 1]
-    for place in places:
-        matched = rows[-1] & matches[own[place]]
-        rows.append((rows[-1] + matched | rows[-1] - matched) & rows[0])
-
-    common, n_other = set(), len(other)
-    for place, (above, row) in reversed(list(zip(places, pairwise(rows), strict=True))):
-        within = (1 << n_other) - 1
-        if (row & within).bit_count() < (above & within).bit_count():
-            common.add(place)
-            n_other = (matches[own[place]] & within).bit_length() - 1
-    return common
-
-
 def _path(url: Column) -> Column:
     return F.regexp_replace(F.regexp_extract(url, _URL, 2), r"(?:/index)?\.html?$|/$", "")
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tabwright.frames import local_frame
 from tabwright.llm.html_lines import page_lines
-from tabwright.llm.page_text import common_subsequence, extract_main_text
+from tabwright.llm.page_text import extract_main_text
+from tabwright.llm.subsequence import common_subsequence
 from tests.llm.corpus import clashes_survive, with_clashes
 
 SCHEMA = "url string, html string, expected string"
@@ -78,3 +81,16 @@ def test_the_common_subsequence_is_common_and_longest(own, other):
             lengths[place + 1] = above[place] + 1 if line == theirs else max(above[place + 1], lengths[place])
     common, rest = sorted(common_subsequence(own, other)), iter(other)
     assert len(common) == lengths[-1] and all(own[place] in rest for place in common)
+
+
+def test_two_very_long_pages_are_aligned_in_little_memory():
+    own = list(range(30_000))
+    other = own[10_000:] + own[:10_000]
+    tracemalloc.start()
+    try:
+        common = common_subsequence(own, other)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert common == set(own[10_000:])
+    assert peak < 20 * 2**20
