@@ -9,7 +9,8 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 from urllib.parse import unquote
 
@@ -24,6 +25,9 @@ TABLE_MARKER = "_SUCCESS"
 STAGE_MARKER = "_FINISHED"
 OUTPUT_MARKER = "_TABWRIGHT"
 
+# Computes a table once and returns the saved table.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach, named by ``spark.checkpoint.dir``.
@@ -71,6 +75,22 @@ def release(stored: DataFrame) -> None:
         file_system.delete(target, True)
 
 
+@contextmanager
+def temporary_checkpoints() -> Iterator[Store]:
+    """Gives a function like ``checkpoint`` whose tables are all released at the end of the block."""
+    tables = []
+
+    def store(df: DataFrame) -> DataFrame:
+        tables.append(stored := checkpoint(df))
+        return stored
+
+    try:
+        yield store
+    finally:
+        for table in tables:
+            release(table)
+
+
 def write_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Save a result as the Parquet table ``name`` of an output folder and return the saved table."""
     path = f"{folder}/{name}"

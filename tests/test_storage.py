@@ -6,7 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tabwright.storage import checkpoint, output_folder, shared_folder
+from tabwright.storage import checkpoint, exists, output_folder, shared_folder, temporary_checkpoints
 
 
 def fake_session(master: str, folder: str | None) -> Mock:
@@ -17,6 +17,10 @@ def fake_session(master: str, folder: str | None) -> Mock:
     return session
 
 
+def checkpoint_path(stored) -> str:
+    return stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+
+
 def test_the_configured_folder_is_used():
     session = fake_session("yarn", "hdfs://scratch/shared/")
     assert shared_folder(session) == "hdfs://scratch/shared"
@@ -51,5 +55,14 @@ def test_a_folder_with_foreign_files_is_not_written_to(spark, tmp_path):
 
 
 def test_checkpoints_are_files_in_the_shared_folder(spark):
-    stored = checkpoint(spark.range(3))._jdf.queryExecution().logical().rdd().getCheckpointFile()
-    assert shared_folder(spark) in stored.get()
+    assert shared_folder(spark) in checkpoint_path(checkpoint(spark.range(3)))
+
+
+def test_temporary_checkpoints_go_even_after_an_error_and_others_stay(spark):
+    with pytest.raises(InterruptedError), temporary_checkpoints() as store:
+        passing = store(spark.range(3))
+        lasting = checkpoint(passing.where("id > 0"))
+        assert exists(spark, checkpoint_path(passing))
+        raise InterruptedError
+    assert not exists(spark, checkpoint_path(passing))
+    assert lasting.count() == 2
