@@ -36,6 +36,12 @@ def column_modes(df: DataFrame, names: Sequence[str]) -> dict[str, object]:
     return {name: typed_level(value) for name, value in modes}
 
 
+def require_fill_values(names: Sequence[str], values: Mapping[str, object]) -> None:
+    """Refuse columns for which the training rows gave no value."""
+    if empty := [name for name in names if name not in values]:
+        raise ValueError(f"No training value to fill the columns {empty} with")
+
+
 class GapFiller(Estimator, Saveable):
     """Learn a fill value per column: the ``mean``, the ``mode``, or ``by_role``, which is the mean
     for numeric columns and the mode for categorical ones."""
@@ -68,9 +74,8 @@ class GapFiller(Estimator, Saveable):
             averaged = names if strategy == "mean" else []
         means = column_means(dataset, averaged)
         modes = column_modes(dataset, [name for name in names if name not in averaged])
-        empty = [name for name in names if name not in means and name not in modes]
-        if empty and not self.getOrDefault("allowEmpty"):
-            raise ValueError(f"No training value to fill the columns {empty} with")
+        if not self.getOrDefault("allowEmpty"):
+            require_fill_values(names, {**means, **modes})
         return GapFillerModel(means, modes, self.getOrDefault("fillInfinite"))
 
 

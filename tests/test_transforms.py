@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.sql import functions as F
 
 from tabwright.frames import local_frame
 from tabwright.operators.columns import (
@@ -19,6 +20,7 @@ from tabwright.operators.columns import (
 )
 from tabwright.operators.encode import IndicatorEncoder
 from tabwright.operators.impute import GapFiller
+from tabwright.operators.typed_columns import TypedColumns
 from tabwright.operators.upsert import upsert
 from tabwright.storage import write_table
 
@@ -117,3 +119,17 @@ def test_upserts_commute_and_can_be_repeated(spark):
     for first, second in ((early, late), (late, early), (early.union(late), early.union(late))):
         merged = upsert(upsert(stored, first, key, version), second, key, version)
         assert sorted(merged.collect()) == [(1, None, 2, 1), (2, "kept", None, None), (3, "b", 5, 2)]
+
+
+def test_typed_columns_fitted_together_each_see_only_their_own_rows(spark):
+    rows = [(0, 1.0, "red"), (0, math.inf, "red"), (1, 3.0, "blue"), (1, None, "green"), (2, 8.0, None)]
+    table = local_frame(spark, rows, "fold int, width double, colour string")
+    gaps = local_frame(spark, [(math.nan, None)], "width double, colour string")
+    fitted = TypedColumns.fit_each(table, [F.col("fold") != fold for fold in range(3)], ["fold"])
+    fill_values = [tuple(typed.filler.transform(gaps).first()) for typed in fitted]
+    assert fill_values == [(5.5, "blue"), (4.5, "red"), (2.0, "red")]
+    levels = [[indicator.level for indicator in typed.encoder.indicators] for typed in fitted]
+    assert levels == [["blue", "green"], ["red"], ["blue", "green", "red"]]
+    assert TypedColumns.fit(table, ["fold", "width"]).transform(gaps).first().indicators == [0, 0, 1]
+    with pytest.raises(ValueError, match="colour"):
+        TypedColumns.fit_each(table, [F.col("fold") == 2], ["fold"])
