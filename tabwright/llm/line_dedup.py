@@ -17,6 +17,7 @@ from tabwright.llm.rows import KEY, key_of, text_of, unwrap, wrap
 from tabwright.llm.scratch import Scratch
 
 # Tokens are counted in this many slots, which bounds the table that every task gets to 1 MB.
+# The number affects only speed, and a power of two makes use of all slots.
 N_COUNT_SLOTS = 2**20
 
 # Lines under a token with this many of them are first tried against a few early ones only.
@@ -52,7 +53,7 @@ def remove_similar_lines(
     scratch, key = Scratch(docs.sparkSession, "similar-lines"), key_of(id_col, text_col)
     texts = docs.select(*key, text_of(text_col).alias("text"))
     rarity = scratch.store(_rarity_pages(texts, n_count_slots))
-    lines = scratch.store(_signatures(texts, rarity, n_count_slots, min_percent))
+    lines = scratch.store(_signatures(_token_sets(texts), rarity, n_count_slots, min_percent))
 
     # Lines with equal token sets enter the join once, as the earliest of them.
     earliest = F.min(F.struct("place", "line")).alias("earliest")
@@ -67,58 +68,79 @@ def remove_similar_lines(
     return _without_lines(wrap(docs, *key).join(by_doc.hint("shuffle_hash"), KEY, "left"), text_col)
 
 
-def _split_tokens(text: Column, *separators: str) -> Column:
-    """Splitting at a single character avoids the regular expression engine. Some parts may be empty."""
-    for separator in ("\t", "\r", *separators):
-        text = F.replace(text, F.lit(separator), F.lit(" "))
-    return F.split(text, " ")
+def _spaced_lines(text: Column) -> Column:
+    """The lines of a text with only spaces between their tokens.
+
+    Splitting at a single character avoids the regular expression engine, and most texts need no replacing.
+    """
+    spaced = F.replace(F.replace(text, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    return F.split(F.when(text.contains("\t") | text.contains("\r"), spaced).otherwise(text), "\n")
 
 
 def _rarity_pages(texts: DataFrame, n_slots: int) -> DataFrame:
     """For each slot, a level that grows with the count of its tokens."""
-    tokens = texts.select(F.explode(_split_tokens(F.col("text"), "\n")).alias("token"))
-    used = tokens.groupBy(F.pmod(F.xxhash64("token"), F.lit(n_slots)).alias("slot")).count()
+    lines = texts.select(F.explode(_spaced_lines(F.col("text"))).alias("line"))
+    tokens = lines.select(F.explode(F.split("line", " ")).alias("token"))
+    used = tokens.groupBy(_slot(F.xxhash64("token"), n_slots).alias("slot")).count()
     counts = texts.sparkSession.range(n_slots).toDF("slot").join(used.hint("shuffle_hash"), "slot", "left").fillna(0)
     level = F.least(F.floor(4 * F.log2(F.col("count") + 1)), F.lit(127)).cast("tinyint").alias("level")
     pages = counts.groupBy(F.shiftright("slot", _PAGE_BITS).alias("page"))
     return pages.agg(F.sort_array(F.collect_list(F.struct("slot", level)))["level"].alias("levels"))
 
 
-def _signatures(texts: DataFrame, rarity: DataFrame, n_slots: int, min_percent: int) -> DataFrame:
-    """The place, identity, prefix and narrow bitmap of every line that has tokens."""
-    levels = rarity.agg(F.flatten(F.sort_array(F.collect_list(F.struct("page", "levels")))["levels"])).scalar()
-    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.ltrim("line", F.lit(" \t\r")) != "").withColumn("levels", levels)
-
-    def ranked(token: Column) -> Column:
-        level = F.coalesce(F.col("levels")[F.pmod(token, F.lit(n_slots))].cast("bigint"), F.lit(0))
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(token, 8))
+def _token_sets(texts: DataFrame) -> DataFrame:
+    """The place, identity and distinct hashed ``tokens`` of every line that has any, and their ``halves`` by sign.
 
-    def bitmap(word: int) -> Column:
-        def flip(bits: Column, token: Column) -> Column:
-            return bits.bitwiseXOR(_bit(token, word, len(_NARROW_BITMAP)))
-
-        return F.aggregate("tokens", F.lit(0).cast("bigint"), flip)
-
-    hashed = F.transform(F.array_remove(_split_tokens(F.col("line")), ""), lambda token: F.xxhash64(token))
-    ordered = lines.select(*_PLACE, F.sort_array(F.transform(F.array_distinct(hashed), ranked)).alias("tokens"))
-    size = F.size("tokens")
-    n_needed = F.floor((size.cast("bigint") * min_percent + 99) / 100).cast("int")
-    return ordered.select(
+    Spark interprets a function that takes a lambda, with all its arguments. What the lambdas of ``_signatures``
+    work on is therefore made here, in generated code.
+    """
+    lines = texts.select(*KEY, F.posexplode(_spaced_lines(F.col("text"))).alias("line_no", "line"))
+    hashed = F.transform(F.split("line", " "), lambda token: F.xxhash64(token))
+    distinct = F.array_remove(F.array_distinct(hashed), F.xxhash64(F.lit("")))
+    sets = lines.where(F.ltrim("line") != "").select(*_PLACE, F.sort_array(distinct).alias("tokens"))
+    size, zero = F.size("tokens"), F.lit(0).cast("bigint")
+    middle = F.array_position(F.sort_array(F.concat("tokens", F.array(zero))), zero).cast("int")
+    return sets.select(
         F.monotonically_increasing_id().alias("line"),
         F.struct(*_PLACE).alias("place"),
         size.cast("bigint").alias("size"),
         F.xxhash64("tokens").alias("set_hash"),
         F.hash("tokens").alias("set_check"),
-        F.slice("tokens", 1, size - n_needed + 1).alias("prefix"),
-        *[bitmap(word).alias(name) for word, name in enumerate(_NARROW_BITMAP)],
+        "tokens",
+        F.array(F.slice("tokens", 1, middle - 1), F.slice("tokens", middle, size)).alias("halves"),
     )
 
 
+def _signatures(sets: DataFrame, rarity: DataFrame, n_slots: int, min_percent: int) -> DataFrame:
+    """Replace the tokens of each line by its ``prefix`` and by its narrow bitmap, which has a word for each half."""
+    levels = rarity.agg(F.flatten(F.sort_array(F.collect_list(F.struct("page", "levels")))["levels"])).scalar()
+
+    def ranked(token: Column) -> Column:
+        # An array that cannot hold nulls is sorted as plain numbers.
+        level = F.coalesce(F.col("levels")[_slot(token, n_slots)].cast("bigint"), F.lit(0))
+        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(token, 8))
+
+    def flipped(tokens: Column) -> Column:
+        return F.aggregate(tokens, F.lit(0).cast("bigint"), lambda bits, token: bits.bitwiseXOR(_bit_in_word(token)))
+
+    n_spare = (F.col("size") - F.floor((F.col("size") * min_percent + 99) / 100)).cast("int")
+    prefix = F.slice(F.sort_array(F.transform("tokens", ranked)), 1, n_spare + 1)
+    bitmap = {name: flipped(F.col("halves")[word]) for word, name in enumerate(_NARROW_BITMAP)}
+    signed = sets.withColumn("levels", levels).withColumns({"prefix": prefix, **bitmap})
+    return signed.drop("tokens", "halves", "levels")
+
+
+def _slot(token: Column, n_slots: int) -> Column:
+    return token.bitwiseAND(n_slots - 1)
+
+
+def _bit_in_word(token: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), token.bitwiseAND(63).cast("int"))
+
+
 def _bit(token: Column, word: int, n_words: int) -> Column:
     """The bit that a hashed token flips in one word of a bitmap; it flips one bit in the whole bitmap."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), token.bitwiseAND(63).cast("int"))
-    return F.when(token.bitwiseAND(64 * (n_words - 1)) == 64 * word, bit).otherwise(0)
+    return F.when(token.bitwiseAND(64 * (n_words - 1)) == 64 * word, _bit_in_word(token)).otherwise(0)
 
 
 def _may_match(min_percent: int, bitmap: Sequence[str]) -> Column:
@@ -182,8 +204,8 @@ def _with_words(lines: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the distinct ``words`` of each line, from the document at its ``place``."""
     by_doc = lines.groupBy("place.id", "place.digest").agg(F.collect_list(F.struct("*")).alias("wanted"))
     found = texts.join(by_doc.hint("shuffle_hash"), KEY).dropDuplicates(KEY)
-    numbered = found.select(F.split("text", "\n").alias("lines"), "wanted").select("lines", F.inline("wanted"))
-    words = F.array_distinct(F.array_remove(_split_tokens(F.col("lines")[F.col("place.line_no")]), ""))
+    numbered = found.select(_spaced_lines(F.col("text")).alias("lines"), "wanted").select("lines", F.inline("wanted"))
+    words = F.array_distinct(F.array_remove(F.split(F.col("lines")[F.col("place.line_no")], " "), ""))
     return numbered.select(*lines.columns, F.array_join(words, " ").alias("words"))
 
 
