@@ -23,6 +23,7 @@ from tabwright.operators.column_stages import ColumnStages
 from tabwright.operators.columns import categorical_columns, is_labelled
 from tabwright.operators.levels import level_counts
 from tabwright.operators.ranking import report_rank
+from tabwright.operators.splits import Splits
 from tabwright.plans.passengers import (
     FEATURES,
     FREE_TEXT,
@@ -40,7 +41,7 @@ from tabwright.plans.passengers import (
     read_train,
     shuffled,
 )
-from tabwright.storage import checkpoint, output_folder, release, save_model
+from tabwright.storage import checkpoint, output_folder, release, save_model, temporary_checkpoints
 
 DEFAULT_CLASSIFIERS = Contest(
     {
@@ -165,6 +166,7 @@ def model_errors_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("size"), F.count_if(F.col(LABEL) == 1).alias("survivors")
     )
     cells = checkpoint(table.encoder.transform(cells).withColumn("key", pattern_key()).join(predicted, ["fold", "key"]))
+    release(dealt)
     amounts = {
         "n_rows": F.col("size"),
         "n_survived": survived,
@@ -216,12 +218,13 @@ def compare_classifiers_with_stages(
     The support-vector classifier has a radial kernel. Saves the winner, ready for raw rows, as ``best_model``.
     """
     contest = replace(DEFAULT_CLASSIFIERS, contenders={**DEFAULT_CLASSIFIERS.contenders, "SVC": KernelSvm()})
-    flagged = shuffled(read_train(spark, data_dir).drop(*FREE_TEXT)).with_holdout(HOLDOUT_SHARE)
-    scores, fitted, best = contest.with_stages(
-        checkpoint(flagged), stages or ColumnStages(), F.col("is_holdout"), ["is_holdout"], max_bins
-    )
     folder = output_folder(spark, output_dir, "staged-comparison")
-    save_model(PipelineModel([*fitted.stages, *best.stages]), folder, "best_model")
+    with temporary_checkpoints() as store:
+        flagged = store(_typed_rows(spark, data_dir).with_holdout(HOLDOUT_SHARE))
+        scores, fitted, best = contest.with_stages(
+            flagged, stages or ColumnStages(), F.col("is_holdout"), ["is_holdout"], max_bins
+        )
+        save_model(PipelineModel([*fitted.stages, *best.stages]), folder, "best_model")
     return holdout_report(spark, scores)
 
 
@@ -230,20 +233,25 @@ def compare_classifiers_typed_columns(spark: SparkSession, data_dir: str, max_bi
 
     Trees split a number between any two of up to ``max_bins`` distinct values, and beyond that at so many quantiles.
     """
-    flagged = shuffled(read_train(spark, data_dir).drop(*FREE_TEXT)).with_holdout(HOLDOUT_SHARE)
-    scores = DEFAULT_CLASSIFIERS.on_typed_columns(checkpoint(flagged), [F.col("is_holdout")], ["is_holdout"], max_bins)
+    with temporary_checkpoints() as store:
+        flagged = store(_typed_rows(spark, data_dir).with_holdout(HOLDOUT_SHARE))
+        scores = DEFAULT_CLASSIFIERS.on_typed_columns(flagged, [F.col("is_holdout")], ["is_holdout"], max_bins)
     return holdout_report(spark, scores)
 
 
 def compare_classifiers_typed_columns_cv(spark: SparkSession, data_dir: str, max_bins: int = DEFAULT_BINS) -> DataFrame:
     """Like ``compare_classifiers_typed_columns``, but over ten stratified folds."""
-    dealt = checkpoint(shuffled(read_train(spark, data_dir).drop(*FREE_TEXT)).with_folds(fold=SELECTION_FOLDS))
     held = [F.col("fold") == fold for fold in range(SELECTION_FOLDS.count)]
-    scores = DEFAULT_CLASSIFIERS.on_typed_columns(dealt, held, ["fold"], max_bins)
-    release(dealt)
+    with temporary_checkpoints() as store:
+        dealt = store(_typed_rows(spark, data_dir).with_folds(fold=SELECTION_FOLDS))
+        scores = DEFAULT_CLASSIFIERS.on_typed_columns(dealt, held, ["fold"], max_bins)
     return folds_report(spark, scores)
 
 
+def _typed_rows(spark: SparkSession, data_dir: str) -> Splits:
+    return shuffled(read_train(spark, data_dir).drop(*FREE_TEXT))
+
+
 def _with_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return shuffled(prepared_train(spark, data_dir)).with_holdout(HOLDOUT_SHARE)
 

@@ -11,6 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
+from tabwright import storage
 from tabwright.frames import local_frame
 from tabwright.learning import hinge, selection
 from tabwright.learning.boosting import GradientBoosting
@@ -288,8 +289,11 @@ def test_a_hyperplane_that_has_not_converged_is_an_error(spark, monkeypatch):
         LinearSvm().fit(small_table(spark).whole())
 
 
-def test_comparison_on_typed_columns(spark, sample_dir):
+def test_comparison_on_typed_columns(spark, sample_dir, monkeypatch):
+    released, release = [], storage.release
+    monkeypatch.setattr(storage, "release", lambda table: released.append(table.columns) or release(table))
     report = by_key(evaluation.compare_classifiers_typed_columns(spark, sample_dir), "model")
+    assert any("is_holdout" in columns for columns in released)
     rules = {rule["rule_name"]: rule for rule in run_sql(RULE_ACCURACY_SQL, sample_dir).to_pylist()}
     for model, row in report.items():
         rule = rules["female" if model in ("Random Forest", "GBT", "SVC") else "majority"]
