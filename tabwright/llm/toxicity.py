@@ -23,10 +23,10 @@ from tabwright.llm.rows import id_of, text_of, unwrap, wrap
 from tabwright.llm.scratch import Scratch
 from tabwright.llm.texts import ALPHANUMERIC, Texts, chunks, find, hashes, owners, run_offsets, text_udf
 from tabwright.llm.training import collect_sample, descend, sigmoid
+from tabwright.operators.lookup import join_lookup
 
 MAX_EXAMPLES = 100_000
 MAX_CANDIDATES = 2**16
-MAX_CUES = 2**12
 
 # A cue is at least this many times as common in toxic text as in all text.
 MIN_LIFT = 2.0
@@ -87,27 +87,27 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Fit on toxic documents and on a corpus of which the share ``prior`` is thought to be toxic.
 
-    Cues are chosen by their counts in all rows of both tables. The weights are fitted on at most
-    ``max_examples`` rows of each. Repeated rows count as often as they occur. If either table is empty
-    or the prior is 0, every text scores 0.
+    Cues are chosen by their counts in all distinct texts of both tables, so copies of a text do not make
+    cues of its words. The weights are fitted on at most ``max_examples`` rows of each; there, as in the
+    prior, repeated rows count as often as they occur. If either table is empty or the prior is 0, every
+    text scores 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"The prior is a share from 0 to 1, not {prior}")
     scratch = Scratch(confirmed.sparkSession, "toxicity")
     columns = [id_of(id_col).alias("id"), text_of(text_col).alias("text")]
-    # Confirmed examples are usually a small part of the corpus, picked out by a join, and are read three times.
+    # Confirmed examples are usually a small part of the corpus, picked out by a join, and are read repeatedly.
     toxic = scratch.store(confirmed.select(columns))
-    model = _fit([toxic, unlabelled.select(columns)], prior, max_examples, seed)
+    model = _fit([toxic, unlabelled.select(columns)], prior, max_examples, seed, scratch)
     scratch.release(toxic)
     return model
 
 
-def _fit(tables: list[DataFrame], prior: float, max_examples: int, seed: int) -> ToxicityModel:
-    sizes = [table.count() for table in tables]
-    if not prior or not all(sizes):
+def _fit(tables: list[DataFrame], prior: float, max_examples: int, seed: int, scratch: Scratch) -> ToxicityModel:
+    if not prior or any(table.isEmpty() for table in tables):
         return ToxicityModel(np.empty(0, np.int64), np.array([-np.inf]))
     # No term can be more than 1 / prior times as common in toxic text, so ask for at most half that rise.
-    cues = _choose_cues(*tables, *sizes, min_lift=min(MIN_LIFT, (1 + 1 / prior) / 2))
+    cues = _choose_cues(*tables, scratch, min_lift=min(MIN_LIFT, (1 + 1 / prior) / 2))
     present = text_udf(lambda texts: _presence(texts, cues).to_lists(), "array<bigint>")("text").alias("cues")
     examples = [collect_sample(table, max_examples, seed, present)["cues"].combine_chunks() for table in tables]
     return ToxicityModel(cues, fit_non_negative(*map(Presence.of, examples), len(cues), prior))
@@ -131,8 +131,11 @@ def fit_non_negative(positive: Presence, mixed: Presence, n_terms: int, prior: f
     return weights
 
 
-def _choose_cues(toxic: DataFrame, mixed: DataFrame, n_toxic: int, n_mixed: int, min_lift: float) -> np.ndarray:
+def _choose_cues(toxic: DataFrame, mixed: DataFrame, scratch: Scratch, min_lift: float) -> np.ndarray:
     """The frequent terms of toxic text that are too common there for chance, given how many were tried."""
+    copies = [scratch.store(docs.groupBy(F.xxhash64("text").alias("digest")).count()) for docs in (toxic, mixed)]
+    n_toxic, n_mixed = (table.count() for table in copies)
+    toxic, mixed = map(_distinct_texts, (toxic, mixed), copies)
     frequent = _count_texts(toxic, None).where("n_texts > 1").orderBy(F.desc("n_texts"), "term").limit(MAX_CANDIDATES)
     candidates, observed = (values.to_numpy() for values in frequent.toArrow().sort_by("term").columns)
     terms, counts = (values.to_numpy() for values in _count_texts(mixed, candidates).toArrow().columns)
@@ -142,8 +145,15 @@ def _choose_cues(toxic: DataFrame, mixed: DataFrame, n_toxic: int, n_mixed: int,
     surprise = np.where(
         observed >= min_lift * expected, observed * np.log(observed / expected) - observed + expected, 0
     )
-    best = np.argsort(-surprise, kind="stable")[:MAX_CUES]
-    return np.sort(candidates[best[surprise[best] > math.log(len(candidates) + 1)]])
+    scratch.release(*copies)
+    return candidates[surprise > math.log(len(candidates) + 1)]
+
+
+def _distinct_texts(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """Each text once, given the ``count`` of each ``digest``. Only texts that share a digest are compared."""
+    keyed, shared = docs.withColumn("digest", F.xxhash64("text")), copies.where("count > 1").select("digest")
+    single, repeated = (join_lookup(keyed, shared, ["digest"], how).select("text") for how in ("anti", "semi"))
+    return single.union(repeated.distinct())
 
 
 def _count_texts(docs: DataFrame, vocabulary: np.ndarray | None) -> DataFrame:

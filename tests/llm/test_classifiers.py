@@ -85,6 +85,29 @@ def test_toxic_text_is_found_without_clean_examples(spark):
     assert all(row.predicted == (row.doc_id % 10 == 0) for row in found if (row.doc_id or 0) >= 1500)
 
 
+def test_copies_of_long_toxic_texts_do_not_push_out_rude_words(spark):
+    rng = random.Random(7)
+    rows = [(number, " ".join(prose(rng, 40) + rng.sample(RUDE, number % 10 == 0))) for number in range(3000)]
+    long = [" ".join([*RUDE, *(f"{group}w{word}" for word in range(1500))]) for group in range(3)]
+    rows += [(-10 * number, long[number % 3]) for number in range(1, 301)]
+    docs = documents(spark, rows)
+    known = docs.where("doc_id < 2500")
+    model = fit_toxicity_model(known.where("doc_id % 10 = 0"), known, prior=550 / 2800)
+    assert all(row.predicted == (row.doc_id % 10 == 0) for row in model.transform(docs).collect())
+    # Each rude word, and each of their three stems.
+    assert len(model.cues) == len(RUDE) + 3
+
+
+def test_every_term_that_marks_toxic_text_is_a_cue(spark):
+    # Fifty made-up dialects, each with fifty rude words that are their own stems.
+    dialects = [" ".join(f"r{50 * dialect + word:04}" for word in range(50)) for dialect in range(50)]
+    rows = [(number, f"{number} {dialects[number % 50] if number < 1000 else 'ban'}") for number in range(10_000)]
+    docs = documents(spark, rows)
+    model = fit_toxicity_model(docs.where("doc_id < 1000"), docs, prior=0.1)
+    assert len(model.cues) == 2 * 50 * 50
+    assert all(row.predicted for row in model.transform(documents(spark, enumerate(dialects))).collect())
+
+
 def test_the_estimated_risk_on_clean_text_does_not_turn_negative():
     # Every confirmed example has a term of its own, which invites the model to learn it by heart.
     positive, mixed = Presence(np.arange(20), np.arange(20), 20), Presence(np.arange(0), np.arange(0), 200)
