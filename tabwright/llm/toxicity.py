@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +25,6 @@ from tabwright.llm.training import collect_sample, descend, sigmoid
 from tabwright.operators.lookup import join_lookup
 
 MAX_EXAMPLES = 100_000
-MAX_CANDIDATES = 2**16
 
 # A cue is at least this many times as common in toxic text as in all text.
 MIN_LIFT = 2.0
@@ -132,21 +130,18 @@ def fit_non_negative(positive: Presence, mixed: Presence, n_terms: int, prior: f
 
 
 def _choose_cues(toxic: DataFrame, mixed: DataFrame, scratch: Scratch, min_lift: float) -> np.ndarray:
-    """The frequent terms of toxic text that are too common there for chance, given how many were tried."""
+    """All terms that recur in toxic text and are too common there for chance, given how many were tried."""
     copies = [scratch.store(docs.groupBy(F.xxhash64("text").alias("digest")).count()) for docs in (toxic, mixed)]
     n_toxic, n_mixed = (table.count() for table in copies)
     toxic, mixed = map(_distinct_texts, (toxic, mixed), copies)
-    frequent = _count_texts(toxic, None).where("n_texts > 1").orderBy(F.desc("n_texts"), "term").limit(MAX_CANDIDATES)
-    candidates, observed = (values.to_numpy() for values in frequent.toArrow().sort_by("term").columns)
-    terms, counts = (values.to_numpy() for values in _count_texts(mixed, candidates).toArrow().columns)
-    in_mixed = np.ones(len(candidates))
-    in_mixed[find(candidates, terms)] += counts
-    expected = in_mixed * n_toxic / (n_mixed + 1)
-    surprise = np.where(
-        observed >= min_lift * expected, observed * np.log(observed / expected) - observed + expected, 0
-    )
-    scratch.release(*copies)
-    return candidates[surprise > math.log(len(candidates) + 1)]
+    candidates = scratch.store(_count_texts(toxic, "observed").where("observed > 1"))
+    counts = candidates.join(_count_texts(mixed, "in_mixed"), "term", "left")
+    observed, expected = F.col("observed"), (F.coalesce("in_mixed", F.lit(0)) + 1.0) * n_toxic / (n_mixed + 1)
+    surprise = observed * F.log(observed / expected) - observed + expected
+    is_cue = (observed >= min_lift * expected) & (surprise > math.log(candidates.count() + 1))
+    cues = counts.where(is_cue).select("term").toArrow()["term"].to_numpy()
+    scratch.release(candidates, *copies)
+    return np.sort(cues)
 
 
 def _distinct_texts(docs: DataFrame, copies: DataFrame) -> DataFrame:
@@ -156,19 +151,19 @@ def _distinct_texts(docs: DataFrame, copies: DataFrame) -> DataFrame:
     return single.union(repeated.distinct())
 
 
-def _count_texts(docs: DataFrame, vocabulary: np.ndarray | None) -> DataFrame:
-    """In how many texts each term of a vocabulary occurs, or else each term at all."""
-    counts = docs.select("text").mapInArrow(partial(_partial_counts, vocabulary), "term bigint, n_texts bigint")
-    return counts.groupBy("term").agg(F.sum("n_texts").alias("n_texts"))
+def _count_texts(docs: DataFrame, name: str) -> DataFrame:
+    """Each ``term`` and, as the column ``name``, in how many texts it occurs."""
+    counts = docs.select("text").mapInArrow(_partial_counts, "term bigint, n_texts bigint")
+    return counts.groupBy("term").agg(F.sum("n_texts").alias(name))
 
 
-def _partial_counts(vocabulary: np.ndarray | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, texts in chunks(batch["text"]):
             terms = _Terms.of(texts)
-            known = np.unique(terms.hashes) if vocabulary is None else vocabulary
+            known = np.unique(terms.hashes)
             counts = np.bincount(terms.presence(known).columns, minlength=len(known))
-            yield pa.record_batch({"term": known[counts > 0], "n_texts": counts[counts > 0]})
+            yield pa.record_batch({"term": known, "n_texts": counts})
 
 
 class _Terms(NamedTuple):

@@ -108,6 +108,16 @@ def test_every_term_that_marks_toxic_text_is_a_cue(spark):
     assert all(row.predicted for row in model.transform(documents(spark, enumerate(dialects))).collect())
 
 
+def test_a_rare_rude_word_is_found_among_many_more_frequent_plain_ones(spark):
+    # Each of 70,000 made-up plain words is in 20 confirmed texts, and the rare rude word in only 15.
+    topics = [" ".join(f"{topic}w{word}" for word in range(7000)) for topic in range(10)]
+    confirmed = [(n, f"{n} {topics[n % 10]} {'skarf' if n < 15 else 'vexmo'}") for n in range(200)]
+    unlabelled = [(n, f"{n} {topics[n % 10]} {'vexmo' if n < 20 else ''}") for n in range(400)]
+    model = fit_toxicity_model(documents(spark, confirmed), documents(spark, unlabelled), prior=0.05)
+    found = model.transform(documents(spark, enumerate([topics[0], f"{topics[0]} skarf", f"{topics[0]} vexmo"])))
+    assert [row.predicted for row in sorted(found.collect())] == [0, 1, 1]
+
+
 def test_the_estimated_risk_on_clean_text_does_not_turn_negative():
     # Every confirmed example has a term of its own, which invites the model to learn it by heart.
     positive, mixed = Presence(np.arange(20), np.arange(20), 20), Presence(np.arange(0), np.arange(0), 200)
