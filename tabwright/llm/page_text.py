@@ -12,9 +12,10 @@ from os.path import commonprefix
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabwright.frames import union_all
 from tabwright.llm.html_lines import ARTICLE, FURNITURE, MAIN, PROSE, page_lines
 from tabwright.llm.ordering import with_total_before
 from tabwright.llm.rows import text_of, unwrap, wrap
@@ -22,33 +23,39 @@ from tabwright.llm.scratch import Scratch
 from tabwright.llm.subsequence import common_subsequence
 from tabwright.llm.texts import Texts, struct_array, text_udf
 
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#]*)([^?#]*)"
-_HASH_BYTES = 8
+_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#]*)([^?#]*)(?:\?([^#]*))?"
+_ADDRESS = ["host", "path", "query"]
+
+# One search for a partner: from a run of copies, towards earlier (-1) or later (1) addresses.
+_SEARCH = ["host", "run", "content", "side"]
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Add each page's main ``text``, with an empty line between blocks, the ``partner_path`` of the page
     that it was compared with, and ``n_shared_lines``, the number of template lines that this deleted.
 
-    The partner is the page of the same host, just before or after in the order of paths, whose path
-    starts more alike. A page with the same path, or one that has all of this page's content, is a copy
-    and never a partner. Lines in the longest common subsequence of the two pages are deleted, except
-    for prose inside ``article`` or ``main``, which two articles may well share. Then the markup removes
-    what changes from page to page, such as adverts and comments, and whatever lies outside a marked article.
+    The partner is the nearest page of the same host that is no copy, before or after in the order of
+    paths and query strings, whichever starts more alike. A copy is a page with the same path and query
+    string, or one that has all of this page's content; adjacent pages of equal content count as one.
+    Lines in the longest common subsequence of the two pages are deleted, except for prose inside
+    ``article`` or ``main``, which two articles may well share. Then the markup removes what changes from
+    page to page, such as adverts and comments, and whatever lies outside a marked article.
 
     Null or empty html gives an empty text. A page without a URL or a partner is judged by its markup
     alone. Repeated rows get equal results.
     """
     url, html = text_of(url_col), text_of(html_col)
-    address = [F.lower(F.regexp_extract(url, _URL, 1)).alias("host"), _path(url).alias("path")]
-    outlines = pages.select(*address, text_udf(_outlines, "binary")(html).alias("outline"))
+    host, query = F.lower(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 3)
+    address = [host.alias("host"), _path(url).alias("path"), query.alias("query")]
+    read = text_udf(_outlines, "struct<outline: array<bigint>, content: array<bigint>>")
+    outlines = pages.select(*address, read(html).alias("read")).select(*_ADDRESS, "read.*")
     neighbours = _neighbours(outlines.where(F.col("host") != ""))
 
     # Pages cross the network once. This shrinks them much further than the shuffle's own compression.
     packed = wrap(pages, *address, text_udf(_compress, "binary")(html).alias("packed"))
     extract = text_udf(_extract, "struct<text: string, partner_path: string, n_shared_lines: bigint>")
-    paired = packed.join(neighbours, ["host", "path"], "left")
-    extracted = paired.select("row", extract("packed", "path", "neighbours").alias("main"))
+    paired = packed.join(neighbours, _ADDRESS, "left")
+    extracted = paired.select("row", extract("packed", "path", "query", "neighbours").alias("main"))
     return unwrap(extracted, {name: F.col("main")[name] for name in ("text", "partner_path", "n_shared_lines")})
 
 
@@ -57,40 +64,90 @@ def _path(url: Column) -> Column:
 
 
 def _neighbours(outlines: DataFrame) -> DataFrame:
-    """The ``neighbours`` of each host and path. A large host is sorted by many tasks, like any other range."""
-    scratch, address = Scratch(outlines.sparkSession, "page-neighbours"), ["host", "path"]
-    distinct = outlines.groupBy(address).agg(F.max("outline").alias("outline"))
-    ranked = with_total_before(distinct.where(F.length("outline") > 0), address, F.lit(1), scratch)
-    offered = ranked.withColumn("rank", F.explode(F.sequence(F.col("before") - 1, F.col("before") + 1)))
-    is_own = F.col("rank") == F.col("before")
-    gathered = offered.groupBy("host", "rank").agg(
-        F.max(F.when(is_own, F.col("path"))).alias("path"),
-        F.collect_list(F.when(~is_own, F.struct("path", "outline"))).alias("neighbours"),
-    )
-    return scratch.store_last(gathered.where(F.col("path").isNotNull()).drop("rank"))
+    """The ``neighbours`` of each address: on either side, the nearest page that is no copy."""
+    scratch = Scratch(outlines.sparkSession, "page-neighbours")
+    outlines = scratch.store(outlines).where(F.size("outline") > 0)
+    offered = outlines.groupBy(_ADDRESS).agg(F.max(F.struct("outline", "content")).alias("page"))
+    runs = _runs(offered.select(*_ADDRESS, F.xxhash64("page.content").alias("digest")), scratch)
+    page = F.struct("path", "query", F.col("page.outline").alias("outline"))
+    ends = offered.join(runs, _ADDRESS).groupBy("host", "run").agg(F.min(page).alias("head"), F.max(page).alias("tail"))
+    contents = outlines.where(F.size("content") > 0).join(runs, _ADDRESS).select("host", "run", "content").distinct()
+    searches = contents.withColumn("side", F.explode(F.lit([-1, 1])))
+    nearest = _nearest(searches, scratch.store(ends), scratch)
+    gathered = scratch.store(nearest.groupBy("host", "run").agg(F.collect_set("near").alias("neighbours")))
+    return scratch.store_last(runs.join(gathered, ["host", "run"]).drop("run"))
+
+
+def _runs(digests: DataFrame, scratch: Scratch) -> DataFrame:
+    """Number each ``run`` of adjacent addresses with one ``digest``. A large host is sorted by many tasks."""
+    ranked = with_total_before(scratch.store(digests), _ADDRESS, F.lit(1), scratch).withColumnRenamed("before", "rank")
+    following = ranked.select("host", "digest", (F.col("rank") + 1).alias("rank"), F.lit(0).alias("starts"))
+    marked = ranked.join(following, ["host", "digest", "rank"], "left").fillna({"starts": 1})
+    counted = with_total_before(scratch.store(marked.drop("digest")), ["rank"], F.col("starts"), scratch)
+    return scratch.store(counted.select(*_ADDRESS, (F.col("before") + F.col("starts")).alias("run")))
+
+
+def _nearest(searches: DataFrame, ends: DataFrame, scratch: Scratch) -> DataFrame:
+    """The page ``near`` that ends each search, which widens until it finds one or leaves the host.
+
+    A search that reaches the start of another for the same content takes over that one's result, so
+    copies scattered over a host do not each go through all of it.
+    """
+    adjacent = scratch.store(_look(searches, ends, 1, 1))
+    ahead = Window.partitionBy("host", "content", "side").orderBy(F.desc(F.col("run") * F.col("side")))
+    gap = F.abs(F.lag("run").over(ahead) - F.col("run"))
+    blocked = adjacent.where("near IS NULL").select(_SEARCH)
+    waiting, found, reach = blocked.withColumn("gap", gap), [adjacent.limit(0)], 1
+    while not waiting.isEmpty():
+        looked = scratch.store(_look(waiting, ends, reach + 1, 4 * reach))
+        reach *= 4
+        found.append(looked.where("near IS NOT NULL").drop("gap"))
+        waiting = looked.where(f"near IS NULL AND (gap IS NULL OR gap > {reach})").drop("near")
+    further = blocked.join(union_all(found), _SEARCH, "left").withColumn("near", F.last("near", True).over(ahead))
+    return adjacent.unionByName(further).where("near IS NOT NULL")
+
+
+def _look(searches: DataFrame, ends: DataFrame, first: int, last: int) -> DataFrame:
+    """Add ``near``, the nearest page from ``first`` to ``last`` runs away that is no copy, or null.
+
+    Searches whose host has no runs that far away are over and left out.
+    """
+    steps = searches.withColumn("step", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    aimed = steps.withColumn("target", F.col("run") + F.col("side") * F.col("step"))
+    met = aimed.join(ends.withColumnRenamed("run", "target"), ["host", "target"])
+    near = F.when(F.col("side") > 0, F.col("head")).otherwise(F.col("tail"))
+    is_no_copy = F.size(F.array_except("content", near["outline"])) > 0
+    return met.groupBy(searches.columns).agg(F.min_by(near, F.when(is_no_copy, F.col("step"))).alias("near"))
 
 
 def _each(texts: Texts) -> list[bytes]:
     return [texts.data[start:end] for start, end in pairwise(texts.offsets.tolist())]
 
 
-def _read(html: bytes) -> tuple[list[tuple[str, int]], list[bytes]]:
-    """The lines of a page and their hashes."""
+def _read(html: bytes) -> tuple[list[tuple[str, int]], list[int], set[int]]:
+    """The lines of a page, their signed hashes, and the places of those that the markup leaves as content."""
     lines = page_lines(html.decode(errors="replace"))
-    return lines, [xxhash.xxh3_64_digest(text.encode()) for text, _ in lines]
+    content = {place for place, (_, marks) in enumerate(lines) if not marks & FURNITURE}
+    for container in MAIN, ARTICLE:
+        content = {place for place in content if lines[place][1] & container} or content
+    return lines, [xxhash.xxh3_64_intdigest(text.encode()) - 2**63 for text, _ in lines], content
 
 
 def _outlines(pages: Texts) -> pa.Array:
-    return pa.array([b"".join(_read(html)[1]) for html in _each(pages)], pa.binary())
+    outlines, contents, hashes = [], [], pa.list_(pa.int64())
+    for _, outline, content in map(_read, _each(pages)):
+        outlines.append(outline)
+        contents.append(sorted({outline[place] for place in content}))
+    return struct_array(outline=pa.array(outlines, hashes), content=pa.array(contents, hashes))
 
 
 def _compress(pages: Texts) -> pa.Array:
     return pa.array([zlib.compress(html, 1) for html in _each(pages)], pa.binary())
 
 
-def _extract(packed: Texts, paths: pa.Array, neighbours: pa.Array) -> pa.Array:
-    pages = zip(map(zlib.decompress, _each(packed)), paths.to_pylist(), neighbours.to_pylist(), strict=True)
-    texts, partners, n_shared = zip(*(_main_text(html, path, near or []) for html, path, near in pages), strict=True)
+def _extract(packed: Texts, *columns: pa.Array) -> pa.Array:
+    pages = zip(map(zlib.decompress, _each(packed)), *(values.to_pylist() for values in columns), strict=True)
+    texts, partners, n_shared = zip(*(_main_text(*page) for page in pages), strict=True)
     return struct_array(
         text=pa.array(texts, pa.string()),
         partner_path=pa.array(partners, pa.string()),
@@ -98,16 +155,16 @@ def _extract(packed: Texts, paths: pa.Array, neighbours: pa.Array) -> pa.Array:
     )
 
 
-def _main_text(html: bytes, path: str, neighbours: list[dict]) -> tuple[str, str | None, int]:
-    lines, outline = _read(html)
-    content = {place for place, (_, marks) in enumerate(lines) if not marks & FURNITURE}
-    for container in MAIN, ARTICLE:
-        content = {place for place in content if lines[place][1] & container} or content
+def _main_text(html: bytes, path: str, query: str, neighbours: list[dict] | None) -> tuple[str, str | None, int]:
+    def distance(near: dict) -> tuple[int, str, str]:
+        return -len(commonprefix([f"{path}?{query}", f"{near['path']}?{near['query']}"])), near["path"], near["query"]
+
+    lines, outline, content = _read(html)
     prose = {place for place in content if lines[place][1] & PROSE and lines[place][1] & (MAIN | ARTICLE)}
 
     partner, template = None, set()
-    for near in sorted(neighbours, key=lambda near: (-len(commonprefix([path, near["path"]])), near["path"])):
-        theirs = [near["outline"][start : start + _HASH_BYTES] for start in range(0, len(near["outline"]), _HASH_BYTES)]
+    for near in sorted(neighbours or [], key=distance):
+        theirs = near["outline"]
         if not {outline[place] for place in content} <= set(theirs):
             partner, template = near["path"], common_subsequence(outline, theirs) - prose
             break

@@ -53,6 +53,23 @@ def test_templates_go_and_articles_stay(spark):
     assert by_url["https://plain.example.com/sport/0.html"] == ("/sport/1", 3) and by_url[None] == (None, 0)
 
 
+def test_a_page_reaches_past_copies_and_query_strings(spark):
+    def site(pattern: str, bodies: list[str]) -> list[tuple[str, str, str]]:
+        return [(pattern.format(f"{n:02}"), plain("news", body), body) for n, body in enumerate(bodies)]
+
+    rows = site("https://runs.example.com/{}", ["copy"] * 9 + ["a"] + ["again"] * 30 + ["b"] + ["copy"] * 3)
+    rows += site("https://query.example.com/item?id={}", ["a", "b", "b", "b", "c"])
+    # The full stories hold all of the teaser, so only the page at one end of the host is no copy of it.
+    stories = ["other"] + ["teaser" if n in (20, 23, 35) else f"teaser<p>story {n}" for n in range(40)]
+    rows += site("https://down.example.com/{}", stories) + site("https://up.example.com/{}", stories[::-1])
+    whole = "Menu of news\n\nWelcome!\n\ncopy\n\nImprint of news"
+    rows += [(url, html, whole) for url, html, _ in site("https://same.example.com/{}", ["copy"] * 5)]
+    found = extract_main_text(local_frame(spark, rows, SCHEMA).repartition(3)).collect()
+    assert len(found) == len(rows)
+    assert [row.url for row in found if "story" not in row.expected and row.text != row.expected] == []
+    assert all((row.partner_path is None) == ("same." in row.url) for row in found)
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(local_frame(spark, [], SCHEMA)).collect() == []
 
