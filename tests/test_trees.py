@@ -155,6 +155,15 @@ def test_sharing_fits_changes_no_candidates_score(table, candidates):
         assert (together[number].n_rows, together[number].n_correct) == (alone.n_rows, alone.n_correct)
 
 
+@pytest.mark.parametrize("learner", [GradientBoosting(3, 0.5)])
+def test_no_task_gets_the_whole_sample_of_a_single_trial(monkeypatch, table, learner):
+    folds = table.fold_trials([FEATURES])
+    expected = learner.score([learner], folds).where("trial = 0").toArrow()
+    monkeypatch.setattr(patterns.Trials, "in_tasks", lambda *_: pytest.fail("A task got the whole sample"))
+    assert_same_rows(learner.score([learner], folds.only(0)), expected)
+    assert learner.fit(folds.only(0)).nodes.where("node = 1").count() == learner.n_estimators
+
+
 def test_a_model_too_large_to_broadcast_gives_the_same_probabilities(monkeypatch, table):
     model = GradientBoosting(n_estimators=6).fit(table.whole())
     rows = table.counts.select("pattern")
