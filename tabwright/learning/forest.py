@@ -1,8 +1,8 @@
 """Random forests of bootstrapped Gini trees.
 
 Drawing rows again is the same as drawing the counts of their patterns, so a forest on counted patterns
-is a forest on all rows. While the patterns fit in a task, the trees are dealt out to tasks in blocks;
-otherwise the trees of all trials grow together, level by level, on the distributed counts. Every random
+is a forest on all rows. The trees of all trials grow together, level by level, on the distributed counts.
+Only cross-validation deals them out to tasks in blocks, while the patterns fit in a task. Every random
 choice comes from ``draws``, so both ways give the same nodes.
 """
 
@@ -24,7 +24,7 @@ from tabwright.learning.draws import Resampler
 from tabwright.learning.learner import DEFAULT_SEED, Learner, tally
 from tabwright.learning.pattern_arrays import Sample, point_array
 from tabwright.learning.patterns import Trials, pattern_key
-from tabwright.learning.tree_arrays import DEPTH_LIMIT, NODE_SCHEMA, Trees, grow, walk
+from tabwright.learning.tree_arrays import DEPTH_LIMIT, Trees, grow, walk
 from tabwright.learning.tree_levels import Growth, RandomSplits, as_model_nodes
 from tabwright.learning.tree_model import TreeModel, descend
 from tabwright.storage import checkpoint
@@ -56,11 +56,7 @@ class RandomForest(Learner):
         return self.seed
 
     def fit(self, trials: Trials) -> TreeModel:
-        forest = _Forest.covering([self])
-        if trials.is_compact:
-            nodes = trials.in_tasks(partial(_nodes, forest), NODE_SCHEMA, forest.max_tasks).drop("trial")
-        else:
-            nodes = _nodes_by_levels(forest, trials)
+        nodes = _nodes_by_levels(_Forest.covering([self]), trials)
         return TreeModel(checkpoint(nodes), self.n_estimators)
 
     @classmethod
@@ -74,7 +70,7 @@ class RandomForest(Learner):
         A smaller forest is the first trees of a larger one, cut at its depth, so only that is grown.
         """
         grown, parts = _Forest.covering(candidates), [_Forest.covering([each]) for each in candidates]
-        if trials.is_compact:
+        if trials.is_compact and len(trials.members) > 1:
             votes = trials.in_tasks(partial(_leads, grown, parts), _VOTE_SCHEMA, grown.max_tasks)
         else:
             votes = _leads_by_levels(grown, parts, trials.stored())
@@ -109,12 +105,6 @@ class _Forest(NamedTuple):
             yield first, grow(fit, *drawn, self.depth, seed=self.seed, first_tree=first)
 
 
-def _nodes(forest: _Forest, sample: Sample, share: slice) -> Iterator[pa.Table]:
-    """The nodes of one task's trees."""
-    for first, trees in forest.blocks(sample, share):
-        yield trees.to_arrow(sample.indicators, _votes(trees), first)
-
-
 def _leads(grown: _Forest, candidates: list[_Forest], sample: Sample, share: slice) -> Iterator[pa.Table]:
     """By how much one task's trees favour label 1, per candidate and held pattern."""
     held = sample.where(sample.held_rows > 0)

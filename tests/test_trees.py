@@ -135,8 +135,11 @@ def test_each_tree_of_a_forest_has_its_own_bootstrap_and_candidates(table, awkwa
 def test_a_forest_does_not_depend_on_the_number_of_tasks(monkeypatch, table):
     forest = RandomForest(n_estimators=140, max_depth=4)
     nodes = forest.fit(table.whole()).nodes
+    scores = forest.score([forest], table.fold_trials([FEATURES])).toArrow()
     monkeypatch.setattr(patterns, "task_slots", lambda spark: 1)
+    monkeypatch.setattr(tree_levels, "parallelism", lambda spark: 1)
     assert_same_rows(forest.fit(table.whole()).nodes, nodes)
+    assert_same_rows(forest.score([forest], table.fold_trials([FEATURES])), scores)
 
 
 @pytest.mark.parametrize(
@@ -155,7 +158,7 @@ def test_sharing_fits_changes_no_candidates_score(table, candidates):
         assert (together[number].n_rows, together[number].n_correct) == (alone.n_rows, alone.n_correct)
 
 
-@pytest.mark.parametrize("learner", [GradientBoosting(3, 0.5)])
+@pytest.mark.parametrize("learner", [GradientBoosting(3, 0.5), RandomForest(6, 4)])
 def test_no_task_gets_the_whole_sample_of_a_single_trial(monkeypatch, table, learner):
     folds = table.fold_trials([FEATURES])
     expected = learner.score([learner], folds).where("trial = 0").toArrow()
