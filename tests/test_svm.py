@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from tabwright.frames import local_frame
+from tabwright.learning import hinge
 from tabwright.learning.patterns import PatternTable
+from tabwright.learning.points import Points
 from tabwright.learning.svm import KernelSvm, LinearSvm
 from tabwright.learning.validation import fit_classifier
 from tabwright.operators.encode import IndicatorEncoder
@@ -67,3 +69,13 @@ def test_separable_labels_are_learned_exactly(spark, learner, rule):
     rows = local_frame(spark, [(a, b, rule(a, b)) for a in (0, 1) for b in (0, 1)] * 20, "a int, b int, label int")
     model = fit_classifier(PatternTable.count(rows, IndicatorEncoder(["a", "b"]), "label"), learner)
     assert all(row.prediction == row.label for row in model.transform(rows).collect())
+
+
+def test_a_kernel_fit_stores_each_distinct_point_once_and_no_coordinates(spark, monkeypatch):
+    stored, checkpoint = [], hinge.checkpoint
+    monkeypatch.setattr(hinge, "checkpoint", lambda table: stored.extend(table.collect()) or checkpoint(table))
+    grid = [[float(a), float(b)] for a in (-3, -2, 2, 3) for b in (-3, -2, 2, 3)]
+    rows = [(n, int(a * b > 0), n < len(grid), [a, b]) for n, (a, b) in enumerate(grid * 6)]
+    points = Points.of(local_frame(spark, rows, "id int, label int, is_held boolean, point array<double>"), 2)
+    assert KernelSvm().score_points(points).first() == (len(grid), len(grid))
+    assert sorted((row.point, row.fit_rows) for row in stored) == [(point, 5) for point in grid]
