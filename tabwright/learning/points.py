@@ -70,10 +70,7 @@ class Thresholds(Model, Saveable):
 
     def n_passed(self) -> Column:
         """How many of its thresholds each value of the point lies above."""
-        passed = [
-            " + ".join(f"int(point[{place}] > {threshold!r}D)" for threshold in own) or "0"
-            for place, own in enumerate(self.getOrDefault("cuts"))
-        ]
+        passed = [_n_below(own, f"point[{place}]") for place, own in enumerate(self.getOrDefault("cuts"))]
         return F.expr(f"array({', '.join(passed)})")
 
     def pattern(self, n_passed: Column) -> Column:
@@ -95,15 +92,31 @@ def each_fold(folds: Sequence[Points], score: Callable[[Points], Row]) -> list[R
     return run_together(folds[0].trial.spark, jobs, FOLDS_AT_ONCE)
 
 
+def _n_below(thresholds: Sequence[float], value: str) -> str:
+    """SQL for the number of thresholds below a value, which is the value's place when it is sorted in.
+
+    A comparison per threshold would make the generated method too long for the JVM to compile.
+    """
+    listed = [f"{threshold!r}D" for threshold in thresholds]
+    if len(listed) <= 2:
+        return " + ".join(f"int({value} > {threshold})" for threshold in listed) or "0"
+    return f"int(array_position(sort_array(array_append(array({', '.join(listed)}), {value})), {value})) - 1"
+
+
 def _split_values(rows: DataFrame, n_numbers: int, max_bins: int) -> list[list[float]]:
-    """The distinct values of a number are collected only after a sketch has shown that they are few."""
+    """The distinct values of a number are collected only after a sketch has shown that they are few.
+
+    Quantiles cost far more than either, so they are taken only of the numbers that turn out to need them.
+    """
     values, shares = [F.col("point")[place] for place in range(n_numbers)], [n / max_bins for n in range(max_bins + 1)]
-    sketches = [F.struct(F.approx_count_distinct(value), F.percentile_approx(value, shares)) for value in values]
-    sketches = rows.agg(*sketches).first() if values else ()
-    found = [quantiles or [] for _, quantiles in sketches]
-    if few := [place for place, (n_distinct, _) in enumerate(sketches) if n_distinct <= 2 * max_bins]:
-        listed = rows.agg(*[F.collect_set(values[place]) for place in few]).first()
-        for place, distinct in zip(few, listed, strict=True):
-            found[place] = distinct if len(distinct) <= max_bins else found[place]
+
+    def summarise(places: Sequence[int], summary: Callable[[Column], Column]) -> dict:
+        figures = rows.agg(*[summary(values[place]) for place in places]).first() if places else ()
+        return dict(zip(places, figures, strict=True))
+
+    n_distinct = summarise(range(n_numbers), F.approx_count_distinct)
+    found = summarise([place for place in n_distinct if n_distinct[place] <= 2 * max_bins], F.collect_set)
+    many = [place for place in n_distinct if place not in found or len(found[place]) > max_bins]
+    found |= summarise(many, lambda value: F.percentile_approx(value, shares))
     # No value lies above the last one, the maximum.
-    return [sorted(set(own))[:-1] for own in found]
+    return [sorted(set(found[place] or ()))[:-1] for place in range(n_numbers)]
