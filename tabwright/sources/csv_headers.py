import_csv_by_header: read only the first line to find a header

Symptom: Importing a CSV folder read the delivered records twice, once just to learn each file's header.
Evidence: On 2,350,000 records the query read 11,750,299 rows in 14 stages; two text scans, each with a sort and a shuffle, read 2,350,275 of them.
Fix: Open each file and stop at its first line feed. Byte order marks, compressed files and empty files are treated as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1055 -> 1049 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 5.85 -> 3.91 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 470 -> 302 MB; at 6 GB of input CPU 4726 -> 4589 s, shuffle 3.86 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 35.55 -> 23.64 GB, longest task 48 -> 45 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1023 -> 1016 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 5.85 -> 3.91 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 470 -> 302 MB.

@@ -5,17 +5,17 @@ from __future__ import annotations
 import csv
 from collections import defaultdict
 from collections.abc import Mapping
-from urllib.parse import unquote
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType
 
-from tabwright.frames import union_all
+from tabwright.frames import run_together, union_all
 from tabwright.sources.csv_fields import number_value, unless_missing
 from tabwright.sources.csv_files import DIALECT
 from tabwright.sources.csv_lines import ACCEPTED, REJECTED, DeliveryFormat, FileKind
-from tabwright.storage import files_below, literal_path
+from tabwright.storage import files_below, first_line, literal_path
 
 
 def read_by_header(spark: SparkSession, folder: str, delivery: DeliveryFormat, headers: Mapping[str, str]) -> DataFrame:
@@ -40,12 +40,11 @@ def files_by_header(spark: SparkSession, folder: str, kind: FileKind) -> dict[st
     paths = [
         path for path in files_below(spark, folder) if any(name.endswith(kind.suffix) for name in path.split("/")[-2:])
     ]
+    first_lines = run_together(spark, [partial(first_line, spark, path) for path in paths])
     layouts = defaultdict(list)
-    if paths:
-        lines = spark.read.text(list(map(literal_path, paths)), lineSep="\n").where("_metadata.file_block_start = 0")
-        numbered = lines.select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("serial"))
-        for path, header in sorted(numbered.groupBy("file_path").agg(F.min_by("value", "serial")).collect()):
-            layouts[header].append(unquote(path))
+    for path, header in zip(paths, first_lines, strict=True):
+        if header is not None:
+            layouts[header].append(path)
     return layouts
 
 

@@ -10,7 +10,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import partial
 from urllib.parse import unquote
 
@@ -154,6 +154,20 @@ def files_below(spark: SparkSession, folder: str) -> list[str]:
     return sorted(map(unquote, spark.read.text(literal_path(folder), recursiveFileLookup=True).inputFiles()))
 
 
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """A file's text up to its first line feed, without a byte order mark, or None if it has no line.
+
+    Only the start of the file is read. A compressed file is opened as Spark's readers open it.
+    """
+    jvm, (_, target) = spark._jvm, locate(spark, path)
+    codecs = jvm.org.apache.spark.sql.execution.datasources.CodecStreams
+    line = jvm.org.apache.hadoop.io.Text()
+    with closing(codecs.createInputStream(spark._jsparkSession.sessionState().newHadoopConf(), target)) as stream:
+        n_bytes = jvm.org.apache.hadoop.util.LineReader(stream, b"\n").readLine(line)
+    text, has_line_feed = line.toString().removeprefix("\ufeff"), n_bytes > line.getLength()
+    return text if text or has_line_feed else None
+
+
 def literal_path(path: str) -> str:
     """A path that Spark's readers will not take for a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
