near_duplicate_documents: keep texts out of the shuffles

Symptom: Finding near duplicates shuffled almost eight times the size of the input.
Evidence: Of 4,012 MB shuffled for 0.51 GB, three shuffles of whole texts took 1,670 MB, counting shingles 1,104 MB, and electing pivots and measuring against them 744 MB.
Fix: Store texts in bucketed blocks where they are read and send only digests and counts to them, count shingles by 4-byte slots while the sets keep whole hashes, elect pivots on keys, and let Spark prune dropped columns before the last join.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 616 -> 653 s, shuffle 4.80 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 4.02 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 136 -> 120 MB; at 6 GB of input CPU 2527 -> 2871 s, shuffle 50.02 -> 14.17 GB, spill 0.00 -> 0.00 GB, read 33.43 -> 40.25 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 344 -> 344 MB; with hot keys, at 0.6 GB of input CPU 438 -> 585 s, shuffle 1.04 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.33 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 214 -> 105 MB.

@@ -20,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.frames import union_all
+from tabwright.frames import parallelism, union_all
+from tabwright.llm.blocks import group_with_results, store_in_blocks
 from tabwright.llm.links import TILE_SIDE, link_groups, with_classes
 from tabwright.llm.rows import NO_ID, id_of, text_of, unwrap, wrap
 from tabwright.llm.scratch import Scratch
-from tabwright.llm.shingles import shared_shingles
+from tabwright.llm.shingles import plan_blocks, shared_shingles
 from tabwright.llm.texts import offsets_of, owners, run_offsets
 
 MAX_LEVELS = 4
@@ -52,9 +53,11 @@ def near_duplicate_texts(
     Null and wordless texts have no shingles and link with nothing. Repeated rows link with each other,
     and rows that share only an id do not. A component without any id has a null ``component_id``.
     """
+    component = F.coalesce("component_id", "id")
     results = {
         "n_shingles": F.coalesce("size", F.lit(0)),
-        "component_id": F.nullif(F.coalesce("component_id", "id"), F.lit(NO_ID)),
+        # With nullif, Spark would carry columns through the join that the caller goes on to drop.
+        "component_id": F.when(component != NO_ID, component),
         "n_links": F.coalesce("n_links", F.lit(0)),
     }
     rows = _rows(docs, id_col, text_col)
@@ -92,19 +95,27 @@ def _classes(rows: DataFrame, min_percent: int, n_words: int, region_size: int)
     if not 0 < min_percent <= 100 or n_words < 1:
         raise ValueError(f"Cannot join shingles of {n_words} words at a similarity of {min_percent}%")
     scratch = Scratch(rows.sparkSession, "near-texts")
-    summary = [F.min("id").alias("id"), F.count("*").alias("copies"), F.first("text").alias("text")]
-    extras = {"key": F.monotonically_increasing_id(), "n_bytes": F.octet_length("text")}
-    texts = scratch.store(rows.groupBy("digest").agg(*summary).withColumns(extras))
-    sets = shared_shingles(texts, n_words, min_percent, scratch)
-    scratch.release(texts)
+    blocks_per_partition, n_buckets = plan_blocks(rows)
+    stored = store_in_blocks(rows.drop("row"), blocks_per_partition, scratch)
+    sets = shared_shingles(_distinct_texts(stored, scratch), n_words, min_percent, n_buckets, scratch)
+    scratch.release(stored)
 
     points = sets.where(F.size("shingles") > 0).select("key", "id", "copies", "size", "shingles")
+    points = scratch.store(points.repartition(parallelism(scratch.spark), "key"), bucket_by="key")
     members = _voronoi_regions(points, min_percent, region_size, scratch)
     links = link_groups(members, ["region"], points, partial(_are_similar, min_percent), scratch, region_size)
     classes = with_classes(sets.where("size > 0"), links)
     return scratch.store_last(classes.select("digest", "size", "n_links", "component_id", "is_first"))
 
 
+def _distinct_texts(stored: DataFrame, scratch: Scratch) -> DataFrame:
+    """The first row of each text, with the smallest ``id`` and the number of its ``copies``. Only digests travel."""
+    summary = {"block": F.min_by("block", "key"), "key": F.min("key"), "id": F.min("id"), "copies": F.count("*")}
+    firsts = scratch.store(stored.groupBy("digest").agg(*[value.alias(name) for name, value in summary.items()]))
+    merged = [F.first(name, ignorenulls=True).alias(name) for name in ("text", "digest", "id", "copies")]
+    return group_with_results(stored.select("block", "key", "text"), firsts).agg(*merged).where("copies IS NOT NULL")
+
+
 def _voronoi_regions(points: DataFrame, min_percent: int, region_size: int, scratch: Scratch) -> DataFrame:
     """Rows of ``region``, ``key`` and ``is_guest`` in which every similar pair meets exactly once.
 
@@ -116,7 +127,7 @@ def _voronoi_regions(points: DataFrame, min_percent: int, region_size: int, scra
     members = sets.withColumns({"region": F.array().cast("array<bigint>"), "is_guest": F.lit(False)})
     finished = []
     for level in range(1, MAX_LEVELS + 1):
-        placed, regions = _split(members, min_percent, level, scratch)
+        placed, regions = _split(members, sets, level, min_percent, scratch)
         crowded = regions.where(F.col("n_far") > region_size).select(_subregion())
         if level == MAX_LEVELS or not crowded.count():
             break
@@ -125,35 +136,41 @@ def _voronoi_regions(points: DataFrame, min_percent: int, region_size: int, scra
     return union_all([*finished, placed])
 
 
-def _split(members: DataFrame, min_percent: int, level: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Split every region once. Returns the new memberships, and the size and radii of each new region."""
-    ballots = members.where(~F.col("is_guest")).withColumn("cell", F.explode(_min_hashes(level)))
-    # The pivot is the shared part of the text that has least of its own, which lies nearest the middle.
-    merit = F.struct(F.size("shingles") / F.col("size"), -F.col("key"))
-    winner = F.max_by(F.struct(F.col("key").alias("pivot"), F.col("shingles").alias("centre")), merit)
-    elected = ballots.groupBy("region", "cell").agg(winner.alias("winner"))
-    pivots = scratch.store(elected.select("region", "cell", "winner.*"))
+def _split(
+    members: DataFrame, sets: DataFrame, level: int, min_percent: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Split every region once. Returns the new memberships, and the size and radii of each new region.
 
+    Elections need only keys. Shingles are fetched from ``sets``, which is bucketed by key, to measure distances.
+    """
+    # The pivot is the shared part of the text that has least of its own, which lies nearest the middle.
+    merit, cell = (F.size("shingles") / F.col("size")).alias("merit"), F.explode(_min_hashes(level)).alias("cell")
+    ballots = scratch.store(members.where(~F.col("is_guest")).select("region", "key", merit, cell))
+    winner = F.max_by("key", F.struct("merit", -F.col("key"))).alias("pivot")
+    elected = scratch.store(ballots.groupBy("region", "cell").agg(winner))
+    centres = sets.select(F.col("key").alias("pivot"), F.col("shingles").alias("centre"))
+    pivots = elected.select("region", "pivot").distinct().join(centres, "pivot")
+
+    choices = ballots.join(elected, ["region", "cell"]).select("region", "key", "pivot").distinct()
     nearest = F.min(F.struct(_distance().alias("distance"), "pivot")).alias("nearest")
-    hosts = ballots.join(pivots, ["region", "cell"]).groupBy("region", "key").agg(nearest)
+    hosts = choices.join(sets, "key").join(pivots, ["region", "pivot"]).groupBy("region", "key").agg(nearest)
     hosts = scratch.store(hosts.select("region", "key", "nearest.*"))
     reach, distance = 1 - min_percent / 100 + _SLACK, F.col("distance")
     extent = [
         F.min(distance).alias("inner"), F.max(distance).alias("outer"), F.count_if(distance > 2 * reach).alias("n_far")
     ]
-    regions = union_all([hosts, pivots]).groupBy("region", "pivot")
-    regions = regions.agg(F.count("key").alias("n_hosts"), *extent, F.first("centre", ignorenulls=True).alias("centre"))
-    regions = scratch.store(regions.where(F.col("outer").isNotNull()))
+    regions = hosts.groupBy("region", "pivot").agg(F.count("*").alias("n_hosts"), *extent)
+    regions = scratch.store(regions.join(centres, "pivot"))
 
     # A text linked with a host is as far from the pivot as that host, give or take the distance of a link.
     homes = hosts.join(regions, ["region", "pivot"]).select("region", "key", F.struct("n_hosts", "pivot").alias("home"))
     visits = _nearby_regions(members, homes, min_percent, scratch)
-    measured = visits.join(members, ["region", "key"]).join(regions, ["region", "pivot"])
+    measured = visits.join(sets, "key").join(regions, ["region", "pivot"])
     middle, half_width = (F.col("outer") + F.col("inner")) / 2, (F.col("outer") - F.col("inner")) / 2
     guests = measured.where(F.abs(_distance() - middle) <= half_width + reach)
     roles = [df.select(_subregion(), "key", F.lit(df is guests).alias("is_guest")) for df in (hosts, guests)]
     placed = scratch.store(union_all(roles))
-    scratch.release(pivots, hosts)
+    scratch.release(ballots, elected, hosts)
     return placed, regions
 
 

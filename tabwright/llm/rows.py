@@ -40,7 +40,6 @@ def unwrap(wrapped: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The original columns followed by the results, which replace columns of the same name."""
     replaced = {name.lower() for name in results}
     kept = [name for name in wrapped.schema["row"].dataType.names if name.lower() not in replaced]
-    # In one step, an original column could hide a working column of the same name from the results.
-    both = wrapped.select("row", F.struct(*[value.alias(name) for name, value in results.items()]).alias("results"))
-    originals = F.struct(*[F.col("row")[name].alias(name) for name in kept])
-    return both.withColumn("row", originals).select("row.*", "results.*")
+    # Plain columns let Spark prune the unused ones. They are named last, as an original column could
+    # otherwise hide a working column of the same name from the results.
+    return wrapped.select(*[F.col("row")[name] for name in kept], *results.values()).toDF(*kept, *results)

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.frames import parallelism
 from tabwright.storage import locate, shared_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -27,16 +28,19 @@ class Scratch:
         self._folder = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
         self._paths: dict[DataFrame, str] = {}
 
-    def store(self, df: DataFrame) -> DataFrame:
-        """Compute a table once and return the saved table. The shuffle files behind it are freed at once."""
+    def store(self, df: DataFrame, bucket_by: str | None = None) -> DataFrame:
+        """Compute a table once and return the saved table. The shuffle files behind it are freed at once.
+
+        Joining or grouping the saved table by the column ``bucket_by`` does not shuffle it. Each task
+        writes a file per bucket that it has rows for, so it should have rows for only a few.
+        """
         path = f"{self._folder}/{uuid.uuid4().hex[:12]}"
         earlier = self.spark.conf.get(_SHUFFLE_CLEANUP)
         self.spark.conf.set(_SHUFFLE_CLEANUP, "true")
         try:
-            df.write.options(**_PARQUET_OPTIONS).parquet(path)
+            stored = self._write_buckets(df, path, bucket_by) if bucket_by else self._write(df, path)
         finally:
             self.spark.conf.set(_SHUFFLE_CLEANUP, earlier)
-        stored = self.spark.read.schema(df.schema).parquet(path)
         self._paths[stored] = path
         return stored
 
@@ -52,3 +56,18 @@ class Scratch:
         stored = self.store(df)
         self.release(*earlier)
         return stored
+
+    def _write(self, df: DataFrame, path: str) -> DataFrame:
+        df.write.options(**_PARQUET_OPTIONS).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _write_buckets(self, df: DataFrame, path: str, bucket_by: str) -> DataFrame:
+        """Spark knows buckets only from its catalog. The table is external, so dropping it leaves the files."""
+        name = f"tabwright_scratch_{uuid.uuid4().hex}"
+        writer = df.write.options(**_PARQUET_OPTIONS, path=path).bucketBy(parallelism(self.spark), bucket_by)
+        writer.saveAsTable(name, "parquet")
+        try:
+            # Without the table's name on its columns, a union can tell that its sides are partitioned alike.
+            return self.spark.table(name).toDF(*df.columns)
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")

@@ -2,11 +2,16 @@
 
 A shingle that only one text has adds to the size of its set and to no intersection, and most shingles
 are of that kind. Blocks of texts send each distinct shingle once to be counted, and hear back only
-about the shared ones. Shingles are 64-bit hashes and travel in packed arrays.
+about the shared ones.
+
+Shingles are 64-bit hashes. They are counted by slot, a narrow range of hashes that takes half the bytes
+to name within its bucket. Two shingles in one slot only seem more common than they are: the sets keep
+the whole hashes, so no intersection changes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -18,35 +23,38 @@ from pyspark.sql import functions as F
 
 from tabwright.frames import parallelism
 from tabwright.llm.scratch import Scratch
-from tabwright.llm.texts import NON_SPACE, Texts, binary_array, chunks, find, hashes, offsets_of, run_offsets
+from tabwright.llm.texts import NON_SPACE, chunks, find, hashes, offsets_of, owners, run_offsets
 
 # The text behind one block, and behind the shingles that are counted together.
 BLOCK_BYTES = 2**22
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_COUNTS = "block bigint, shingles binary, counts binary"
+_SLOTS_PER_BUCKET = 2**31
+_COUNTS = "block bigint, bucket bigint, slots array<int>, counts array<int>"
+
+
+def plan_blocks(texts: DataFrame) -> tuple[int, int]:
+    """How many blocks each partition of a table's ``text`` needs, and how many buckets all its shingles need."""
+    sizes = texts.select(F.spark_partition_id().alias("partition"), F.octet_length("text").alias("n_bytes"))
+    sizes = sizes.groupBy("partition").agg(F.sum("n_bytes").alias("n_bytes"))
+    largest, total = (n_bytes or 1 for n_bytes in sizes.agg(F.max("n_bytes"), F.sum("n_bytes")).first())
+    n_buckets = max(total // BLOCK_BYTES, parallelism(texts.sparkSession))
+    return math.ceil(n_buckets * largest / total), n_buckets
 
 
-def shared_shingles(texts: DataFrame, n_words: int, min_percent: int, scratch: Scratch) -> DataFrame:
+def shared_shingles(texts: DataFrame, n_words: int, min_percent: int, n_buckets: int, scratch: Scratch) -> DataFrame:
     """Replace the ``text`` of each row by the ``size`` of its set and its shared ``shingles``, rarest first.
 
-    ``texts`` is a stored table of distinct texts with their ``n_bytes``, numbered in stored order by
-    ``key``. A text that shares less than ``min_percent`` of its set is similar to no other, and gets
-    no shingles.
+    ``texts`` are distinct, and partitioned and sorted by a stored ``block``. A text that shares less than
+    ``min_percent`` of its set is similar to no other, and gets no shingles.
     """
-    n_texts, n_bytes = texts.agg(F.count("*"), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
     n_tasks = parallelism(texts.sparkSession)
-    n_blocks = max(n_bytes // BLOCK_BYTES, n_tasks)
-    blocks = texts.drop("n_bytes").withColumn("block", F.expr(f"key div {n_texts // n_blocks + 1}"))
-
-    sent = blocks.select("block", "text").mapInArrow(partial(_send, n_words, n_blocks), f"bucket bigint, {_COUNTS}")
+    sent = texts.select("block", "text").mapInArrow(partial(_send, n_words, n_buckets), _COUNTS)
     shared = scratch.store(sent.repartition(n_tasks, "bucket").groupBy("bucket").applyInArrow(_count, _COUNTS))
 
-    schema = f"{blocks.drop('block', 'text').schema.toDDL()}, size bigint, shingles array<bigint>"
-    by_block, replies = (df.repartition(n_tasks, "block").groupBy("block") for df in (blocks, shared))
-    reduced = by_block.cogroup(replies).applyInArrow(
-        lambda one, other: _reduce(n_words, min_percent, one, other), schema
-    )
+    schema = f"{texts.drop('block', 'text').schema.toDDL()}, size bigint, shingles array<bigint>"
+    with_replies = texts.groupBy("block").cogroup(shared.repartition(n_tasks, "block").groupBy("block"))
+    reduced = with_replies.applyInArrow(lambda one, other: _reduce(n_words, min_percent, n_buckets, one, other), schema)
     sets = scratch.store(reduced)
     scratch.release(shared)
     return sets
@@ -69,52 +77,58 @@ def shingle_sets(texts: pa.Array, n_words: int) -> list[np.ndarray]:
     return sets
 
 
+def _slots(shingles: np.ndarray, n_buckets: int) -> np.ndarray:
+    """Cut the range of all hashes into equal slots, numbered through all buckets."""
+    width = 2**64 // (n_buckets * _SLOTS_PER_BUCKET) + 1
+    return (shingles // width).astype(np.int64)
+
+
 def _send(n_words: int, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the shingles within each block, and deal them to buckets by ranges of their hashes."""
     for batch in batches:
         blocks = batch["block"].to_numpy()
         for start, end in pairwise(run_offsets(blocks).tolist()):
-            occurrences = np.sort(np.concatenate(shingle_sets(batch["text"][start:end], n_words)))
+            occurrences = np.sort(_slots(np.concatenate(shingle_sets(batch["text"][start:end], n_words)), n_buckets))
             runs = run_offsets(occurrences)
-            shingles = occurrences[runs[:-1]]
-            buckets = ((shingles >> 32) * n_buckets >> 32).view(np.int64)
+            buckets, slots = np.divmod(occurrences[runs[:-1]], _SLOTS_PER_BUCKET)
             cuts = run_offsets(buckets)
-            address = {"bucket": buckets[cuts[:-1]], "block": np.full(len(cuts) - 1, blocks[start])}
-            yield pa.record_batch(address | _pack(shingles, np.diff(runs), cuts))
+            address = {"block": np.full(len(cuts) - 1, blocks[start]), "bucket": buckets[cuts[:-1]]}
+            yield pa.record_batch(address | _pack(slots, np.diff(runs), cuts))
 
 
 def _count(bucket: pa.Table) -> pa.Table:
-    """Tell each block which of its shingles are in two texts or more, and in how many."""
-    shingles, counts, offsets = _unpack(bucket)
-    _, numbers = np.unique(shingles, return_inverse=True)
+    """Tell each block which of its slots are taken twice or more, and how often."""
+    slots, counts, offsets = _unpack(bucket)
+    _, numbers = np.unique(slots, return_inverse=True)
     totals = np.bincount(numbers, counts)[numbers]
     shared = np.flatnonzero(totals > 1)
     cuts = np.searchsorted(shared, offsets)
-    replies = pa.table({"block": bucket["block"]} | _pack(shingles[shared], totals[shared], cuts))
-    return replies.filter(np.diff(cuts) > 0)
+    address = {"block": bucket["block"], "bucket": bucket["bucket"]}
+    return pa.table(address | _pack(slots[shared], totals[shared], cuts)).filter(np.diff(cuts) > 0)
 
 
-def _reduce(n_words: int, min_percent: int, block: pa.Table, replies: pa.Table) -> pa.Table:
-    shared, counts, _ = _unpack(replies)
+def _reduce(n_words: int, min_percent: int, n_buckets: int, block: pa.Table, replies: pa.Table) -> pa.Table:
+    slots, counts, offsets = _unpack(replies)
+    shared = replies["bucket"].to_numpy()[owners(offsets)] * _SLOTS_PER_BUCKET + slots
     order = np.argsort(shared, kind="stable")
     shared, counts = shared[order], counts[order]
     sizes, kept = [], []
     for shingles in shingle_sets(block["text"].combine_chunks(), n_words):
-        places = find(shared, shingles)
-        places = places[places >= 0]
-        if 100 * len(places) < min_percent * len(shingles):
-            places = places[:0]
+        places = find(shared, _slots(shingles, n_buckets))
+        found = np.flatnonzero(places >= 0)
+        if 100 * len(found) < min_percent * len(shingles):
+            found = found[:0]
         sizes.append(len(shingles))
-        kept.append(shared[places[np.argsort(counts[places], kind="stable")]])
+        kept.append(shingles[found[np.argsort(counts[places[found]], kind="stable")]])
     lists = pa.ListArray.from_arrays(offsets_of(list(map(len, kept))), np.concatenate(kept).view(np.int64))
     return block.drop_columns(["block", "text"]).append_column("size", pa.array(sizes)).append_column("shingles", lists)
 
 
-def _pack(shingles: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
-    columns = {"shingles": shingles, "counts": np.minimum(counts, 2**32 - 1).astype(np.uint32)}
-    return {name: binary_array(values, values.itemsize * offsets).cast(pa.binary()) for name, values in columns.items()}
+def _pack(slots: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    columns = {"slots": slots, "counts": np.minimum(counts, 2**31 - 1)}
+    return {name: pa.ListArray.from_arrays(offsets, values.astype(np.int32)) for name, values in columns.items()}
 
 
 def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    shingles, counts = (Texts.of(table[name].combine_chunks()) for name in ("shingles", "counts"))
-    return np.frombuffer(shingles.data, np.uint64), np.frombuffer(counts.data, np.uint32), shingles.offsets // 8
+    slots, counts = (table[name].combine_chunks() for name in ("slots", "counts"))
+    return slots.flatten().to_numpy(), counts.flatten().to_numpy(), offsets_of(slots.value_lengths().to_numpy())

@@ -5,11 +5,14 @@ from __future__ import annotations
 import random
 from collections.abc import Callable, Iterable, Sequence
 from itertools import combinations
+from unittest.mock import patch
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.frames import local_frame
+from tabwright.llm.scratch import Scratch
+from tests.helpers import shuffled_columns, with_settings
 
 ODD_TEXTS = [None, "", " \t\r\n", "one", "ONE", "Été 漢字 🙂 x\u00a0 y\u2003 z\u0085 e\u0301 ΟΔΟΣ it's", "a\x00b \x1c c"]
 
@@ -30,6 +33,21 @@ def clashes_survive(rows: Sequence) -> bool:
     return all(row[name] == name for row in rows for name in CLASHING_NAMES)
 
 
+def run_with_shuffles(spark: SparkSession, operator: Callable[[], DataFrame]) -> tuple[list, list[set[str]]]:
+    """An operator's rows and the columns of all shuffles behind them, when no table is small enough to broadcast."""
+    shuffles, store = [], Scratch.store
+
+    def watched_store(scratch: Scratch, df: DataFrame, **options: str) -> DataFrame:
+        shuffles.extend(shuffled_columns(df))
+        return store(scratch, df, **options)
+
+    no_broadcasts = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, patch.object(Scratch, "store", watched_store):
+        result = operator()
+        shuffles.extend(shuffled_columns(result))
+        return result.collect(), shuffles
+
+
 def words(rng: random.Random, count: int, vocabulary: int = 5000) -> list[str]:
     return [f"w{rng.randrange(vocabulary)}" for _ in range(count)]
 

@@ -4,15 +4,27 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import combinations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tabwright.frames import local_frame
-from tabwright.llm import jaccard_join
+from tabwright.llm import jaccard_join, shingles
 from tabwright.llm.components import connected_components
 from tabwright.llm.jaccard_join import near_duplicate_texts, one_per_class
 from tabwright.llm.scratch import Scratch
-from tests.llm.corpus import ODD_TEXTS, clashes_survive, documents, linked_classes, mutated, with_clashes, words
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    clashes_survive,
+    documents,
+    linked_classes,
+    mutated,
+    run_with_shuffles,
+    with_clashes,
+    words,
+)
 
 
 def by_all_pairs(rows: list, min_percent: int = 75, n_words: int = 5) -> Counter:
@@ -53,6 +65,34 @@ def test_regions_that_are_split_again_lose_no_link_and_count_none_twice(spark, m
     assert results(found) == by_all_pairs(rows, 80, 1) and len(levels) > 1
 
 
+def test_texts_are_never_shuffled_and_elections_move_no_shingles(spark):
+    rng = random.Random(15)
+    original = words(rng, 80)
+    texts = [" ".join(mutated(rng, original, rng.randrange(4))) for _ in range(30)] + ODD_TEXTS * 2
+    rows = [*enumerate(texts), (None, texts[0]), (None, "no id"), (None, None), (1, texts[1]), (1, "the same id")]
+    docs = local_frame(spark, rows, "doc_id bigint, text string")
+    tables = spark.catalog.listTables()
+    found, shuffles = run_with_shuffles(spark, lambda: near_duplicate_texts(docs).drop("text"))
+    assert results(found) == by_all_pairs(rows)
+    assert shuffles and [columns for columns in shuffles if columns & {"text", "row"}] == []
+    assert [columns for columns in shuffles if "cell" in columns and columns & {"shingles", "centre"}] == []
+    assert spark.catalog.listTables() == tables
+
+
+def test_shingles_that_share_a_slot_change_no_intersection_and_keep_one_order(monkeypatch):
+    monkeypatch.setattr(shingles, "_SLOTS_PER_BUCKET", 100)
+    rng, n_buckets = random.Random(16), 3
+    texts = [words(rng, 40, vocabulary=600) for _ in range(12)]
+    block = pa.table({"block": [0] * len(texts), "text": list(map(" ".join, texts))})
+    sent = pa.Table.from_batches(shingles._send(1, n_buckets, block.to_batches()))
+    replies = [shingles._count(sent.filter(pc.field("bucket") == bucket)) for bucket in range(n_buckets)]
+    sets = shingles._reduce(1, 1, n_buckets, block, pa.concat_tables(replies))["shingles"].to_pylist()
+    for (text, own), (other_text, other) in combinations(zip(texts, sets, strict=True), 2):
+        common = [shingle for shingle in own if shingle in other]
+        assert len(common) == len(set(text) & set(other_text))
+        assert common == [shingle for shingle in other if shingle in own]
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = [
         (3, "a b"),
