page_texts: parse each page once and send its neighbours to it

Symptom: Extracting the main text of pages shuffled more than twice the size of the input.
Evidence: Of 307 MB shuffled for 0.14 GB, 126 MB was the html of every page, which was then parsed a second time; most of the rest was outlines carried through each step of the search for neighbours.
Fix: Store parsed pages in bucketed blocks where they are read, search for run numbers only, and send the neighbours' outlines to the pages at the end. The new keep_html=False leaves the html out of the stored rows and the result.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 332 -> 352 s, shuffle 0.40 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.41 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 105 -> 73 MB; at 6 GB of input CPU 1018 -> 1064 s, shuffle 4.04 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 5.66 -> 4.15 GB, longest task 22 -> 36 s, peak JVM execution memory of a task 273 -> 235 MB; with hot keys, at 0.6 GB of input CPU 281 -> 299 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.16 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 142 -> 106 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.frames import parallelism, union_all
@@ -19,10 +19,10 @@ def store_in_blocks(rows: DataFrame, blocks_per_partition: int, scratch: Scratch
     return scratch.store(numbered.withColumn("block", block), bucket_by="block")
 
 
-def group_with_results(stored: DataFrame, results: DataFrame) -> GroupedData:
-    """Group each row of ``store_in_blocks`` with the results that carry its ``block`` and ``key``.
+def union_by_block(stored: DataFrame, results: DataFrame) -> DataFrame:
+    """Stack the rows of ``store_in_blocks`` with results that carry their ``block`` and ``key``.
 
-    Only the results are shuffled. A join on both columns would not use the buckets, and shuffle the rows too.
+    Only the results are shuffled, and grouping by the two columns takes no further shuffle. A join on
+    them would not use the buckets, and shuffle the stored rows too.
     """
-    routed = results.repartition(parallelism(stored.sparkSession), "block")
-    return union_all([stored, routed]).groupBy("block", "key")
+    return union_all([stored, results.repartition(parallelism(stored.sparkSession), "block")])

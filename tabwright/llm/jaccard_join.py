@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.frames import parallelism, union_all
-from tabwright.llm.blocks import group_with_results, store_in_blocks
+from tabwright.llm.blocks import store_in_blocks, union_by_block
 from tabwright.llm.links import TILE_SIDE, link_groups, with_classes
 from tabwright.llm.rows import NO_ID, id_of, text_of, unwrap, wrap
 from tabwright.llm.scratch import Scratch
@@ -113,7 +113,8 @@ def _distinct_texts(stored: DataFrame, scratch: Scratch) -> DataFrame:
     summary = {"block": F.min_by("block", "key"), "key": F.min("key"), "id": F.min("id"), "copies": F.count("*")}
     firsts = scratch.store(stored.groupBy("digest").agg(*[value.alias(name) for name, value in summary.items()]))
     merged = [F.first(name, ignorenulls=True).alias(name) for name in ("text", "digest", "id", "copies")]
-    return group_with_results(stored.select("block", "key", "text"), firsts).agg(*merged).where("copies IS NOT NULL")
+    both = union_by_block(stored.select("block", "key", "text"), firsts)
+    return both.groupBy("block", "key").agg(*merged).where("copies IS NOT NULL")
 
 
 def _voronoi_regions(points: DataFrame, min_percent: int, region_size: int, scratch: Scratch) -> DataFrame:

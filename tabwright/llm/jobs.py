@@ -79,7 +79,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of each web page, and what comparing it with its nearest page deleted."""
-    pages = extract_main_text(read_table(spark, sf_dir, "pages"))
+    pages = extract_main_text(read_table(spark, sf_dir, "pages"), keep_html=False)
     n_chars = F.length("text").cast("bigint").alias("n_chars")
     return pages.select("page_id", "url", "text", n_chars, "partner_path", "n_shared_lines")
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.frames import union_all
+from tabwright.llm.blocks import store_in_blocks, union_by_block
 from tabwright.llm.html_lines import ARTICLE, FURNITURE, MAIN, PROSE, page_lines
 from tabwright.llm.ordering import with_total_before
 from tabwright.llm.rows import text_of, unwrap, wrap
@@ -29,8 +30,16 @@ _ADDRESS = ["host", "path", "query"]
 # One search for a partner: from a run of copies, towards earlier (-1) or later (1) addresses.
 _SEARCH = ["host", "run", "content", "side"]
 
+# A parsed page: the hashes of its lines, the places of its content and of its prose, and the content's text.
+_PARSED = "struct<outline: array<bigint>, places: array<int>, prose: array<int>, packed: binary>"
 
-def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
+# Enough blocks to fill the buckets evenly, and few enough to make files of a fair size.
+_BLOCKS_PER_PARTITION = 8
+
+
+def extract_main_text(
+    pages: DataFrame, url_col: str = "url", html_col: str = "html", keep_html: bool = True
+) -> DataFrame:
     """Add each page's main ``text``, with an empty line between blocks, the ``partner_path`` of the page
     that it was compared with, and ``n_shared_lines``, the number of template lines that this deleted.
 
@@ -42,20 +51,28 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     page to page, such as adverts and comments, and whatever lies outside a marked article.
 
     Null or empty html gives an empty text. A page without a URL or a partner is judged by its markup
-    alone. Repeated rows get equal results.
+    alone. Repeated rows get equal results. The rows are stored with their parsed pages, so pass
+    ``keep_html=False`` if the result does not need the html.
     """
     url, html = text_of(url_col), text_of(html_col)
     host, query = F.lower(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 3)
     address = [host.alias("host"), _path(url).alias("path"), query.alias("query")]
-    read = text_udf(_outlines, "struct<outline: array<bigint>, content: array<bigint>>")
-    outlines = pages.select(*address, read(html).alias("read")).select(*_ADDRESS, "read.*")
+    rows = wrap(pages, *address, text_udf(_outlines, _PARSED)(html).alias("parsed"))
+    if not keep_html:
+        others = [F.col("row")[name].alias(name) for name in pages.drop(html_col).columns]
+        rows = rows.withColumn("row", F.struct(*others))
+    scratch = Scratch(pages.sparkSession, "page-texts")
+    parsed = store_in_blocks(rows.select("row", *_ADDRESS, "parsed.*"), _BLOCKS_PER_PARTITION, scratch)
+
+    content = F.sort_array(F.array_distinct(F.transform("places", lambda place: F.get("outline", place))))
+    outlines = parsed.select("block", "key", *_ADDRESS, "outline", content.alias("content"))
     neighbours = _neighbours(outlines.where(F.col("host") != ""))
 
-    # Pages cross the network once. This shrinks them much further than the shuffle's own compression.
-    packed = wrap(pages, *address, text_udf(_compress, "binary")(html).alias("packed"))
+    gathered = F.collect_list("near").over(Window.partitionBy("block", "key"))
+    paired = union_by_block(parsed, neighbours).withColumn("neighbours", gathered).where("near IS NULL")
     extract = text_udf(_extract, "struct<text: string, partner_path: string, n_shared_lines: bigint>")
-    paired = packed.join(neighbours, _ADDRESS, "left")
-    extracted = paired.select("row", extract("packed", "path", "query", "neighbours").alias("main"))
+    main = extract("packed", "path", "query", "outline", "places", "prose", "neighbours")
+    extracted = paired.select("row", main.alias("main"))
     return unwrap(extracted, {name: F.col("main")[name] for name in ("text", "partner_path", "n_shared_lines")})
 
 
@@ -64,18 +81,25 @@ def _path(url: Column) -> Column:
 
 
 def _neighbours(outlines: DataFrame) -> DataFrame:
-    """The ``neighbours`` of each address: on either side, the nearest page that is no copy."""
+    """Rows of a page's ``block`` and ``key`` and a page ``near`` it: on either side, the nearest that is no copy.
+
+    Searches find only the numbers of runs. The outlines of those runs are fetched at the end.
+    """
     scratch = Scratch(outlines.sparkSession, "page-neighbours")
-    outlines = scratch.store(outlines).where(F.size("outline") > 0)
+    outlines = outlines.where(F.size("outline") > 0)
     offered = outlines.groupBy(_ADDRESS).agg(F.max(F.struct("outline", "content")).alias("page"))
     runs = _runs(offered.select(*_ADDRESS, F.xxhash64("page.content").alias("digest")), scratch)
-    page = F.struct("path", "query", F.col("page.outline").alias("outline"))
-    ends = offered.join(runs, _ADDRESS).groupBy("host", "run").agg(F.min(page).alias("head"), F.max(page).alias("tail"))
-    contents = outlines.where(F.size("content") > 0).join(runs, _ADDRESS).select("host", "run", "content").distinct()
+    placed = scratch.store(outlines.join(runs, _ADDRESS))
+
+    # Of several versions under one address, that with the largest outline is offered to others.
+    page = F.struct("path", "query", "outline")
+    head, tail = F.max_by(page, F.struct(-F.col("rank"), "outline")).alias("head"), F.max(page).alias("tail")
+    ends = scratch.store(placed.groupBy("host", "run").agg(head, tail))
+    contents = placed.where(F.size("content") > 0).select("host", "run", "content").distinct()
     searches = contents.withColumn("side", F.explode(F.lit([-1, 1])))
-    nearest = _nearest(searches, scratch.store(ends), scratch)
-    gathered = scratch.store(nearest.groupBy("host", "run").agg(F.collect_set("near").alias("neighbours")))
-    return scratch.store_last(runs.join(gathered, ["host", "run"]).drop("run"))
+    nearest = scratch.store(_nearest(searches, ends, scratch).select("run", "side", "near").distinct())
+    met = placed.select("block", "key", "run").join(nearest, "run").join(ends.withColumnRenamed("run", "near"), "near")
+    return scratch.store_last(met.select("block", "key", _facing_end().alias("near")))
 
 
 def _runs(digests: DataFrame, scratch: Scratch) -> DataFrame:
@@ -84,11 +108,11 @@ def _runs(digests: DataFrame, scratch: Scratch) -> DataFrame:
     following = ranked.select("host", "digest", (F.col("rank") + 1).alias("rank"), F.lit(0).alias("starts"))
     marked = ranked.join(following, ["host", "digest", "rank"], "left").fillna({"starts": 1})
     counted = with_total_before(scratch.store(marked.drop("digest")), ["rank"], F.col("starts"), scratch)
-    return scratch.store(counted.select(*_ADDRESS, (F.col("before") + F.col("starts")).alias("run")))
+    return scratch.store(counted.select(*_ADDRESS, "rank", (F.col("before") + F.col("starts")).alias("run")))
 
 
 def _nearest(searches: DataFrame, ends: DataFrame, scratch: Scratch) -> DataFrame:
-    """The page ``near`` that ends each search, which widens until it finds one or leaves the host.
+    """The run ``near`` that ends each search, which widens until it finds one or leaves the host.
 
     A search that reaches the start of another for the same content takes over that one's result, so
     copies scattered over a host do not each go through all of it.
@@ -108,16 +132,22 @@ def _nearest(searches: DataFrame, ends: DataFrame, scratch: Scratch) -> DataFram
 
 
 def _look(searches: DataFrame, ends: DataFrame, first: int, last: int) -> DataFrame:
-    """Add ``near``, the nearest page from ``first`` to ``last`` runs away that is no copy, or null.
+    """Add ``near``, the nearest run from ``first`` to ``last`` steps away whose facing end is no copy, or null.
 
     Searches whose host has no runs that far away are over and left out.
     """
     steps = searches.withColumn("step", F.explode(F.sequence(F.lit(first), F.lit(last))))
     aimed = steps.withColumn("target", F.col("run") + F.col("side") * F.col("step"))
     met = aimed.join(ends.withColumnRenamed("run", "target"), ["host", "target"])
-    near = F.when(F.col("side") > 0, F.col("head")).otherwise(F.col("tail"))
-    is_no_copy = F.size(F.array_except("content", near["outline"])) > 0
-    return met.groupBy(searches.columns).agg(F.min_by(near, F.when(is_no_copy, F.col("step"))).alias("near"))
+    near = F.when(F.size(F.array_except("content", _facing_end()["outline"])) > 0, F.col("target"))
+    if first == last:
+        return met.select(*searches.columns, near.alias("near"))
+    return met.groupBy(searches.columns).agg(F.min_by(near, F.abs(near - F.col("run"))).alias("near"))
+
+
+def _facing_end() -> Column:
+    """The page of a run that a search meets first."""
+    return F.when(F.col("side") > 0, F.col("head")).otherwise(F.col("tail"))
 
 
 def _each(texts: Texts) -> list[bytes]:
@@ -134,15 +164,24 @@ def _read(html: bytes) -> tuple[list[tuple[str, int]], list[int], set[int]]:
 
 
 def _outlines(pages: Texts) -> pa.Array:
-    outlines, contents, hashes = [], [], pa.list_(pa.int64())
-    for _, outline, content in map(_read, _each(pages)):
+    outlines, places, prose, packed = [], [], [], []
+    for lines, outline, content in map(_read, _each(pages)):
+        in_order = sorted(content)
         outlines.append(outline)
-        contents.append(sorted({outline[place] for place in content}))
-    return struct_array(outline=pa.array(outlines, hashes), content=pa.array(contents, hashes))
+        places.append(in_order)
+        prose.append([place for place in in_order if lines[place][1] & PROSE and lines[place][1] & (MAIN | ARTICLE)])
+        packed.append(_compress([lines[place][0] for place in in_order]))
+    return struct_array(
+        outline=pa.array(outlines, pa.list_(pa.int64())),
+        places=pa.array(places, pa.list_(pa.int32())),
+        prose=pa.array(prose, pa.list_(pa.int32())),
+        packed=pa.array(packed, pa.binary()),
+    )
 
 
-def _compress(pages: Texts) -> pa.Array:
-    return pa.array([zlib.compress(html, 1) for html in _each(pages)], pa.binary())
+def _compress(lines: list[str]) -> bytes:
+    """Compressed text takes less memory while pages are sorted. No line holds a line break."""
+    return zlib.compress("\n".join(lines).encode(), 1)
 
 
 def _extract(packed: Texts, *columns: pa.Array) -> pa.Array:
@@ -155,17 +194,17 @@ def _extract(packed: Texts, *columns: pa.Array) -> pa.Array:
     )
 
 
-def _main_text(html: bytes, path: str, query: str, neighbours: list[dict] | None) -> tuple[str, str | None, int]:
+def _main_text(
+    text: bytes, path: str, query: str, outline: list[int], places: list[int], prose: list[int], neighbours: list[dict]
+) -> tuple[str, str | None, int]:
     def distance(near: dict) -> tuple[int, str, str]:
         return -len(commonprefix([f"{path}?{query}", f"{near['path']}?{near['query']}"])), near["path"], near["query"]
 
-    lines, outline, content = _read(html)
-    prose = {place for place in content if lines[place][1] & PROSE and lines[place][1] & (MAIN | ARTICLE)}
-
     partner, template = None, set()
-    for near in sorted(neighbours or [], key=distance):
+    for near in sorted(neighbours, key=distance):
         theirs = near["outline"]
-        if not {outline[place] for place in content} <= set(theirs):
-            partner, template = near["path"], common_subsequence(outline, theirs) - prose
+        if not {outline[place] for place in places} <= set(theirs):
+            partner, template = near["path"], common_subsequence(outline, theirs) - set(prose)
             break
-    return "\n\n".join(lines[place][0] for place in sorted(content - template)), partner, len(template)
+    lines = zip(places, text.decode().splitlines(), strict=True)
+    return "\n\n".join(line for place, line in lines if place not in template), partner, len(template)

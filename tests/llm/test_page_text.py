@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import tracemalloc
+from collections import Counter
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tabwright.frames import local_frame
 from tabwright.llm.html_lines import page_lines
 from tabwright.llm.page_text import extract_main_text
 from tabwright.llm.subsequence import common_subsequence
-from tests.llm.corpus import clashes_survive, with_clashes
+from tests.llm.corpus import clashes_survive, run_with_shuffles, with_clashes
 
 SCHEMA = "url string, html string, expected string"
 MARKED = """<!DOCTYPE html><html><head><title>Title</title><style>p{}</style><script>x="</p>"</script></head>
@@ -70,6 +72,33 @@ def test_a_page_reaches_past_copies_and_query_strings(spark):
     assert all((row.partner_path is None) == ("same." in row.url) for row in found)
 
 
+def test_pages_are_never_shuffled_and_odd_rows_keep_their_results(spark):
+    whole, site = "Menu of news\n\nWelcome!\n\na\n\nImprint of news", "https://odd.example.com"
+    cases = [
+        (f"{site}/1", plain("news", "a"), "a", "/2", 3),
+        (f"{site}/1", plain("news", "a"), "a", "/2", 3),
+        (f"{site}/2", plain("news", "b\u2028\x1c\r\nc\x00"), "b c\x00", "/1", 3),
+        (f"{site}/2", plain("news", "another version"), "another version", "/1", 3),
+        (f"{site}/2", "<nav>Menu of news</nav>", "", None, 0),
+        (f"{site}/2", None, "", None, 0),
+        (f"{site}/3", "", "", None, 0),
+        (None, plain("news", "a"), whole, None, 0),
+        (None, None, "", None, 0),
+    ]
+    pages = local_frame(spark, [case[:2] for case in cases], "url string, html string")
+    found, shuffles = run_with_shuffles(spark, lambda: extract_main_text(pages))
+    assert Counter(map(tuple, found)) == Counter(cases)
+    assert shuffles and [columns for columns in shuffles if columns & {"row", "html", "packed"}] == []
+
+
+def test_the_html_can_be_left_out(spark):
+    pages = local_frame(spark, [("https://example.com/1", "<p>a", "a")], SCHEMA)
+    pages = pages.withColumns({"nothing": F.lit(None), "tags": F.create_map(F.lit("lang"), F.lit("en"))})
+    (found,) = extract_main_text(with_clashes(pages), keep_html=False).collect()
+    assert "html" not in found and clashes_survive([found])
+    assert (found.text, found.nothing, found.tags) == ("a", None, {"lang": "en"})
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(local_frame(spark, [], SCHEMA)).collect() == []
 
