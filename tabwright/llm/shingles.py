@@ -12,8 +12,6 @@ the whole hashes, so no intersection changes.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -49,7 +47,8 @@ def shared_shingles(texts: DataFrame, n_words: int, min_percent: int, n_buckets:
     ``min_percent`` of its set is similar to no other, and gets no shingles.
     """
     n_tasks = parallelism(texts.sparkSession)
-    sent = texts.select("block", "text").mapInArrow(partial(_send, n_words, n_buckets), _COUNTS)
+    by_block = texts.select("block", "text").groupBy("block")
+    sent = by_block.applyInArrow(lambda block: _send(n_words, n_buckets, block), _COUNTS)
     shared = scratch.store(sent.repartition(n_tasks, "bucket").groupBy("bucket").applyInArrow(_count, _COUNTS))
 
     schema = f"{texts.drop('block', 'text').schema.toDDL()}, size bigint, shingles array<bigint>"
@@ -83,17 +82,14 @@ def _slots(shingles: np.ndarray, n_buckets: int) -> np.ndarray:
     return (shingles // width).astype(np.int64)
 
 
-def _send(n_words: int, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the shingles within each block, and deal them to buckets by ranges of their hashes."""
-    for batch in batches:
-        blocks = batch["block"].to_numpy()
-        for start, end in pairwise(run_offsets(blocks).tolist()):
-            occurrences = np.sort(_slots(np.concatenate(shingle_sets(batch["text"][start:end], n_words)), n_buckets))
-            runs = run_offsets(occurrences)
-            buckets, slots = np.divmod(occurrences[runs[:-1]], _SLOTS_PER_BUCKET)
-            cuts = run_offsets(buckets)
-            address = {"block": np.full(len(cuts) - 1, blocks[start]), "bucket": buckets[cuts[:-1]]}
-            yield pa.record_batch(address | _pack(slots, np.diff(runs), cuts))
+def _send(n_words: int, n_buckets: int, block: pa.Table) -> pa.Table:
+    """Count the shingles within a block, and deal them to buckets by ranges of their hashes."""
+    occurrences = np.sort(_slots(np.concatenate(shingle_sets(block["text"].combine_chunks(), n_words)), n_buckets))
+    runs = run_offsets(occurrences)
+    buckets, slots = np.divmod(occurrences[runs[:-1]], _SLOTS_PER_BUCKET)
+    cuts = run_offsets(buckets)
+    address = {"block": np.full(len(cuts) - 1, block["block"][0].as_py()), "bucket": buckets[cuts[:-1]]}
+    return pa.table(address | _pack(slots, np.diff(runs), cuts))
 
 
 def _count(bucket: pa.Table) -> pa.Table:

@@ -84,7 +84,7 @@ def test_shingles_that_share_a_slot_change_no_intersection_and_keep_one_order(mo
     rng, n_buckets = random.Random(16), 3
     texts = [words(rng, 40, vocabulary=600) for _ in range(12)]
     block = pa.table({"block": [0] * len(texts), "text": list(map(" ".join, texts))})
-    sent = pa.Table.from_batches(shingles._send(1, n_buckets, block.to_batches()))
+    sent = shingles._send(1, n_buckets, block)
     replies = [shingles._count(sent.filter(pc.field("bucket") == bucket)) for bucket in range(n_buckets)]
     sets = shingles._reduce(1, 1, n_buckets, block, pa.concat_tables(replies))["shingles"].to_pylist()
     for (text, own), (other_text, other) in combinations(zip(texts, sets, strict=True), 2):
