near_duplicate_documents: fetch a pivot's shingles only when needed

Symptom: Finding near duplicates shuffled sets of shingles that no comparison with another text used.
Evidence: For 0.51 GB, measuring distances to pivots shuffled 195 MB. 11,092 of 31,394 pairs were a text and itself, and all 11,092 pivots were sent out for guests although only 1,184 had a visitor.
Fix: Take a text's distance to its own pivot from the sizes already known, keep shingles out of the table of regions, and fetch them only for the pairs that are measured.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 616 -> 653 s, shuffle 4.80 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 4.02 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 136 -> 120 MB; at 6 GB of input CPU 2527 -> 2871 s, shuffle 50.02 -> 14.17 GB, spill 0.00 -> 0.00 GB, read 33.43 -> 40.25 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 344 -> 344 MB; with hot keys, at 0.6 GB of input CPU 438 -> 585 s, shuffle 1.04 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.33 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 214 -> 105 MB.

@@ -149,32 +149,44 @@ def _split(
     ballots = scratch.store(members.where(~F.col("is_guest")).select("region", "key", merit, cell))
     winner = F.max_by("key", F.struct("merit", -F.col("key"))).alias("pivot")
     elected = scratch.store(ballots.groupBy("region", "cell").agg(winner))
-    centres = sets.select(F.col("key").alias("pivot"), F.col("shingles").alias("centre"))
-    pivots = elected.select("region", "pivot").distinct().join(centres, "pivot")
-
-    choices = ballots.join(elected, ["region", "cell"]).select("region", "key", "pivot").distinct()
-    nearest = F.min(F.struct(_distance().alias("distance"), "pivot")).alias("nearest")
-    hosts = choices.join(sets, "key").join(pivots, ["region", "pivot"]).groupBy("region", "key").agg(nearest)
+    choices = ballots.join(elected, ["region", "cell"]).select("region", "key", "pivot", "merit").distinct()
+    choices = scratch.store(choices)
+
+    # A text differs from its own shared part only by what it does not share, which takes no measuring.
+    to_own = choices.where("key = pivot").select("region", "key", "pivot", (1 - F.col("merit")).alias("distance"))
+    to_others = _with_distance(choices.where("key != pivot").drop("merit"), sets)
+    nearest = F.min(F.struct("distance", "pivot")).alias("nearest")
+    hosts = to_own.unionByName(to_others).groupBy("region", "key").agg(nearest)
     hosts = scratch.store(hosts.select("region", "key", "nearest.*"))
     reach, distance = 1 - min_percent / 100 + _SLACK, F.col("distance")
     extent = [
         F.min(distance).alias("inner"), F.max(distance).alias("outer"), F.count_if(distance > 2 * reach).alias("n_far")
     ]
-    regions = hosts.groupBy("region", "pivot").agg(F.count("*").alias("n_hosts"), *extent)
-    regions = scratch.store(regions.join(centres, "pivot"))
+    regions = scratch.store(hosts.groupBy("region", "pivot").agg(F.count("*").alias("n_hosts"), *extent))
 
     # A text linked with a host is as far from the pivot as that host, give or take the distance of a link.
     homes = hosts.join(regions, ["region", "pivot"]).select("region", "key", F.struct("n_hosts", "pivot").alias("home"))
-    visits = _nearby_regions(members, homes, min_percent, scratch)
-    measured = visits.join(sets, "key").join(regions, ["region", "pivot"])
+    visits = _nearby_regions(members, homes, min_percent, scratch).join(regions, ["region", "pivot"])
+    visits = scratch.store(visits.select("region", "key", "pivot", "inner", "outer"))
     middle, half_width = (F.col("outer") + F.col("inner")) / 2, (F.col("outer") - F.col("inner")) / 2
-    guests = measured.where(F.abs(_distance() - middle) <= half_width + reach)
+    guests = _with_distance(visits, sets).where(F.abs(distance - middle) <= half_width + reach)
     roles = [df.select(_subregion(), "key", F.lit(df is guests).alias("is_guest")) for df in (hosts, guests)]
     placed = scratch.store(union_all(roles))
-    scratch.release(ballots, elected, hosts)
+    scratch.release(ballots, elected, choices, hosts, visits)
     return placed, regions
 
 
+def _with_distance(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the ``distance`` from each ``key`` to its ``pivot``. Only the shingles of these texts are shuffled.
+
+    Both sides of the last join are shuffled, so Spark can split the texts around a popular pivot over tasks.
+    """
+    centres = sets.select(F.col("key").alias("pivot"), F.col("shingles").alias("centre"))
+    pivots = pairs.select("region", "pivot").distinct().join(centres, "pivot")
+    met = pairs.join(sets, "key").join(pivots, ["region", "pivot"])
+    return met.select(*pairs.columns, _distance().alias("distance"))
+
+
 def _nearby_regions(members: DataFrame, homes: DataFrame, min_percent: int, scratch: Scratch) -> DataFrame:
     """The pivots whose hosts share one of their rarest shingles with a member, as linked texts must.
 

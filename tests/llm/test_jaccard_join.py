@@ -79,6 +79,24 @@ def test_texts_are_never_shuffled_and_elections_move_no_shingles(spark):
     assert spark.catalog.listTables() == tables
 
 
+def test_a_pivot_is_fetched_only_for_other_texts_that_are_measured_against_it(spark, monkeypatch):
+    rng, measured, with_distance = random.Random(17), [], jaccard_join._with_distance
+
+    def watched(pairs, sets):
+        measured.append([(row.key, row.pivot) for row in pairs.collect()])
+        return with_distance(pairs, sets)
+
+    monkeypatch.setattr(jaccard_join, "_with_distance", watched)
+    originals = [" ".join(words(rng, 40)) for _ in range(10)]
+    texts = [*originals, *(f"{text} again" for text in originals), None, ""]
+    rows = [*enumerate(texts), (None, texts[0]), (None, None), (1, texts[1]), (1, "the same id")]
+    assert results(near_duplicate_texts(documents(spark, rows)).collect()) == by_all_pairs(rows)
+    # Each original is the pivot of its one variant, and no text has to visit another region.
+    hosts, guests = measured
+    assert len(hosts) == len(originals) and all(key != pivot for key, pivot in hosts)
+    assert guests == []
+
+
 def test_shingles_that_share_a_slot_change_no_intersection_and_keep_one_order(monkeypatch):
     monkeypatch.setattr(shingles, "_SLOTS_PER_BUCKET", 100)
     rng, n_buckets = random.Random(16), 3
